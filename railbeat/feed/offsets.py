@@ -1,0 +1,26 @@
+"""Records that the topic has lost."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from railbeat.model import RECORD
+from railbeat.operators.series import with_previous
+
+
+def offset_gaps(records: DataFrame) -> DataFrame:
+    """The holes in each partition's offsets, with the arrival times on either side."""
+    arrivals = records.select(*RECORD, F.unix_seconds("broker_ts").alias("after_ts"))
+    neighbours = with_previous(
+        arrivals, ["partition_id"], "msg_offset", before_offset="msg_offset", before_ts="after_ts"
+    )
+    first, last = F.col("before_offset") + 1, F.col("msg_offset") - 1
+    return neighbours.where(first <= last).select(
+        "partition_id",
+        first.alias("first_missing"),
+        last.alias("last_missing"),
+        (last - first + 1).alias("missing"),
+        "before_ts",
+        "after_ts",
+    )

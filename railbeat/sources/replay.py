@@ -1,0 +1,43 @@
+"""Play a stored table through a streaming job, in the order in which its rows arrived."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from railbeat.functions.clock import floor_div
+from railbeat.sources.folders import Folder, workspace
+
+Starter = Callable[[DataFrame], StreamingQuery]
+
+
+def equal_periods(rows: DataFrame, arrival: str, count: int) -> Column:
+    """Number `count` periods of equal length that together cover the timestamp column."""
+    second = F.unix_seconds(arrival)
+    first, last = rows.agg(F.min(second), F.max(second)).first()
+    if first is None:
+        return F.lit(0)
+    return floor_div(second - first, (last - first) // count + 1)
+
+
+def replay(rows: DataFrame, period: Column, start: Starter) -> None:
+    """Feed `rows` to a job, one micro-batch for each value of the integer `period`, lowest first.
+
+    `start` gets the stream and must start a query that ends when it has caught up. It is called
+    again for every period, so each micro-batch resumes from the job's checkpoint. An empty table
+    makes one empty micro-batch.
+    """
+    spark = rows.sparkSession
+    root = Folder(spark, workspace(spark, "replay"))
+    waiting, arrived = root / "waiting", root / "arrived"
+    rows.withColumn("period", period).write.partitionBy("period").parquet(waiting.path)
+    if not waiting.values("period"):
+        rows.write.parquet((waiting / "period=0").path)
+    arrived.make()
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    for value in sorted(waiting.values("period"), key=int):
+        (waiting / f"period={value}").publish_as(arrived / value)
+        start(reader.parquet(arrived.path)).awaitTermination()
