@@ -62,6 +62,11 @@ def local_date(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
     return local_time(seconds, zone).cast("date")
 
 
+def is_weekend(day: Column) -> Column:
+    """Whether a date or wall time falls on a Saturday or Sunday."""
+    return F.weekday(day) >= 5
+
+
 def utc_date(seconds: Column) -> Column:
     """UTC date. Numbers beyond the calendar get its first or last day, which keeps their order."""
     return F.date_from_unix_date(floor_div(clamp(seconds, FIRST_SECOND, LAST_SECOND), DAY))

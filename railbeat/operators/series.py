@@ -1,10 +1,10 @@
 """Window functions over series of any length.
 
 A window partitioned by series would put a busy station's whole history into one task. Here a
-series is cut into blocks along its integer axis. Each block is reduced to a small summary (its
-last rows and its totals), the summaries alone are chained along the series, and every block then
-runs an ordinary window with what it needs of the past put in front of it. The rows are shuffled
-once, packed by block.
+series is cut into blocks along its integer axis. Each block is reduced to a small summary (the
+rows at its ends, and its totals), the summaries alone are chained along the series, and every block
+then runs an ordinary window over its own rows and the few that it borrows from its neighbours. The
+rows are shuffled once, packed by block.
 
 Callers reduce their input to a few rows per axis value first, which bounds the size of a block
 whatever the skew.
@@ -49,28 +49,41 @@ def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
-def _pasts(
-    blocks: DataFrame, look_back: int, sums: Mapping[str, str], maxima: Mapping[str, str]
+def _surroundings(
+    blocks: DataFrame,
+    look_back: int,
+    look_ahead: int,
+    sums: Mapping[str, str],
+    maxima: Mapping[str, str],
 ) -> DataFrame:
-    """For each block, the items just before it and the totals of all blocks before it."""
+    """For each block, the items on either side of it and the totals of all blocks before it."""
     items = F.col(ITEMS)
     summaries = blocks.select(
         BLOCK,
         SERIES,
         _last(items, look_back).alias("_tail"),
+        F.slice(items, 1, look_ahead).alias("_head"),
         *[_array_sum(items[source]).alias(name) for name, source in sums.items()],
         *[F.array_max(items[source]).alias(name) for name, source in maxima.items()],
     )
     chain = Window.partitionBy(SERIES).orderBy(BLOCK)
-    nearest = chain.rowsBetween(-max(look_back, 1), -1)
     earlier = chain.rowsBetween(Window.unboundedPreceding, -1)
+
+    def gathered(name: str, first: int, last: int) -> Column:
+        if first > last:
+            return F.col(name)
+        return F.flatten(F.collect_list(name).over(chain.rowsBetween(first, last))).alias(name)
+
     return summaries.select(
         BLOCK,
         SERIES,
-        F.flatten(F.collect_list("_tail").over(nearest)).alias("_lead_in"),
+        gathered("_tail", -look_back, -1),
+        gathered("_head", 1, look_ahead),
         *[F.sum(name).over(earlier).alias(name) for name in sums],
         *[F.max(name).over(earlier).alias(name) for name in maxima],
-    ).withColumn("_lead_in", _last(F.col("_lead_in"), look_back))
+    ).withColumns(
+        {"_tail": _last(F.col("_tail"), look_back), "_head": F.slice("_head", 1, look_ahead)}
+    )
 
 
 def scan_series(
@@ -79,19 +92,21 @@ def scan_series(
     axis: str,
     *,
     look_back: int = 0,
+    look_ahead: int = 0,
     compute: Callable[[DataFrame, WindowSpec], DataFrame] | None = None,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
-    """Add to each distinct row what depends on the rows before it in its series.
+    """Add to each distinct row what depends on the other rows of its series.
 
     Args:
         rows: the input, with a bounded number of distinct rows per series and axis value.
         by: columns that name the series; null is a value like any other.
         axis: the BIGINT column that orders a series, nulls first. The remaining columns, from
-            left to right, break ties. If there are none, rows with a null axis are dropped.
+            left to right, break ties. If there are none, the axis must not be null.
         look_back: how many earlier rows `compute` may look at.
+        look_ahead: how many later rows it may look at.
         compute: adds columns, given the rows and an ordered window that stands for the series.
         sums: new column -> non-null integer column to sum over all earlier rows (0 if none).
         maxima: new column -> column to take the maximum of over all earlier rows.
@@ -101,43 +116,50 @@ def scan_series(
     others = [name for name in rows.columns if name != axis and name not in by]
     item = F.struct(axis, *others) if others else F.col(axis)
     blocks = pack(rows, by, item, block_of(axis, block_bits))
+    surroundings = _surroundings(blocks, look_back, look_ahead, sums, maxima)
+    carried = [BLOCK, SERIES, *sums, *maxima]
     opened = (
-        blocks.join(_pasts(blocks, look_back, sums, maxima), [BLOCK, SERIES], "left")
-        .withColumn("_borrowed", F.size("_lead_in"))
-        .select("*", F.posexplode_outer(F.concat("_lead_in", ITEMS)).alias("_position", "_item"))
+        blocks.join(surroundings, [BLOCK, SERIES], "left")
+        .select(
+            *carried,
+            F.size("_tail").alias("_first_own"),
+            (F.size("_tail") + F.size(ITEMS) - 1).alias("_last_own"),
+            F.posexplode_outer(F.concat("_tail", ITEMS, "_head")).alias("_position", "_item"),
+        )
         .select(
-            BLOCK,
-            SERIES,
-            "_position",
-            (F.col("_position") >= F.col("_borrowed")).alias("_own"),
             "_item.*" if others else F.col("_item").alias(axis),
-            *sums,
-            *maxima,
+            *carried,
+            "_position",
+            F.col("_position").between(F.col("_first_own"), F.col("_last_own")).alias("_own"),
         )
     )
+
     window = Window.partitionBy(BLOCK, SERIES).orderBy("_position")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    totals = {name: F.greatest(name, F.max(source).over(earlier)) for name, source in maxima.items()}
     for name, source in sums.items():
         in_block = F.sum(F.when(F.col("_own"), F.col(source))).over(earlier)
-        totals[name] = F.zeroifnull(name) + F.zeroifnull(in_block)
-    opened = opened.withColumns(totals)
+        opened = opened.withColumn(name, F.zeroifnull(name) + F.zeroifnull(in_block))
+    for name, source in maxima.items():
+        opened = opened.withColumn(name, F.greatest(name, F.max(source).over(earlier)))
     if compute:
         opened = compute(opened, window)
     own = opened.where("_own").select(f"{SERIES}.*", "*")
     return own.drop(BLOCK, SERIES, "_position", "_own")
 
 
-def with_previous(rows: DataFrame, by: Sequence[str], axis: str, **previous: str) -> DataFrame:
+def with_previous(rows: DataFrame, by: Sequence[str], axis: str, **copies: str) -> DataFrame:
     """Add values of each series' previous row: `new_column="source_column"`."""
 
     def lag(opened: DataFrame, window: WindowSpec) -> DataFrame:
-        return opened.withColumns({new: F.lag(old).over(window) for new, old in previous.items()})
+        return opened.withColumns({new: F.lag(old).over(window) for new, old in copies.items()})
 
     return scan_series(rows, by, axis, look_back=1, compute=lag)
 
 
-def with_next(rows: DataFrame, by: Sequence[str], axis: str, **following: str) -> DataFrame:
+def with_next(rows: DataFrame, by: Sequence[str], axis: str, **copies: str) -> DataFrame:
     """Add values of each series' next row: `new_column="source_column"`."""
-    mirrored = rows.withColumn("_mirror", F.bitwise_not(axis))
-    return with_previous(mirrored, by, "_mirror", **following).drop("_mirror")
+
+    def lead(opened: DataFrame, window: WindowSpec) -> DataFrame:
+        return opened.withColumns({new: F.lead(old).over(window) for new, old in copies.items()})
+
+    return scan_series(rows, by, axis, look_ahead=1, compute=lead)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
@@ -26,4 +27,5 @@ def jobs() -> dict[str, Job]:
 
 def sql_of(job: Job) -> str | None:
     """The DuckDB SQL that states a job's result with its default parameters, if there is any."""
-    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None

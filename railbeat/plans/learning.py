@@ -1 +1,94 @@
-"""Jobs that learn."""
+"""Jobs that learn from the history.
+
+Those that predict train on the gaps that ended more than a day before `now`, are applied to the
+rest, and write their quality on these held-out gaps to a one-row table and to the log.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from railbeat.functions.clock import DAY
+from railbeat.learning import profiles
+from railbeat.learning.features import gap_features
+from railbeat.learning.forecast import Forecaster, forecast_errors
+from railbeat.learning.incidents import IncidentModel, ranking_quality, with_labels
+from railbeat.learning.limits import GapLimits, limit_quality
+from railbeat.model import PAIR
+from railbeat.plans.common import REPORT_CLOCK, departures, output_dir
+from railbeat.sources.folders import materialize
+from railbeat.sources.inputs import read_table
+from railbeat.sources.tables import VersionedTable
+from railbeat.trains.journeys import train_runs
+from railbeat.trains.revisions import resolve_trains, with_headway
+
+_LOG = logging.getLogger(__name__)
+_GAP = (*PAIR, "dep_ts", "gap_sec")
+
+
+def _split(features: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
+    """The gaps to train on, and the held-out ones."""
+    stored, is_old = materialize(features), F.col("dep_ts") < now - DAY
+    return stored.where(is_old), stored.where(~is_old)
+
+
+def _report(quality: DataFrame, out: str | None, name: str) -> None:
+    spark = quality.sparkSession
+    stored = VersionedTable(spark, f"{output_dir(spark, out)}/{name}").replace(quality)
+    _LOG.info("%s: %s", name, stored.first().asDict())
+
+
+def forecast_headways(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: int = REPORT_CLOCK
+) -> DataFrame:
+    """Predict each of the last day's gaps at its start, beside the rolling mean's guess."""
+    training, held_out = _split(gap_features(departures(spark, data_dir)), now)
+    predictions = Forecaster.fit(training).predict(held_out)
+    _report(forecast_errors(predictions), out, "forecast_errors")
+    return predictions.select(*_GAP, "rolling_sec", "predicted_sec")
+
+
+def learn_gap_limits(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: int = REPORT_CLOCK
+) -> DataFrame:
+    """Judge the last day's gaps by a learned 95th percentile instead of one fixed factor."""
+    training, held_out = _split(gap_features(departures(spark, data_dir)).drop("earlier"), now)
+    judged = GapLimits.fit(training).apply(held_out).select(*_GAP, "limit_sec", "exceeded")
+    judged = materialize(judged)
+    _report(limit_quality(judged), out, "limit_quality")
+    return judged
+
+
+def classify_incident_gaps(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: int = REPORT_CLOCK
+) -> DataFrame:
+    """Score the last day's gaps by their chance of being an incident that staff would report."""
+    features = materialize(gap_features(departures(spark, data_dir)).drop("earlier"))
+    reports = read_table(spark, data_dir, "incident_reports")
+    training, held_out = _split(with_labels(features, reports), now)
+    scored = IncidentModel.fit(training).score(held_out)
+    _report(ranking_quality(scored), out, "ranking_quality")
+    return scored.select(*_GAP, "is_incident", "score")
+
+
+def cluster_service_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the pairs that have a similar daily rhythm, so that they can share baselines."""
+    return profiles.cluster_profiles(departures(spark, data_dir))
+
+
+def score_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each pair's days by how much their waits differ from its normal day."""
+    return profiles.unusual_days(departures(spark, data_dir))
+
+
+def resolve_revised_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per train and platform, so that a moved time does not look like a short headway."""
+    return with_headway(resolve_trains(departures(spark, data_dir)))
+
+
+def reconstruct_train_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain departures into train runs, showing where a gap began and how it travelled."""
+    return train_runs(departures(spark, data_dir))
