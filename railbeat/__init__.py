@@ -1 +1,8 @@
 """Headway analytics for live transit departure feeds, on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python helpers travel with their tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

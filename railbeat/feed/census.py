@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from railbeat.model import MESSAGE_SCHEMA
 
@@ -21,33 +22,52 @@ _JSON_TYPES = {
     type(None): "null",
 }
 
-_PATH_COUNTS = ArrayType(
-    StructType()
-    .add("json_path", StringType())
-    .add("json_type", StringType())
-    .add("occurrences", LongType())
-)
+_TALLY = "json_path STRING, json_type STRING, occurrences BIGINT, records BIGINT, first_seen BIGINT"
 
 
-@F.udf(returnType=_PATH_COUNTS, useArrow=True)
-def _path_counts(value: bytes | None) -> list[tuple[str, str, int]]:
-    """Walk one message. Spark has no expression for unknown depth with repeated member names."""
+def _members(value: bytes | None) -> dict:
+    """The members of a JSON object; none for any other text."""
     try:
         # `int` rejects NaN and Infinity, which Python would otherwise take for JSON.
         root = json.loads(bytes(value or b"").decode(), parse_int=float, parse_constant=int)
     except (ValueError, RecursionError):
-        return []
-    members = list(root.items()) if isinstance(root, dict) else []
-    for path, member in members:
-        if isinstance(member, dict):
-            members += [(f"{path}.{name}", child) for name, child in member.items()]
-        elif isinstance(member, list):
-            members += [(f"{path}[]", child) for child in member]
-    counts = Counter((path, type(member)) for path, member in members)
-    return [
-        (path.encode(errors="replace").decode(), _JSON_TYPES[kind], count)
-        for (path, kind), count in counts.items()
-    ]
+        return {}
+    return root if isinstance(root, dict) else {}
+
+
+def _path_counts(members: dict) -> Counter[tuple[str, type]]:
+    """Walk one message level by level. Spark has no expression for JSON of unknown depth."""
+    counts = Counter()
+    level = {name: [member] for name, member in members.items()}
+    while level:
+        below = defaultdict(list)
+        for path, values in level.items():
+            kinds = list(map(type, values))
+            for kind in set(kinds):
+                counts[path, kind] += kinds.count(kind)
+            for value, kind in zip(values, kinds):
+                if kind is list:
+                    below[f"{path}[]"] += value
+                elif kind is dict:
+                    for name, member in value.items():
+                        below[f"{path}.{name}"].append(member)
+        level = below
+    return counts
+
+
+def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The census of each batch of records on its own."""
+    for batch in batches:
+        totals = {}
+        for value, second in batch.sort_values("second").itertuples(index=False):
+            for key, count in _path_counts(_members(value)).items():
+                occurrences, records, first_seen = totals.get(key, (0, 0, second))
+                totals[key] = occurrences + count, records + 1, first_seen
+        if totals:
+            yield pd.DataFrame(
+                (path.encode(errors="replace").decode(), _JSON_TYPES[kind], *numbers)
+                for (path, kind), numbers in totals.items()
+            )
 
 
 def _declared_paths(kind: DataType, path: str = "") -> Iterator[str]:
@@ -64,13 +84,13 @@ def field_census(records: DataFrame) -> DataFrame:
     """Per JSON path and type: how often it occurs, since when, and whether it is declared."""
     declared = list(_declared_paths(DataType.fromDDL(MESSAGE_SCHEMA)))
     return (
-        records.select("broker_ts", F.inline_outer(_path_counts("msg_value")))
-        .where(F.col("json_type").isNotNull())
+        records.select("msg_value", F.unix_seconds("broker_ts").alias("second"))
+        .mapInPandas(_tally, _TALLY)
         .groupBy("json_path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("records"),
-            F.unix_seconds(F.min("broker_ts")).alias("first_seen"),
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
         )
         .withColumn("declared", F.col("json_path").isin(declared))
     )

@@ -20,7 +20,7 @@ _OUTCOMES = {
 
 def _failure_reason() -> Column:
     status = F.col("status_code")
-    return F.when(status == 200, "bad_body").when(status.isNull(), "timeout").otherwise("bad_status")
+    return F.when(status == 200, "bad_body").when(status != 200, "bad_status").otherwise("timeout")
 
 
 def with_outcome(polls: DataFrame) -> DataFrame:
@@ -119,7 +119,11 @@ def frozen_feed_runs(polls: DataFrame) -> DataFrame:
         by=["station_uri"],
         order="position",
         continues=same_as_previous("feed_time"),
-        measures={"feed_time": F.max("feed_time"), "polls": F.sum("polls"), "to_ts": F.max("to_ts")},
+        measures={
+            "feed_time": F.max("feed_time"),
+            "polls": F.sum("polls"),
+            "to_ts": F.max("to_ts"),
+        },
     )
     return runs.where(F.col("polls") > 1).select(
         F.col("position.poll_id").alias("first_poll_id"),

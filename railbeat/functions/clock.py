@@ -15,6 +15,9 @@ DAY = 86400
 FIRST_SECOND = -62135510400
 LAST_SECOND = 253402214399
 
+# A timestamp reaches about this many seconds from the epoch, in either direction.
+_TIMESTAMP_REACH = 9_000_000_000_000
+
 
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of `step` that is not above `value`."""
@@ -41,25 +44,33 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def utc_time(seconds: Column) -> Column:
-    """UTC wall time; null for numbers that are no date, so that a bad feed cannot fail a job."""
-    valid = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
-    return F.timestamp_add("SECOND", valid, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+def _in_calendar(seconds: Column) -> Column:
+    """Null for numbers that no timestamp can hold, so that a bad feed cannot fail a job."""
+    return F.when(seconds.between(-_TIMESTAMP_REACH, _TIMESTAMP_REACH), seconds)
+
+
+def _wall_seconds(seconds: Column, zone: str) -> Column:
+    """Seconds since 1970-01-01 00:00 by the wall clock of `zone`."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_in_calendar(seconds)), zone))
+
+
+def _wall_time(wall_seconds: Column) -> Column:
+    return F.timestamp_add("SECOND", wall_seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
 def local_time(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
     """Wall time in `zone`."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time(seconds))
+    return _wall_time(_wall_seconds(seconds, zone))
 
 
 def local_hour(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
     """Clock hour in `zone`; both passes of a repeated hour get the same number."""
-    return F.hour(local_time(seconds, zone))
+    return (F.pmod(_wall_seconds(seconds, zone), F.lit(DAY)) / HOUR).cast("int")
 
 
 def local_date(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
     """Calendar date in `zone`."""
-    return local_time(seconds, zone).cast("date")
+    return F.date_from_unix_date(F.floor(_wall_seconds(seconds, zone) / DAY))
 
 
 def is_weekend(day: Column) -> Column:
@@ -74,5 +85,5 @@ def utc_date(seconds: Column) -> Column:
 
 def iso_text(seconds: Column) -> Column:
     """UTC time written like 2025-01-31T08:05:00+00:00."""
-    text = F.replace(utc_time(seconds).cast("string"), F.lit(" "), F.lit("T"))
+    text = F.replace(_wall_time(_in_calendar(seconds)).cast("string"), F.lit(" "), F.lit("T"))
     return F.concat(text, F.lit("+00:00"))

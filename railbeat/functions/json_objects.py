@@ -7,8 +7,11 @@ followed by a seal: the seal is reached only if the text was one complete value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -16,31 +19,70 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# Every object fits this schema, since any value can be read as text.
+_ANY_OBJECT = "_any STRING"
+
+_AS_TEXT = {StructType: "STRING", ArrayType: "ARRAY<STRING>"}
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed a single time however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
 
 def _parse_sealed(text: Column, schema: str) -> Column:
+    """The object, or null unless the text is one complete object that fits `schema` throughout."""
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal, F.lit("}"))
-    layout = f"values ARRAY<STRUCT<{schema}>>, seal BIGINT, error STRING"
-    return F.from_json(sealed, layout, _STRICT)
+    sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
+
+    def only_value(parsed: Column) -> Column:
+        intact = parsed["error"].isNull() & (parsed["seal"] == seal)
+        return F.when(intact & (F.size(parsed["values"]) == 1), parsed["values"][0])
+
+    layout = f"values ARRAY<STRUCT<{schema}>>, seal STRING, error STRING"
+    return _once(F.from_json(sealed, layout, _STRICT), only_value)
+
+
+def _parse_by_level(text: Column, schema: StructType) -> Column:
+    """Parse an object one level at a time, so that a mistyped list element spoils only itself."""
+
+    def as_text(kind: DataType) -> str:
+        return _AS_TEXT.get(type(kind), kind.simpleString())
+
+    def deepen(member: Column, kind: DataType) -> Column:
+        if isinstance(kind, ArrayType):
+            return F.transform(member, lambda element: deepen(element, kind.elementType))
+        if isinstance(kind, StructType):
+            return F.when(member.startswith("{"), _parse_by_level(member, kind))
+        return member
+
+    def deepen_all(parsed: Column) -> Column:
+        return F.struct(*[deepen(parsed[f.name], f.dataType).alias(f.name) for f in schema])
+
+    shallow = ", ".join(f"`{field.name}` {as_text(field.dataType)}" for field in schema)
+    return _once(F.from_json(text, shallow), deepen_all)
 
 
 def with_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFrame:
     """Parse the column `text` by `schema`, adding the columns `into` and `mistyped`.
 
-    `into` is null unless the text is one complete JSON object. A member of the wrong type becomes
-    null while its siblings survive, and sets `mistyped`.
+    `into` is null unless the text is one complete JSON object. A value of the wrong type becomes
+    null while its siblings survive, and sets `mistyped`. Faultless text is parsed only once.
     """
+    source = F.col(text)
+    is_object = _parse_sealed(source, _ANY_OBJECT).isNotNull()
+    salvaged = _parse_by_level(source, DataType.fromDDL(schema))
+
+    def outcome(value: Column, mistyped: bool) -> Column:
+        return F.struct(value.alias(into), F.lit(mistyped).alias("mistyped"))
+
+    def best_reading(clean: Column) -> Column:
+        faultless = F.when(clean.isNotNull(), outcome(clean, mistyped=False))
+        return faultless.when(is_object, outcome(salvaged, mistyped=True))
+
     # As the output of a generator the result is computed once, however many filters refer to it.
-    parsed = rows.withColumn("_json", F.explode_outer(F.array(_parse_sealed(F.col(text), schema))))
-    flagged = F.col("_json.error").isNotNull()
-    # Only flagged text is read again, against a schema that every object fits.
-    well_formed = ~flagged | _parse_sealed(F.col(text), "_any STRING")["error"].isNull()
-    complete = (F.col("_json.seal") == F.xxhash64(text)) & (F.size("_json.values") == 1)
-    return (
-        parsed.withColumn(into, F.when(complete & well_formed, F.get("_json.values", 0)))
-        .withColumn("mistyped", flagged & F.col(into).isNotNull())
-        .drop("_json")
-    )
+    readings = F.transform(F.array(_parse_sealed(source, schema)), best_reading)
+    return rows.select("*", F.inline_outer(readings))
 
 
 def member_text(text: Column, name: str) -> Column:

@@ -112,9 +112,9 @@ def disruption_clusters(long_gaps: DataFrame) -> DataFrame:
         )
     )
     root = F.struct(*[F.col(name).alias(f"root_{name}") for name in ("dep_ts", *PAIR)])
-    clusters = materialize(
-        members.groupBy("cluster").agg(F.min(root).alias("root"), F.count("*").alias("cluster_size"))
-    )
+    size = F.count("*").alias("cluster_size")
+    # With both sides stored, adaptive execution is free to split a huge cluster in the join.
+    clusters = materialize(members.groupBy("cluster").agg(F.min(root).alias("root"), size))
     return members.join(clusters, "cluster").select(
         *PAIR, "dep_ts", "gap_sec", "root.*", "cluster_size"
     )
@@ -145,7 +145,8 @@ def confirm_gaps(long_gaps: DataFrame, departures: DataFrame) -> DataFrame:
     )
     counted = scan_series(marks, PAIR, "at_ts", sums={"before": "snapshots"})
     # Snapshots before the end, less those up to and including the start.
-    share = F.when(F.col("step") < 0, F.col("before")).otherwise(-F.col("before") - F.col("snapshots"))
+    before = F.col("before")
+    share = F.when(F.col("step") < 0, before).otherwise(-before - F.col("snapshots"))
     during = ends.join(counted, at).select(*gap, share.alias("snapshots_during"))
 
     return (

@@ -64,7 +64,8 @@ def long_gaps(departures: DataFrame, factor: int = 2) -> DataFrame:
     """Gaps of at least `factor` times the mean of those before them, closures included."""
     count = F.col("earlier_count").cast("double")
     is_long = (count > 0) & (F.col("gap_sec") * count >= F.col("earlier_sec") * float(factor))
-    return gaps_with_history(departures).where(is_long).select(*PAIR, "start_ts", "dep_ts", "gap_sec")
+    found = gaps_with_history(departures).where(is_long)
+    return found.select(*PAIR, "start_ts", "dep_ts", "gap_sec")
 
 
 def median_alerts(departures: DataFrame, factor: int = 2) -> DataFrame:

@@ -1,100 +1,95 @@
-"""Headways with their trailing mean and deviation, z-score and anomaly flag.
+"""Headway metrics of a table of departures.
 
-Polls list the same departure many times, so one second of one series can hold any number of rows.
-Only the first `history + 1` of them are interesting: every later one follows nothing but headways
-of zero, and has the same measures. The functions here set those rows aside before any window runs,
-and differ in how they account for them afterwards.
+Functions that keep repeated listings measure ordinary series with one window, and hand the hot
+ones to `hot_series`. They look for hot series when called, unless `hot` already names them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import local_time
-from railbeat.functions.exact import exceeds
-from railbeat.functions.samples import Sample
-from railbeat.model import ANOMALY_Z, HISTORY, PAIR
-from railbeat.operators.joins import join_null_safe
+from railbeat.headways import hot_series
+from railbeat.headways.rolling import MEASURES, PER_PAIR, Rolling, hundredths
+from railbeat.model import PAIR
 from railbeat.operators.ranking import first_per_group
-from railbeat.operators.series import scan_series, with_previous
+from railbeat.operators.series import with_previous
+from railbeat.operators.skew import HotKeys
 
-MEASURES = ("headway_mins", "roll_mean", "roll_std", "z", "anomaly")
+# The columns of the departures that a metrics table keeps.
+METRIC_KEYS = ("row_id", *PAIR, "dep_ts", "snapshot_ts")
 
-_ROWS_PER_EXPANSION = 100_000
 
-
-def hundredths(seconds: Column) -> Column:
-    """A duration in hundredths of a minute, the precision of headways, as a whole double."""
-    return F.rint(seconds * 5.0 / 3)
-
-
-@dataclass(frozen=True)
-class Rolling:
-    """What makes a series, how many headways it looks back, and which z-score is an anomaly."""
-
-    by: Sequence[str] = PAIR
-    history: int = HISTORY
-    z_limit: float = ANOMALY_Z
-
-    @property
-    def depth(self) -> int:
-        """The number of earlier rows that a row's measures depend on."""
-        return self.history + 1
-
-    def add_measures(self, rows: DataFrame, series: WindowSpec) -> DataFrame:
-        """Add `headway_sec` and the measures, given the ordered window of a series."""
-        frame = series.rowsBetween(-self.history, -1)
-        earlier, headway = Sample.stored("_earlier"), F.col("_headway")
-        return (
-            rows.withColumn("headway_sec", F.try_subtract("dep_ts", F.lag("dep_ts").over(series)))
-            .withColumn("_headway", hundredths(F.col("headway_sec")))
-            .withColumn("_earlier", Sample.of_frame("_headway", frame).packed())
-            .withColumns(
-                {
-                    "headway_mins": headway / 100,
-                    "roll_mean": earlier.mean(unit=100),
-                    "roll_std": earlier.std(unit=100),
-                    "z": earlier.z(headway),
-                }
-            )
-            .withColumn("anomaly", exceeds(F.abs("z"), self.z_limit))
-            .drop("_headway", "_earlier")
-        )
-
-    def measure(self, rows: DataFrame, sums: dict[str, str] | None = None) -> DataFrame:
-        """Measure distinct rows, of which a series has only a few per second."""
-        return scan_series(
-            rows, self.by, "dep_ts", look_back=self.depth, compute=self.add_measures, sums=sums
-        )
+def headway_metrics(
+    departures: DataFrame, rolling: Rolling = PER_PAIR, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add the measures to every row. A series is ordered by `dep_ts`, then the unique `row_id`."""
+    hot = hot or HotKeys.find(departures, rolling.by)
+    return hot.apply(
+        departures,
+        ordinary=partial(rolling.add_measures, series=rolling.series("row_id")),
+        hot=partial(hot_series.all_rows, rolling=rolling),
+    ).drop("headway_sec")
 
 
-PER_PAIR = Rolling()
+def scorable_metrics(
+    departures: DataFrame, rolling: Rolling = PER_PAIR, hot: HotKeys | None = None
+) -> DataFrame:
+    """The rows of `headway_metrics` whose rolling mean is above zero, with `headway_sec`.
 
+    No other row can be an anomaly or raise an alert, and leaving them out saves a join.
+    """
+    hot = hot or HotKeys.find(departures, rolling.by)
+    return hot.apply(
+        departures,
+        ordinary=partial(rolling.add_measures, series=rolling.series("row_id")),
+        hot=partial(hot_series.leading_rows, rolling=rolling),
+    ).where(F.col("roll_mean") > 0)
 
-def leading_metrics(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
-    """Measures of the first rows, by `row_id`, of every second. No other row can raise an alert."""
-    timed = departures.where(F.col("dep_ts").isNotNull()).select(*rolling.by, "dep_ts", "row_id")
-    leading = first_per_group(timed, ["dep_ts", *rolling.by], ["row_id"], rolling.depth, "_place")
-    return rolling.measure(leading.drop("_place"))
 
+def weighted_metrics(
+    departures: DataFrame, rolling: Rolling = PER_PAIR, hot: HotKeys | None = None
+) -> DataFrame:
+    """The measures of all rows without their identity: each result row stands for `weight` rows."""
 
-def headway_metrics(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
-    """Add the measures to every row. A series is ordered by `dep_ts`, then the unique `row_id`."""
-    leading = leading_metrics(departures, rolling).select(
-        "row_id", F.lit(True).alias("_leading"), *MEASURES
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        measured = rolling.add_measures(rows, rolling.series("dep_ts"))
+        return measured.withColumn("weight", F.lit(1).cast("long"))
+
+    hot = hot or HotKeys.find(departures, rolling.by)
+    times = departures.select(*rolling.by, "dep_ts")
+    return hot.apply(times, one_by_one, partial(hot_series.weighted_rows, rolling=rolling))
+
+
+def numbered_metrics(
+    departures: DataFrame, rolling: Rolling = PER_PAIR, hot: HotKeys | None = None
+) -> DataFrame:
+    """Measure rows that have no id, ordered by `dep_ts` and `snapshot_ts` and numbered in `seq`."""
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        series = rolling.series("snapshot_ts")
+        numbered = rows.withColumn("seq", F.row_number().over(series))
+        return rolling.add_measures(numbered, series)
+
+    hot = hot or HotKeys.find(departures, rolling.by)
+    listings = departures.select(*rolling.by, "dep_ts", "snapshot_ts")
+    measured = hot.apply(listings, one_by_one, partial(hot_series.numbered_rows, rolling=rolling))
+    return measured.select(
+        *rolling.by,
+        F.col("seq").cast("long"),
+        "dep_ts",
+        *MEASURES,
+        "snapshot_ts",
+        local_time(F.col("snapshot_ts")).alias("snapshot_dt"),
     )
-    repeat = F.col("_leading").isNull() & F.col("dep_ts").isNotNull()
-    zeros = {name: F.when(repeat, 0.0).otherwise(F.col(name)) for name in MEASURES[:3]}
-    return departures.join(leading, "row_id", "left").withColumns(zeros).drop("_leading")
 
 
 def distinct_metrics(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
     """Measures of each series' distinct times, ignoring rows that lack a time or a key."""
-    return rolling.measure(departures.select(*rolling.by, "dep_ts").dropna())
+    return rolling.measure_in_blocks(departures.select(*rolling.by, "dep_ts").dropna())
 
 
 def anomalies(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
@@ -102,61 +97,6 @@ def anomalies(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
     return distinct_metrics(departures, rolling).where("anomaly").drop("anomaly")
 
 
-def _stand_ins(departures: DataFrame, rolling: Rolling) -> DataFrame:
-    """Per second, a row for each leading `place` and one whose `weight` covers all the rest."""
-    rest = rolling.depth + 1
-    copies, place = F.col("count"), F.col("place")
-    weight = F.when(place == rest, copies - rolling.depth).otherwise(1).alias("weight")
-    return (
-        departures.groupBy(*rolling.by, "dep_ts")
-        .count()
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(rest)))))
-        .select(*rolling.by, "dep_ts", "place", weight)
-    )
-
-
-def weighted_metrics(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
-    """The measures of all rows without their identity: each result row stands for `weight` rows."""
-    return rolling.measure(_stand_ins(departures, rolling)).drop("place")
-
-
-def numbered_metrics(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
-    """Measure rows that have no id, and number each series in `seq`.
-
-    A series is ordered by `dep_ts`, then `snapshot_ts`. Rows equal in both are interchangeable, so
-    they travel as a count and are written out again at the end.
-    """
-    second = ["dep_ts", *rolling.by]
-    places = rolling.measure(_stand_ins(departures, rolling), sums={"rows_before": "weight"})
-    within_second = Window.partitionBy(*second).orderBy("snapshot_ts")
-    listings = (
-        departures.groupBy(*second, "snapshot_ts")
-        .count()
-        .withColumn("last_place", F.sum("count").over(within_second))
-    )
-    # A listing and a stand-in each cover a range of places; where these meet, there are rows.
-    place, last_place = F.col("place"), F.col("last_place")
-    to_seq = F.col("rows_before") + 1 - place
-    first = F.greatest(place, last_place - F.col("count") + 1) + to_seq
-    last = F.least(place + F.col("weight") - 1, last_place) + to_seq
-    step = F.lit(_ROWS_PER_EXPANSION)
-    return (
-        join_null_safe(listings, places, second)
-        .where(first <= last)
-        .withColumn("_from", F.explode(F.sequence(first, last, step)))
-        .withColumn("_to", F.least(last, F.col("_from") + step - 1))
-        .repartition("_from", *rolling.by)
-        .select(
-            *rolling.by,
-            F.explode(F.sequence("_from", "_to")).alias("seq"),
-            "dep_ts",
-            *MEASURES,
-            "snapshot_ts",
-            local_time(F.col("snapshot_ts")).alias("snapshot_dt"),
-        )
-    )
-
-
 def counted_headways(departures: DataFrame, since: int | None = None) -> DataFrame:
     """All headways, or those that end at or after `since`, as `hundredths` with a `weight`.
 
@@ -187,6 +127,7 @@ def last_rows(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
 
 
 def recent_with_history(departures: DataFrame, since: int) -> DataFrame:
-    """The rows from `since` on, and the few before that are needed to measure them."""
+    """The id, pair and time of the rows from `since` on, and of the few needed to measure them."""
+    rows = departures.select("row_id", *PAIR, "dep_ts")
     recent = F.col("dep_ts") >= since
-    return departures.where(recent).unionByName(last_rows(departures.where(~recent)))
+    return rows.where(recent).unionByName(last_rows(rows.where(~recent)))

@@ -18,8 +18,30 @@ def daily_gaps(departures: DataFrame) -> DataFrame:
     return in_service(gaps(departures)).withColumn("local_date", local_date(F.col("dep_ts")))
 
 
+def listings_per_second(rows: DataFrame) -> DataFrame:
+    """Sum the column `listings` per pair and time, and add the UTC hour, `hour_start`."""
+    counted = rows.groupBy(*PAIR, "dep_ts").agg(F.sum("listings").alias("listings"))
+    return counted.withColumn("hour_start", floor_to(F.col("dep_ts"), HOUR))
+
+
+def hourly_gaps(seconds: DataFrame) -> DataFrame:
+    """Summarise the listings per second by hour. No window holds more than 3,600 rows."""
+    pair_hour = [*PAIR, "hour_start"]
+    gap = F.col("dep_ts") - F.lag("dep_ts").over(Window.partitionBy(pair_hour).orderBy("dep_ts"))
+    return (
+        seconds.withColumn("gap", gap)
+        .groupBy(pair_hour)
+        .agg(
+            F.sum("listings").alias("listings"),
+            F.count("*").alias("departure_count"),
+            F.avg("gap").alias("mean_gap_sec"),
+            F.max("gap").alias("max_gap_sec"),
+        )
+    )
+
+
 def hourly_grid(departures: DataFrame, start: int, hours: int) -> DataFrame:
-    """For every pair and each of `hours` hours from `start`, its departures and time since the last.
+    """Each pair's departures and idle time in every one of `hours` hours from `start`.
 
     All times before the grid share one extra hour, which feeds `last_dep_ts`, and all later ones
     another, so that a pair has at most `hours + 2` counts.
@@ -85,7 +107,8 @@ def longest_gaps(departures: DataFrame, count: int = 10) -> DataFrame:
 def gap_statistics(departures: DataFrame) -> DataFrame:
     """Per pair, its mode of transport and the number, mean, 95th percentile and longest of gaps."""
     # A pair's first time weighs nothing, but keeps a pair without gaps in the result.
-    times = times_with_gaps(departures).withColumn("weight", F.col("gap_sec").isNotNull().cast("long"))
+    weight = F.col("gap_sec").isNotNull().cast("long")
+    times = times_with_gaps(departures).withColumn("weight", weight)
     return (
         histogram(times, PAIR, "gap_sec")
         .groupBy(*PAIR, F.substring_index("route_uri", "_", -1).alias("route_mode"))

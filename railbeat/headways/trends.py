@@ -7,10 +7,8 @@ every block from its true entry state.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from railbeat.operators.histograms import histogram, percentile
 from railbeat.operators.series import BLOCK, ITEMS, SERIES, block_of, pack
 from railbeat.sources.folders import materialize
 
-# The helpers below travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A gap adds its length less `_ALLOWANCE` typical gaps to the excess, and an excess of more than
 # `_ALARM` typical gaps raises an alarm.
 _ALLOWANCE = 2

@@ -15,6 +15,10 @@ from railbeat.headways.disruptions import usable_reports
 from railbeat.model import CLOSURE_SEC, PAIR
 from railbeat.operators.histograms import histogram
 from railbeat.operators.intervals import with_overlap_flag
+from railbeat.sources.folders import materialize
+
+# For training, lengths are told apart in steps of 5%.
+_STEPS_PER_LOG = 20
 
 
 def with_labels(features: DataFrame, reports: DataFrame) -> DataFrame:
@@ -42,17 +46,20 @@ class IncidentModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> IncidentModel:
-        """Fit to labelled gaps. If a class is absent, only the smoothed base rate is learned."""
-        incidents, others = labelled.agg(
-            F.count_if("is_incident"), F.count_if(~F.col("is_incident"))
-        ).first()
-        if not incidents or not others:
-            return cls((), log((incidents + 1) / (others + 1)))
-        examples = labelled.select(
-            array_to_vector(F.array(*_evidence())).alias("features"),
-            F.col("is_incident").cast("double").alias("label"),
-        )
-        model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(examples)
+        """Fit to labelled gaps. If a class is absent, only the smoothed base rate is learned.
+
+        Gaps are first counted by their rounded evidence. The solver's many passes then go over
+        those counts, whose number does not grow with the history.
+        """
+        rounded = [F.rint(term * _STEPS_PER_LOG) / _STEPS_PER_LOG for term in _evidence()]
+        label = F.col("is_incident").cast("double").alias("label")
+        counts = materialize(labelled.groupBy(F.array(*rounded).alias("evidence"), label).count())
+        sizes = dict(counts.groupBy("label").sum("count").collect())
+        if len(sizes) < 2:
+            return cls((), log((sizes.get(1.0, 0) + 1) / (sizes.get(0.0, 0) + 1)))
+        examples = counts.withColumn("features", array_to_vector(F.col("evidence")))
+        solver = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4)
+        model = solver.fit(examples)
         return cls(tuple(map(float, model.coefficients)), model.intercept)
 
     def score(self, features: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def _hourly_surprises(departures: DataFrame) -> DataFrame:
 
 
 def _with_rank(days: DataFrame) -> DataFrame:
-    """Rank all days by falling score without sorting them in one place; equal scores share a rank."""
+    """Rank all days by falling score, without sorting them in one place. Ties share a rank."""
     graded = days.withColumn("grade", -F.round(F.col("score") * 1e6).cast("long"))
     counts = graded.groupBy("grade").count().withColumn("everything", F.lit(0))
     ranks = scan_series(counts, ["everything"], "grade", sums={"ahead": "count"})

@@ -78,9 +78,7 @@ def backfill(table: AppendTable, archive: DataFrame) -> DataFrame:
     """Append the missing listings to a departures table under new ids, and return them."""
     stored = table.read()
     missing = materialize(missing_listings(archive, stored))
-    highest_id = stored.agg(F.max("row_id")).first()[0] or 0
-    rows = stamped(missing).withColumn("row_id", F.monotonically_increasing_id() + highest_id + 1)
-    table.append(rows.select(stored.columns))
+    table.append(table.with_ids(stamped(missing), "row_id").select(stored.columns))
     return missing.select(*LISTING, "archive_rows", "first_archive_id")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import HOUR, MINUTE, floor_to
+from railbeat.headways.metrics import headway_metrics
+from railbeat.headways.rolling import PER_WRITE
 from railbeat.model import DEPARTURE, PAIR
 from railbeat.operators.histograms import histogram, percentile
 from railbeat.operators.runs import merge_runs, same_as_previous
@@ -59,6 +61,33 @@ def ingest_delays(
     )
 
 
+def write_boundary_effects(departures: DataFrame) -> DataFrame:
+    """Per route, what is lost by measuring each write on its own instead of the whole history.
+
+    A write starts its series afresh, so its first rows lack headways and scores, and it does not
+    see the trains that other writes list in between.
+    """
+    rows = departures.select("row_id", *PAIR, "dep_ts", "ingest_ts")
+    whole = headway_metrics(rows).select("row_id", "route_uri", "headway_mins", "anomaly")
+    apart = headway_metrics(rows, PER_WRITE).select(
+        "row_id", F.struct("headway_mins", "anomaly").alias("apart")
+    )
+    headway, headway_apart = F.col("headway_mins"), F.col("apart.headway_mins")
+    flagged, flagged_apart = (F.col(name).eqNullSafe(True) for name in ("anomaly", "apart.anomaly"))
+    return (
+        whole.join(apart, "row_id")
+        .groupBy("route_uri")
+        .agg(
+            F.count(headway).alias("headways"),
+            F.count_if(headway.isNotNull() & headway_apart.isNull()).alias("lost_headways"),
+            F.count_if(headway != headway_apart).alias("changed_headways"),
+            F.count_if(flagged).alias("anomalies"),
+            F.count_if(flagged & ~flagged_apart).alias("missed_anomalies"),
+            F.count_if(flagged_apart & ~flagged).alias("extra_anomalies"),
+        )
+    )
+
+
 def snapshot_changes(departures: DataFrame) -> DataFrame:
     """Compare each snapshot of a station with the one before: entries kept, added and gone.
 
@@ -68,8 +97,9 @@ def snapshot_changes(departures: DataFrame) -> DataFrame:
     comparison = [station, "snapshot_ts", "previous_ts"]
     listed = departures.dropna(subset=[station, "snapshot_ts", "dep_ts"])
     both_sides = F.stack(F.lit(2), "previous_ts", F.lit(False), "snapshot_ts", F.lit(True))
+    snapshots = listed.select(station, "snapshot_ts")
     sides = (
-        with_previous(listed.select(comparison[:2]), [station], "snapshot_ts", previous_ts="snapshot_ts")
+        with_previous(snapshots, [station], "snapshot_ts", previous_ts="snapshot_ts")
         .where(F.col("previous_ts").isNotNull())
         .select("*", both_sides.alias("listed_ts", "is_later"))
     )

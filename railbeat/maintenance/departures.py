@@ -20,7 +20,8 @@ def newest_listings(departures: DataFrame) -> DataFrame:
     return (
         departures.groupBy(_TIME_FIRST)
         .agg(survivor, F.count("*").alias("listings"))
-        .select("survivor.row_id", *DEPARTURE, "survivor.route_name", "survivor.snapshot_ts", "listings")
+        .select("survivor.*", *DEPARTURE, "listings")
+        .select("row_id", *DEPARTURE, "route_name", "snapshot_ts", "listings")
     )
 
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railbeat.headways.metrics import PER_PAIR, headway_metrics
+from railbeat.headways.metrics import METRIC_KEYS, headway_metrics
+from railbeat.headways.rolling import PER_PAIR
 from railbeat.model import PAIR
 from railbeat.operators.joins import join_null_safe
+from railbeat.operators.skew import HotKeys
 from railbeat.sources.dated import DATE, dates_in, on_dates, with_date
 from railbeat.sources.folders import materialize
 from railbeat.sources.tables import VersionedTable
 
-METRIC_KEYS = ("row_id", *PAIR, "dep_ts", "snapshot_ts")
-
 _PAIR_DAY = [*PAIR, DATE]
 
 
@@ -56,13 +56,16 @@ def refresh_metrics(table: VersionedTable, departures: DataFrame) -> DataFrame:
     known = stored.where(on_dates(dates_in(offered)))
     arrivals = materialize(offered.join(known, "row_id", "left_anti"))
     days = materialize(_days_to_measure(stored, arrivals))
-    stale_days = days.where("stale")
-    stale_dates = dates_in(stale_days)
-    if not stale_dates:
+    is_stale = dict(days.groupBy(DATE).agg(F.max("stale")).collect())
+    if not is_stale:
         return stored
 
-    nearby = stored.where(on_dates(dates_in(days))).select(arrivals.columns)
-    measured = headway_metrics(join_null_safe(nearby, days, _PAIR_DAY, "left_semi").union(arrivals))
+    nearby = stored.where(on_dates(is_stale)).select(arrivals.columns)
+    needed = join_null_safe(nearby, days, _PAIR_DAY, "left_semi").union(arrivals)
+    measured = headway_metrics(needed, hot=HotKeys.find(nearby.union(arrivals), PAIR))
+
+    stale_days = days.where("stale")
+    rewritten = stored.where(on_dates([day for day, stale in is_stale.items() if stale]))
     corrected = join_null_safe(measured, stale_days, _PAIR_DAY, "left_semi")
-    unaffected = join_null_safe(stored.where(on_dates(stale_dates)), stale_days, _PAIR_DAY, "left_anti")
+    unaffected = join_null_safe(rewritten, stale_days, _PAIR_DAY, "left_anti")
     return table.replace(corrected.unionByName(unaffected))

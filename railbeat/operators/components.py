@@ -28,7 +28,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     lookup = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
-    return rows.join(lookup, name, "left").withColumn(name, F.coalesce("_label", name)).drop("_label")
+    joined = rows.join(lookup, name, "left")
+    return joined.withColumn(name, F.coalesce("_label", name)).drop("_label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from railbeat.model import PAIR
@@ -17,9 +17,10 @@ def is_one_of(name: str, values: Collection[object]) -> Column:
     return listed | F.col(name).isNull() if None in values else listed
 
 
-def restrict(rows: DataFrame, stations: Names = None, routes: Names = None) -> DataFrame:
-    """Keep the rows of the named stations and routes; a filter without entries keeps all."""
-    for column, names in zip(PAIR, map(name_list, (stations, routes))):
-        if names:
-            rows = rows.where(is_one_of(column, names))
-    return rows
+def is_named(stations: Names = None, routes: Names = None) -> Column:
+    """Whether a row is at a named station on a named route; a list without entries allows all."""
+    at_station, on_route = (
+        F.col(column).isin(names) if names else F.lit(True)
+        for column, names in zip(PAIR, map(name_list, (stations, routes)))
+    )
+    return at_station & on_route

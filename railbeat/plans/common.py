@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railbeat.functions.clock import DAY
 from railbeat.sources.folders import workspace
-from railbeat.sources.inputs import read_for_parsing, read_table
+from railbeat.sources.inputs import read_table, spread_if_small
 
 # Jobs report as of this epoch second, 2025-11-03 14:00 UTC, unless they are given another `now`.
 REPORT_CLOCK = 1762178400
@@ -14,6 +14,10 @@ REPORT_CLOCK = 1762178400
 WEEK = 7 * DAY
 
 
+def _text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread_if_small(read_table(spark, data_dir, name), data_dir, name)
+
+
 def departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history: one row per subway departure listed by a snapshot."""
     return read_table(spark, data_dir, "departures")
@@ -21,17 +25,17 @@ def departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the topic."""
-    return read_for_parsing(spark, data_dir, "snapshot_messages")
+    return _text_table(spark, data_dir, "snapshot_messages")
 
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollers' log."""
-    return read_for_parsing(spark, data_dir, "feed_polls")
+    return _text_table(spark, data_dir, "feed_polls")
 
 
 def archived(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of unparsed messages."""
-    return read_for_parsing(spark, data_dir, "raw_snapshots")
+    return _text_table(spark, data_dir, "raw_snapshots")
 
 
 def output_dir(spark: SparkSession, out: str | None) -> str:

@@ -90,6 +90,18 @@ BUSIEST_FIRST = "ORDER BY row_count DESC, station_uri NULLS FIRST, route_uri"
 
 METRICS = f"metrics AS {measured('departures')}"
 
+PER_WRITE = "per_write AS " + measured(
+    "departures", f"{BY_PAIR}, ingest_ts ORDER BY dep_ts NULLS FIRST, row_id"
+)
+
+JUDGED = f"""judged AS (
+    SELECT *, max(dep_ts) OVER (
+            {BY_PAIR} ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS reached,
+        min(ingest_ts) OVER ({BY_PAIR}, dep_ts) < ingest_ts AS seen_before
+    FROM departures WHERE dep_ts IS NOT NULL),
+on_time AS {measured("(FROM judged WHERE reached IS NULL OR dep_ts > reached)")}"""
+
 TIMES = """times AS (
     SELECT DISTINCT station_uri, route_uri, dep_ts FROM departures
     WHERE station_uri IS NOT NULL AND dep_ts IS NOT NULL)"""
@@ -150,7 +162,7 @@ def unnested(source: str) -> str:
 
 
 TOPIC = unnested(
-    "(SELECT partition_id, msg_offset, broker_ts, decode(msg_value) raw_json FROM snapshot_messages)"
+    "(SELECT * EXCLUDE (msg_key, msg_value), decode(msg_value) AS raw_json FROM snapshot_messages)"
 )
 ARCHIVE = unnested("raw_snapshots")
 
@@ -180,3 +192,18 @@ def summary(source: str, keys: str) -> str:
             sum(c) OVER (PARTITION BY {keys}) AS total
         FROM {source})
     GROUP BY {keys}"""
+
+
+def hourly(condition: str) -> str:
+    """Each pair's listings and gaps per hour, from the departures that meet `condition`."""
+    return f"""
+    WITH counted AS (
+        SELECT station_uri, route_uri, {floor_to("dep_ts", 3600)} AS hour_start, dep_ts,
+            count(*) AS n
+        FROM departures WHERE station_uri IS NOT NULL AND {condition} GROUP BY ALL)
+    SELECT station_uri, route_uri, hour_start, sum(n)::BIGINT AS listings,
+        count(*) AS departure_count, avg(gap) AS mean_gap_sec, max(gap) AS max_gap_sec
+    FROM (
+        SELECT *, dep_ts - lag(dep_ts) OVER ({BY_PAIR}, hour_start ORDER BY dep_ts) AS gap
+        FROM counted)
+    GROUP BY ALL"""

@@ -9,9 +9,9 @@ from railbeat.feed import census, messages, offsets
 from railbeat.feed import polls as poll_log
 from railbeat.headways.metrics import numbered_metrics
 from railbeat.model import PAIR, RECORD, SUBWAY
-from railbeat.parameters import GapCheck
+from railbeat.parameters import DEFAULT_CHECK, GapCheck
 from railbeat.plans.common import REPORT_CLOCK, output_dir, polls, records
-from railbeat.reports.gap_alerts import DEFAULT_CHECK, stored_gap_alerts
+from railbeat.reports.gap_alerts import stored_gap_alerts
 from railbeat.sources.inputs import read_table
 from railbeat.sources.tables import AppendTable, VersionedTable
 

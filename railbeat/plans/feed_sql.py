@@ -104,7 +104,8 @@ WITH RECURSIVE {TOPIC}, nodes AS (
     FROM messages WHERE doc IS NOT NULL
     UNION ALL
     SELECT partition_id, msg_offset, broker_ts,
-        CASE WHEN name IS NULL THEN json_path || '[]' ELSE concat_ws('.', json_path, name) END, child
+        CASE WHEN name IS NULL THEN json_path || '[]' ELSE concat_ws('.', json_path, name) END,
+        child
     FROM (
         SELECT * EXCLUDE (node), unnest(json_keys(node)) AS name,
             unnest(json_extract(node, '$.*') || json_extract(node, '$[*]')) AS child

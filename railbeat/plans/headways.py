@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from railbeat.feed.messages import flatten
 from railbeat.functions.clock import DAY, HOUR
 from railbeat.headways import baselines, disruptions, metrics, service, trends
-from railbeat.headways.gaps import gaps, in_service, long_gaps, median_alerts
-from railbeat.maintenance.refresh import METRIC_KEYS
-from railbeat.model import PLATFORM, SURFACE
+from railbeat.headways.gaps import gaps, in_service, long_gaps, median_alerts, service_times
+from railbeat.headways.rolling import Rolling
+from railbeat.model import PAIR, PLATFORM, SURFACE
 from railbeat.plans.common import REPORT_CLOCK, WEEK, departures, output_dir, records
 from railbeat.sources.inputs import read_table
 from railbeat.sources.tables import VersionedTable
@@ -19,13 +19,14 @@ from railbeat.sources.tables import VersionedTable
 def headway_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write every row's headway, trailing mean and deviation, z-score and anomaly flag."""
     table = VersionedTable(spark, f"{output_dir(spark, out)}/metrics")
-    return table.replace(metrics.headway_metrics(departures(spark, data_dir).select(*METRIC_KEYS)))
+    rows = departures(spark, data_dir).select(*metrics.METRIC_KEYS)
+    return table.replace(metrics.headway_metrics(rows))
 
 
 def anomalous_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows whose headway is flagged, with repeated listings left in the statistics."""
-    flagged = metrics.leading_metrics(departures(spark, data_dir)).where("anomaly")
-    return flagged.drop("anomaly")
+    rows = departures(spark, data_dir).select(*PAIR, "dep_ts", "row_id")
+    return metrics.scorable_metrics(rows).where("anomaly").drop("anomaly")
 
 
 def headway_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def headway_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_headway_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headway metrics per platform, where trains in the other direction cannot hide a gap."""
-    per_platform = metrics.Rolling(by=PLATFORM)
+    per_platform = Rolling(by=PLATFORM)
     return metrics.distinct_metrics(departures(spark, data_dir), per_platform).drop("headway_sec")
 
 
@@ -54,6 +55,12 @@ def surface_route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.gap_statistics(flatten(records(spark, data_dir), SURFACE))
 
 
+def hourly_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's listings, departures and gaps for every UTC hour in which it had service."""
+    rows = service_times(departures(spark, data_dir)).withColumn("listings", F.lit(1))
+    return service.hourly_gaps(service.listings_per_second(rows))
+
+
 def hourly_service_grid(spark: SparkSession, data_dir: str, now: int = REPORT_CLOCK) -> DataFrame:
     """An unbroken hourly series of the last week for every pair, hours without service included."""
     return service.hourly_grid(departures(spark, data_dir), now - WEEK, WEEK // HOUR)

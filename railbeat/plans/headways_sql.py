@@ -14,6 +14,7 @@ from railbeat.plans.common_sql import (
     TIMES,
     TOPIC,
     WEEK_AGO,
+    hourly,
     measured,
     rank_value,
 )
@@ -61,6 +62,8 @@ SELECT station_uri, route_uri, route_mode, count(gap) AS gap_count, avg(gap) AS
 FROM (SELECT *, dep_ts - lag(dep_ts) OVER ({BY_PAIR} ORDER BY dep_ts) AS gap FROM surface)
 WHERE route_mode IS NOT NULL GROUP BY 1, 2, 3"""
 
+HOURLY_HEADWAYS = hourly("dep_ts IS NOT NULL")
+
 HOURLY_SERVICE_GRID = f"""
 WITH {TIMES}, grid AS (
     SELECT *, unnest(range({WEEK_AGO}, {NOW}, 3600)) AS hour_start FROM times)
@@ -135,7 +138,7 @@ WITH {_LONG_GAPS}, snapshots AS (
     SELECT station_uri, route_uri, snapshot_ts, list(DISTINCT dep_ts) AS listed
     FROM departures WHERE snapshot_ts IS NOT NULL GROUP BY ALL)
 SELECT station_uri, route_uri, dep_ts, gap_sec,
-    count(*) FILTER (list_contains(listed, start_ts) AND list_contains(listed, dep_ts)) AS witnesses,
+    count(*) FILTER (list_has_all(listed, [start_ts, dep_ts])) AS witnesses,
     count(*) FILTER (snapshot_ts > start_ts AND snapshot_ts < dep_ts) AS snapshots_during,
     witnesses > 0 AS confirmed
 FROM long_gaps LEFT JOIN snapshots USING (station_uri, route_uri) GROUP BY 1, 2, 3, 4"""

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from railbeat.feed.messages import flatten
 from railbeat.functions.clock import DAY, MINUTE
-from railbeat.headways.metrics import MEASURES
+from railbeat.headways.arrivals import arrivals, late_rows, with_lateness
+from railbeat.headways.rolling import MEASURES
 from railbeat.maintenance import archive, audits, refresh
 from railbeat.maintenance.departures import newest_listings, upsert, upsert_outcomes
 from railbeat.model import DEPARTURE, PAIR
-from railbeat.operators.filters import restrict
+from railbeat.operators.filters import is_named
 from railbeat.parameters import Names
 from railbeat.plans.common import REPORT_CLOCK, archived, departures, output_dir, records
 from railbeat.sources.dated import DATE, departing_since, with_date
@@ -31,7 +32,7 @@ def lookback_departures(
     """Store the departures by date, and fetch a recent window without reading earlier dates."""
     table = VersionedTable(spark, f"{output_dir(spark, out)}/departures_by_date", DATE)
     stored = table.replace(with_date(departures(spark, data_dir)), clear=table.partitions())
-    recent = restrict(departing_since(stored, now - lookback_min * MINUTE), stations, routes)
+    recent = departing_since(stored, now - lookback_min * MINUTE).where(is_named(stations, routes))
     return recent.select("row_id", *DEPARTURE, "snapshot_ts")
 
 
@@ -109,6 +110,17 @@ def ingest_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ingest_delays(departures(spark, data_dir))
 
 
+def late_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that arrived behind their series, telling repeats from missed trains."""
+    rows = arrivals(departures(spark, data_dir))
+    return late_rows(with_lateness(rows), listed=rows)
+
+
+def write_boundary_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each route's headways and flags suffer if every write is measured on its own."""
+    return audits.write_boundary_effects(departures(spark, data_dir))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures kept, added, departed and withdrawn between a station's successive snapshots."""
     return audits.snapshot_changes(departures(spark, data_dir))

@@ -3,8 +3,10 @@
 from railbeat.plans.common_sql import (
     ARCHIVE,
     DAY_AGO,
+    JUDGED,
     MEASURES,
     METRICS,
+    PER_WRITE,
     TOPIC,
     floor_to,
     measured,
@@ -93,6 +95,21 @@ SELECT {floor_to("snapshot_ts", 3600)} AS hour_start, count(*) AS row_count,
 FROM (SELECT snapshot_ts, {seconds("ingest_ts")} - snapshot_ts AS delay FROM departures)
 WHERE snapshot_ts IS NOT NULL GROUP BY 1"""
 
+LATE_DEPARTURES = f"""
+WITH {JUDGED}
+SELECT row_id, station_uri, route_uri, dep_ts, reached - dep_ts AS behind_sec, seen_before
+FROM judged WHERE dep_ts <= reached"""
+
+WRITE_BOUNDARY_EFFECTS = f"""
+WITH {METRICS}, {PER_WRITE}
+SELECT whole.route_uri, count(whole.c) AS headways,
+    count(whole.c) FILTER (apart.c IS NULL) AS lost_headways,
+    count(*) FILTER (whole.c <> apart.c) AS changed_headways,
+    count(*) FILTER (whole.anomaly) AS anomalies,
+    count(*) FILTER (whole.anomaly AND apart.anomaly IS NOT TRUE) AS missed_anomalies,
+    count(*) FILTER (apart.anomaly AND whole.anomaly IS NOT TRUE) AS extra_anomalies
+FROM metrics whole JOIN per_write apart USING (row_id) GROUP BY 1"""
+
 SNAPSHOT_CHANGES = """
 WITH snapshots AS (
     SELECT station_uri, snapshot_ts,

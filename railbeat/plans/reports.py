@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import DAY
-from railbeat.headways.metrics import MEASURES
+from railbeat.headways.metrics import headway_metrics
+from railbeat.headways.rolling import MEASURES, PER_WRITE
 from railbeat.model import PAIR
-from railbeat.parameters import FRESHNESS_THRESHOLD, HEALTH_THRESHOLD, GapCheck, Names
+from railbeat.parameters import (
+    DEFAULT_CHECK,
+    FRESHNESS_THRESHOLD,
+    HEALTH_THRESHOLD,
+    GapCheck,
+    Names,
+)
 from railbeat.plans.common import REPORT_CLOCK, WEEK, departures, output_dir
-from railbeat.reports import estimates, freshness, schedule, summary, tuning
+from railbeat.reports import digest, estimates, freshness, schedule, summary, tuning
 from railbeat.reports import gap_alerts as gap_check
-from railbeat.reports.gap_alerts import DEFAULT_CHECK
 from railbeat.reports.notifications import notifications
 from railbeat.sources.folders import materialize
 from railbeat.sources.tables import AppendTable, VersionedTable
@@ -92,7 +98,7 @@ def scheduled_gap_checks(
     """Replay the five-minute gap check over the last week, with its notifications."""
     times = range(now - WEEK, now + 1, schedule.GAP_EVERY_SEC)
     checks = materialize(schedule.gap_checks(departures(spark, data_dir), times, check))
-    failed = notifications(checks, "gap", gap_check.headline(check))
+    failed = notifications(checks, "gap", digest.headline(check))
     _notify(spark, out, "scheduled_gap", now, failed)
     return checks
 
@@ -109,6 +115,19 @@ def headway_summary(
     return summary.headway_summary(departures(spark, data_dir), now, lookback_min, stations, routes)
 
 
+def stored_headway_summary(
+    spark: SparkSession,
+    data_dir: str,
+    now: int = REPORT_CLOCK,
+    lookback_min: int = 1440,
+    stations: Names = None,
+    routes: Names = None,
+) -> DataFrame:
+    """The headway summary from metrics as the ingest job stores them, measured write by write."""
+    metrics = headway_metrics(departures(spark, data_dir), PER_WRITE)
+    return summary.stored_summary(metrics, now, lookback_min, stations, routes)
+
+
 def _busiest_stations(rows: DataFrame, count: int) -> list[str]:
     named = rows.where(F.col("station_uri") != "").groupBy("station_uri").count()
     return [row.station_uri for row in named.orderBy(F.desc("count"), "station_uri").take(count)]
@@ -143,15 +162,15 @@ def top_pair_metrics(
     spark: SparkSession, data_dir: str, now: int = REPORT_CLOCK, check: GapCheck = DEFAULT_CHECK
 ) -> DataFrame:
     """Recent metrics of exactly the busiest pairs."""
-    return gap_check.top_pair_metrics(departures(spark, data_dir), now, check).select(*_METRIC_ROW)
+    rows = departures(spark, data_dir)
+    return gap_check.watched_metrics(rows, now, check, top_only=True).select(*_METRIC_ROW)
 
 
 def watched_metrics(
     spark: SparkSession, data_dir: str, now: int = REPORT_CLOCK, check: GapCheck = DEFAULT_CHECK
 ) -> DataFrame:
     """All metrics that the gap check looks at: any top pair's station on any top pair's route."""
-    rows = departures(spark, data_dir)
-    return gap_check.top_pair_metrics(rows, now, check, combine=True).select(*_METRIC_ROW)
+    return gap_check.watched_metrics(departures(spark, data_dir), now, check).select(*_METRIC_ROW)
 
 
 def gap_alerts(
@@ -172,14 +191,14 @@ def last_gap_alerts(
     spark: SparkSession, data_dir: str, now: int = REPORT_CLOCK, check: GapCheck = DEFAULT_CHECK
 ) -> DataFrame:
     """The ten most recent gap alerts, oldest first."""
-    return gap_check.last_alerts(gap_alerts(spark, data_dir, now, check))
+    return digest.last_alerts(gap_alerts(spark, data_dir, now, check))
 
 
 def gap_alert_summary(
     spark: SparkSession, data_dir: str, now: int = REPORT_CLOCK, check: GapCheck = DEFAULT_CHECK
 ) -> DataFrame:
     """The gap check's answer in one row: all is well, or this many alerts."""
-    return gap_check.alert_count(gap_alerts(spark, data_dir, now, check))
+    return digest.alert_count(gap_alerts(spark, data_dir, now, check))
 
 
 def gap_alert_digest(
@@ -190,8 +209,8 @@ def gap_alert_digest(
     check: GapCheck = DEFAULT_CHECK,
 ) -> DataFrame:
     """Condense the gap check into one notification: the number of alerts and the last ten."""
-    lines = gap_check.digest(materialize(gap_alerts(spark, data_dir, now, check)), check)
-    _notify(spark, out, "gap", now, gap_check.digest_notification(lines, now))
+    lines = digest.digest(materialize(gap_alerts(spark, data_dir, now, check)), check)
+    _notify(spark, out, "gap", now, digest.digest_notification(lines, now))
     return lines
 
 

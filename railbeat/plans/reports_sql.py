@@ -3,18 +3,17 @@
 from railbeat.plans.common_sql import (
     ALERTING,
     BUSIEST_FIRST,
-    BY_PAIR,
     DAY_AGO,
     ELIGIBLE,
     MEASURES,
     METRICS,
     NOW,
+    PER_WRITE,
     WEEK_AGO,
     by_factor,
     by_z,
     iso,
     local,
-    measured,
     rank_value,
     rounded,
     summary,
@@ -44,9 +43,9 @@ def _at_busiest_stations(count: int) -> str:
         GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT {count})"""
 
 
-def _one_summary(condition: str) -> str:
-    chosen = f"(SELECT 0 AS one, c FROM metrics WHERE {condition} UNION ALL SELECT 0, NULL)"
-    return f"WITH {METRICS} SELECT * EXCLUDE (one) FROM ({summary(chosen, 'one')})"
+def _one_summary(condition: str, source: str = "metrics") -> str:
+    chosen = f"(SELECT 0 AS one, c FROM {source} WHERE {condition} UNION ALL SELECT 0, NULL)"
+    return f"WITH {METRICS}, {PER_WRITE} SELECT * EXCLUDE (one) FROM ({summary(chosen, 'one')})"
 
 
 LATEST_DEPARTURE = """
@@ -84,7 +83,7 @@ FROM (
 
 SCHEDULED_GAP_CHECKS = f"""
 WITH checks AS (FROM generate_series({WEEK_AGO}, {NOW}, 300) checks(check_ts)),
-per_write AS {measured("departures", f"{BY_PAIR}, ingest_ts ORDER BY dep_ts NULLS FIRST, row_id")},
+{PER_WRITE},
 seen AS (
     SELECT check_ts, station_uri, route_uri, count(*) row_count, count(*) FILTER {ALERTING} hits
     FROM checks JOIN per_write
@@ -97,6 +96,8 @@ FROM checks LEFT JOIN totals USING (check_ts)"""
 
 HEADWAY_SUMMARY = _one_summary(f"dep_ts >= {DAY_AGO}")
 
+STORED_HEADWAY_SUMMARY = _one_summary(f"dep_ts >= {DAY_AGO}", "per_write")
+
 HUB_HEADWAY_SUMMARY = _one_summary(f"dep_ts >= {NOW} - 10800 AND {_at_busiest_stations(1)}")
 
 HEADWAY_SUMMARY_ROLLUP = f"""

@@ -74,7 +74,9 @@ per_pair AS (
 ranked AS (
     SELECT *, min(place) OVER (PARTITION BY request_id, station_uri) AS station_rank,
         min(place) OVER (PARTITION BY request_id, route_uri) AS route_rank
-    FROM (SELECT *, row_number() OVER (PARTITION BY request_id {BUSIEST_FIRST}) place FROM per_pair)),
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY request_id {BUSIEST_FIRST}) AS place
+        FROM per_pair)),
 chosen AS (
     SELECT * FROM ranked JOIN asked USING (request_id)
     WHERE CASE WHEN len(stations) + len(routes) = 0 THEN greatest(station_rank, route_rank) <= top_n

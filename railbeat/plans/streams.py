@@ -1,7 +1,10 @@
-"""The streaming jobs, run over a replay of the stored tables.
+"""The streaming jobs, run over the stored tables until they have caught up.
 
-A replay stops after every micro-batch and resumes from the checkpoint. Where a job takes `batches`,
-their number does not affect its result. To run a job on a live stream, start its class directly.
+A job keeps its tables and checkpoint in a folder of its own under `out`, and resumes when it is
+called with the same `out` again. Jobs that take rows in any order stream the table's files as they
+lie. The others get a replay in order of arrival, which stops and restarts after every micro-batch.
+`batches` asks for a replay of that many micro-batches; it never affects a result. To follow a live
+source, start the job's class directly.
 """
 
 from __future__ import annotations
@@ -15,166 +18,187 @@ from railbeat.feed.messages import flatten, raw_archive, stamped
 from railbeat.functions.clock import DAY, HOUR, floor_to
 from railbeat.headways.baselines import hourly_baseline
 from railbeat.headways.gaps import gaps
-from railbeat.model import PAIR
-from railbeat.parameters import GapCheck
-from railbeat.plans.common import REPORT_CLOCK, departures, records
-from railbeat.reports.gap_alerts import DEFAULT_CHECK
+from railbeat.parameters import DEFAULT_CHECK, GapCheck
+from railbeat.plans.common import REPORT_CLOCK, departures, output_dir, records
 from railbeat.sources.dated import DATE
-from railbeat.sources.folders import workspace
-from railbeat.sources.replay import Starter, equal_periods, replay
 from railbeat.sources.tables import VersionedTable
+from railbeat.streaming.backlog import DEPARTURES, TOPIC, replay
 from railbeat.streaming.busiest import HeavyPairs, SlidingTopPairs
-from railbeat.streaming.carryover import CarryOver
+from railbeat.streaming.carryover import CarriedMetrics, GapAlerts, LateDepartures
 from railbeat.streaming.checks import PeriodicChecks
 from railbeat.streaming.ingest import Ingest, PerBatchMetrics
-from railbeat.streaming.jobs import append_stream
+from railbeat.streaming.jobs import Forward
 from railbeat.streaming.service import HourlyHeadways, ServiceSpells
 from railbeat.streaming.silences import FeedSilences
 from railbeat.streaming.snapshots import BaselineScores, DepartureBoard, FirstSightings
 
-BATCHES = 2
 
-
-def _replay_topic(spark: SparkSession, data_dir: str, start: Starter, batches: int) -> None:
-    rows = records(spark, data_dir)
-    replay(rows, equal_periods(rows, "broker_ts", batches), start)
-
-
-def _replay_departures(spark: SparkSession, data_dir: str, start: Starter, batches: int) -> None:
-    rows = departures(spark, data_dir).select("row_id", *PAIR, "dep_ts", "ingest_ts")
-    replay(rows, equal_periods(rows, "ingest_ts", batches), start)
-
-
-def _append_topic(
-    spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame], batches: int
+def _forward_topic(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    transform: Callable[[DataFrame], DataFrame],
+    batches: int | None,
+) -> DataFrame:
+    """Stream the topic into Spark's file sink, and return the table without its time stamps."""
+    job = Forward(spark, path, transform)
+    TOPIC.in_any_order(job, data_dir, batches)
+    return spark.read.parquet(job.table_path).drop("ingest_ts")
+
+
+def ingest_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batches: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
-    """Stream the topic through `transform` into Spark's file sink, and read the table back."""
-    out = workspace(spark, "stream")
-    table, checkpoint = f"{out}/table", f"{out}/checkpoint"
-    _replay_topic(
-        spark, data_dir, lambda rows: append_stream(transform(rows), checkpoint, path=table), batches
-    )
-    return spark.read.parquet(table).drop("ingest_ts")
-
-
-def ingest_snapshots(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Turn the stream into the archive, departures and metrics tables, and say what they hold."""
-    job = Ingest(spark, workspace(spark, "stream"))
-    _replay_topic(spark, data_dir, job.start, batches)
-    return job.contents()
+    job = Ingest(spark, f"{output_dir(spark, out)}/store", checkpoint)
+    TOPIC.in_arrival_order(job, data_dir, batches)
+    return job.store.contents()
 
 
-def stream_raw_archive(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_raw_archive(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Archive every streamed message unparsed."""
-    return _append_topic(spark, data_dir, raw_archive, batches)
+    path = f"{output_dir(spark, out)}/streamed_archive"
+    return _forward_topic(spark, data_dir, path, raw_archive, batches)
 
 
-def stream_flatten(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_flatten(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Append a row for every subway departure that a streamed message lists."""
-    return _append_topic(spark, data_dir, lambda stream: stamped(flatten(stream)), batches)
+    path = f"{output_dir(spark, out)}/streamed_departures"
+    return _forward_topic(spark, data_dir, path, lambda stream: stamped(flatten(stream)), batches)
 
 
-def stream_metrics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metrics_per_batch(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Measure headways within micro-batches of six hours, with nothing carried over."""
-    job = PerBatchMetrics(spark, workspace(spark, "stream"), labels=["batch_start"])
+    job = PerBatchMetrics(spark, f"{output_dir(spark, out)}/per_batch", labels=["batch_start"])
     batch_start = floor_to(F.unix_seconds("broker_ts"), 6 * HOUR)
-    replay(records(spark, data_dir).withColumn("batch_start", batch_start), batch_start, job.start)
+    replay(records(spark, data_dir).withColumn("batch_start", batch_start), batch_start, job)
     return job.metrics.read()
 
 
 def stream_dedup_departures(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Emit each departure once, however often the stream lists it."""
-    job = FirstSightings(spark, workspace(spark, "stream"))
-    _replay_topic(spark, data_dir, job.start, batches)
+    job = FirstSightings(spark, f"{output_dir(spark, out)}/first_sightings")
+    TOPIC.in_arrival_order(job, data_dir, batches)
     return job.departures.read()
 
 
-def stream_departure_board(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_departure_board(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Keep a board of each station's next subway departures, replaced by every newer snapshot."""
-    job = DepartureBoard(spark, workspace(spark, "stream"))
-    _replay_topic(spark, data_dir, job.start, batches)
+    job = DepartureBoard(spark, f"{output_dir(spark, out)}/departure_board")
+    TOPIC.in_any_order(job, data_dir, batches)
     return job.board.read()
 
 
 def stream_feed_silences(
-    spark: SparkSession, data_dir: str, now: int = REPORT_CLOCK, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batches: int | None = None,
+    now: int = REPORT_CLOCK,
 ) -> DataFrame:
     """Record when a station's messages stop for more than two hours, and when they resume."""
-    job = FeedSilences(spark, workspace(spark, "stream"))
-    _replay_topic(spark, data_dir, job.start, batches)
+    job = FeedSilences(spark, f"{output_dir(spark, out)}/silences")
+    TOPIC.in_arrival_order(job, data_dir, batches)
     return job.ended.read().unionByName(job.sweep(now))
 
 
-def stream_baseline_scores(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_baseline_scores(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Store the historical baseline, then score the gaps of each incoming snapshot against it."""
-    out = workspace(spark, "stream")
+    path = f"{output_dir(spark, out)}/baseline_scores"
     baseline = hourly_baseline(gaps(departures(spark, data_dir)))
-    job = BaselineScores(spark, out, VersionedTable(spark, f"{out}/baseline").replace(baseline))
-    _replay_topic(spark, data_dir, job.start, batches)
+    stored = VersionedTable(spark, f"{path}/baseline").replace(baseline, commit=0)
+    job = BaselineScores(spark, path, stored)
+    TOPIC.in_any_order(job, data_dir, batches)
     return job.scores.read()
 
 
 def stream_periodic_checks(
-    spark: SparkSession, data_dir: str, check: GapCheck = DEFAULT_CHECK
+    spark: SparkSession, data_dir: str, out: str | None = None, check: GapCheck = DEFAULT_CHECK
 ) -> DataFrame:
     """Run the freshness and gap checks after each day's departures have reached the store."""
-    job = PeriodicChecks(spark, workspace(spark, "stream"), check)
-    replay(departures(spark, data_dir), floor_to(F.unix_seconds("ingest_ts"), DAY), job.start)
+    job = PeriodicChecks(spark, f"{output_dir(spark, out)}/periodic_checks", check)
+    replay(departures(spark, data_dir), floor_to(F.unix_seconds("ingest_ts"), DAY), job)
     return job.log.read().select("check_ts", "rows_stored", "newest_dep_ts", "verdict", "alerts")
 
 
 def stream_metrics_carryover(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Append headway metrics whose history carries over between micro-batches."""
-    job = CarryOver(spark, workspace(spark, "stream"), outputs=["metrics", "late"])
-    _replay_departures(spark, data_dir, job.start, batches)
+    job = CarriedMetrics(spark, f"{output_dir(spark, out)}/carried_metrics")
+    DEPARTURES.in_arrival_order(job, data_dir, batches)
     return job.metrics.read()
 
 
-def stream_late_departures(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_late_departures(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Divert departures that fall behind their series, telling repeats from missed trains."""
-    job = CarryOver(spark, workspace(spark, "stream"), outputs=["late"])
-    _replay_departures(spark, data_dir, job.start, batches)
+    job = LateDepartures(spark, f"{output_dir(spark, out)}/late_departures")
+    DEPARTURES.in_arrival_order(job, data_dir, batches)
     return job.late.read()
 
 
 def stream_gap_alerts(
-    spark: SparkSession, data_dir: str, check: GapCheck = DEFAULT_CHECK, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batches: int | None = None,
+    check: GapCheck = DEFAULT_CHECK,
 ) -> DataFrame:
     """Raise each gap alert once, in the micro-batch that brings its departure."""
-    job = CarryOver(spark, workspace(spark, "stream"), outputs=["alerts"], check=check)
-    _replay_departures(spark, data_dir, job.start, batches)
+    job = GapAlerts(spark, f"{output_dir(spark, out)}/gap_alerts", check)
+    DEPARTURES.in_arrival_order(job, data_dir, batches)
     return job.alerts.read()
 
 
-def stream_hourly_headways(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_hourly_headways(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Maintain hourly departure counts and gaps, allowing rows to be two hours late."""
-    job = HourlyHeadways(spark, workspace(spark, "stream"))
-    _replay_departures(spark, data_dir, job.start, batches)
+    job = HourlyHeadways(spark, f"{output_dir(spark, out)}/hourly_headways")
+    DEPARTURES.in_arrival_order(job, data_dir, batches)
     return job.hours()
 
 
-def stream_service_spells(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_service_spells(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Follow each pair's spells of unbroken service."""
-    job = ServiceSpells(spark, workspace(spark, "stream"))
-    _replay_departures(spark, data_dir, job.start, batches)
+    job = ServiceSpells(spark, f"{output_dir(spark, out)}/service_spells")
+    DEPARTURES.in_any_order(job, data_dir, batches)
     return job.spells.read().drop(DATE)
 
 
 def stream_sliding_top_pairs(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Track the five busiest pairs over two-hour windows that slide every five minutes."""
-    job = SlidingTopPairs(spark, workspace(spark, "stream"))
-    _replay_departures(spark, data_dir, job.start, batches)
+    job = SlidingTopPairs(spark, f"{output_dir(spark, out)}/sliding_top_pairs")
+    DEPARTURES.in_any_order(job, data_dir, batches)
     return job.rankings.read().drop(DATE)
 
 
-def heavy_pairs(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def heavy_pairs(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
+) -> DataFrame:
     """Spot, with a fixed amount of state, the pairs that make up 1% or more of the stream."""
-    job = HeavyPairs(spark, workspace(spark, "stream"))
-    _replay_departures(spark, data_dir, job.start, batches)
+    job = HeavyPairs(spark, f"{output_dir(spark, out)}/heavy_pairs")
+    DEPARTURES.in_any_order(job, data_dir, batches)
     return job.heavy()

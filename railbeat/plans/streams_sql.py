@@ -7,26 +7,21 @@ from railbeat.plans.common_sql import (
     GAP_SCORES,
     GAP_SUMS,
     GAPS,
+    JUDGED,
     MEASURES,
     NOW,
     TOPIC,
     floor_to,
+    hourly,
     local,
     measured,
     numbered,
     seconds,
 )
 from railbeat.plans.feed_sql import FLATTEN_DEPARTURES, RAW_ARCHIVE
+from railbeat.plans.maintenance_sql import LATE_DEPARTURES
 from railbeat.plans.reports_sql import CHECK_TOTALS, VERDICT
 
-_JUDGED = f"""judged AS (
-    SELECT *, max(dep_ts) OVER (
-            {BY_PAIR} ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ) AS reached,
-        min(ingest_ts) OVER ({BY_PAIR}, dep_ts) < ingest_ts AS seen_before
-    FROM departures WHERE dep_ts IS NOT NULL),
-on_time AS {measured("(FROM judged WHERE reached IS NULL OR dep_ts > reached)")}"""
-
 INGEST_SNAPSHOTS = f"""
 WITH {TOPIC}
 SELECT unnest(['departures', 'metrics']) AS sink, station_uri, count(*) AS row_count,
@@ -96,27 +91,16 @@ FROM (SELECT check_ts, count(*) rows_stored, max(dep_ts) newest_dep_ts FROM so_f
 LEFT JOIN totals USING (check_ts)"""
 
 STREAM_METRICS_CARRYOVER = f"""
-WITH {_JUDGED} SELECT row_id, station_uri, route_uri, dep_ts, {MEASURES} FROM on_time"""
+WITH {JUDGED} SELECT row_id, station_uri, route_uri, dep_ts, {MEASURES} FROM on_time"""
 
-STREAM_LATE_DEPARTURES = f"""
-WITH {_JUDGED}
-SELECT row_id, station_uri, route_uri, dep_ts, reached - dep_ts AS behind_sec, seen_before
-FROM judged WHERE dep_ts <= reached"""
+STREAM_LATE_DEPARTURES = LATE_DEPARTURES
 
 STREAM_GAP_ALERTS = f"""
-WITH {_JUDGED}
+WITH {JUDGED}
 SELECT row_id, station_uri, route_uri, dep_ts, headway_mins, roll_mean, z
 FROM on_time WHERE {ALERTING}"""
 
-STREAM_HOURLY_HEADWAYS = f"""
-WITH counted AS (
-    SELECT station_uri, route_uri, {floor_to("dep_ts", 3600)} AS hour_start, dep_ts, count(*) AS n
-    FROM departures
-    WHERE station_uri IS NOT NULL AND {seconds("ingest_ts")} - dep_ts <= 7200 GROUP BY ALL)
-SELECT station_uri, route_uri, hour_start, sum(n)::BIGINT AS listings, count(*) AS departure_count,
-    avg(gap) AS mean_gap_sec, max(gap) AS max_gap_sec
-FROM (SELECT *, dep_ts - lag(dep_ts) OVER ({BY_PAIR}, hour_start ORDER BY dep_ts) gap FROM counted)
-GROUP BY ALL"""
+STREAM_HOURLY_HEADWAYS = hourly(f"{seconds('ingest_ts')} - dep_ts <= 7200")
 
 STREAM_SERVICE_SPELLS = f"""
 WITH counted AS (

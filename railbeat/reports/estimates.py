@@ -59,13 +59,14 @@ def trailing_p95(summaries: DataFrame, hours: int = 24) -> DataFrame:
         .select(*route_hour, F.inline("buckets"))
     )
     bucket = percentile("bucket", 95)
+    middle = F.when(bucket < 0, 0.0).otherwise(F.pow(_BUCKET_GROWTH, bucket))
     return (
         histogram(merged, route_hour, "bucket", F.sum("total").alias("total"))
         .groupBy(route_hour)
         .agg(
             F.sum("weight").alias("headway_count"),
             (F.sum("total") / (F.sum("weight") * 100)).alias("avg_mins"),
-            F.when(bucket < 0, 0.0).otherwise(F.pow(_BUCKET_GROWTH, bucket) / 100).alias("p95_mins"),
+            (middle / 100).alias("p95_mins"),
         )
     )
 
@@ -86,7 +87,6 @@ def distinct_departures(departures: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(identity, _REGISTER_BITS).alias("sketch"))
         .rollup("route_uri", "dep_date")
         .agg(scope.alias("scope"), F.sum("rows").alias("listings"), estimate.alias("estimate"))
-        .select(
-            "scope", "route_uri", "dep_date", "listings", F.col("estimate").alias("departure_estimate")
-        )
+        .select("scope", "route_uri", "dep_date", "listings", "estimate")
+        .withColumnRenamed("estimate", "departure_estimate")
     )

@@ -52,8 +52,9 @@ def judge(checks: DataFrame, threshold_min: int = FRESHNESS_THRESHOLD.default) -
     """Add `verdict`, `newest_iso`, `lag_min` and `message` to `check_ts` and `newest_dep_ts`."""
     FRESHNESS_THRESHOLD.check(threshold_min)
     lag = lag_minutes(F.col("check_ts"), F.col("newest_dep_ts"))
+    fresh = lag <= threshold_min
     findings = {
-        "verdict": F.when(lag.isNull(), "empty").when(lag <= threshold_min, "ok").otherwise("stale"),
+        "verdict": F.when(fresh, "ok").when(~fresh, "stale").otherwise("empty"),
         "newest_iso": iso_text(F.col("newest_dep_ts")),
         "lag_min": round_exact(lag, 1),
     }
@@ -95,7 +96,7 @@ def station_freshness(
     FRESHNESS_THRESHOLD.check(threshold_min)
     return (
         departures.groupBy(*PAIR)
-        .agg(F.max("dep_ts").alias("newest_dep_ts"), F.max("snapshot_ts").alias("newest_snapshot_ts"))
+        .agg(*[F.max(name).alias(f"newest_{name}") for name in ("dep_ts", "snapshot_ts")])
         .withColumn("lag_min", lag_or_unknown(F.lit(now), F.col("newest_dep_ts")))
         .withColumn("ok", F.col("lag_min") <= threshold_min)
     )

@@ -4,25 +4,22 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import iso_text
-from railbeat.functions.exact import one_decimal, reaches
-from railbeat.headways.metrics import headway_metrics, leading_metrics, recent_with_history
+from railbeat.functions.exact import reaches
+from railbeat.headways.metrics import headway_metrics, recent_with_history, scorable_metrics
 from railbeat.model import PAIR
-from railbeat.operators.filters import is_one_of, restrict
+from railbeat.operators.filters import is_named, is_one_of
 from railbeat.operators.ranking import first_per_group
-from railbeat.parameters import GapCheck, name_list
-from railbeat.reports.notifications import notifications
+from railbeat.operators.skew import NEVER_HOT_ROWS, HotKeys
+from railbeat.parameters import DEFAULT_CHECK, GapCheck, name_list
 from railbeat.sources.dated import departing_since
 
 ALERT_COLUMNS = ("row_id", *PAIR, "dep_ts", "headway_mins", "roll_mean", "z")
-DEFAULT_CHECK = GapCheck()
-
-Pair = tuple[str | None, str]
 
 
 def is_eligible() -> Column:
@@ -57,108 +54,67 @@ def top_pairs(departures: DataFrame, now: int, check: GapCheck = DEFAULT_CHECK)
     return ranked.select("pair_rank", *PAIR, "row_count")
 
 
-def _top_pair_list(departures: DataFrame, now: int, check: GapCheck) -> list[Pair]:
-    """At most twenty pairs. As literals, they let the scan skip all other stations' history."""
-    return [tuple(row) for row in top_pairs(departures, now, check).select(*PAIR).collect()]
-
-
-def _at_any(pairs: Sequence[Pair]) -> Column:
-    """Whether a row's station is in one of the pairs, and its route in the same or another."""
-    stations, routes = {pair[0] for pair in pairs}, {pair[1] for pair in pairs}
-    return is_one_of("station_uri", stations) & is_one_of("route_uri", routes)
-
-
-def _at_one(pairs: Sequence[Pair]) -> Column:
-    """Whether a row's own pair is one of the pairs."""
-    matches = (
-        F.col("station_uri").eqNullSafe(station) & F.col("route_uri").eqNullSafe(route)
-        for station, route in pairs
-    )
-    return reduce(operator.or_, matches, F.lit(False))
-
-
-def watched(rows: DataFrame, departures: DataFrame, now: int, check: GapCheck) -> tuple:
-    """The part of `rows` that the check looks at, and the test for being in a top pair."""
-    if name_list(check.stations) or name_list(check.routes):
-        return restrict(rows, check.stations, check.routes), F.lit(False)
-    pairs = _top_pair_list(departures, now, check)
-    return rows.where(_at_any(pairs)), _at_one(pairs)
-
+@dataclass(frozen=True, eq=False)
+class Watchlist:
+    """The part of the network that one check looks at.
+
+    `covers` tells its rows: those at the named stations and routes, or else those at any top pair's
+    station on any top pair's route. It is made of literals, so scans skip all other stations.
+    """
+
+    check: GapCheck
+    since: int
+    covers: Column
+    in_top_pair: Column
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, departures: DataFrame, now: int, check: GapCheck) -> Watchlist:
+        """Draw up the list. At most twenty pairs, the upper bound of `top_n`, are collected."""
+        since = check.since(now)
+        if name_list(check.stations) or name_list(check.routes):
+            named = is_named(check.stations, check.routes)
+            hot = HotKeys.find(departing_since(departures.where(named), since), PAIR)
+            return cls(check, since, named, F.lit(False), hot)
+
+        top = top_pairs(departures, now, check).collect()
+        at_station, on_route = (is_one_of(name, {pair[name] for pair in top}) for name in PAIR)
+        at_pair = (
+            F.col("station_uri").eqNullSafe(pair.station_uri)
+            & F.col("route_uri").eqNullSafe(pair.route_uri)
+            for pair in top
+        )
+        in_top_pair = reduce(operator.or_, at_pair, F.lit(False))
+        small = all(pair.row_count <= NEVER_HOT_ROWS for pair in top)
+        hot = HotKeys() if small else HotKeys.everything()
+        return cls(check, since, at_station & on_route, in_top_pair, hot)
 
-def top_pair_metrics(
-    departures: DataFrame, now: int, check: GapCheck = DEFAULT_CHECK, combine: bool = False
-) -> DataFrame:
-    """Recent metrics of the busiest pairs; with `combine`, of any of their stations and routes."""
-    pairs = _top_pair_list(departures, now, check)
-    chosen = departures.where(_at_any(pairs) if combine else _at_one(pairs))
-    since = check.since(now)
-    return departing_since(headway_metrics(recent_with_history(chosen, since)), since)
+    def alerts(self, recent: DataFrame) -> DataFrame:
+        """The alerts among the rows of the look-back, which come with the history they need."""
+        metrics = scorable_metrics(recent.where(self.covers), hot=self.hot)
+        alerts = departing_since(metrics, self.since).where(is_alert(self.check))
+        return alerts.select(*ALERT_COLUMNS, self.in_top_pair.alias("in_top_pair"))
 
 
 def gap_alerts(departures: DataFrame, now: int, check: GapCheck = DEFAULT_CHECK) -> DataFrame:
     """Run the check on departures, measuring only the rows that it needs."""
-    since = check.since(now)
-    rows, in_top_pair = watched(departures, departures, now, check)
-    metrics = departing_since(leading_metrics(recent_with_history(rows, since)), since)
-    return metrics.where(is_alert(check)).select(*ALERT_COLUMNS, in_top_pair.alias("in_top_pair"))
+    watch = Watchlist.of(departures, now, check)
+    return watch.alerts(recent_with_history(departures.where(watch.covers), watch.since))
 
 
 def stored_gap_alerts(
     departures: DataFrame, metrics: DataFrame, now: int, check: GapCheck = DEFAULT_CHECK
 ) -> DataFrame:
     """Run the check on a metrics table that is already there, and return its alerting rows."""
-    rows, _ = watched(departing_since(metrics, check.since(now)), departures, now, check)
-    return rows.where(is_alert(check))
-
-
-def last_alerts(alerts: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` most recent alerts, oldest first."""
-    order = ["dep_ts", "row_id"]
-    return alerts.orderBy(order, ascending=False).limit(count).orderBy(order)
-
-
-def alert_count(alerts: DataFrame) -> DataFrame:
-    """The check's answer in one row: whether all is `ok`, and the number of `alerts`."""
-    return alerts.agg((F.count("*") == 0).alias("ok"), F.count("*").alias("alerts"))
-
-
-def headline(check: GapCheck = DEFAULT_CHECK) -> Column:
-    """A sentence about the number in the column `alerts`; null if that is zero."""
-    text = f"Abnormal headways in the last {check.lookback_min} minutes: %d"
-    return F.when(F.col("alerts") > 0, F.format_string(text, "alerts"))
-
-
-def digest(alerts: DataFrame, check: GapCheck = DEFAULT_CHECK, count: int = 10) -> DataFrame:
-    """The lines of a notification: a header, numbered 0, and the last `count` alerts."""
-    dep_iso = iso_text(F.col("dep_ts"))
-    text = F.format_string(
-        "%s at %s on %s: waited %s min against a usual %s min (z %s)",
-        dep_iso,
-        *PAIR,
-        *[one_decimal(F.col(name)) for name in ("headway_mins", "roll_mean", "z")],
-    )
-    line = F.struct("dep_ts", "row_id", dep_iso.alias("dep_iso"), text.alias("line_text"))
-    header = F.struct(
-        *[F.lit(None).alias(name) for name in ("dep_ts", "row_id", "dep_iso")],
-        headline(check).alias("line_text"),
-    )
-    return (
-        last_alerts(alerts, count)
-        .select(line.alias("line"))
-        .unionByName(alert_count(alerts), allowMissingColumns=True)
-        .agg(
-            F.max("ok").alias("ok"),
-            F.max("alerts").alias("alerts"),
-            F.sort_array(F.collect_list("line")).alias("lines"),
-        )
-        .select("*", F.posexplode(F.concat(F.array(header), "lines")).alias("line_no", "line"))
-        .select("line_no", "ok", "alerts", "line.row_id", "line.dep_iso", "line.line_text")
-    )
+    watch = Watchlist.of(departures, now, check)
+    return departing_since(metrics, watch.since).where(watch.covers & is_alert(check))
 
 
-def digest_notification(lines: DataFrame, now: int) -> DataFrame:
-    """A digest as one row of the alerts table; none if there were no alerts."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = lines.agg(F.array_join(in_order, "\n").alias("text"))
-    check = joined.withColumn("check_ts", F.lit(now).cast("long"))
-    return notifications(check, "gap", F.nullif("text", F.lit("")))
+def watched_metrics(
+    departures: DataFrame, now: int, check: GapCheck = DEFAULT_CHECK, top_only: bool = False
+) -> DataFrame:
+    """All recent metrics that the check looks at; with `top_only`, just those of the top pairs."""
+    watch = Watchlist.of(departures, now, check)
+    chosen = departures.where(watch.in_top_pair if top_only else watch.covers)
+    metrics = headway_metrics(recent_with_history(chosen, watch.since), hot=watch.hot)
+    return departing_since(metrics, watch.since)

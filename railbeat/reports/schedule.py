@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import MINUTE, ceil_div, clamp, first_visible, floor_div
-from railbeat.headways.metrics import Rolling, weighted_metrics
+from railbeat.headways.metrics import weighted_metrics
+from railbeat.headways.rolling import PER_WRITE
 from railbeat.model import PAIR
-from railbeat.parameters import FRESHNESS_THRESHOLD, GapCheck
+from railbeat.parameters import DEFAULT_CHECK, FRESHNESS_THRESHOLD, GapCheck
 from railbeat.reports.freshness import judge, newest_as_of
-from railbeat.reports.gap_alerts import DEFAULT_CHECK, busiest, is_alert
+from railbeat.reports.gap_alerts import busiest, is_alert
 from railbeat.sources.folders import materialize
 
 FRESHNESS_EVERY_SEC = 3 * MINUTE
@@ -28,7 +29,8 @@ def freshness_checks(
     departures: DataFrame, schedule: range, threshold_min: int = FRESHNESS_THRESHOLD.default
 ) -> DataFrame:
     """The freshness check at every epoch second of `schedule`."""
-    return judge(newest_as_of(departures, _checks(departures.sparkSession, schedule)), threshold_min)
+    checks = _checks(departures.sparkSession, schedule)
+    return judge(newest_as_of(departures, checks), threshold_min)
 
 
 def _visible_counts(departures: DataFrame, schedule: range, check: GapCheck) -> DataFrame:
@@ -45,7 +47,7 @@ def _visible_counts(departures: DataFrame, schedule: range, check: GapCheck) ->
     moments = F.stack(F.lit(2), enters, "weight", leaves, -F.col("weight"))
     so_far = Window.partitionBy(*PAIR).orderBy("first")
     return (
-        weighted_metrics(departures, Rolling(by=("ingest_ts", *PAIR)))
+        weighted_metrics(departures, PER_WRITE)
         .where(enters < leaves)
         .select(*PAIR, is_alert(check).cast("int").alias("alert"), moments.alias("first", "rows"))
         .groupBy(*PAIR, "first")

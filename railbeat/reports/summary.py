@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from railbeat.functions.clock import MINUTE, local_date
 from railbeat.functions.exact import round_exact
 from railbeat.headways.metrics import counted_headways
-from railbeat.operators.filters import restrict
+from railbeat.operators.filters import is_named
 from railbeat.operators.histograms import histogram, percentile
 from railbeat.parameters import SUMMARY_LOOKBACK, Names
+from railbeat.sources.dated import departing_since
 
 
 def summarise(headways: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +42,20 @@ def headway_summary(
 ) -> DataFrame:
     """One row that summarises the headways ending in the look-back or later."""
     since = now - lookback_min * MINUTE
-    return summarise(counted_headways(restrict(departures, stations, routes), since))
+    return summarise(counted_headways(departures.where(is_named(stations, routes)), since))
+
+
+def stored_summary(
+    metrics: DataFrame,
+    now: int,
+    lookback_min: int = SUMMARY_LOOKBACK.default,
+    stations: Names = None,
+    routes: Names = None,
+) -> DataFrame:
+    """Like `headway_summary`, but from the headways that a metrics table already holds."""
+    recent = departing_since(metrics, now - lookback_min * MINUTE).where(is_named(stations, routes))
+    headways = recent.select(F.rint(F.col("headway_mins") * 100).alias("hundredths"))
+    return summarise(headways.dropna())
 
 
 def daily_rollup(departures: DataFrame) -> DataFrame:

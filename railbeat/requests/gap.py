@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from railbeat.functions.clock import MINUTE, ceil_div
 from railbeat.functions.exact import reaches
-from railbeat.headways.metrics import leading_metrics, recent_with_history
+from railbeat.headways.metrics import recent_with_history, scorable_metrics
 from railbeat.model import PAIR
+from railbeat.operators.skew import HotKeys
 from railbeat.parameters import GAP_FACTOR, GAP_LOOKBACK, TOP_N, Z_LIMIT, GapCheck
 from railbeat.reports.gap_alerts import busiest, is_alert, times_mean
 from railbeat.requests.scopes import any_name, in_every_scope, named, scope
@@ -77,8 +78,9 @@ def _alert_counts(
     """Per pair, the rows that some request could flag, counted by the settings that flag them."""
     loosest = GapCheck(lookbacks[-1], Z_LIMIT.bounds[0], GAP_FACTOR.bounds[0])
     since = loosest.since(now)
+    hot = HotKeys.find(departing_since(departures, since), PAIR)
     return (
-        departing_since(leading_metrics(recent_with_history(departures, since)), since)
+        departing_since(scorable_metrics(recent_with_history(departures, since), hot=hot), since)
         .where(is_alert(loosest))
         .select(
             *PAIR,
@@ -149,7 +151,9 @@ def answer_gap(requests: DataFrame, departures: DataFrame, now: int) -> DataFram
     asked = accepted(requests, "gap").withColumns(
         {"stations": _name_set("station_arg"), "routes": _name_set("route_arg")}
     )
-    lookbacks = sorted(asked.agg(F.collect_set("lookback_min")).first()[0]) or [GAP_LOOKBACK.default]
+    # Validation leaves at most 1,436 different look-backs.
+    asked_lookbacks = asked.agg(F.collect_set("lookback_min")).first()[0]
+    lookbacks = sorted(asked_lookbacks) or [GAP_LOOKBACK.default]
     counts = materialize(_alert_counts(departures, asked, lookbacks, now))
     questions = materialize(_questions(asked, _top_pairs(departures, lookbacks, now), counts))
     alerts = F.zeroifnull(F.sum("alerts"))

@@ -1,24 +1,44 @@
-"""A Spark session for running the jobs on one machine."""
+"""Spark sessions tuned for the jobs. No job depends on these settings for its result."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+_ANYWHERE = {
+    "spark.app.name": "railbeat",
+    # Recording where each expression was written takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets every micro-batch reuse the code that was generated for the one before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Blocks of a series are small, so a task can gather many of them before it has to sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+}
+
+_ONE_MACHINE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC "
+        "-XX:ReservedCodeCacheSize=512m"
+    ),
+    # Departures compress so well that a few megabytes are enough to keep all cores busy.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+
+def cluster_session() -> SparkSession:
+    """The session of a job started by `spark-submit`, which supplies the cluster's settings."""
+    return SparkSession.builder.config(map=_ANYWHERE).getOrCreate()
+
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """Start a local session tuned for tables of modest size.
-
-    No job depends on these settings for its result; on a cluster, use the cluster's session.
-    """
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("railbeat")
-        .config("spark.driver.memory", memory)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
-        .config("spark.sql.codegen.cache.maxEntries", 2000)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+def local_session(
+    cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine; `settings` take precedence over the defaults."""
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    chosen = {**_ANYWHERE, **_ONE_MACHINE, **sizes, **(settings or {})}
+    return SparkSession.builder.master(f"local[{cores}]").config(map=chosen).getOrCreate()

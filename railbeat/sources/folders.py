@@ -39,6 +39,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return [name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}=")]
 
+    def draft(self) -> Folder:
+        """A new folder beside this one, hidden from Spark's readers, in which to prepare it."""
+        return Folder(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+
     def publish_as(self, target: Folder) -> None:
         """Make the folder appear, whole and at once, under a name that is still free."""
         if target.exists():
@@ -46,6 +50,10 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that it made itself."""
+        self._files.deleteOnExit(self._location)
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file in the folder."""
         stream = self._files.create(self._location.suffix(f"/{name}"), False)
@@ -84,7 +92,13 @@ def workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a shared table, which cuts their lineage and outlives executors."""
-    path = workspace(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute `rows` once into a shared table, which cuts their lineage and outlives executors.
+
+    Unlike a checkpoint, the table is compressed and lets later scans skip columns. It is kept until
+    the application ends.
+    """
+    spark = rows.sparkSession
+    stage = Folder(spark, workspace(spark, "stage"))
+    rows.write.parquet(stage.path)
+    stage.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(stage.path)

@@ -1,4 +1,8 @@
-"""The input tables and their declared schemas."""
+"""The input tables and their declared schemas.
+
+A table is `<data_dir>/<name>.parquet`: one file, a folder of files, or a folder of partitions such
+as the ingest job writes.
+"""
 
 from __future__ import annotations
 
@@ -26,23 +30,47 @@ SCHEMAS = {
         start_ts BIGINT, end_ts BIGINT, cause STRING""",
 }
 
-_SMALL_BYTES_PER_CORE = 16 << 20
+_SMALL_BYTES_PER_CORE = 4 << 20
+_BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table `name` lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of the table's files."""
+    return Folder(spark, table_path(data_dir, name)).size()
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog goes into one micro-batch: a couple of tasks for every core."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select([field.split()[0] for field in SCHEMAS[name].split(",")])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table's rows."""
+    return _declared(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table's files as a stream, oldest first, followed by those that are added later."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+    # A file stream takes a folder or a pattern, and only a pattern can also match a single file.
+    return _declared(reader.parquet(table_path(data_dir, f"{{{name}}}")), name)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON text so that every core has some of it to parse.
+def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Give every core some of a small table's JSON text to parse.
 
-    Such text compresses so well that a file too small to split can hold seconds of work. Only a
-    table of a few small files is redistributed; any other is parsed where it is scanned.
+    Such text compresses so well that a file too small to split can hold seconds of work. A larger
+    table is parsed where it is scanned.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    small = Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * _SMALL_BYTES_PER_CORE
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    small = table_bytes(rows.sparkSession, data_dir, name) < cores * _SMALL_BYTES_PER_CORE
     return rows.repartition(cores) if small else rows

@@ -9,10 +9,10 @@ Like a streaming checkpoint, a table needs atomic renames and one writer at a ti
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railbeat.sources.folders import Folder
@@ -58,7 +58,7 @@ class _Table:
         commit = self.next_commit() if commit is None else commit
         target = self._folder_of(commit)
         if not target.exists():
-            draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+            draft = target.draft()
             rows.write.save(draft.path, self.file_format, partitionBy=self.partition_by)
             written = draft.values(self.partition_by) if self.partition_by else []
             partitions = {**inherited, **dict.fromkeys(written, commit)}
@@ -79,7 +79,7 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """A table that holds the rows of all its commits. Any Parquet reader can open its folder."""
+    """A table that holds the rows of all its commits; `spark.read` can open its folder as it is."""
 
     def append(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
         """Add `rows` as `commit`, unless that commit exists, and return what the commit holds."""
@@ -93,6 +93,17 @@ class AppendTable(_Table):
         """The rows that one commit added."""
         return self._load(self._manifest(commit), [self._folder_of(commit).path])
 
+    def with_ids(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give `rows` unique ids above all that the table has in the column `name`.
+
+        Ids rise from commit to commit, so only the newest commit with rows has to be read.
+        """
+        highest, commit = None, self.last_commit()
+        while highest is None and commit is not None:
+            highest = self.read_commit(commit).agg(F.max(name)).first()[0]
+            commit = self.last_commit(before=commit)
+        return rows.withColumn(name, F.monotonically_increasing_id() + (highest or 0) + 1)
+
 
 class VersionedTable(_Table):
     """A table in which a commit replaces earlier rows: all, or those of the partitions it holds."""

@@ -116,4 +116,5 @@ class HeavyPairs(MicroBatchJob):
 
     def heavy(self) -> DataFrame:
         """Every pair with at least `share` of the rows, and none with less than half of that."""
-        return self.counters.read().where(F.col("row_estimate") > F.col("total_rows") * self.share / 2)
+        least = F.col("total_rows") * self.share / 2
+        return self.counters.read().where(F.col("row_estimate") > least)

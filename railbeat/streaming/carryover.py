@@ -2,101 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbeat.headways.metrics import MEASURES, headway_metrics, last_rows, leading_metrics
+from railbeat.headways.arrivals import ROW, arrivals, first_listings, late_rows, with_lateness
+from railbeat.headways.metrics import headway_metrics, last_rows, scorable_metrics
+from railbeat.headways.rolling import MEASURES
 from railbeat.model import PAIR
-from railbeat.operators.joins import join_null_safe
-from railbeat.operators.series import scan_series
-from railbeat.parameters import GapCheck
-from railbeat.reports.gap_alerts import ALERT_COLUMNS, DEFAULT_CHECK, is_alert
+from railbeat.operators.skew import HotKeys
+from railbeat.parameters import DEFAULT_CHECK, GapCheck
+from railbeat.reports.gap_alerts import ALERT_COLUMNS, is_alert
 from railbeat.sources.dated import DATE, dates_in, on_dates, with_date
 from railbeat.sources.tables import AppendTable, VersionedTable, with_stored
-from railbeat.streaming.jobs import MicroBatchJob
+from railbeat.streaming.jobs import MicroBatchJob, cached
 
-OUTPUTS = ("metrics", "late", "alerts")
 
-_ROW = ["row_id", *PAIR, "dep_ts"]
+class SeriesFollower(MicroBatchJob):
+    """Follow each pair through a stream of departures that comes in the order of `ingest_ts`.
 
-# Write times are in microseconds, so a block of them spans about an hour.
-_WRITE_BLOCK_BITS = 32
+    Rows that are not late extend their series, so whatever is computed for them is final. The only
+    state that this needs is `tails`, each pair's last few rows.
+    """
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.tails = VersionedTable(spark, f"{path}/tails")
 
-class CarryOver(MicroBatchJob):
-    """Follow a stream of departures, in the order of `ingest_ts`, and append the chosen `outputs`.
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return arrivals(stream)
 
-    A row is late if an earlier write already took its pair to that time or beyond. Late rows go to
-    `late`. The others extend their series, so their `metrics` and `alerts` are final when written.
-    The only state that measuring needs is `tails`, each pair's last few rows.
-    """
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        hot = HotKeys.find(batch, PAIR)
+        with cached(with_lateness(with_stored(batch, self.tails, batch_id), hot)) as judged:
+            self.emit(judged, hot, batch_id)
+            self.tails.replace(last_rows(judged.where("NOT is_late").select(*ROW)), batch_id)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        outputs: Collection[str] = OUTPUTS,
-        check: GapCheck = DEFAULT_CHECK,
-    ) -> None:
+    @abstractmethod
+    def emit(self, judged: DataFrame, hot: HotKeys, batch_id: int) -> None:
+        """Write a batch's output. `judged` includes the tails, as rows with a null `written`."""
+
+
+class CarriedMetrics(SeriesFollower):
+    """Append the `metrics` of the rows that are on time, and divert the others to `late`."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        if not set(outputs) <= set(OUTPUTS):
-            raise ValueError(f"outputs must be among {OUTPUTS}, not {outputs}")
-        self.outputs, self.check = outputs, check
-        self.judged = AppendTable(spark, f"{path}/judged", partition_by=DATE)
-        self.tails = VersionedTable(spark, f"{path}/tails")
         self.metrics = AppendTable(spark, f"{path}/metrics")
         self.late = AppendTable(spark, f"{path}/late")
+
+    def emit(self, judged: DataFrame, hot: HotKeys, batch_id: int) -> None:
+        self.late.append(judged.where("is_late").select(*ROW, "behind_sec"), batch_id)
+        measured = headway_metrics(judged.where("NOT is_late"), hot=hot)
+        new = measured.where(F.col("written").isNotNull())
+        self.metrics.append(new.select(*ROW, *MEASURES), batch_id)
+
+
+class GapAlerts(SeriesFollower):
+    """Append each alert once, in the micro-batch that brings its row. Late rows raise none."""
+
+    def __init__(self, spark: SparkSession, path: str, check: GapCheck = DEFAULT_CHECK) -> None:
+        super().__init__(spark, path)
+        self.check = check
         self.alerts = AppendTable(spark, f"{path}/alerts")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.where(F.col("dep_ts").isNotNull())
-        return timed.select(*_ROW, F.unix_micros("ingest_ts").alias("written"))
+    def emit(self, judged: DataFrame, hot: HotKeys, batch_id: int) -> None:
+        measured = scorable_metrics(judged.where("NOT is_late").select(*ROW, "written"), hot=hot)
+        new = measured.where(F.col("written").isNotNull())
+        self.alerts.append(new.where(is_alert(self.check)).select(*ALERT_COLUMNS), batch_id)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = self.judged.append(with_date(self._with_reached(batch, batch_id)), batch_id)
-        is_late = F.coalesce(F.col("dep_ts") <= F.col("reached"), F.lit(False))
-        extended = with_stored(judged.where(~is_late).select(_ROW), self.tails, batch_id)
-
-        if "late" in self.outputs:
-            self.late.append(self._explain(judged.where(is_late), batch_id), batch_id)
-        if "metrics" in self.outputs:
-            metrics = headway_metrics(extended).select(*_ROW, *MEASURES)
-            self.metrics.append(self._new_only(metrics, batch_id), batch_id)
-        if "alerts" in self.outputs:
-            alerts = leading_metrics(extended).where(is_alert(self.check)).select(*ALERT_COLUMNS)
-            self.alerts.append(self._new_only(alerts, batch_id), batch_id)
-        self.tails.replace(last_rows(extended), batch_id)
-
-    def _with_reached(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Add `reached`: the latest time that earlier writes gave for the row's pair."""
-        # Rows of the tails have no write time, which sorts them before the batch.
-        writes = (
-            with_stored(batch, self.tails, batch_id)
-            .groupBy(*PAIR, "written")
-            .agg(F.max("dep_ts").alias("latest"))
-        )
-        progress = scan_series(
-            writes, PAIR, "written", maxima={"reached": "latest"}, block_bits=_WRITE_BLOCK_BITS
-        )
-        return join_null_safe(batch, progress.drop("latest"), ["written", *PAIR], "left")
-
-    def _explain(self, late: DataFrame, batch_id: int) -> DataFrame:
-        """Say how far behind each late row is, and whether its time had been listed before."""
-        first_listed = (
-            self.judged.read()
-            .where(on_dates(dates_in(late)))
-            .groupBy(*PAIR, "dep_ts")
-            .agg(F.min("written").alias("first_written"))
-        )
-        return join_null_safe(late, first_listed, ["dep_ts", *PAIR], "left").select(
-            *_ROW,
-            F.try_subtract("reached", "dep_ts").alias("behind_sec"),
-            (F.col("first_written") < F.col("written")).alias("seen_before"),
-        )
-
-    def _new_only(self, measured: DataFrame, batch_id: int) -> DataFrame:
-        if not self.tails.exists(before=batch_id):
-            return measured
-        return measured.join(self.tails.read(before=batch_id), "row_id", "left_anti")
+
+class LateDepartures(SeriesFollower):
+    """Append the `late` rows, telling harmless repeats from trains that had been missed.
+
+    A row can be late by any amount, so the times `seen` are kept for good, but by date: a batch
+    reads only the days that it has rows on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.seen = AppendTable(spark, f"{path}/seen", partition_by=DATE)
+        self.late = AppendTable(spark, f"{path}/late")
+
+    def emit(self, judged: DataFrame, hot: HotKeys, batch_id: int) -> None:
+        new = judged.where(F.col("written").isNotNull())
+        added = self.seen.append(with_date(first_listings(new)), batch_id)
+        listed = self.seen.read().where(on_dates(dates_in(added)))
+        self.late.append(late_rows(judged, listed), batch_id)

@@ -1,4 +1,4 @@
-"""The freshness and gap checks, run after every micro-batch of departures."""
+"""The freshness and gap checks, run again and again: as data arrives, or as time passes."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from railbeat.headways.metrics import recent_with_history
-from railbeat.model import PAIR
-from railbeat.parameters import FRESHNESS_THRESHOLD, GapCheck
-from railbeat.reports.freshness import judge
-from railbeat.reports.gap_alerts import DEFAULT_CHECK, alert_count, gap_alerts, headline
+from railbeat.parameters import DEFAULT_CHECK, FRESHNESS_THRESHOLD, GapCheck
+from railbeat.reports.digest import alert_count, digest, digest_notification, headline
+from railbeat.reports.freshness import judge, newest_at
+from railbeat.reports.gap_alerts import Watchlist, stored_gap_alerts
 from railbeat.reports.notifications import notifications
 from railbeat.sources.tables import AppendTable, VersionedTable, with_stored
+from railbeat.store import Store
 from railbeat.streaming.jobs import MicroBatchJob
 
 # The store's running totals, and how those of two parts combine.
@@ -22,8 +23,8 @@ class PeriodicChecks(MicroBatchJob):
     """Store each micro-batch, check the store, log the result and notify about failed checks.
 
     The trigger interval sets the cadence, and the clock is the latest write time. It never goes
-    back, so the gap check works from `recent`, the look-back and a few rows before it, and costs the
-    same however large the store has grown.
+    back, so the gap check works from `recent`, the look-back and a few rows before it, and costs
+    the same however large the store has grown.
     """
 
     def __init__(
@@ -47,20 +48,21 @@ class PeriodicChecks(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = self.departures.append(batch, batch_id)
         store = self._store_totals(added, batch_id)
-        if not store.grown and self.log.exists():
+        if not store.grown and self.log.exists(before=batch_id):
             return
         now = store.check_ts or 0
 
-        known = with_stored(added.select("row_id", *PAIR, "dep_ts"), self.recent, batch_id)
+        known = with_stored(added, self.recent, batch_id)
         recent = self.recent.replace(recent_with_history(known, self.check.since(now)), batch_id)
+        found = alert_count(Watchlist.of(recent, now, self.check).alerts(recent))
         totals = [F.lit(store[name]).cast("long").alias(name) for name in _TOTALS]
-        found = alert_count(gap_alerts(recent, now, self.check)).select(*totals, "alerts")
-        checked = judge(found.where(F.lit(store.grown)), self.threshold_min)
+        checked = judge(found.select(*totals, "alerts"), self.threshold_min)
 
-        logged = self.log.append(checked, batch_id)
+        # A first batch without rows has nothing to log, but still creates the tables.
+        logged = self.log.append(checked.where(F.lit(store.grown)), batch_id)
         stale = notifications(logged, "freshness", F.col("message"))
         abnormal = notifications(logged, "gap", headline(self.check))
-        self.alerts.append(stale.unionByName(abnormal), batch_id)
+        self.alerts.append(stale.unionByName(abnormal).coalesce(1), batch_id)
 
     def _store_totals(self, added: DataFrame, batch_id: int) -> Row:
         """The totals of the whole store, from the last check's, and whether it has `grown`."""
@@ -70,3 +72,49 @@ class PeriodicChecks(MicroBatchJob):
             parts = parts.union(self.log.read_commit(previous).select(*_TOTALS))
         merged = [merge(name).alias(name) for name, merge in _TOTALS.items()]
         return parts.toDF(*_TOTALS).agg(*merged, (F.min("rows_stored") > 0).alias("grown")).first()
+
+
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one `timestamp` per second of real time."""
+    return spark.readStream.format("rate").option("numPartitions", 1).load()
+
+
+class StoreMonitor(MicroBatchJob):
+    """Check a store that another job fills, at the time that a stream of `timestamp`s has reached.
+
+    Since the clock drives it, it still notifies when the feed or the ingest job has stopped.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        store: Store,
+        check: GapCheck = DEFAULT_CHECK,
+        threshold_min: int = FRESHNESS_THRESHOLD.default,
+    ) -> None:
+        super().__init__(spark, path)
+        FRESHNESS_THRESHOLD.check(threshold_min)
+        self.store, self.check, self.threshold_min = store, check, threshold_min
+        self.alerts = AppendTable(spark, f"{path}/alerts")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(F.unix_seconds("timestamp").alias("now"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        now = batch.agg(F.max("now")).first()[0]
+        if now is not None:
+            self.alerts.append(self.findings(now), batch_id)
+
+    def findings(self, now: int) -> DataFrame:
+        """The notifications that the store calls for at `now`."""
+        if not self.store.metrics.exists():
+            return self._staleness(self.spark.range(0).toDF("dep_ts"), now)
+        departures = self.store.departures.read()
+        alerts = stored_gap_alerts(departures, self.store.metrics.read(), now, self.check)
+        lines = digest(alerts.withColumnRenamed("seq", "row_id"), self.check)
+        return self._staleness(departures, now).unionByName(digest_notification(lines, now))
+
+    def _staleness(self, departures: DataFrame, now: int) -> DataFrame:
+        checked = judge(newest_at(departures, [now]), self.threshold_min)
+        return notifications(checked, "freshness", F.col("message"))

@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railbeat.feed.messages import flatten, raw_archive
-from railbeat.headways.metrics import Rolling, numbered_metrics
+from railbeat.headways.metrics import numbered_metrics
+from railbeat.headways.rolling import Rolling
 from railbeat.model import PAIR, SUBWAY
 from railbeat.sources.tables import AppendTable
+from railbeat.store import Store
 from railbeat.streaming.jobs import MicroBatchJob, cached
 
 
 class Ingest(MicroBatchJob):
-    """Archive every message, flatten it, and measure the departures of each micro-batch.
+    """Add every micro-batch of topic records to the store at `path`.
 
-    Each table is made from the commit just written to the one before, so the topic is read once and
-    each message parsed once. A failure of any write ends the query with that error.
+    One query and one checkpoint serve all three tables, so they cannot drift apart, and a failure
+    of any write ends the query with that error.
     """
 
     def __init__(
@@ -29,35 +30,13 @@ class Ingest(MicroBatchJob):
         suffixes: Sequence[str] = SUBWAY,
     ) -> None:
         super().__init__(spark, path, checkpoint)
-        self.suffixes = suffixes
-        self.archive = AppendTable(spark, f"{path}/archive")
-        self.departures = AppendTable(spark, f"{path}/departures")
-        self.metrics = AppendTable(spark, f"{path}/metrics")
+        self.store = Store(spark, path, suffixes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return raw_archive(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        archived = self.archive.append(batch, batch_id)
-        listed = flatten(archived, self.suffixes, keep=["ingest_ts"])
-        self.metrics.append(numbered_metrics(self.departures.append(listed, batch_id)), batch_id)
-
-    def contents(self) -> DataFrame:
-        """For each table and station, the number of rows and the range of their departure times."""
-        archive, departures, metrics = (
-            getattr(self, sink).read().withColumn("sink", F.lit(sink))
-            for sink in ("archive", "departures", "metrics")
-        )
-        return (
-            archive.unionByName(departures, allowMissingColumns=True)
-            .unionByName(metrics, allowMissingColumns=True)
-            .groupBy("sink", "station_uri")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min("dep_ts").alias("first_dep_ts"),
-                F.max("dep_ts").alias("last_dep_ts"),
-            )
-        )
+        self.store.add(batch, batch_id)
 
 
 class PerBatchMetrics(MicroBatchJob):

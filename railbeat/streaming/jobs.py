@@ -3,65 +3,84 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+class StreamJob(ABC):
+    """A streaming query that keeps its tables, and by default its checkpoint, under `path`."""
 
+    output_mode = "append"
 
-def append_stream(
-    stream: DataFrame,
-    checkpoint: str,
-    sink: str = "parquet",
-    every: str | None = None,
-    **options: str,
-) -> StreamingQuery:
-    """Append a stream to any Spark sink; `options`, such as `path`, go to the sink.
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str | None = None) -> None:
+        self.spark, self.path = spark, path
+        self.checkpoint = checkpoint or f"{path}/checkpoint"
 
-    With `every`, such as "30 seconds", the query keeps running. Without, it ends when caught up.
-    """
-    return _writer(stream, checkpoint, every).start(format=sink, outputMode="append", **options)
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the plan, which also picks the columns that the source reads."""
 
+    @abstractmethod
+    def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the prepared stream goes."""
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is used more than once, instead of reading its source again."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job, or resume it from its checkpoint.
+
+        With `every`, such as "30 seconds", it keeps running. Without, it ends when caught up.
+        """
+        writer = self.prepare(stream).writeStream.option("checkpointLocation", self.checkpoint)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return self.attach_sink(writer.trigger(**trigger).outputMode(self.output_mode)).start()
+
+
+class Forward(StreamJob):
+    """Append a transformed stream to any Spark sink, by default Parquet files at `table_path`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        transform: Callable[[DataFrame], DataFrame],
+        sink: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        super().__init__(spark, path)
+        self.table_path = f"{path}/table"
+        self.transform, self.sink = transform, sink
+        self.options = options or {"path": self.table_path}
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self.transform(stream)
+
+    def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format(self.sink).options(**self.options)
 
 
-class MicroBatchJob(ABC):
-    """A job that handles each micro-batch with DataFrame code and keeps its tables under `path`.
+class MicroBatchJob(StreamJob):
+    """A job that handles each micro-batch with DataFrame code.
 
     A batch writes commit number `batch_id` of each table and reads state only from earlier commits.
     When a batch is replayed after a failure it therefore sees the same state, and completes just
-    the writes that were missing. State kept in tables can be aggregated before it is shuffled, which
-    a per-key state function cannot: that would send all rows of the busiest station to one task.
+    the writes that were missing. Rows bound for state in a table can be aggregated before they are
+    shuffled, whereas a per-key state function would get all rows of the busiest station at once.
     """
 
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, path: str, checkpoint: str | None = None) -> None:
-        self.spark = spark
-        self.checkpoint = checkpoint or f"{path}/checkpoint"
-
-    @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan, which also picks the columns that the source reads."""
-
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of the prepared stream."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With `every` the query keeps running; without, it ends when caught up."""
-        writer = _writer(self.prepare(stream), self.checkpoint, every)
-        return writer.outputMode(self.output_mode).foreachBatch(self.process).start()
+    def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.process)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows of a micro-batch while they are used more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -5,32 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import HOUR, floor_div, floor_to, utc_date
+from railbeat.functions.clock import FIRST_SECOND, HOUR, floor_div, utc_date
 from railbeat.headways.gaps import service_times
+from railbeat.headways.service import hourly_gaps, listings_per_second
 from railbeat.model import PAIR
-from railbeat.operators.intervals import chain_starts
 from railbeat.sources.dated import DATE, with_date
 from railbeat.sources.tables import AppendTable, VersionedTable, with_stored
 from railbeat.streaming.jobs import MicroBatchJob, cached
 
-_LAST_BIGINT = 2**63 - 1
-
-
-def _hourly_rows(seconds: DataFrame) -> DataFrame:
-    """Summarise counts per pair and second by hour. No window holds more than 3,600 rows."""
-    pair_hour = [*PAIR, "hour_start"]
-    gap = F.col("dep_ts") - F.lag("dep_ts").over(Window.partitionBy(pair_hour).orderBy("dep_ts"))
-    return (
-        seconds.withColumn("gap", gap)
-        .groupBy(pair_hour)
-        .agg(
-            F.sum("listings").alias("listings"),
-            F.count("*").alias("departure_count"),
-            F.avg("gap").alias("mean_gap_sec"),
-            F.max("gap").alias("max_gap_sec"),
-        )
-    )
-
 
 class HourlyHeadways(MicroBatchJob):
     """Count departures and measure their gaps per hour, from a stream in `ingest_ts` order.
@@ -53,20 +35,18 @@ class HourlyHeadways(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clock = batch.agg(F.max("written")).first()[0]
-        hour = floor_to(F.col("dep_ts"), HOUR).alias("hour_start")
-        rows = batch.select(*PAIR, hour, "dep_ts", F.lit(1).alias("listings"))
-        seconds = (
-            with_stored(rows, self.open_seconds, batch_id)
-            .groupBy(*PAIR, "hour_start", "dep_ts")
-            .agg(F.sum("listings").alias("listings"))
-        )
-        final = F.lit(False) if clock is None else F.col("hour_start") <= clock - self.lateness_sec - HOUR
-        self.open_seconds.replace(seconds.where(~final), batch_id)
-        self.closed.append(_hourly_rows(seconds.where(final)), batch_id)
+        rows = batch.select(*PAIR, "dep_ts", F.lit(1).alias("listings"))
+        seconds = listings_per_second(with_stored(rows, self.open_seconds, batch_id))
+        final = F.lit(False)
+        if clock is not None:
+            final = F.col("hour_start") <= clock - self.lateness_sec - HOUR
+        with cached(seconds):
+            self.open_seconds.replace(seconds.where(~final), batch_id)
+            self.closed.append(hourly_gaps(seconds.where(final)), batch_id)
 
     def hours(self) -> DataFrame:
         """All hours: the final ones, and those still open as they stand."""
-        return self.closed.read().unionByName(_hourly_rows(self.open_seconds.read()))
+        return self.closed.read().unionByName(hourly_gaps(self.open_seconds.read()))
 
 
 class ServiceSpells(MicroBatchJob):
@@ -85,7 +65,8 @@ class ServiceSpells(MicroBatchJob):
         return service_times(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # All departures within one period as long as the pause belong to the same spell.
+        # All departures within one period as long as the pause belong to the same spell. That
+        # leaves even the busiest pair with under a hundred pieces a day.
         pieces = (
             batch.groupBy(*PAIR, floor_div(F.col("dep_ts"), self.pause_sec).alias("period"))
             .agg(
@@ -103,13 +84,17 @@ class ServiceSpells(MicroBatchJob):
 
     def _dates_in_reach(self, batch: DataFrame, batch_id: int) -> list[str]:
         stored = self.spells.partitions(before=batch_id)
-        earliest = F.greatest(F.min("dep_ts"), F.lit(-_LAST_BIGINT // 2)) - self.pause_sec
+        earliest = F.greatest(F.min("dep_ts"), F.lit(FIRST_SECOND)) - self.pause_sec
         reach = stored and batch.agg(utc_date(earliest)).first()[0]
         return [day for day in stored if day >= reach.isoformat()]
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
-        totals = F.max("last_dep_ts").alias("last_dep_ts"), F.sum("listings").alias("listings")
-        end = F.coalesce(F.try_add("last_dep_ts", F.lit(self.pause_sec + 1)), F.lit(_LAST_BIGINT))
-        intervals = pieces.groupBy(*PAIR, F.col("first_dep_ts").alias("start_ts")).agg(*totals)
-        chained = chain_starts(intervals.withColumn("end_ts", end), PAIR)
-        return chained.groupBy(*PAIR, F.col("chain_ts").alias("first_dep_ts")).agg(*totals)
+        in_order = Window.partitionBy(*PAIR).orderBy("first_dep_ts")
+        reach = F.max("last_dep_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        goes_on = F.try_subtract("first_dep_ts", reach) <= self.pause_sec
+        return (
+            pieces.withColumn("opens", F.when(goes_on, None).otherwise(F.col("first_dep_ts")))
+            .withColumn("first_dep_ts", F.max("opens").over(in_order))
+            .groupBy(*PAIR, "first_dep_ts")
+            .agg(F.max("last_dep_ts").alias("last_dep_ts"), F.sum("listings").alias("listings"))
+        )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railbeat.feed.messages import with_text
 from railbeat.functions.clock import HOUR, floor_div
 from railbeat.functions.json_objects import with_object
-from railbeat.operators.series import with_previous
 from railbeat.sources.tables import AppendTable, VersionedTable, with_stored
 from railbeat.streaming.jobs import MicroBatchJob, cached
 
@@ -29,20 +28,22 @@ class FeedSilences(MicroBatchJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = with_object(with_text(stream), "raw_json", "station_uri STRING", into="envelope")
-        return parsed.select("envelope.station_uri", F.unix_seconds("broker_ts").alias("at")).dropna()
+        arrival = F.unix_seconds("broker_ts").alias("at")
+        return parsed.select("envelope.station_uri", arrival).dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # No silence fits inside a period as long as the threshold, so its two ends say it all.
+        # No silence fits inside a period as long as the threshold, so its two ends say it all. That
+        # leaves even the busiest station with a dozen rows a day.
         periods = (
             batch.groupBy("station_uri", floor_div(F.col("at"), self.threshold_sec))
             .agg(F.min("at").alias("resumed_at"), F.max("at").alias("last_ts"))
             .select("station_uri", "resumed_at", "last_ts")
         )
-        with cached(periods):
-            heard = with_stored(periods, self.last_heard, batch_id)
-            pauses = with_previous(heard, ["station_uri"], "resumed_at", silent_from="last_ts")
+        in_order = Window.partitionBy("station_uri").orderBy("resumed_at")
+        heard = with_stored(periods, self.last_heard, batch_id)
+        with cached(heard.withColumn("silent_from", F.lag("last_ts").over(in_order))) as pauses:
             self.ended.append(self._too_long(pauses, until=None), batch_id)
-            latest = heard.groupBy("station_uri").agg(F.max("last_ts").alias("last_ts"))
+            latest = pauses.groupBy("station_uri").agg(F.max("last_ts").alias("last_ts"))
             stored = self.last_heard.replace(latest, batch_id)
         self.sweep(stored.agg(F.max("last_ts")).first()[0] or 0)
 
@@ -55,5 +56,5 @@ class FeedSilences(MicroBatchJob):
 
     def _too_long(self, pauses: DataFrame, until: int | None) -> DataFrame:
         length = F.coalesce("resumed_at", F.lit(until)) - F.col("silent_from")
-        silences = pauses.where(length > self.threshold_sec)
-        return silences.select("station_uri", "silent_from", "resumed_at", length.alias("silent_sec"))
+        silences = pauses.where(length > self.threshold_sec).withColumn("silent_sec", length)
+        return silences.select("station_uri", "silent_from", "resumed_at", "silent_sec")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railbeat.feed.messages import flatten, has_suffix, parse, pooled, stamped
 from railbeat.functions.clock import DAY
 from railbeat.headways.baselines import score_gaps
-from railbeat.model import DEPARTURE, LISTING, RECORD
+from railbeat.model import DEPARTURE, LISTING, PAIR, RECORD
 from railbeat.sources.tables import AppendTable, VersionedTable
 from railbeat.streaming.jobs import MicroBatchJob, cached
 
@@ -86,13 +86,12 @@ def announced_gaps(records: DataFrame) -> DataFrame:
 
     subway_uris = F.filter(F.array_distinct("routes.uri"), lambda uri: has_suffix(uri))
     shifted = F.array_prepend("times", F.lit(None).cast("long"))
-    source = [*RECORD, "station_uri"]
     return (
         parse(records)
         .withColumn("routes", pooled(F.col("message.payload.stops.routes")))
         .select(*RECORD, "message.station_uri", F.inline(F.transform(subway_uris, times_of)))
         .select("*", F.inline(F.arrays_zip(shifted, "times")).alias("start_ts", "dep_ts"))
-        .select(*source, "route_uri", "dep_ts", F.try_subtract("dep_ts", "start_ts").alias("gap_sec"))
+        .select(*RECORD, *PAIR, "dep_ts", F.try_subtract("dep_ts", "start_ts").alias("gap_sec"))
         .dropna(subset=["station_uri", "gap_sec"])
     )
 

@@ -59,7 +59,7 @@ def _directed_trains(departures: DataFrame) -> DataFrame:
 
 
 def platform_offsets(trains: DataFrame, max_trip_sec: int = HOUR) -> DataFrame:
-    """Each platform's `offset_sec`: how long after its line's best-covered platform trains leave it.
+    """Each platform's `offset_sec`: its delay against the best-covered platform of its line.
 
     A departure votes for its distance to each slot within `max_trip_sec` in which a train left that
     platform, which is a fixed number of votes at most. The best-supported distance wins.
@@ -114,7 +114,9 @@ def _run_of_slot(aligned: DataFrame) -> DataFrame:
 
     reach = _MAX_DRIFT + 2
     counts = aligned.where(F.col("slot").isNotNull()).groupBy(*LINE, "slot").count()
-    marked = scan_series(counts, LINE, "slot", look_back=reach, look_ahead=reach, compute=find_peaks)
+    marked = scan_series(
+        counts, LINE, "slot", look_back=reach, look_ahead=reach, compute=find_peaks
+    )
     peaks = marked.where("is_peak").select(*LINE, "slot", F.lit(1).alias("one"))
     runs = scan_series(
         peaks, LINE, "slot", look_back=1, look_ahead=1, compute=claim_slots, sums={"run": "one"}

@@ -1,30 +1,51 @@
-"""Comparing Spark results with DuckDB's, row for row."""
+"""Comparing Spark results with expected rows and with DuckDB's, row for row."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from railbeat.sources.inputs import SCHEMAS
+from railbeat.sources.inputs import SCHEMAS, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+@dataclass(frozen=True)
+class Result:
+    """What a job returned, and the folder of tables that it ran on."""
+
+    data_dir: str
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+    @classmethod
+    def of(cls, frame: DataFrame, data_dir: str) -> Result:
+        """Collect a job's result."""
+        return cls(data_dir, frame.dtypes, frame.collect())
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A connection in which the folder's tables are views."""
+    """A connection in which the folder's tables, single files or those of a store, are views."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+        path = Path(table_path(data_dir, name))
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            files = path / "commit=*" / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files), hive_partitioning=False).create_view(name)
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that the SQL gives over the folder's tables."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide the order before doubles do, whose last digits may differ."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -47,10 +68,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: Result, sql: str) -> None:
     """The result has the columns, types and rows that the SQL gives over the same tables."""
-    with duck(data_dir) as connection:
+    with duck(result.data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        columns = list(zip(expected.columns, types))
+        assert result.dtypes == columns, f"{result.dtypes} != {columns}"
+        assert_same_rows(result.rows, expected.fetchall())
