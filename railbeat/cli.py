@@ -15,10 +15,11 @@ from railbeat.model import SUBWAY
 from railbeat.parameters import GapCheck
 from railbeat.plans.catalog import jobs
 from railbeat.session import cluster_session, local_session
-from railbeat.sources.topic import folder_stream, kafka_stream
+from railbeat.sources.topic import folder_stream, kafka_stream, producer_options, to_kafka
 from railbeat.store import Store
 from railbeat.streaming.checks import StoreMonitor, clock_ticks
 from railbeat.streaming.ingest import Ingest
+from railbeat.streaming.jobs import Forward
 
 # The settings of reports and checks, with the type and meaning of each.
 _SETTINGS = {
@@ -65,6 +66,12 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _relay(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    job = Forward(spark, options.path, to_kafka, "kafka", producer_options(*options.kafka))
+    job.start(folder_stream(spark, options.folder), options.every).awaitTermination()
+
+
 def _ingest(options: argparse.Namespace) -> None:
     spark = _session(options)
     if options.kafka:
@@ -103,14 +110,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", default="parquet", help="format of the saved result")
     run.set_defaults(command=_run)
 
+    kafka = {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "a Kafka topic"}
+    every = 'keep running at this interval, such as "30 seconds" (default: end when caught up)'
+
+    relay = commands.add_parser("relay", help="send published messages to Kafka", parents=[where])
+    relay.add_argument("folder", help="the topic folder that publish_snapshots writes")
+    relay.add_argument("path", help="folder for the checkpoint")
+    relay.add_argument("--kafka", required=True, **kafka)
+    relay.add_argument("--every", help=every)
+    relay.set_defaults(command=_relay)
+
     ingest = commands.add_parser("ingest", help="fill a store from a topic", parents=[where])
     ingest.add_argument("store", help="folder of the store")
     source = ingest.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="a Kafka topic")
-    source.add_argument("--folder", help="a folder in which Parquet files of records appear")
+    source.add_argument("--kafka", **kafka)
+    source.add_argument("--folder", help="a folder in which Parquet files of messages appear")
     ingest.add_argument("--checkpoint", help="checkpoint folder (default: inside the store)")
     ingest.add_argument("--suffixes", nargs="+", default=SUBWAY, help="endings of routes to keep")
-    ingest.add_argument("--every", help='keep running at this interval, such as "30 seconds"')
+    ingest.add_argument("--every", help=every)
     ingest.set_defaults(command=_ingest)
 
     monitor = commands.add_parser("monitor", help="watch over a store", parents=[where, settings])

@@ -15,12 +15,12 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     neighbours = with_previous(
         arrivals, ["partition_id"], "msg_offset", before_offset="msg_offset", before_ts="after_ts"
     )
-    first, last = F.col("before_offset") + 1, F.col("msg_offset") - 1
+    first, last = F.try_add("before_offset", F.lit(1)), F.try_subtract("msg_offset", F.lit(1))
     return neighbours.where(first <= last).select(
         "partition_id",
         first.alias("first_missing"),
         last.alias("last_missing"),
-        (last - first + 1).alias("missing"),
+        F.try_subtract("msg_offset", first).alias("missing"),
         "before_ts",
         "after_ts",
     )

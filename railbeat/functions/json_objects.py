@@ -7,82 +7,73 @@ followed by a seal: the seal is reached only if the text was one complete value.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error')"""
 
 # Every object fits this schema, since any value can be read as text.
 _ANY_OBJECT = "_any STRING"
 
-_AS_TEXT = {StructType: "STRING", ArrayType: "ARRAY<STRING>"}
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed a single time however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _parse_sealed(text: Column, schema: str) -> Column:
-    """The object, or null unless the text is one complete object that fits `schema` throughout."""
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
 
-    def only_value(parsed: Column) -> Column:
-        intact = parsed["error"].isNull() & (parsed["seal"] == seal)
-        return F.when(intact & (F.size(parsed["values"]) == 1), parsed["values"][0])
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, computed a single time."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    layout = f"values ARRAY<STRUCT<{schema}>>, seal STRING, error STRING"
-    return _once(F.from_json(sealed, layout, _STRICT), only_value)
 
+def _faultless(text: str, schema: str) -> str:
+    """SQL for the object; null unless the text is one complete object that fits `schema`."""
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""concat('{{"items":[', {text}, '],"seal":"', {seal}, '"}}')"""
+    layout = f"items ARRAY<STRUCT<{schema}>>, seal STRING, error STRING"
+    intact = f"doc.error IS NULL AND doc.seal = {seal} AND size(doc.items) = 1"
+    parsed = f"from_json({sealed}, '{layout}', {_STRICT})"
+    return _let("doc", parsed, f"if({intact}, doc.items[0], NULL)")
 
-def _parse_by_level(text: Column, schema: StructType) -> Column:
-    """Parse an object one level at a time, so that a mistyped list element spoils only itself."""
 
-    def as_text(kind: DataType) -> str:
-        return _AS_TEXT.get(type(kind), kind.simpleString())
+def _down_to_lists(kind: DataType) -> str:
+    """The type with the elements of its lists left as text."""
+    if isinstance(kind, StructType):
+        return f"STRUCT<{', '.join(f'{f.name}: {_down_to_lists(f.dataType)}' for f in kind)}>"
+    return "ARRAY<STRING>" if isinstance(kind, ArrayType) else kind.simpleString()
 
-    def deepen(member: Column, kind: DataType) -> Column:
-        if isinstance(kind, ArrayType):
-            return F.transform(member, lambda element: deepen(element, kind.elementType))
-        if isinstance(kind, StructType):
-            return F.when(member.startswith("{"), _parse_by_level(member, kind))
-        return member
 
-    def deepen_all(parsed: Column) -> Column:
-        return F.struct(*[deepen(parsed[f.name], f.dataType).alias(f.name) for f in schema])
+def _with_lists_parsed(value: str, kind: DataType) -> str:
+    """SQL that parses the objects left as text in `value`, each on its own.
 
-    shallow = ", ".join(f"`{field.name}` {as_text(field.dataType)}" for field in schema)
-    return _once(F.from_json(text, shallow), deepen_all)
+    Parsed together, one element of the wrong type would spoil the whole list.
+    """
+    if isinstance(kind, ArrayType):
+        one = f"if(startswith(e, '{{'), from_json(e, '{_down_to_lists(kind.elementType)}'), NULL)"
+        deeper = _with_lists_parsed("e", kind.elementType)
+        return f"transform(transform({value}, e -> {one}), e -> {deeper})"
+    if isinstance(kind, StructType):
+        members = {f.name: _with_lists_parsed(f"{value}.{f.name}", f.dataType) for f in kind}
+        pairs = ", ".join(f"'{name}', {member}" for name, member in members.items())
+        return f"if({value} IS NULL, NULL, named_struct({pairs}))"
+    return value
 
 
 def with_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFrame:
     """Parse the column `text` by `schema`, adding the columns `into` and `mistyped`.
 
-    `into` is null unless the text is one complete JSON object. A value of the wrong type becomes
+    Both are null unless the text is one complete JSON object. A value of the wrong type becomes
     null while its siblings survive, and sets `mistyped`. Faultless text is parsed only once.
     """
-    source = F.col(text)
-    is_object = _parse_sealed(source, _ANY_OBJECT).isNotNull()
-    salvaged = _parse_by_level(source, DataType.fromDDL(schema))
-
-    def outcome(value: Column, mistyped: bool) -> Column:
-        return F.struct(value.alias(into), F.lit(mistyped).alias("mistyped"))
-
-    def best_reading(clean: Column) -> Column:
-        faultless = F.when(clean.isNotNull(), outcome(clean, mistyped=False))
-        return faultless.when(is_object, outcome(salvaged, mistyped=True))
-
+    kind = DataType.fromDDL(schema)
+    outer = f"from_json({text}, '{_down_to_lists(kind)}')"
+    salvaged = _let("top", outer, _with_lists_parsed("top", kind))
+    best = f"""CASE
+        WHEN clean IS NOT NULL THEN named_struct('{into}', clean, 'mistyped', false)
+        WHEN {_faultless(text, _ANY_OBJECT)} IS NOT NULL
+        THEN named_struct('{into}', {salvaged}, 'mistyped', true) END"""
     # As the output of a generator the result is computed once, however many filters refer to it.
-    readings = F.transform(F.array(_parse_sealed(source, schema)), best_reading)
-    return rows.select("*", F.inline_outer(readings))
+    reading = F.expr(_let("clean", _faultless(text, schema), best))
+    return rows.select("*", F.inline_outer(F.array(reading)))
 
 
 def member_text(text: Column, name: str) -> Column:

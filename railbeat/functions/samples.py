@@ -6,6 +6,7 @@ and a value that lies exactly three deviations out scores exactly 3, whatever th
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, WindowSpec
@@ -39,6 +40,16 @@ class Sample:
         spread = F.when(scaled_squares < _LARGEST_EXACT_DOUBLE, scaled_squares - total * total)
         return cls(size, total, spread.otherwise(F.var_pop(value).over(frame) * size * size))
 
+    @classmethod
+    def of_offsets(cls, size: Column, origin: str, offsets: Collection[str]) -> Sample:
+        """Expressions over columns that give `size` whole numbers as offsets from one of them.
+
+        Spare columns hold zero. Offsets keep the sums small, and so exact, if all values are close.
+        """
+        shift = F.expr(" + ".join(offsets))
+        squares = F.expr(" + ".join(f"{name} * {name}" for name in offsets))
+        return cls(size, size * F.col(origin) + shift, size * squares - shift * shift)
+
     @classmethod
     def stored(cls, name: str) -> Sample:
         """The sample held in a column that `packed` made."""

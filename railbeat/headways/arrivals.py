@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbeat.model import PAIR
-from railbeat.operators.joins import join_null_safe
+from railbeat.operators.joins import join_null_safe, join_salted
 from railbeat.operators.series import scan_series
 from railbeat.operators.skew import HotKeys
 
@@ -36,15 +36,14 @@ def _reached_by_write(rows: DataFrame) -> DataFrame:
     progress = scan_series(
         writes, PAIR, "written", maxima={"reached": "latest"}, block_bits=_WRITE_BLOCK_BITS
     )
-    return join_null_safe(rows, progress.drop("latest"), ["written", *PAIR], "left")
+    return join_salted(rows, progress.drop("latest"), ["written", *PAIR], "row_id")
 
 
-def with_lateness(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def with_lateness(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Add `is_late` and `behind_sec` to arrivals.
 
     Rows without a write time are history: they precede all others and are never late themselves.
     """
-    hot = hot or HotKeys.find(rows, PAIR)
     is_late = F.col("written").isNotNull() & (F.col("dep_ts") <= F.col("reached"))
     return hot.apply(rows, _reached_by_row, _reached_by_write).select(
         *rows.columns,
@@ -58,9 +57,21 @@ def first_listings(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR, "dep_ts").agg(F.min("written").alias("written"))
 
 
-def late_rows(judged: DataFrame, listed: DataFrame) -> DataFrame:
+def late_rows(judged: DataFrame, listed: DataFrame, hot: HotKeys) -> DataFrame:
     """The late rows, each marked as a repeat of a time `listed` before or as a missed train."""
+    second = ["dep_ts", *PAIR]
     first = first_listings(listed).withColumnRenamed("written", "first_written")
-    late = join_null_safe(judged.where("is_late"), first, ["dep_ts", *PAIR], "left")
+    late = hot.apply(
+        judged.where("is_late"),
+        ordinary=lambda rows: join_null_safe(rows, first, second, "left"),
+        hot=lambda rows: join_salted(rows, first, second, "row_id"),
+    )
     seen_before = F.col("first_written") < F.col("written")
     return late.select(*ROW, "behind_sec", seen_before.alias("seen_before"))
+
+
+def late_departures(departures: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The late rows of a whole table."""
+    rows = arrivals(departures)
+    hot = hot or HotKeys.find(rows, PAIR)
+    return late_rows(with_lateness(rows, hot), rows, hot)

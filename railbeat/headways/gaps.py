@@ -6,12 +6,15 @@ or a time are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.functions.samples import array_median
 from railbeat.model import CLOSURE_SEC, HISTORY, PAIR
-from railbeat.operators.series import scan_series, with_previous
+from railbeat.operators.columns import computed_once
+from railbeat.operators.series import with_earlier
 
 
 def service_times(departures: DataFrame) -> DataFrame:
@@ -20,10 +23,20 @@ def service_times(departures: DataFrame) -> DataFrame:
     return departures.where(known & F.col("dep_ts").isNotNull()).select(*PAIR, "dep_ts")
 
 
+def earlier_gaps(count: int) -> list[Column]:
+    """The `count` gaps between the times in the column `earlier`, latest first; null if lacking."""
+    times = [F.get("earlier", age) for age in range(count + 1)]
+    return [F.try_subtract(end, start) for end, start in pairwise(times)]
+
+
+def _with_gap(times: DataFrame) -> DataFrame:
+    start = F.get("earlier", 0)
+    return times.withColumns({"start_ts": start, "gap_sec": F.try_subtract("dep_ts", start)})
+
+
 def times_with_gaps(departures: DataFrame) -> DataFrame:
     """Each distinct time with the gap that it ends, which is null for a pair's first."""
-    times = with_previous(service_times(departures), PAIR, "dep_ts", start_ts="dep_ts")
-    return times.withColumn("gap_sec", F.try_subtract("dep_ts", "start_ts"))
+    return _with_gap(with_earlier(service_times(departures), PAIR, "dep_ts", 1)).drop("earlier")
 
 
 def gaps(departures: DataFrame) -> DataFrame:
@@ -34,25 +47,16 @@ def gaps(departures: DataFrame) -> DataFrame:
 def gaps_with_history(departures: DataFrame, history: int = HISTORY) -> DataFrame:
     """One row per gap, with the up to `history` gaps before it.
 
-    They come as the array `earlier`, oldest first, and as `earlier_count` and `earlier_sec`.
+    They come as the array `earlier`, latest first, and as `earlier_count` and `earlier_sec`.
     """
-
-    def add_history(times: DataFrame, series: WindowSpec) -> DataFrame:
-        start = F.lag("dep_ts").over(series)
-        their_times = series.rowsBetween(-history - 1, -1)
-        return times.withColumns(
-            {
-                "start_ts": start,
-                "gap_sec": F.try_subtract("dep_ts", start),
-                "earlier_count": F.count("dep_ts").over(their_times) - 1,
-                "earlier_sec": F.try_subtract(start, F.min("dep_ts").over(their_times)),
-            }
-        ).withColumn("earlier", F.collect_list("gap_sec").over(series.rowsBetween(-history, -1)))
-
-    times = scan_series(
-        service_times(departures), PAIR, "dep_ts", look_back=history + 1, compute=add_history
-    )
-    return times.where(F.col("gap_sec").isNotNull())
+    times = with_earlier(service_times(departures), PAIR, "dep_ts", history + 1)
+    count = F.size("earlier") - 1
+    before = {
+        "earlier_count": count,
+        "earlier_sec": F.try_subtract("start_ts", F.get("earlier", count)),
+        "earlier": F.slice(F.array(*earlier_gaps(history)), 1, F.greatest(count, F.lit(0))),
+    }
+    return _with_gap(times).where(F.col("gap_sec").isNotNull()).withColumns(before)
 
 
 def in_service(all_gaps: DataFrame) -> DataFrame:
@@ -72,8 +76,8 @@ def median_alerts(departures: DataFrame, factor: int = 2) -> DataFrame:
     """Gaps of at least `factor` times the median of those before them."""
     gap, median = F.col("gap_sec"), F.col("median_sec")
     return (
-        gaps_with_history(departures)
-        .withColumn("median_sec", array_median(F.sort_array("earlier")))
+        computed_once(gaps_with_history(departures), earlier=F.sort_array("earlier"))
+        .withColumn("median_sec", array_median(F.col("earlier")))
         .where(gap >= factor * median)
         .select(*PAIR, "dep_ts", gap, median, (gap / median).alias("gap_ratio"))
     )

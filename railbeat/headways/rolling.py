@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from railbeat.functions.exact import exceeds
 from railbeat.functions.samples import Sample
+from railbeat.headways.gaps import earlier_gaps
 from railbeat.model import ANOMALY_Z, HISTORY, PAIR
-from railbeat.operators.series import scan_series
+from railbeat.operators.columns import computed_once
+from railbeat.operators.series import scan_series, with_earlier
 
 MEASURES = ("headway_mins", "roll_mean", "roll_std", "z", "anomaly")
 
@@ -40,22 +42,30 @@ class Rolling:
 
     def add_measures(self, rows: DataFrame, series: WindowSpec) -> DataFrame:
         """Add `headway_sec` and the measures, given the ordered window of a series."""
-        frame = series.rowsBetween(-self.history, -1)
-        earlier, headway = Sample.stored("_earlier"), F.col("_headway")
-        return (
-            rows.withColumn("headway_sec", F.try_subtract("dep_ts", F.lag("dep_ts").over(series)))
+        seconds = F.try_subtract("dep_ts", F.lag("dep_ts").over(series))
+        earlier = Sample.of_frame("_headway", series.rowsBetween(-self.history, -1))
+        return self._scored(
+            rows.withColumn("headway_sec", seconds)
             .withColumn("_headway", hundredths(F.col("headway_sec")))
-            .withColumn("_earlier", Sample.of_frame("_headway", frame).packed())
-            .withColumns(
-                {
-                    "headway_mins": headway / 100,
-                    "roll_mean": earlier.mean(unit=100),
-                    "roll_std": earlier.std(unit=100),
-                    "z": earlier.z(headway),
-                }
-            )
-            .withColumn("anomaly", exceeds(F.abs("z"), self.z_limit))
-            .drop("_headway", "_earlier")
+            .withColumn("_earlier", earlier.packed())
+        )
+
+    def measure_times(self, rows: DataFrame) -> DataFrame:
+        """The distinct times of series of any length, with `headway_sec` and the measures."""
+        seconds = F.try_subtract("dep_ts", F.get("earlier", 0))
+        headways = [hundredths(gap) for gap in earlier_gaps(self.history)]
+        own = {"headway_sec": seconds, "_headway": hundredths(seconds), "_latest": headways[0]}
+        offsets = {
+            f"_offset_{age}": F.coalesce(headway - F.col("_latest"), F.lit(0.0))
+            for age, headway in enumerate(headways)
+        }
+        earlier = Sample.of_offsets(F.greatest(F.size("earlier") - 1, F.lit(0)), "_latest", offsets)
+        return self._scored(
+            with_earlier(rows, self.by, "dep_ts", self.depth)
+            .withColumns(own)
+            .withColumns(offsets)
+            .transform(computed_once, _earlier=earlier.packed())
+            .drop("earlier", "_latest", *offsets)
         )
 
     def measure_in_blocks(self, rows: DataFrame, sums: dict[str, str] | None = None) -> DataFrame:
@@ -64,6 +74,19 @@ class Rolling:
             rows, self.by, "dep_ts", look_back=self.depth, compute=self.add_measures, sums=sums
         )
 
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        """Turn a row's own `_headway` and the sample of `_earlier` ones into the measures."""
+        earlier, headway = Sample.stored("_earlier"), F.col("_headway")
+        z = earlier.z(headway)
+        measures = {
+            "headway_mins": headway / 100,
+            "roll_mean": earlier.mean(unit=100),
+            "roll_std": earlier.std(unit=100),
+            "z": z,
+            "anomaly": exceeds(F.abs(z), self.z_limit),
+        }
+        return rows.withColumns(measures).drop("_headway", "_earlier")
+
 
 PER_PAIR = Rolling()
 

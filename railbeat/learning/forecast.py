@@ -21,7 +21,7 @@ def _relative(gap: Column) -> Column:
 
 def _pattern() -> list[Column]:
     """The earlier gaps in multiples of the usual gap, the latest first."""
-    return [_relative(F.try_element_at("earlier", F.lit(-age))) for age in range(1, HISTORY + 1)]
+    return [_relative(F.get("earlier", age)) for age in range(HISTORY)]
 
 
 @dataclass(frozen=True)

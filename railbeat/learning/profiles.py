@@ -46,13 +46,16 @@ def cluster_profiles(departures: DataFrame, clusters: int = 4, min_times: int =
         labelled = profiles.withColumn("prediction", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        labelled = KMeans(k=clusters, seed=1).fit(points.where(enough)).transform(points)
+        # Only the row solver copes with fewer distinct profiles than clusters.
+        model = KMeans(k=clusters, seed=1, solver="row").fit(points.where(enough))
+        labelled = model.transform(points)
     labelled = labelled.withColumn("cluster_id", F.when(enough, F.col("prediction")))
 
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("centre")
     centres = labelled.groupBy("cluster_id").agg(mean_profile)
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # There is one centre per cluster, and one for the pairs without any.
     return labelled.join(F.broadcast(centres), "cluster_id", "left").select(
         *PAIR, "departure_count", "peak_hour", "cluster_id", distance.alias("distance")
     )

@@ -11,7 +11,7 @@ from railbeat.headways.rolling import PER_WRITE
 from railbeat.model import DEPARTURE, PAIR
 from railbeat.operators.histograms import histogram, percentile
 from railbeat.operators.runs import merge_runs, same_as_previous
-from railbeat.operators.series import block_of, with_next, with_previous
+from railbeat.operators.series import block_of, with_earlier, with_next
 from railbeat.parameters import FRESHNESS_THRESHOLD
 
 
@@ -97,9 +97,9 @@ def snapshot_changes(departures: DataFrame) -> DataFrame:
     comparison = [station, "snapshot_ts", "previous_ts"]
     listed = departures.dropna(subset=[station, "snapshot_ts", "dep_ts"])
     both_sides = F.stack(F.lit(2), "previous_ts", F.lit(False), "snapshot_ts", F.lit(True))
-    snapshots = listed.select(station, "snapshot_ts")
     sides = (
-        with_previous(snapshots, [station], "snapshot_ts", previous_ts="snapshot_ts")
+        with_earlier(listed, [station], "snapshot_ts", 1)
+        .select(station, "snapshot_ts", F.get("earlier", 0).alias("previous_ts"))
         .where(F.col("previous_ts").isNotNull())
         .select("*", both_sides.alias("listed_ts", "is_later"))
     )

@@ -11,10 +11,10 @@ from railbeat.model import PAIR
 from railbeat.parameters import Names, name_list
 
 
-def is_one_of(name: str, values: Collection[object]) -> Column:
+def is_one_of(column: Column, values: Collection[object]) -> Column:
     """A membership test that a scan can apply, in which None matches null."""
-    listed = F.col(name).isin([value for value in values if value is not None])
-    return listed | F.col(name).isNull() if None in values else listed
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
 
 
 def is_named(stations: Names = None, routes: Names = None) -> Column:

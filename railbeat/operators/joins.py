@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 4096
+_IDS_PER_SALT_BITS = 12
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -18,3 +21,15 @@ def join_null_safe(
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def join_salted(left: DataFrame, right: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
+    """A null-safe left join that spreads the left rows of a key by their unique `row_id`.
+
+    A right row is repeated only for the salts that its key really has. Neighbouring ids share a
+    salt, so that is a single one for most keys.
+    """
+    salt = F.pmod(F.xxhash64(F.shiftright(row_id, _IDS_PER_SALT_BITS)), F.lit(_SALTS))
+    salted = left.withColumn("_salt", salt)
+    repeated = join_null_safe(salted.select(*on, "_salt").distinct(), right, on)
+    return join_null_safe(salted, repeated, [*on, "_salt"], "left").drop("_salt")

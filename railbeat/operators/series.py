@@ -17,6 +17,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from railbeat.operators.columns import computed_once
+
 SERIES = "_series"
 BLOCK = "_block"
 ITEMS = "_items"
@@ -49,14 +51,14 @@ def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
-def _surroundings(
+def _surrounded(
     blocks: DataFrame,
     look_back: int,
     look_ahead: int,
     sums: Mapping[str, str],
     maxima: Mapping[str, str],
 ) -> DataFrame:
-    """For each block, the items on either side of it and the totals of all blocks before it."""
+    """Give each block the items `_before` and `_after` it, and the totals of all earlier blocks."""
     items = F.col(ITEMS)
     summaries = blocks.select(
         BLOCK,
@@ -72,18 +74,33 @@ def _surroundings(
     def gathered(name: str, first: int, last: int) -> Column:
         if first > last:
             return F.col(name)
-        return F.flatten(F.collect_list(name).over(chain.rowsBetween(first, last))).alias(name)
+        return F.flatten(F.collect_list(name).over(chain.rowsBetween(first, last)))
 
-    return summaries.select(
+    surroundings = summaries.select(
         BLOCK,
         SERIES,
-        gathered("_tail", -look_back, -1),
-        gathered("_head", 1, look_ahead),
+        gathered("_tail", -look_back, -1).alias("_before"),
+        F.slice(gathered("_head", 1, look_ahead), 1, look_ahead).alias("_after"),
         *[F.sum(name).over(earlier).alias(name) for name in sums],
         *[F.max(name).over(earlier).alias(name) for name in maxima],
-    ).withColumns(
-        {"_tail": _last(F.col("_tail"), look_back), "_head": F.slice("_head", 1, look_ahead)}
+    ).withColumn("_before", _last(F.col("_before"), look_back))
+    joined = blocks.join(surroundings, [BLOCK, SERIES], "left")
+    # Both sides of the join share one shuffle only as long as no filter is pushed into just one.
+    return computed_once(joined, **{SERIES: F.col(SERIES)})
+
+
+def with_earlier(rows: DataFrame, by: Sequence[str], axis: str, count: int) -> DataFrame:
+    """Each series' distinct values of `axis`, with an array of the up to `count` `earlier` ones.
+
+    The array has the latest value first. It is cut from the block's own array, which is several
+    times faster than a window.
+    """
+    blocks = _surrounded(pack(rows, by, F.col(axis), block_of(axis)), count, 0, {}, {})
+    opened = blocks.withColumn("_descending", F.reverse(F.concat("_before", ITEMS))).select(
+        SERIES, "_descending", F.posexplode_outer(F.reverse(ITEMS)).alias("_position", axis)
     )
+    earlier = F.slice("_descending", F.col("_position") + 2, count)
+    return computed_once(opened, earlier=earlier).select(f"{SERIES}.*", axis, "earlier")
 
 
 def scan_series(
@@ -104,7 +121,7 @@ def scan_series(
         rows: the input, with a bounded number of distinct rows per series and axis value.
         by: columns that name the series; null is a value like any other.
         axis: the BIGINT column that orders a series, nulls first. The remaining columns, from
-            left to right, break ties. If there are none, the axis must not be null.
+            left to right, break ties.
         look_back: how many earlier rows `compute` may look at.
         look_ahead: how many later rows it may look at.
         compute: adds columns, given the rows and an ordered window that stands for the series.
@@ -114,20 +131,19 @@ def scan_series(
     """
     sums, maxima = sums or {}, maxima or {}
     others = [name for name in rows.columns if name != axis and name not in by]
-    item = F.struct(axis, *others) if others else F.col(axis)
-    blocks = pack(rows, by, item, block_of(axis, block_bits))
-    surroundings = _surroundings(blocks, look_back, look_ahead, sums, maxima)
+    blocks = pack(rows, by, F.struct(axis, *others), block_of(axis, block_bits))
     carried = [BLOCK, SERIES, *sums, *maxima]
     opened = (
-        blocks.join(surroundings, [BLOCK, SERIES], "left")
+        _surrounded(blocks, look_back, look_ahead, sums, maxima)
         .select(
             *carried,
-            F.size("_tail").alias("_first_own"),
-            (F.size("_tail") + F.size(ITEMS) - 1).alias("_last_own"),
-            F.posexplode_outer(F.concat("_tail", ITEMS, "_head")).alias("_position", "_item"),
+            F.size("_before").alias("_first_own"),
+            (F.size("_before") + F.size(ITEMS) - 1).alias("_last_own"),
+            F.concat("_before", ITEMS, "_after").alias(ITEMS),
         )
+        .select("*", F.posexplode_outer(ITEMS).alias("_position", "_item"))
         .select(
-            "_item.*" if others else F.col("_item").alias(axis),
+            "_item.*",
             *carried,
             "_position",
             F.col("_position").between(F.col("_first_own"), F.col("_last_own")).alias("_own"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railbeat.feed.messages import flatten
 from railbeat.functions.clock import DAY, MINUTE
-from railbeat.headways.arrivals import arrivals, late_rows, with_lateness
+from railbeat.headways import arrivals
 from railbeat.headways.rolling import MEASURES
 from railbeat.maintenance import archive, audits, refresh
 from railbeat.maintenance.departures import newest_listings, upsert, upsert_outcomes
@@ -112,8 +112,7 @@ def ingest_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that arrived behind their series, telling repeats from missed trains."""
-    rows = arrivals(departures(spark, data_dir))
-    return late_rows(with_lateness(rows), listed=rows)
+    return arrivals.late_departures(departures(spark, data_dir))
 
 
 def write_boundary_effects(spark: SparkSession, data_dir: str) -> DataFrame:

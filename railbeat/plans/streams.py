@@ -2,9 +2,8 @@
 
 A job keeps its tables and checkpoint in a folder of its own under `out`, and resumes when it is
 called with the same `out` again. Jobs that take rows in any order stream the table's files as they
-lie. The others get a replay in order of arrival, which stops and restarts after every micro-batch.
-`batches` asks for a replay of that many micro-batches; it never affects a result. To follow a live
-source, start the job's class directly.
+lie, and the others get a replay in order of arrival. `batches` asks for a replay of that many
+micro-batches; it never affects a result. To follow a live source, start the job's class directly.
 """
 
 from __future__ import annotations
@@ -53,9 +52,9 @@ def ingest_snapshots(
     batches: int | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Turn the stream into the archive, departures and metrics tables, and say what they hold."""
+    """Fill the archive, departures and metrics tables across a restart; say what they hold."""
     job = Ingest(spark, f"{output_dir(spark, out)}/store", checkpoint)
-    TOPIC.in_arrival_order(job, data_dir, batches)
+    TOPIC.in_arrival_order(job, data_dir, batches, restart_midway=True)
     return job.store.contents()
 
 

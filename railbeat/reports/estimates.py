@@ -38,10 +38,9 @@ def hourly_summaries(departures: DataFrame) -> DataFrame:
     """Per route and UTC hour, the count and sum of its headways in logarithmic `buckets`."""
     length = F.col("hundredths")
     bucket = F.when(length > 0, F.rint(F.log(_BUCKET_GROWTH, length))).otherwise(-1).cast("int")
-    hour = floor_to(F.col("dep_ts"), HOUR).alias("hour_start")
     return (
-        counted_headways(departures)
-        .groupBy("route_uri", hour, bucket.alias("bucket"))
+        counted_headways(departures, hour_start=floor_to(F.col("dep_ts"), HOUR))
+        .groupBy("route_uri", "hour_start", bucket.alias("bucket"))
         .agg(F.sum("weight").alias("weight"), F.sum(length * F.col("weight")).alias("total"))
         .groupBy("route_uri", "hour_start")
         .agg(F.collect_list(F.struct("bucket", "weight", "total")).alias("buckets"))

@@ -78,7 +78,7 @@ class Watchlist:
             return cls(check, since, named, F.lit(False), hot)
 
         top = top_pairs(departures, now, check).collect()
-        at_station, on_route = (is_one_of(name, {pair[name] for pair in top}) for name in PAIR)
+        at_station, on_route = (is_one_of(F.col(key), {pair[key] for pair in top}) for key in PAIR)
         at_pair = (
             F.col("station_uri").eqNullSafe(pair.station_uri)
             & F.col("route_uri").eqNullSafe(pair.route_uri)

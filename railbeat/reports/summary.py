@@ -69,8 +69,7 @@ def daily_rollup(departures: DataFrame) -> DataFrame:
         .otherwise("pair")
     )
     pooled = (
-        counted_headways(departures)
-        .withColumn("local_date", local_date(F.col("dep_ts")))
+        counted_headways(departures, local_date=local_date(F.col("dep_ts")))
         .groupingSets([pair, route, network], *pair)
         .agg(F.sum("weight").alias("weight"), scope.alias("scope"))
     )

@@ -36,12 +36,12 @@ def _bands(questions: DataFrame) -> DataFrame:
     ).drop("one")
 
 
-def _band_histograms(headways: DataFrame, bands: DataFrame, now: int) -> DataFrame:
+def _band_histograms(headways: DataFrame, bands: DataFrame) -> DataFrame:
     """Count each headway, per scope, in the shortest look-back that holds it."""
     age = F.col("age")
     classes = F.sequence(_age_class(F.col("shorter")), _age_class(F.col("lookback")))
     return (
-        in_every_scope(headways.withColumn("age", -floor_div(F.col("dep_ts") - now, MINUTE)))
+        in_every_scope(headways)
         .withColumn("age_class", _age_class(age))
         .join(bands.withColumn("age_class", F.explode(classes)), ["age_class", "scope"])
         .where((age <= F.col("lookback")) & (F.col("shorter").isNull() | (age > F.col("shorter"))))
@@ -72,10 +72,9 @@ def answer_summary(requests: DataFrame, departures: DataFrame, now: int) -> Data
     )
     bands = materialize(_bands(questions))
     longest = bands.agg(F.max("lookback")).first()[0] or 0
-    headways = counted_headways(departures, since=now - longest * MINUTE)
-    summaries = summarise(
-        _accumulate(_band_histograms(headways, bands, now), bands), ["scope", "band"]
-    )
+    age = -floor_div(F.col("dep_ts") - now, MINUTE)
+    headways = counted_headways(departures, since=now - longest * MINUTE, age=age)
+    summaries = summarise(_accumulate(_band_histograms(headways, bands), bands), ["scope", "band"])
     answers = summaries.join(bands, ["scope", "band"])
     return questions.join(answers, ["scope", "lookback"], "left").select(
         "request_id",

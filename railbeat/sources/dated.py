@@ -26,7 +26,7 @@ def dates_in(rows: DataFrame) -> set[date | None]:
 
 def on_dates(dates: Collection[date | None]) -> Column:
     """A filter that prunes a scan to the given partitions."""
-    return is_one_of(DATE, dates)
+    return is_one_of(F.col(DATE).cast("string"), [day and day.isoformat() for day in dates])
 
 
 def departing_since(rows: DataFrame, since: int) -> DataFrame:

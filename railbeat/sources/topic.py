@@ -45,11 +45,9 @@ def kafka_stream(
     return from_kafka(spark.readStream.load(format="kafka", **settings))
 
 
-def send_to_kafka(messages: DataFrame, servers: str, topic: str, options: Options = None) -> None:
-    """Write keyed messages to a Kafka topic. A retried task may send some of them again."""
-    address = {"kafka.bootstrap.servers": servers, "topic": topic}
-    settings = {**_PRODUCER_DEFAULTS, **address, **(options or {})}
-    to_kafka(messages).write.save(format="kafka", **settings)
+def producer_options(servers: str, topic: str) -> dict[str, str]:
+    """Options of the Kafka sink. It delivers at least once: a retried task may send again."""
+    return {**_PRODUCER_DEFAULTS, "kafka.bootstrap.servers": servers, "topic": topic}
 
 
 def folder_stream(spark: SparkSession, path: str, options: Options = None) -> DataFrame:

@@ -40,23 +40,34 @@ def _lay_out(rows: DataFrame, period: Column, waiting: Folder) -> None:
     draft.publish_as(waiting)
 
 
-def replay(rows: DataFrame, period: Column, job: StreamJob) -> None:
+def replay(rows: DataFrame, period: Column, job: StreamJob, restart_midway: bool = False) -> None:
     """Feed `rows` to a job, one micro-batch for each value of the integer `period`, lowest first.
 
-    The job is stopped after each period and resumes from its checkpoint for the next. The periods
-    are kept in the job's folder, so a replay that was interrupted goes on when it is called again.
+    The periods are kept in the job's folder, so a replay that was interrupted goes on when it is
+    called again. `restart_midway` rehearses that, by stopping the job once and resuming it.
     """
     root = Folder(job.spark, f"{job.path}/replay")
     waiting, arrived = root / "waiting", root / "arrived"
-    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     if not waiting.exists():
         _lay_out(rows, period, waiting)
-    if arrived.exists():
-        job.start(reader.parquet(arrived.path)).awaitTermination()
     arrived.make()
-    for value in sorted(waiting.values("period"), key=int):
-        (waiting / f"period={value}").publish_as(arrived / value)
-        job.start(reader.parquet(arrived.path)).awaitTermination()
+    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+
+    def run_through(periods: Sequence[str]) -> None:
+        query = job.start(reader.parquet(arrived.path), every="0 seconds")
+        try:
+            query.processAllAvailable()
+            for value in periods:
+                (waiting / f"period={value}").publish_as(arrived / value)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    pending = sorted(waiting.values("period"), key=int)
+    stop = len(pending) // 2 if restart_midway else 0
+    if stop:
+        run_through(pending[:stop])
+    run_through(pending[stop:])
 
 
 @dataclass(frozen=True)
@@ -76,12 +87,18 @@ class Backlog:
             stream = stream_table(job.spark, data_dir, self.table)
             job.start(self._shaped(stream, data_dir)).awaitTermination()
 
-    def in_arrival_order(self, job: StreamJob, data_dir: str, batches: int | None = None) -> None:
+    def in_arrival_order(
+        self,
+        job: StreamJob,
+        data_dir: str,
+        batches: int | None = None,
+        restart_midway: bool = False,
+    ) -> None:
         """Replay the table: in as many `batches` as its size calls for, and at least two."""
         rows = read_table(job.spark, data_dir, self.table)
         needed = ceil(table_bytes(job.spark, data_dir, self.table) / batch_bytes(job.spark))
         period = _equal_periods(rows, self.arrival, batches or max(needed, 2))
-        replay(self._shaped(rows, data_dir), period, job)
+        replay(self._shaped(rows, data_dir), period, job, restart_midway)
 
     def _shaped(self, rows: DataFrame, data_dir: str) -> DataFrame:
         rows = rows.select(*self.columns)

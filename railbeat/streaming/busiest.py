@@ -28,13 +28,15 @@ def window_counts(panes: DataFrame, width: int, slide: int) -> DataFrame:
         F.sum(F.when((pane - group).between(offset, offset + width - 1), F.col("row_count")))
         for offset in range(0, width, slide)
     ]
+    groups = F.array(own_group, F.try_subtract(own_group, F.lit(width)))
+    window_start = F.try_add(group, F.col("number") * slide).alias("window_start")
     return (
-        panes.withColumn("group_start", F.explode(F.array(own_group, own_group - width)))
+        panes.withColumn("group_start", F.explode(groups))
         .groupBy(*PAIR, group)
         .agg(F.array(*per_window).alias("counts"))
         .select(*PAIR, group, F.posexplode("counts").alias("number", "row_count"))
         .where(F.col("row_count").isNotNull())
-        .select((group + F.col("number") * slide).alias("window_start"), *PAIR, "row_count")
+        .select(window_start, *PAIR, "row_count")
     )
 
 

@@ -89,4 +89,4 @@ class LateDepartures(SeriesFollower):
         new = judged.where(F.col("written").isNotNull())
         added = self.seen.append(with_date(first_listings(new)), batch_id)
         listed = self.seen.read().where(on_dates(dates_in(added)))
-        self.late.append(late_rows(judged, listed), batch_id)
+        self.late.append(late_rows(judged, listed, hot), batch_id)

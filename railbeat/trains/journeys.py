@@ -128,17 +128,18 @@ def _follow_platform(trains: DataFrame, series: WindowSpec) -> DataFrame:
     """Give held trains back to the runs that they belong to, and measure the headways.
 
     Trains do not overtake. Where a platform skips some runs and then has as many trains too many,
-    those trains are the skipped runs, late.
+    those trains are the skipped runs, late. That shows as a short bump in how far the run numbers
+    lead the platform's own count, which a sliding minimum followed by a sliding maximum levels.
     """
     lead = F.col("run") - F.col("number")
-    before = F.min(lead).over(series.rowsBetween(-_MAX_QUEUE, 0))
-    after = F.min(lead).over(series.rowsBetween(0, _MAX_QUEUE))
+    levelled = F.max("least_lead").over(series.rowsBetween(-_MAX_QUEUE, 0))
     headway = F.col("headway_sec")
     earlier = F.sort_array(F.collect_list(headway).over(series.rowsBetween(-HISTORY, -1)))
     return (
         trains.withColumn("number", F.count("run").over(series))
         .withColumn("headway_sec", F.try_subtract("dep_ts", F.lag("dep_ts").over(series)))
-        .withColumns({"run": F.col("run") - lead + F.greatest(before, after), "earlier": earlier})
+        .withColumn("least_lead", F.min(lead).over(series.rowsBetween(0, _MAX_QUEUE)))
+        .withColumns({"run": F.col("run") - lead + levelled, "earlier": earlier})
         .withColumn("is_long", headway.between(2 * array_median(F.col("earlier")), CLOSURE_SEC))
     )
 
@@ -179,7 +180,8 @@ def train_runs(departures: DataFrame, max_trip_sec: int = HOUR) -> DataFrame:
 
     `gap_growth_sec` is how much the headway grew since the run's previous stop. Where the headway
     is at least twice the platform's recent median, `gap_origin_uri` is the station at which it
-    became so. A departure that fits no run forms one of its own.
+    became so. A departure that fits no run forms one of its own, and a train that follows another
+    by less than a minute and a half may come out as two runs.
     """
     trains = materialize(_directed_trains(departures))
     aligned = trains.join(

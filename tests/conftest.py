@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        # On so few rows, the JVM's optimising compiler takes more time than it saves.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import shutil
-
 import pytest
 
 from railbeat import cli
 from railbeat.plans.catalog import jobs
 from railbeat.plans.common import REPORT_CLOCK
+from railbeat.plans.feed_sql import SNAPSHOT_ENVELOPES
 from railbeat.plans.reports_sql import TOP_PAIRS
-from railbeat.plans.streams_sql import INGEST_SNAPSHOTS
-from railbeat.sources.inputs import table_path
 from railbeat.store import Store
 from tests.compare import assert_same_rows, fetch
 
@@ -43,10 +40,14 @@ def test_unfit_settings_are_refused(folders, capsys, job, complaint):
     assert complaint in capsys.readouterr().err
 
 
-def test_ingesting_a_folder_twice_stores_it_once(spark, folders, tmp_path):
-    topic, store = tmp_path / "topic", str(tmp_path / "store")
-    topic.mkdir()
-    shutil.copy(table_path(folders["awkward"], "snapshot_messages"), topic)
+def test_published_polls_are_ingested_once(spark, folders, tmp_path):
+    data_dir, store = folders["awkward"], str(tmp_path / "store")
+    cli.main(["run", "publish_snapshots", data_dir, "--out", str(tmp_path)])
     for _ in range(2):
-        cli.main(["ingest", store, "--folder", str(topic)])
-    assert_same_rows(Store(spark, store).contents(), fetch(folders["awkward"], INGEST_SNAPSHOTS))
+        cli.main(["ingest", store, "--folder", str(tmp_path / "topic")])
+    totals = f"SELECT count(*), sum(subway_time_count) FROM ({SNAPSHOT_ENVELOPES})"
+    messages, listed = fetch(data_dir, totals)[0]
+    assert_same_rows(
+        Store(spark, store).contents().groupBy("sink").sum("row_count"),
+        [("archive", messages), ("departures", listed), ("metrics", listed)],
+    )

@@ -11,7 +11,7 @@ import pytest
 from railbeat.functions.clock import DAY, HOUR
 from railbeat.learning.features import gap_features
 from railbeat.learning.forecast import Forecaster
-from railbeat.learning.profiles import unusual_days
+from railbeat.learning.profiles import cluster_profiles, unusual_days
 from railbeat.model import PAIR
 from railbeat.plans.catalog import jobs
 from railbeat.plans.common_sql import DAY_AGO, GAPS, TIMES, local
@@ -107,6 +107,12 @@ def test_without_training_gaps_the_forecast_is_the_rolling_mean(spark):
     assert sorted(row.predicted_sec for row in predictions.collect()) == [100, 200]
 
 
+def test_equal_profiles_share_a_cluster(spark):
+    rows = [(station, "r", 600 * step) for station in ("a", "b") for step in range(100)]
+    clusters = cluster_profiles(spark.createDataFrame(rows, TIMES_SCHEMA))
+    assert [(row.cluster_id, row.distance) for row in clusters.collect()] == [(0, 0.0)] * 2
+
+
 def test_a_day_with_half_the_trains_ranks_first(spark):
     slow = ("s2", 5)
     rows = [

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railbeat.headways import metrics
-from railbeat.headways.arrivals import arrivals, late_rows, with_lateness
+from railbeat.headways.arrivals import late_departures
 from railbeat.headways.rolling import MEASURES, Rolling
 from railbeat.model import PAIR
 from railbeat.operators.skew import HotKeys
@@ -92,8 +92,7 @@ def test_rows_without_ids_are_numbered(departures, hot):
 
 
 def test_late_rows_are_found(spark, folders, hot):
-    rows = arrivals(stored_departures(spark, folders["awkward"]))
-    late = late_rows(with_lateness(rows, hot), listed=rows)
+    late = late_departures(stored_departures(spark, folders["awkward"]), hot)
     assert_same_rows(late, fetch(folders["awkward"], LATE_DEPARTURES))
 
 

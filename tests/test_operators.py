@@ -13,6 +13,7 @@ from railbeat.operators import skew
 from railbeat.operators.components import connected_components
 from railbeat.operators.histograms import histogram, percentile
 from railbeat.operators.intervals import chain_starts, with_overlap_flag
+from railbeat.operators.joins import join_salted
 from railbeat.operators.runs import merge_runs, same_as_previous
 from railbeat.operators.series import block_of, scan_series
 from railbeat.operators.skew import HotKeys
@@ -112,6 +113,16 @@ def test_long_chains_end_up_in_one_component(spark):
     assert_same_rows(extents, [(0, 99, 100), (100, 199, 100), (200, 299, 100)])
 
 
+def test_a_salted_join_spreads_one_key_and_loses_nothing(spark):
+    left = spark.range(200_000).selectExpr("id", "CASE WHEN id < 10 THEN id END AS key")
+    right = spark.createDataFrame([(None, "hot"), (3, "cold")], "key BIGINT, value STRING")
+    joined = join_salted(left, right, ["key"], "id")
+    assert_same_rows(joined.groupBy("value").count(), [("hot", 199_990), ("cold", 1), (None, 9)])
+    # Without their ids the rows compress so well that Spark would merge them into one task again.
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("value"), F.max("id"))
+    assert max(rows for _, rows, _ in per_task.collect()) < 100_000
+
+
 def _keys(spark, expression):
     return spark.range(900_000).selectExpr(f"{expression} AS key")
 
