@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.functions.json_objects import member_text, with_object
+from railbeat.operators.histograms import histogram, percentile
 from railbeat.operators.runs import merge_runs, same_as_previous
+from railbeat.operators.series import with_earlier
 from railbeat.sources.tables import AppendTable
 
 # What can become of a poll, and the report column that counts it.
@@ -80,6 +82,25 @@ def publish(polls: DataFrame, topic: AppendTable, skipped: AppendTable) -> None:
     skipped.append(_not_in(_not_in(log.distinct(), topic), skipped))
 
 
+def poll_intervals(polls: DataFrame) -> DataFrame:
+    """Per station, the intervals between the seconds in which it was polled successfully."""
+    good = with_outcome(polls).where(F.col("outcome") == "published")
+    seconds = good.select("station_uri", F.unix_seconds("polled_at").alias("second"))
+    intervals = with_earlier(seconds, ["station_uri"], "second", 1).select(
+        "station_uri", (F.col("second") - F.get("earlier", 0)).alias("length")
+    )
+    return (
+        histogram(intervals.dropna(), ["station_uri"], "length")
+        .groupBy("station_uri")
+        .agg(
+            F.sum("weight").alias("intervals"),
+            percentile("length", 50).alias("p50_sec"),
+            percentile("length", 95).alias("p95_sec"),
+            F.max("length").alias("max_sec"),
+        )
+    )
+
+
 def _in_order(polls: DataFrame) -> DataFrame:
     """Each poll once and without its body, with a `position` that orders a station's polls."""
     position = F.struct("polled_at", "poll_id").alias("position")

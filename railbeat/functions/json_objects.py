@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-_STRICT = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
+# Standard JSON only, but with strings and numbers of any length.
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}',
     'columnNameOfCorruptRecord', 'error')"""
 
 # Every object fits this schema, since any value can be read as text.
@@ -31,7 +32,7 @@ def _faultless(text: str, schema: str) -> str:
     sealed = f"""concat('{{"items":[', {text}, '],"seal":"', {seal}, '"}}')"""
     layout = f"items ARRAY<STRUCT<{schema}>>, seal STRING, error STRING"
     intact = f"doc.error IS NULL AND doc.seal = {seal} AND size(doc.items) = 1"
-    parsed = f"from_json({sealed}, '{layout}', {_STRICT})"
+    parsed = f"from_json({sealed}, '{layout}', {_OPTIONS})"
     return _let("doc", parsed, f"if({intact}, doc.items[0], NULL)")
 
 
@@ -48,7 +49,8 @@ def _with_lists_parsed(value: str, kind: DataType) -> str:
     Parsed together, one element of the wrong type would spoil the whole list.
     """
     if isinstance(kind, ArrayType):
-        one = f"if(startswith(e, '{{'), from_json(e, '{_down_to_lists(kind.elementType)}'), NULL)"
+        parsed = f"from_json(e, '{_down_to_lists(kind.elementType)}', {_OPTIONS})"
+        one = f"if(startswith(e, '{{'), {parsed}, NULL)"
         deeper = _with_lists_parsed("e", kind.elementType)
         return f"transform(transform({value}, e -> {one}), e -> {deeper})"
     if isinstance(kind, StructType):
@@ -65,7 +67,7 @@ def with_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFrame
     null while its siblings survive, and sets `mistyped`. Faultless text is parsed only once.
     """
     kind = DataType.fromDDL(schema)
-    outer = f"from_json({text}, '{_down_to_lists(kind)}')"
+    outer = f"from_json({text}, '{_down_to_lists(kind)}', {_OPTIONS})"
     salvaged = _let("top", outer, _with_lists_parsed("top", kind))
     best = f"""CASE
         WHEN clean IS NOT NULL THEN named_struct('{into}', clean, 'mistyped', false)

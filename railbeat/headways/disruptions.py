@@ -92,7 +92,7 @@ def disruption_clusters(long_gaps: DataFrame) -> DataFrame:
     chains = materialize(chain_starts(spans, ["kind", "place"]))
 
     def chains_of(kind: str) -> DataFrame:
-        chain = F.struct("chain_ts", "place").alias(f"{kind}_chain")
+        chain = F.concat_ws(" ", "chain_ts", "place").alias(f"{kind}_chain")
         return chains.where(F.col("kind") == kind).select(
             "start_ts", F.col("place").alias(f"{kind}_uri"), chain
         )

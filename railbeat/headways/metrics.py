@@ -19,6 +19,7 @@ from railbeat.operators.columns import computed_once
 from railbeat.operators.ranking import first_per_group
 from railbeat.operators.series import BLOCK, block_of
 from railbeat.operators.skew import HotKeys
+from railbeat.sources.dated import departing_since
 
 # The columns of the departures that a metrics table keeps.
 METRIC_KEYS = ("row_id", *PAIR, "dep_ts", "snapshot_ts")
@@ -107,8 +108,9 @@ def counted_headways(
     of the time, the result has the `periods`: expressions of `dep_ts` that cut it into intervals.
     """
     dep_ts, times, keys = F.col("dep_ts"), F.col("times"), [*PAIR, *periods]
+    wanted = departures if since is None else departing_since(departures, since)
     packed = (
-        departures.where(dep_ts.isNotNull() if since is None else dep_ts >= since)
+        wanted.where(dep_ts.isNotNull())
         .withColumns(periods)
         .groupBy(block_of("dep_ts").alias(BLOCK), *keys)
         .agg(F.sort_array(F.collect_set(dep_ts)).alias("times"), F.count("*").alias("rows"))
@@ -142,6 +144,6 @@ def last_rows(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
 
 def recent_with_history(departures: DataFrame, since: int) -> DataFrame:
     """The id, pair and time of the rows from `since` on, and of the few needed to measure them."""
-    rows = departures.select("row_id", *PAIR, "dep_ts")
-    recent = F.col("dep_ts") >= since
-    return rows.where(recent).unionByName(last_rows(rows.where(~recent)))
+    columns = ["row_id", *PAIR, "dep_ts"]
+    history = last_rows(departures.where(F.col("dep_ts") < since).select(columns))
+    return departing_since(departures, since).select(columns).unionByName(history)

@@ -9,6 +9,7 @@ from railbeat.feed.messages import explode_routes, flatten, stamped
 from railbeat.headways.metrics import numbered_metrics
 from railbeat.model import LISTING, SUBWAY
 from railbeat.operators.joins import join_null_safe
+from railbeat.sources.dated import with_date
 from railbeat.sources.folders import materialize
 from railbeat.sources.tables import AppendTable, VersionedTable
 
@@ -78,7 +79,7 @@ def backfill(table: AppendTable, archive: DataFrame) -> DataFrame:
     """Append the missing listings to a departures table under new ids, and return them."""
     stored = table.read()
     missing = materialize(missing_listings(archive, stored))
-    table.append(table.with_ids(stamped(missing), "row_id").select(stored.columns))
+    table.append(table.with_ids(with_date(stamped(missing)), "row_id").select(stored.columns))
     return missing.select(*LISTING, "archive_rows", "first_archive_id")
 
 

@@ -15,6 +15,7 @@ from railbeat.sources.folders import materialize
 from railbeat.sources.tables import VersionedTable
 
 _PAIR_DAY = [*PAIR, DATE]
+_OLD_HEADWAY = "old_headway_mins"
 
 
 def _days_to_measure(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -46,9 +47,12 @@ def refresh_metrics(table: VersionedTable, departures: DataFrame) -> DataFrame:
     """Add departures to a dated metrics table, correct the rows after them, and return the table.
 
     Rows may be arbitrarily late; only the days around them are measured again and rewritten. Rows
-    that the table already has are passed over, so repeating a refresh changes nothing.
+    that the table already has are passed over, so repeating a refresh changes nothing. A row
+    remembers the commits that it was `added_in` and last `measured_in`, and its `old_headway_mins`.
     """
-    offered = with_date(departures.select(*METRIC_KEYS))
+    commit = F.lit(table.next_commit())
+    fresh = {"added_in": commit, "measured_in": commit, _OLD_HEADWAY: F.lit(None).cast("double")}
+    offered = with_date(departures.select(*METRIC_KEYS)).withColumns(fresh)
     if not table.exists():
         return table.replace(headway_metrics(offered))
 
@@ -60,7 +64,8 @@ def refresh_metrics(table: VersionedTable, departures: DataFrame) -> DataFrame:
     if not is_stale:
         return stored
 
-    nearby = stored.where(on_dates(is_stale)).select(arrivals.columns)
+    again = {"measured_in": commit, _OLD_HEADWAY: F.col("headway_mins")}
+    nearby = stored.where(on_dates(is_stale)).withColumns(again).select(arrivals.columns)
     needed = join_null_safe(nearby, days, _PAIR_DAY, "left_semi").union(arrivals)
     measured = headway_metrics(needed, hot=HotKeys.find(nearby.union(arrivals), PAIR))
 
@@ -69,3 +74,14 @@ def refresh_metrics(table: VersionedTable, departures: DataFrame) -> DataFrame:
     corrected = join_null_safe(measured, stale_days, _PAIR_DAY, "left_semi")
     unaffected = join_null_safe(rewritten, stale_days, _PAIR_DAY, "left_anti")
     return table.replace(corrected.unionByName(unaffected))
+
+
+def last_refresh(table: VersionedTable) -> DataFrame:
+    """The table, with `is_new` and `old_headway_mins` telling what its last refresh did.
+
+    The first commit loads the table, and does not count as a refresh.
+    """
+    commit = max(table.last_commit(), 1)
+    touched = F.col("measured_in") == commit
+    old = F.when(touched, F.col(_OLD_HEADWAY)).otherwise(F.col("headway_mins"))
+    return table.read().withColumns({"is_new": F.col("added_in") == commit, _OLD_HEADWAY: old})

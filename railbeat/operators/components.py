@@ -1,29 +1,57 @@
 """Connected components by randomised contraction.
 
-Every pass merges each node into the lowest-ranked node of its neighbourhood, under a fresh hash
-order (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph
-loses a constant share of its nodes per pass, so even one long chain takes a logarithmic number of
-passes, each smaller than the one before.
+Every pass merges each node into the lowest-ranked node that it is seen to be connected to, under a
+fresh hash order (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Even
+if only direct neighbours were seen, the graph would lose a constant share of its nodes per pass.
+Here a pass sees whole batches of sorted edges, so a graph whose edges join nodes that sort close
+together, as moments in time do, is done in two or three.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.sources.folders import materialize
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1, the lowest one that the edges (a, b) lead to."""
+    root = np.arange(count)
+    while not np.array_equal(root[a], root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
+def _leaders_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for edges in batches:
+        ranked = pd.concat([edges.set_index(end)[f"rank_{end}"] for end in ("a", "b")])
+        ranks = ranked[~ranked.index.duplicated()].sort_values(kind="stable")
+        nodes = ranks.index
+        root = _lowest_connected(nodes.get_indexer(edges.a), nodes.get_indexer(edges.b), len(nodes))
+        yield pd.DataFrame({"node": nodes, "leader": nodes[root], "rank": ranks.to_numpy()[root]})
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-              for end in ("a", "b")]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    kind = edges.schema["a"].dataType.simpleString()
+    return (
+        edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        .mapInPandas(_leaders_per_batch, f"node {kind}, leader {kind}, rank BIGINT")
+        .groupBy("node")
+        .agg(F.min_by("leader", "rank").alias("component"))
+    )
+
+
+def _sorted_edges(edges: DataFrame) -> DataFrame:
+    proper = edges.where(F.col("a") != F.col("b"))
+    upward = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return upward.distinct().orderBy("a", "b")
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
@@ -33,16 +61,17 @@ def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the ends of the undirected edges `(a, b)` with one node of their component.
+    """Label the ends of the undirected edges `(a, b)`, numbers or texts, by their component.
 
-    Returns `node` and `component`. Nodes without an edge to another node are left out.
+    Returns `node` and `component`, which is one of the component's nodes. Nodes without an edge to
+    another node are left out.
     """
     passes = []
-    edges = materialize(_simplified(edges))
+    edges = materialize(_sorted_edges(edges))
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = materialize(_simplified(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+        edges = materialize(_sorted_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):

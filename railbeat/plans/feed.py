@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbeat.feed import census, messages, offsets
+from railbeat.feed import census, messages, partitions
 from railbeat.feed import polls as poll_log
 from railbeat.headways.metrics import numbered_metrics
 from railbeat.model import PAIR, RECORD, SUBWAY
@@ -109,7 +109,17 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from the topic."""
-    return offsets.offset_gaps(read_table(spark, data_dir, "snapshot_messages"))
+    return partitions.offset_gaps(read_table(spark, data_dir, "snapshot_messages"))
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the topic's records spread over its partitions, and which key dominates each."""
+    return partitions.partition_load(read_table(spark, data_dir, "snapshot_messages"))
+
+
+def poll_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each station goes between successful polls, usually and at worst."""
+    return poll_log.poll_intervals(polls(spark, data_dir))
 
 
 def poll_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

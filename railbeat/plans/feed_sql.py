@@ -6,6 +6,7 @@ from railbeat.plans.common_sql import (
     json_integer,
     json_object,
     numbered,
+    rank_value,
     seconds,
     unnested,
     watched,
@@ -127,6 +128,23 @@ SELECT partition_id, lag(msg_offset) OVER w + 1 AS first_missing, msg_offset - 1
 FROM snapshot_messages WINDOW w AS (PARTITION BY partition_id ORDER BY msg_offset)
 QUALIFY missing > 0"""
 
+TOPIC_PARTITION_LOAD = """
+SELECT partition_id, sum(n)::BIGINT AS records, coalesce(sum(size), 0)::BIGINT AS value_bytes,
+    count(*) AS key_count, first(label ORDER BY n DESC, label NULLS FIRST) AS top_key,
+    max(n) / sum(n) AS top_key_share
+FROM (
+    SELECT partition_id, decode(msg_key) AS label, count(*) n, sum(octet_length(msg_value)) size
+    FROM snapshot_messages GROUP BY ALL)
+GROUP BY 1"""
+
+POLL_INTERVALS = f"""
+WITH {_POLLS}, waits AS (
+    SELECT station_uri, polled_ts - lag(polled_ts) OVER w AS wait
+    FROM polls WHERE good WINDOW w AS (PARTITION BY station_uri ORDER BY polled_ts))
+SELECT station_uri, count(*) AS intervals, {rank_value("wait", 50)} AS p50_sec,
+    {rank_value("wait", 95)} AS p95_sec, max(wait) AS max_sec
+FROM waits WHERE wait > 0 GROUP BY 1"""
+
 POLL_RELIABILITY = f"""
 WITH {_POLLS}, streaks AS (
     SELECT *, sum((NOT good)::INT) OVER (PARTITION BY station_uri, successes) AS streak

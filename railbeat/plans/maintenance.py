@@ -9,7 +9,7 @@ from railbeat.feed.messages import flatten
 from railbeat.functions.clock import DAY, MINUTE
 from railbeat.headways import arrivals
 from railbeat.headways.rolling import MEASURES
-from railbeat.maintenance import archive, audits, refresh
+from railbeat.maintenance import archive, audits, labels, refresh
 from railbeat.maintenance.departures import newest_listings, upsert, upsert_outcomes
 from railbeat.model import DEPARTURE, PAIR
 from railbeat.operators.filters import is_named
@@ -56,17 +56,11 @@ def refresh_metrics(
     table = VersionedTable(spark, f"{output_dir(spark, out)}/metrics_by_date", DATE)
     rows = departures(spark, data_dir)
     is_old = F.col("ingest_ts") < F.timestamp_seconds(F.lit(now - DAY))
-    before = table.read() if table.exists() else refresh.refresh_metrics(table, rows.where(is_old))
-    after = refresh.refresh_metrics(table, rows.where(~is_old))
-    old = before.select("row_id", F.struct("headway_mins").alias("old"))
-    return after.join(old, "row_id", "left").select(
-        "row_id",
-        *PAIR,
-        "dep_ts",
-        *MEASURES,
-        F.col("old").isNull().alias("is_new"),
-        F.col("old.headway_mins").alias("old_headway_mins"),
-    )
+    if not table.exists():
+        refresh.refresh_metrics(table, rows.where(is_old))
+    refresh.refresh_metrics(table, rows.where(~is_old))
+    columns = ["row_id", *PAIR, "dep_ts", *MEASURES, "is_new", "old_headway_mins"]
+    return refresh.last_refresh(table).select(columns)
 
 
 def backfill_departures(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -105,6 +99,11 @@ def departure_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.departure_quality(departures(spark, data_dir))
 
 
+def station_label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that are filed under a wrong station label, with the right one."""
+    return labels.label_corrections(departures(spark, data_dir))
+
+
 def ingest_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how long snapshots took to reach the store."""
     return audits.ingest_delays(departures(spark, data_dir))

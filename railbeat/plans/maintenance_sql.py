@@ -88,6 +88,18 @@ SELECT station_uri, route_uri, count(*) AS row_count, count(*) - count(dep_ts) A
     count(DISTINCT (stop_uri, dep_ts, shape, snapshot_ts)) AS distinct_listings
 FROM departures GROUP BY 1, 2"""
 
+STATION_LABEL_CORRECTIONS = """
+WITH owners AS (
+    SELECT stop_uri, payload_uri AS stop_owner FROM departures
+    WHERE payload_uri IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY stop_uri ORDER BY count(*) DESC, payload_uri) = 1)
+SELECT row_id, station_uri, coalesce(payload_uri, stop_owner) AS correct_uri,
+    CASE WHEN station_uri IS NULL THEN 'missing'
+        WHEN lower(trim(station_uri, ' ')) = lower(correct_uri) THEN 'misspelled'
+        ELSE 'other_station' END AS fault
+FROM departures LEFT JOIN owners USING (stop_uri)
+WHERE correct_uri IS NOT NULL AND station_uri IS DISTINCT FROM correct_uri"""
+
 INGEST_DELAYS = f"""
 SELECT {floor_to("snapshot_ts", 3600)} AS hour_start, count(*) AS row_count,
     {rank_value("delay", 50)} AS p50_sec, {rank_value("delay", 95)} AS p95_sec,

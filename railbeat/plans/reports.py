@@ -88,6 +88,18 @@ def scheduled_freshness_checks(
     return checks.select("check_ts", "newest_dep_ts", "lag_min", "verdict")
 
 
+def store_outages(
+    spark: SparkSession,
+    data_dir: str,
+    now: int = REPORT_CLOCK,
+    threshold_min: int = FRESHNESS_THRESHOLD.default,
+) -> DataFrame:
+    """The last week's failed freshness checks, merged into one row for each outage."""
+    times = range(now - WEEK, now + 1, schedule.FRESHNESS_EVERY_SEC)
+    rows = departures(spark, data_dir)
+    return schedule.outages(schedule.freshness_checks(rows, times, threshold_min))
+
+
 def scheduled_gap_checks(
     spark: SparkSession,
     data_dir: str,
@@ -219,6 +231,11 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.threshold_sweep(departures(spark, data_dir))
 
 
+def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departures that each route would lose under different allowances for late rows."""
+    return tuning.lateness_sweep(departures(spark, data_dir))
+
+
 def headway_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail headways of every pair over the whole history."""
     return estimates.headway_quantiles(departures(spark, data_dir))

@@ -16,6 +16,7 @@ from railbeat.plans.common_sql import (
     local,
     rank_value,
     rounded,
+    seconds,
     summary,
     watched,
 )
@@ -81,6 +82,14 @@ FROM (
     FROM generate_series({WEEK_AGO}, {NOW}, 180) checks(check_ts)
     LEFT JOIN writes ON written <= check_ts * 1000000 GROUP BY 1)"""
 
+STORE_OUTAGES = f"""
+SELECT min(check_ts) AS first_check_ts, max(check_ts) AS last_check_ts, verdict,
+    count(*) AS checks, max(lag_min) AS worst_lag_min
+FROM (
+    SELECT *, check_ts - 180 * row_number() OVER (PARTITION BY verdict ORDER BY check_ts) AS run
+    FROM ({SCHEDULED_FRESHNESS_CHECKS}) WHERE verdict <> 'ok')
+GROUP BY verdict, run"""
+
 SCHEDULED_GAP_CHECKS = f"""
 WITH checks AS (FROM generate_series({WEEK_AGO}, {NOW}, 300) checks(check_ts)),
 {PER_WRITE},
@@ -158,6 +167,13 @@ SELECT route_uri, z_limit, factor_tenths, count(*) FILTER (usable) AS eligible,
     count(*) FILTER (usable AND (far OR long)) AS alerts
 FROM tried GROUP BY ALL"""
 
+LATENESS_SWEEP = f"""
+SELECT route_uri, allowance_min, count(DISTINCT (station_uri, dep_ts)) AS departure_count,
+    departure_count - count(DISTINCT (station_uri, dep_ts))
+        FILTER ({seconds("ingest_ts")} - dep_ts <= 60 * allowance_min) AS lost
+FROM (SELECT *, unnest([0, 15, 120, 360, 1440]) AS allowance_min FROM departures)
+WHERE station_uri IS NOT NULL AND dep_ts IS NOT NULL GROUP BY 1, 2"""
+
 HEADWAY_QUANTILES = f"""
 WITH {METRICS}
 SELECT station_uri, route_uri, count(*) AS headway_count, {rank_value("c", 50)} / 100 AS p50_mins,

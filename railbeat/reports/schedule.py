@@ -12,6 +12,8 @@ from railbeat.functions.clock import MINUTE, ceil_div, clamp, first_visible, flo
 from railbeat.headways.metrics import weighted_metrics
 from railbeat.headways.rolling import PER_WRITE
 from railbeat.model import PAIR
+from railbeat.operators.runs import merge_runs, same_as_previous
+from railbeat.operators.series import block_of
 from railbeat.parameters import DEFAULT_CHECK, FRESHNESS_THRESHOLD, GapCheck
 from railbeat.reports.freshness import judge, newest_as_of
 from railbeat.reports.gap_alerts import busiest, is_alert
@@ -33,6 +35,32 @@ def freshness_checks(
     return judge(newest_as_of(departures, checks), threshold_min)
 
 
+def outages(checks: DataFrame) -> DataFrame:
+    """One row per run of freshness checks that failed with the same verdict."""
+    singles = checks.select(
+        F.lit(0).alias("store"),
+        F.col("check_ts").alias("first_check_ts"),
+        F.col("check_ts").alias("last_check_ts"),
+        "verdict",
+        F.lit(1).alias("checks"),
+        F.col("lag_min").alias("worst_lag_min"),
+    )
+    runs = merge_runs(
+        singles,
+        by=["store"],
+        order="first_check_ts",
+        continues=same_as_previous("verdict"),
+        measures={
+            "last_check_ts": F.max("last_check_ts"),
+            "verdict": F.max("verdict"),
+            "checks": F.sum("checks"),
+            "worst_lag_min": F.max("worst_lag_min"),
+        },
+        block=block_of("first_check_ts"),
+    )
+    return runs.where(F.col("verdict") != "ok").drop("store")
+
+
 def _visible_counts(departures: DataFrame, schedule: range, check: GapCheck) -> DataFrame:
     """Per pair, the rows and alerts in view during each stretch of checks `first` to `last`.
 

@@ -1,4 +1,4 @@
-"""How many alerts different limits would raise."""
+"""What different limits would do: the alerts that they raise, and the trains that they lose."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railbeat.functions.clock import MINUTE
 from railbeat.functions.exact import reaches
 from railbeat.headways.metrics import weighted_metrics
+from railbeat.model import PAIR
 from railbeat.reports.gap_alerts import is_eligible, times_mean
 
 
@@ -44,3 +46,25 @@ def threshold_sweep(
             *[F.sum(F.when(test, rows).otherwise(0)).alias(name) for name, test in tests.items()],
         )
     )
+
+
+def lateness_sweep(
+    departures: DataFrame, allowances_min: Sequence[int] = (0, 15, 120, 360, 1440)
+) -> DataFrame:
+    """Per route and allowed lateness, the distinct departure times that a stream would lose.
+
+    A time is lost if even its first listing was written more than the allowance after it.
+    """
+    first_written = F.unix_seconds(F.min("ingest_ts")).alias("first_written")
+    allowance = F.col("allowance_min")
+    return (
+        departures.dropna(subset=["station_uri", "dep_ts"])
+        .groupBy(*PAIR, "dep_ts")
+        .agg(first_written)
+        .withColumn("allowance_min", F.explode(F.lit(list(allowances_min))))
+        .groupBy("route_uri", allowance)
+        .agg(
+            F.count("*").alias("departure_count"),
+            F.count_if(F.col("dep_ts") < F.col("first_written") - allowance * MINUTE).alias("lost"),
+        )
+    )

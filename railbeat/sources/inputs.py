@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railbeat.sources.dated import DATE
 from railbeat.sources.folders import Folder
 
 SCHEMAS = {
@@ -49,20 +50,19 @@ def batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
-def _declared(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select([field.split()[0] for field in SCHEMAS[name].split(",")])
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table's rows."""
-    return _declared(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), name)
+    """The table's declared columns, and its date if it is partitioned by that."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    declared = [field.split()[0] for field in SCHEMAS[name].split(",")]
+    return rows.select([column for column in (*declared, DATE) if column in rows.columns])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files as a stream, oldest first, followed by those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+    options = {"maxBytesPerTrigger": batch_bytes(spark), "recursiveFileLookup": True}
     # A file stream takes a folder or a pattern, and only a pattern can also match a single file.
-    return _declared(reader.parquet(table_path(data_dir, f"{{{name}}}")), name)
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:

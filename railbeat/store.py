@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from railbeat.feed.messages import flatten
 from railbeat.headways.metrics import numbered_metrics
 from railbeat.model import SUBWAY
+from railbeat.sources.dated import DATE, with_date
 from railbeat.sources.inputs import table_path
 from railbeat.sources.tables import AppendTable
 
 
 class Store:
-    """Three tables that grow together. Their folder serves as the `data_dir` of the other jobs."""
+    """Three tables that grow together. Their folder serves as the `data_dir` of the other jobs.
+
+    Departures and metrics are partitioned by date, so a look-back skips the earlier days.
+    """
 
     def __init__(self, spark: SparkSession, path: str, suffixes: Sequence[str] = SUBWAY) -> None:
         self.suffixes = suffixes
         self.archive = AppendTable(spark, table_path(path, "raw_snapshots"))
-        self.departures = AppendTable(spark, table_path(path, "departures"))
-        self.metrics = AppendTable(spark, table_path(path, "metrics"))
+        self.departures = AppendTable(spark, table_path(path, "departures"), partition_by=DATE)
+        self.metrics = AppendTable(spark, table_path(path, "metrics"), partition_by=DATE)
 
     def add(self, messages: DataFrame, commit: int) -> None:
         """Archive stamped messages, flatten them, and measure their departures among themselves.
@@ -30,9 +34,9 @@ class Store:
         once and parsed once. Repeating a commit completes only the writes that it lacks.
         """
         texts = self.archive.append(self.archive.with_ids(messages, "archive_id"), commit)
-        listed = flatten(texts, self.suffixes, keep=["ingest_ts"])
+        listed = with_date(flatten(texts, self.suffixes, keep=["ingest_ts"]))
         departures = self.departures.append(self.departures.with_ids(listed, "row_id"), commit)
-        self.metrics.append(numbered_metrics(departures), commit)
+        self.metrics.append(with_date(numbered_metrics(departures)), commit)
 
     def contents(self) -> DataFrame:
         """For each table and station, the number of rows and the range of their departure times."""

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from railbeat.functions.clock import MINUTE
 from railbeat.headways.metrics import recent_with_history
 from railbeat.parameters import DEFAULT_CHECK, FRESHNESS_THRESHOLD, GapCheck
 from railbeat.reports.digest import alert_count, digest, digest_notification, headline
 from railbeat.reports.freshness import judge, newest_at
 from railbeat.reports.gap_alerts import Watchlist, stored_gap_alerts
 from railbeat.reports.notifications import notifications
+from railbeat.sources.dated import departing_since
 from railbeat.sources.tables import AppendTable, VersionedTable, with_stored
 from railbeat.store import Store
 from railbeat.streaming.jobs import MicroBatchJob
@@ -116,5 +118,8 @@ class StoreMonitor(MicroBatchJob):
         return self._staleness(departures, now).unionByName(digest_notification(lines, now))
 
     def _staleness(self, departures: DataFrame, now: int) -> DataFrame:
-        checked = judge(newest_at(departures, [now]), self.threshold_min)
+        # Only a stale store has to be searched further back than the threshold.
+        fresh = departing_since(departures, now - self.threshold_min * MINUTE)
+        newest = newest_at(departures if fresh.isEmpty() else fresh, [now])
+        checked = judge(newest, self.threshold_min)
         return notifications(checked, "freshness", F.col("message"))

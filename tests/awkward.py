@@ -98,7 +98,7 @@ def _departures(random: Random, bodies: list[dict]) -> list[tuple]:
     rows = []
 
     def add(station, route, dep_ts, snapshot, written, stop="p", shape="north", name="Line"):
-        own = "hub" if station in ("HUB", " hub") else station
+        own = "hub" if station in ("HUB", " hub", "") else random.choice([station] * 9 + [None])
         rows.append((own, snapshot, snapshot, station, stop, route, name, dep_ts, shape, written))
 
     for body in bodies:

@@ -35,7 +35,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(table_path(data_dir, name))
         if path.exists():
-            files = path / "commit=*" / "*.parquet" if path.is_dir() else path
+            files = path / "commit=*" / "**" / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files), hive_partitioning=False).create_view(name)
     return connection
 

@@ -24,6 +24,7 @@ CASES = {
     "padded": (f" \n{GOOD}\t", [10, 20], None),
     "unknown member": (GOOD.replace('"stops"', '"x": [{"stops": 1}], "stops"'), [10, 20], None),
     "member named like a helper": (GOOD[:-1] + ', "error": "x", "seal": 1}', [10, 20], None),
+    "very long number": (GOOD[:-1] + f', "x": {"9" * 5000}}}', [10, 20], None),
     "null": (None, [], None),
     "blank": (" \t\n", [], None),
     "empty object": ("{}", [], None),

@@ -106,7 +106,15 @@ def test_overlaps_are_found_without_pairing(spark):
     assert_same_rows(with_overlap_flag(*frames, ["place"], "overlaps"), expected)
 
 
-def test_long_chains_end_up_in_one_component(spark):
+@pytest.fixture(params=[7, 10_000])
+def edges_per_batch(request, spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.unset(setting)
+
+
+def test_long_chains_end_up_in_one_component(spark, edges_per_batch):
     links = spark.range(300).where("id % 100 < 99").selectExpr("id AS a", "id + 1 AS b")
     components = connected_components(links).groupBy("component")
     extents = components.agg(F.min("node"), F.max("node"), F.count("*")).drop("component")

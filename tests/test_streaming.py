@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -91,11 +92,19 @@ def test_each_micro_batch_has_its_processing_time(spark, run):
 
 
 @of_jobs("ingest_snapshots")
-@pytest.mark.parametrize("report", ["gap_alerts", "reconcile_archive"])
-def test_reports_run_on_the_ingested_store(spark, run, report):
-    result = Result.of(jobs()[report](spark, run.path), run.path)
+@pytest.mark.parametrize(
+    "other", ["gap_alerts", "headway_summary", "reconcile_archive", "stream_service_spells"]
+)
+def test_other_jobs_run_on_the_ingested_store(spark, run, other):
+    result = Result.of(jobs()[other](spark, run.path), run.path)
     assert result.rows
-    assert_matches_sql(result, sql_of(jobs()[report]))
+    assert_matches_sql(result, sql_of(jobs()[other]))
+
+
+@of_jobs("ingest_snapshots")
+def test_a_lookback_skips_the_stores_earlier_dates(spark, run, capsys):
+    jobs()["top_pairs"](spark, run.path).explain("formatted")
+    assert re.search(r"PartitionFilters: .*utc_date#\d+ >= 2025-11-03", capsys.readouterr().out)
 
 
 @of_jobs("ingest_snapshots")

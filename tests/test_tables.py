@@ -70,7 +70,8 @@ def test_a_refresh_rewrites_only_the_days_that_a_late_row_affects(spark, tmp_pat
     )
     table = VersionedTable(spark, str(tmp_path), partition_by=DATE)
     refresh_metrics(table, rows.where(F.col("dep_ts") != times[-1]))
-    assert_same_rows(refresh_metrics(table, rows).drop(DATE), headway_metrics(rows).collect())
+    expected = headway_metrics(rows)
+    assert_same_rows(refresh_metrics(table, rows).select(expected.columns), expected.collect())
     rewritten = {day for day, commit in table.partitions().items() if commit == 1}
     assert rewritten == {date(1970, 1, day).isoformat() for day in (3, 4, 5)}
 
@@ -110,6 +111,7 @@ def out(reruns, job):
     "quarantine_messages",
     "rebuild_metrics_from_archive",
     "lookback_departures",
+    "refresh_metrics",
 )
 def test_a_second_run_gives_the_same_result(job, second):
     assert second.rows
