@@ -42,7 +42,8 @@ def wrap_snapshots(polls: DataFrame) -> DataFrame:
     The snapshot time is whatever the body gives as its time; the poller's clock steps in only when
     the body has no such member.
     """
-    good = with_outcome(polls.dropDuplicates(["poll_id"])).where(F.col("outcome") == "published")
+    answered = polls.where(F.col("status_code") == 200).dropDuplicates(["poll_id"])
+    good = with_outcome(answered).where(F.col("outcome") == "published")
     time_json = F.coalesce(
         F.col("feed_time").cast("string"),
         member_text(F.col("body"), "time"),

@@ -32,7 +32,7 @@ def round_exact(value: Column, digits: int) -> Column:
     below = F.rint(value * scale - 0.5)
     past_half = (head * scale - (below + 0.5)) + (value - head) * scale
     nearest = F.when(past_half > 0, below + 1).when(past_half < 0, below)
-    return F.coalesce(nearest, F.rint(below + 0.5)) / scale
+    return F.signum(value) * F.abs(F.coalesce(nearest, F.rint(below + 0.5))) / scale
 
 
 def one_decimal(value: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbeat.model import PAIR
-from railbeat.operators.joins import join_null_safe, join_salted
+from railbeat.operators.joins import join_null_safe, join_salted, never_broadcast
 from railbeat.operators.series import scan_series
 from railbeat.operators.skew import HotKeys
 
@@ -57,12 +57,12 @@ def first_listings(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR, "dep_ts").agg(F.min("written").alias("written"))
 
 
-def late_rows(judged: DataFrame, listed: DataFrame, hot: HotKeys) -> DataFrame:
+def late_rows(marked: DataFrame, listed: DataFrame, hot: HotKeys) -> DataFrame:
     """The late rows, each marked as a repeat of a time `listed` before or as a missed train."""
     second = ["dep_ts", *PAIR]
-    first = first_listings(listed).withColumnRenamed("written", "first_written")
+    first = never_broadcast(first_listings(listed).withColumnRenamed("written", "first_written"))
     late = hot.apply(
-        judged.where("is_late"),
+        marked.where("is_late"),
         ordinary=lambda rows: join_null_safe(rows, first, second, "left"),
         hot=lambda rows: join_salted(rows, first, second, "row_id"),
     )

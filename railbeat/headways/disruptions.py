@@ -175,10 +175,10 @@ def evaluate_anomalies(anomalies: DataFrame, reports: DataFrame) -> DataFrame:
         )
     )
     reports = usable_reports(reports)
-    judged_flags = with_overlap_flag(flags, reports, PAIR, "flag_matched")
-    judged_reports = with_overlap_flag(reports, flags, PAIR, "report_matched")
+    marked_flags = with_overlap_flag(flags, reports, PAIR, "flag_matched")
+    marked_reports = with_overlap_flag(reports, flags, PAIR, "report_matched")
     return (
-        judged_flags.unionByName(judged_reports, allowMissingColumns=True)
+        marked_flags.unionByName(marked_reports, allowMissingColumns=True)
         .groupBy("route_uri")
         .agg(
             F.count("flag_matched").alias("flags"),

@@ -8,16 +8,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import local_time
 from railbeat.headways import hot_series
-from railbeat.headways.rolling import MEASURES, PER_PAIR, Rolling, hundredths
+from railbeat.headways.rolling import MEASURES, PER_PAIR, Rolling
 from railbeat.model import PAIR
-from railbeat.operators.columns import computed_once
 from railbeat.operators.ranking import first_per_group
-from railbeat.operators.series import BLOCK, block_of
 from railbeat.operators.skew import HotKeys
 from railbeat.sources.dated import departing_since
 
@@ -99,43 +97,6 @@ def anomalies(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
     return distinct_metrics(departures, rolling).where("anomaly").drop("anomaly")
 
 
-def counted_headways(
-    departures: DataFrame, since: int | None = None, **periods: Column
-) -> DataFrame:
-    """All headways, or those that end at or after `since`, as `hundredths` with a `weight`.
-
-    Each distinct time gives its distance from the one before, and a zero for every repeat. Instead
-    of the time, the result has the `periods`: expressions of `dep_ts` that cut it into intervals.
-    """
-    dep_ts, times, keys = F.col("dep_ts"), F.col("times"), [*PAIR, *periods]
-    wanted = departures if since is None else departing_since(departures, since)
-    packed = (
-        wanted.where(dep_ts.isNotNull())
-        .withColumns(periods)
-        .groupBy(block_of("dep_ts").alias(BLOCK), *keys)
-        .agg(F.sort_array(F.collect_set(dep_ts)).alias("times"), F.count("*").alias("rows"))
-    )
-    # Keeping both aggregates on either branch below lets the two share one shuffle.
-    blocks = computed_once(packed, times=times, repeats=F.col("rows") - F.size(times))
-
-    def headway(seconds: Column, weight: Column) -> Column:
-        return F.struct(hundredths(seconds).alias("hundredths"), weight.alias("weight"))
-
-    once = F.lit(1).cast("long")
-    steps = F.transform(times, lambda time, index: headway(time - F.get(times, index - 1), once))
-    inside = F.array_append(steps, headway(F.lit(0), F.col("repeats")))
-
-    ends = blocks.select(*keys, times[0].alias("first"), F.element_at(times, -1).alias("last"))
-    if since is not None:
-        before = departures.where(dep_ts < since).groupBy(*PAIR).agg(F.max(dep_ts).alias("last"))
-        ends = ends.unionByName(before, allowMissingColumns=True)
-    previous = F.lag("last").over(Window.partitionBy(*PAIR).orderBy("last"))
-    between = ends.select(*keys, hundredths(F.try_subtract("first", previous)), once)
-
-    headways = blocks.select(*keys, F.inline_outer(inside)).union(between)
-    return headways.where(F.col("hundredths").isNotNull() & (F.col("weight") > 0))
-
-
 def last_rows(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
     """The latest rows of each series: all that the measures of later rows depend on."""
     newest_first = [F.desc("dep_ts"), F.desc("row_id")]

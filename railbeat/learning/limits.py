@@ -72,10 +72,10 @@ class GapLimits:
         return rows.withColumns(verdict).drop("estimate")
 
 
-def limit_quality(judged: DataFrame, percent: int = 95) -> DataFrame:
+def limit_quality(marked: DataFrame, percent: int = 95) -> DataFrame:
     """One row with the share of gaps over their limit, and the mean quantile loss."""
     over, share = F.col("gap_sec") - F.col("limit_sec"), percent / 100
-    return judged.agg(
+    return marked.agg(
         F.count("*").alias("gaps"),
         F.avg(F.col("exceeded").cast("int")).alias("exceeded_share"),
         F.avg(F.greatest(share * over, (share - 1) * over)).alias("mean_loss"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railbeat.feed.messages import explode_routes, flatten, stamped
 from railbeat.headways.metrics import numbered_metrics
 from railbeat.model import LISTING, SUBWAY
-from railbeat.operators.joins import join_null_safe
+from railbeat.operators.joins import join_null_safe, never_broadcast
 from railbeat.sources.dated import with_date
 from railbeat.sources.folders import materialize
 from railbeat.sources.tables import AppendTable, VersionedTable
@@ -69,10 +69,9 @@ def missing_listings(archive: DataFrame, departures: DataFrame) -> DataFrame:
         .withColumnRenamed("archive_id", "first_archive_id")
     )
     # The archive reaches less far back than the store, most of which need not be compared.
-    snapshot = F.col("snapshot_ts")
-    first, last = archived.agg(F.min(snapshot), F.max(snapshot)).first()
-    stored = departures.where(snapshot.between(first, last) | snapshot.isNull())
-    return join_null_safe(archived, stored.select(*LISTING).distinct(), LISTING, "left_anti")
+    snapshots = archived.select(_SNAPSHOT).distinct()
+    stored = join_null_safe(departures.select(*LISTING), snapshots, _SNAPSHOT, "left_semi")
+    return join_null_safe(archived, never_broadcast(stored.distinct()), LISTING, "left_anti")
 
 
 def backfill(table: AppendTable, archive: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railbeat.headways.metrics import METRIC_KEYS, headway_metrics
 from railbeat.headways.rolling import PER_PAIR
 from railbeat.model import PAIR
-from railbeat.operators.joins import join_null_safe
+from railbeat.operators.joins import join_null_safe, never_broadcast
 from railbeat.operators.skew import HotKeys
 from railbeat.sources.dated import DATE, dates_in, on_dates, with_date
 from railbeat.sources.folders import materialize
@@ -58,7 +58,7 @@ def refresh_metrics(table: VersionedTable, departures: DataFrame) -> DataFrame:
 
     stored = table.read()
     known = stored.where(on_dates(dates_in(offered)))
-    arrivals = materialize(offered.join(known, "row_id", "left_anti"))
+    arrivals = materialize(offered.join(never_broadcast(known), "row_id", "left_anti"))
     days = materialize(_days_to_measure(stored, arrivals))
     is_stale = dict(days.groupBy(DATE).agg(F.max("stale")).collect())
     if not is_stale:

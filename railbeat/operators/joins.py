@@ -1,4 +1,4 @@
-"""Joins in which a null key is a value like any other."""
+"""Joins for keys that may be null or hot, and for sides that are larger than they look."""
 
 from __future__ import annotations
 
@@ -11,13 +11,18 @@ _SALTS = 4096
 _IDS_PER_SALT_BITS = 12
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that has about as many rows as the departures.
+
+    Spark estimates a side by the size of its files, and departures compress thirtyfold.
+    """
+    return rows.hint("merge")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join where null matches null; keeps the left side's keys.
-
-    Both sides are shuffled for this join alone, which lets adaptive execution split a hot key.
-    """
+    """An inner, left, semi or anti equi-join where null matches null; keeps the left keys."""
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

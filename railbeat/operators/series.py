@@ -23,6 +23,10 @@ SERIES = "_series"
 BLOCK = "_block"
 ITEMS = "_items"
 
+# With a hash in front, sorting by block seldom has to compare the names of series.
+_HASH = "_hash"
+_KEY = [_HASH, BLOCK, SERIES]
+
 # A block spans 2 ** 14 axis values: four and a half hours, if they are seconds.
 BLOCK_BITS = 14
 
@@ -34,13 +38,16 @@ def block_of(axis: str, bits: int = BLOCK_BITS) -> Column:
     return F.coalesce(F.shiftright(axis, bits), F.lit(_NULLS_FIRST))
 
 
-def pack(rows: DataFrame, by: Sequence[str], item: Column, block: Column) -> DataFrame:
-    """One row per series and block, with the block's distinct items in a sorted array.
+def pack(
+    rows: DataFrame, by: Sequence[str], item: Column, block: Column, *aggregates: Column
+) -> DataFrame:
+    """One row per series and block, with its distinct items in a sorted array and `aggregates`.
 
-    The key is a struct, so that series with a null in it join like any other.
+    A series is named by a struct, so that one with a null in it joins like any other.
     """
-    keyed = rows.groupBy(block.alias(BLOCK), F.struct(*by).alias(SERIES))
-    return keyed.agg(F.sort_array(F.collect_set(item)).alias(ITEMS))
+    key = {_HASH: F.xxhash64(block, *by), BLOCK: block, SERIES: F.struct(*by)}
+    keyed = rows.withColumns(key).groupBy(_KEY)
+    return keyed.agg(F.sort_array(F.collect_set(item)).alias(ITEMS), *aggregates)
 
 
 def _last(items: Column, count: int) -> Column:
@@ -61,8 +68,7 @@ def _surrounded(
     """Give each block the items `_before` and `_after` it, and the totals of all earlier blocks."""
     items = F.col(ITEMS)
     summaries = blocks.select(
-        BLOCK,
-        SERIES,
+        *_KEY,
         _last(items, look_back).alias("_tail"),
         F.slice(items, 1, look_ahead).alias("_head"),
         *[_array_sum(items[source]).alias(name) for name, source in sums.items()],
@@ -77,14 +83,13 @@ def _surrounded(
         return F.flatten(F.collect_list(name).over(chain.rowsBetween(first, last)))
 
     surroundings = summaries.select(
-        BLOCK,
-        SERIES,
+        *_KEY,
         gathered("_tail", -look_back, -1).alias("_before"),
         F.slice(gathered("_head", 1, look_ahead), 1, look_ahead).alias("_after"),
         *[F.sum(name).over(earlier).alias(name) for name in sums],
         *[F.max(name).over(earlier).alias(name) for name in maxima],
     ).withColumn("_before", _last(F.col("_before"), look_back))
-    joined = blocks.join(surroundings, [BLOCK, SERIES], "left")
+    joined = blocks.join(surroundings, _KEY, "left")
     # Both sides of the join share one shuffle only as long as no filter is pushed into just one.
     return computed_once(joined, **{SERIES: F.col(SERIES)})
 
@@ -132,7 +137,7 @@ def scan_series(
     sums, maxima = sums or {}, maxima or {}
     others = [name for name in rows.columns if name != axis and name not in by]
     blocks = pack(rows, by, F.struct(axis, *others), block_of(axis, block_bits))
-    carried = [BLOCK, SERIES, *sums, *maxima]
+    carried = [*_KEY, *sums, *maxima]
     opened = (
         _surrounded(blocks, look_back, look_ahead, sums, maxima)
         .select(
@@ -150,7 +155,7 @@ def scan_series(
         )
     )
 
-    window = Window.partitionBy(BLOCK, SERIES).orderBy("_position")
+    window = Window.partitionBy(_KEY).orderBy("_position")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     for name, source in sums.items():
         in_block = F.sum(F.when(F.col("_own"), F.col(source))).over(earlier)
@@ -160,7 +165,7 @@ def scan_series(
     if compute:
         opened = compute(opened, window)
     own = opened.where("_own").select(f"{SERIES}.*", "*")
-    return own.drop(BLOCK, SERIES, "_position", "_own")
+    return own.drop(*_KEY, "_position", "_own")
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], axis: str, **copies: str) -> DataFrame:

@@ -94,13 +94,13 @@ PER_WRITE = "per_write AS " + measured(
     "departures", f"{BY_PAIR}, ingest_ts ORDER BY dep_ts NULLS FIRST, row_id"
 )
 
-JUDGED = f"""judged AS (
+LATENESS = f"""marked AS (
     SELECT *, max(dep_ts) OVER (
             {BY_PAIR} ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS reached,
         min(ingest_ts) OVER ({BY_PAIR}, dep_ts) < ingest_ts AS seen_before
     FROM departures WHERE dep_ts IS NOT NULL),
-on_time AS {measured("(FROM judged WHERE reached IS NULL OR dep_ts > reached)")}"""
+on_time AS {measured("(FROM marked WHERE reached IS NULL OR dep_ts > reached)")}"""
 
 TIMES = """times AS (
     SELECT DISTINCT station_uri, route_uri, dep_ts FROM departures

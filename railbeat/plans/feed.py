@@ -92,8 +92,8 @@ def quarantine_messages(spark: SparkSession, data_dir: str, out: str | None = No
     """Set unreadable messages aside, pass the rest on, and list all that parsing would harm."""
     table = VersionedTable(spark, f"{output_dir(spark, out)}/screened", partition_by="lane")
     lane = F.when(F.col("fault") == "unreadable", "quarantine").otherwise("passed")
-    judged = messages.with_fault(records(spark, data_dir)).withColumn("lane", lane)
-    screened = table.replace(judged, clear=table.partitions())
+    marked = messages.with_fault(records(spark, data_dir)).withColumn("lane", lane)
+    screened = table.replace(marked, clear=table.partitions())
     return screened.where(F.col("fault").isNotNull()).select(*RECORD, "fault", "raw_json")
 
 

@@ -54,12 +54,12 @@ def forecast_headways(
 def learn_gap_limits(
     spark: SparkSession, data_dir: str, out: str | None = None, now: int = REPORT_CLOCK
 ) -> DataFrame:
-    """Judge the last day's gaps by a learned 95th percentile instead of one fixed factor."""
+    """Check the last day's gaps against a learned 95th percentile instead of one fixed factor."""
     training, held_out = _split(gap_features(departures(spark, data_dir)).drop("earlier"), now)
-    judged = GapLimits.fit(training).apply(held_out).select(*_GAP, "limit_sec", "exceeded")
-    judged = materialize(judged)
-    _report(limit_quality(judged), out, "limit_quality")
-    return judged
+    marked = GapLimits.fit(training).apply(held_out).select(*_GAP, "limit_sec", "exceeded")
+    marked = materialize(marked)
+    _report(limit_quality(marked), out, "limit_quality")
+    return marked
 
 
 def classify_incident_gaps(

@@ -3,7 +3,7 @@
 from railbeat.plans.common_sql import (
     ARCHIVE,
     DAY_AGO,
-    JUDGED,
+    LATENESS,
     MEASURES,
     METRICS,
     PER_WRITE,
@@ -108,9 +108,9 @@ FROM (SELECT snapshot_ts, {seconds("ingest_ts")} - snapshot_ts AS delay FROM dep
 WHERE snapshot_ts IS NOT NULL GROUP BY 1"""
 
 LATE_DEPARTURES = f"""
-WITH {JUDGED}
+WITH {LATENESS}
 SELECT row_id, station_uri, route_uri, dep_ts, reached - dep_ts AS behind_sec, seen_before
-FROM judged WHERE dep_ts <= reached"""
+FROM marked WHERE dep_ts <= reached"""
 
 WRITE_BOUNDARY_EFFECTS = f"""
 WITH {METRICS}, {PER_WRITE}

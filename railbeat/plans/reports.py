@@ -57,7 +57,7 @@ def freshness_alert(
 ) -> DataFrame:
     """Check the store now and as it would look a day later; notify if it is stale or empty."""
     newest = freshness.newest_at(departures(spark, data_dir), [now, now + DAY])
-    checks = materialize(freshness.judge(newest, threshold_min))
+    checks = materialize(freshness.with_verdict(newest, threshold_min))
     _notify(spark, out, "freshness", now, notifications(checks, "freshness", F.col("message")))
     return checks.select("check_ts", "verdict", "newest_iso", "lag_min", "message")
 

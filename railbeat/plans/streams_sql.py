@@ -7,7 +7,7 @@ from railbeat.plans.common_sql import (
     GAP_SCORES,
     GAP_SUMS,
     GAPS,
-    JUDGED,
+    LATENESS,
     MEASURES,
     NOW,
     TOPIC,
@@ -91,12 +91,12 @@ FROM (SELECT check_ts, count(*) rows_stored, max(dep_ts) newest_dep_ts FROM so_f
 LEFT JOIN totals USING (check_ts)"""
 
 STREAM_METRICS_CARRYOVER = f"""
-WITH {JUDGED} SELECT row_id, station_uri, route_uri, dep_ts, {MEASURES} FROM on_time"""
+WITH {LATENESS} SELECT row_id, station_uri, route_uri, dep_ts, {MEASURES} FROM on_time"""
 
 STREAM_LATE_DEPARTURES = LATE_DEPARTURES
 
 STREAM_GAP_ALERTS = f"""
-WITH {JUDGED}
+WITH {LATENESS}
 SELECT row_id, station_uri, route_uri, dep_ts, headway_mins, roll_mean, z
 FROM on_time WHERE {ALERTING}"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import HOUR, floor_to, utc_date
-from railbeat.headways.metrics import counted_headways
+from railbeat.headways.counted import counted_headways
 from railbeat.model import DEPARTURE, PAIR
 from railbeat.operators.histograms import histogram, percentile
 

@@ -48,7 +48,7 @@ def health(
     )
 
 
-def judge(checks: DataFrame, threshold_min: int = FRESHNESS_THRESHOLD.default) -> DataFrame:
+def with_verdict(checks: DataFrame, threshold_min: int = FRESHNESS_THRESHOLD.default) -> DataFrame:
     """Add `verdict`, `newest_iso`, `lag_min` and `message` to `check_ts` and `newest_dep_ts`."""
     FRESHNESS_THRESHOLD.check(threshold_min)
     lag = lag_minutes(F.col("check_ts"), F.col("newest_dep_ts"))

@@ -15,7 +15,7 @@ from railbeat.model import PAIR
 from railbeat.operators.runs import merge_runs, same_as_previous
 from railbeat.operators.series import block_of
 from railbeat.parameters import DEFAULT_CHECK, FRESHNESS_THRESHOLD, GapCheck
-from railbeat.reports.freshness import judge, newest_as_of
+from railbeat.reports.freshness import newest_as_of, with_verdict
 from railbeat.reports.gap_alerts import busiest, is_alert
 from railbeat.sources.folders import materialize
 
@@ -32,7 +32,7 @@ def freshness_checks(
 ) -> DataFrame:
     """The freshness check at every epoch second of `schedule`."""
     checks = _checks(departures.sparkSession, schedule)
-    return judge(newest_as_of(departures, checks), threshold_min)
+    return with_verdict(newest_as_of(departures, checks), threshold_min)
 
 
 def outages(checks: DataFrame) -> DataFrame:

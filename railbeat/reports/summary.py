@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railbeat.functions.clock import MINUTE, local_date
 from railbeat.functions.exact import round_exact
-from railbeat.headways.metrics import counted_headways
+from railbeat.headways.counted import counted_headways
 from railbeat.operators.filters import is_named
 from railbeat.operators.histograms import histogram, percentile
 from railbeat.parameters import SUMMARY_LOOKBACK, Names

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import MINUTE, floor_div
-from railbeat.headways.metrics import counted_headways
+from railbeat.headways.counted import counted_headways
 from railbeat.operators.series import scan_series
 from railbeat.reports.summary import summarise
 from railbeat.requests.scopes import in_every_scope, named, scope

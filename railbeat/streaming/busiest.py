@@ -101,8 +101,8 @@ class HeavyPairs(MicroBatchJob):
         return stream.select(*PAIR, F.lit(1).alias("row_estimate"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.counters.exists(batch_id) and self.counters.read(before=batch_id).first()
-        total = batch.count() + (earlier.total_rows if earlier else 0)
+        total = self._rows_before(batch_id) + batch.count()
+        # If all counters are taken, each gives up as much as the smallest holds, which frees one.
         count, kept = F.col("row_estimate"), Window.partitionBy()
         overflow = F.when(F.count("*").over(kept) == self.capacity, F.min(count).over(kept))
         summary = (
@@ -116,6 +116,12 @@ class HeavyPairs(MicroBatchJob):
         )
         self.counters.replace(summary, batch_id)
 
+    def _rows_before(self, batch_id: int) -> int:
+        if not self.counters.exists(before=batch_id):
+            return 0
+        counter = self.counters.read(before=batch_id).first()
+        return counter.total_rows if counter else 0
+
     def heavy(self) -> DataFrame:
         """Every pair with at least `share` of the rows, and none with less than half of that."""
         least = F.col("total_rows") * self.share / 2

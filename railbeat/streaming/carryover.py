@@ -35,13 +35,13 @@ class SeriesFollower(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hot = HotKeys.find(batch, PAIR)
-        with cached(with_lateness(with_stored(batch, self.tails, batch_id), hot)) as judged:
-            self.emit(judged, hot, batch_id)
-            self.tails.replace(last_rows(judged.where("NOT is_late").select(*ROW)), batch_id)
+        with cached(with_lateness(with_stored(batch, self.tails, batch_id), hot)) as marked:
+            self.emit(marked, hot, batch_id)
+            self.tails.replace(last_rows(marked.where("NOT is_late").select(*ROW)), batch_id)
 
     @abstractmethod
-    def emit(self, judged: DataFrame, hot: HotKeys, batch_id: int) -> None:
-        """Write a batch's output. `judged` includes the tails, as rows with a null `written`."""
+    def emit(self, marked: DataFrame, hot: HotKeys, batch_id: int) -> None:
+        """Write a batch's output. `marked` includes the tails, as rows with a null `written`."""
 
 
 class CarriedMetrics(SeriesFollower):
@@ -52,9 +52,9 @@ class CarriedMetrics(SeriesFollower):
         self.metrics = AppendTable(spark, f"{path}/metrics")
         self.late = AppendTable(spark, f"{path}/late")
 
-    def emit(self, judged: DataFrame, hot: HotKeys, batch_id: int) -> None:
-        self.late.append(judged.where("is_late").select(*ROW, "behind_sec"), batch_id)
-        measured = headway_metrics(judged.where("NOT is_late"), hot=hot)
+    def emit(self, marked: DataFrame, hot: HotKeys, batch_id: int) -> None:
+        self.late.append(marked.where("is_late").select(*ROW, "behind_sec"), batch_id)
+        measured = headway_metrics(marked.where("NOT is_late"), hot=hot)
         new = measured.where(F.col("written").isNotNull())
         self.metrics.append(new.select(*ROW, *MEASURES), batch_id)
 
@@ -67,8 +67,8 @@ class GapAlerts(SeriesFollower):
         self.check = check
         self.alerts = AppendTable(spark, f"{path}/alerts")
 
-    def emit(self, judged: DataFrame, hot: HotKeys, batch_id: int) -> None:
-        measured = scorable_metrics(judged.where("NOT is_late").select(*ROW, "written"), hot=hot)
+    def emit(self, marked: DataFrame, hot: HotKeys, batch_id: int) -> None:
+        measured = scorable_metrics(marked.where("NOT is_late").select(*ROW, "written"), hot=hot)
         new = measured.where(F.col("written").isNotNull())
         self.alerts.append(new.where(is_alert(self.check)).select(*ALERT_COLUMNS), batch_id)
 
@@ -85,8 +85,8 @@ class LateDepartures(SeriesFollower):
         self.seen = AppendTable(spark, f"{path}/seen", partition_by=DATE)
         self.late = AppendTable(spark, f"{path}/late")
 
-    def emit(self, judged: DataFrame, hot: HotKeys, batch_id: int) -> None:
-        new = judged.where(F.col("written").isNotNull())
+    def emit(self, marked: DataFrame, hot: HotKeys, batch_id: int) -> None:
+        new = marked.where(F.col("written").isNotNull())
         added = self.seen.append(with_date(first_listings(new)), batch_id)
         listed = self.seen.read().where(on_dates(dates_in(added)))
-        self.late.append(late_rows(judged, listed, hot), batch_id)
+        self.late.append(late_rows(marked, listed, hot), batch_id)

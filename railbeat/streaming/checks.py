@@ -9,7 +9,7 @@ from railbeat.functions.clock import MINUTE
 from railbeat.headways.metrics import recent_with_history
 from railbeat.parameters import DEFAULT_CHECK, FRESHNESS_THRESHOLD, GapCheck
 from railbeat.reports.digest import alert_count, digest, digest_notification, headline
-from railbeat.reports.freshness import judge, newest_at
+from railbeat.reports.freshness import newest_at, with_verdict
 from railbeat.reports.gap_alerts import Watchlist, stored_gap_alerts
 from railbeat.reports.notifications import notifications
 from railbeat.sources.dated import departing_since
@@ -58,7 +58,7 @@ class PeriodicChecks(MicroBatchJob):
         recent = self.recent.replace(recent_with_history(known, self.check.since(now)), batch_id)
         found = alert_count(Watchlist.of(recent, now, self.check).alerts(recent))
         totals = [F.lit(store[name]).cast("long").alias(name) for name in _TOTALS]
-        checked = judge(found.select(*totals, "alerts"), self.threshold_min)
+        checked = with_verdict(found.select(*totals, "alerts"), self.threshold_min)
 
         # A first batch without rows has nothing to log, but still creates the tables.
         logged = self.log.append(checked.where(F.lit(store.grown)), batch_id)
@@ -121,5 +121,5 @@ class StoreMonitor(MicroBatchJob):
         # Only a stale store has to be searched further back than the threshold.
         fresh = departing_since(departures, now - self.threshold_min * MINUTE)
         newest = newest_at(departures if fresh.isEmpty() else fresh, [now])
-        checked = judge(newest, self.threshold_min)
+        checked = with_verdict(newest, self.threshold_min)
         return notifications(checked, "freshness", F.col("message"))

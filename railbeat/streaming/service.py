@@ -18,16 +18,17 @@ class HourlyHeadways(MicroBatchJob):
     """Count departures and measure their gaps per hour, from a stream in `ingest_ts` order.
 
     A row counts if it was written at most `lateness_sec` after its departure. An hour is thus final
-    once the write clock has passed its end by that much; it is then appended to `closed` and leaves
-    the state. A watermark on the departure time would not do, since one departure announced far
-    ahead would push it past rows that still count.
+    once the write clock has passed its end by that much; it then moves from `provisional` to
+    `closed` and leaves the state. A watermark on the departure time would not do, since one
+    departure announced far ahead would push it past rows that still count.
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness_sec: int = 2 * HOUR) -> None:
         super().__init__(spark, path)
         self.lateness_sec = lateness_sec
-        self.open_seconds = VersionedTable(spark, f"{path}/open")
-        self.closed = AppendTable(spark, f"{path}/hours")
+        self.open_seconds = VersionedTable(spark, f"{path}/open_seconds")
+        self.provisional = VersionedTable(spark, f"{path}/hours/provisional")
+        self.closed = AppendTable(spark, f"{path}/hours/closed")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = stream.select(*PAIR, "dep_ts", F.unix_seconds("ingest_ts").alias("written")).dropna()
@@ -41,12 +42,13 @@ class HourlyHeadways(MicroBatchJob):
         if clock is not None:
             final = F.col("hour_start") <= clock - self.lateness_sec - HOUR
         with cached(seconds):
-            self.open_seconds.replace(seconds.where(~final), batch_id)
+            still_open = self.open_seconds.replace(seconds.where(~final), batch_id)
             self.closed.append(hourly_gaps(seconds.where(final)), batch_id)
+        self.provisional.replace(hourly_gaps(still_open), batch_id)
 
     def hours(self) -> DataFrame:
         """All hours: the final ones, and those still open as they stand."""
-        return self.closed.read().unionByName(hourly_gaps(self.open_seconds.read()))
+        return self.closed.read().unionByName(self.provisional.read())
 
 
 class ServiceSpells(MicroBatchJob):
@@ -83,9 +85,12 @@ class ServiceSpells(MicroBatchJob):
         self.spells.replace(with_date(self._join_up(pieces), "last_dep_ts"), batch_id, clear=dates)
 
     def _dates_in_reach(self, batch: DataFrame, batch_id: int) -> list[str]:
+        """The stored partitions with spells that a row of the batch could extend."""
         stored = self.spells.partitions(before=batch_id)
+        if not stored:
+            return []
         earliest = F.greatest(F.min("dep_ts"), F.lit(FIRST_SECOND)) - self.pause_sec
-        reach = stored and batch.agg(utc_date(earliest)).first()[0]
+        reach = batch.agg(utc_date(earliest)).first()[0]
         return [day for day in stored if day >= reach.isoformat()]
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:

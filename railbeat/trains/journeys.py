@@ -188,7 +188,7 @@ def train_runs(departures: DataFrame, max_trip_sec: int = HOUR) -> DataFrame:
         materialize(platform_offsets(trains, max_trip_sec)), list(PLATFORM), "left"
     ).withColumn("slot", floor_div(F.try_subtract("dep_ts", "offset_sec"), _SLOT_SEC))
     stops = scan_series(
-        aligned.join(_run_of_slot(aligned), ["slot", *LINE], "left").drop("slot"),
+        aligned.join(materialize(_run_of_slot(aligned)), ["slot", *LINE], "left").drop("slot"),
         by=[*PLATFORM, "direction", "offset_sec"],
         axis="dep_ts",
         look_back=max(HISTORY + 1, _MAX_QUEUE),

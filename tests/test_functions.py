@@ -21,7 +21,7 @@ def test_rounding_follows_the_exact_binary_value(spark, divisor, digits):
     rows = spark.range(-3000, 3000).select(ratio, round_exact(ratio, digits), one_decimal(ratio))
     for value, rounded, text in rows.collect():
         assert rounded == round(value, digits)
-        assert float(text) == float(f"{value:.1f}")
+        assert text == f"{value:.1f}"
 
 
 def test_division_rounds_the_same_way_below_zero(spark):

@@ -58,6 +58,7 @@ def test_blocks_give_what_one_window_gives(spark, block_bits):
         maxima={"max": "value"},
         block_bits=block_bits,
     )
+    assert sorted(scanned.columns) == sorted(expected.columns)
     assert_same_rows(scanned.select(expected.columns), expected.collect())
 
 
