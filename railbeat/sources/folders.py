@@ -24,6 +24,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._location)
 
+    def is_local(self) -> bool:
+        """Whether the folder is on a mounted disk rather than in a distributed file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def make(self) -> None:
         """Create the folder and its parents."""
         self._files.mkdirs(self._location)

@@ -5,10 +5,46 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from railbeat.sources.folders import Folder
+
+# On a local disk the default way to write checkpoints starts several processes for every file, and
+# keeps checksums on top of those that the file system already has.
+_ON_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+# Queries start one at a time, so that none copies the defaults of another.
+_STARTING = Lock()
+
+
+@contextmanager
+def _query_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
+    """Fill in settings that the session lacks, just long enough for a starting query to copy them.
+
+    There is one shuffle partition per core, because Spark cannot merge small partitions of state or
+    of cached rows, and each of them costs some files in every micro-batch.
+    """
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if Folder(spark, checkpoint).is_local():
+        defaults |= _ON_LOCAL_DISK
+    lacking = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables, and by default its checkpoint, under `path`."""
@@ -34,7 +70,8 @@ class StreamJob(ABC):
         """
         writer = self.prepare(stream).writeStream.option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.attach_sink(writer.trigger(**trigger).outputMode(self.output_mode)).start()
+        with _STARTING, _query_defaults(self.spark, self.checkpoint):
+            return self.attach_sink(writer.trigger(**trigger).outputMode(self.output_mode)).start()
 
 
 class Forward(StreamJob):

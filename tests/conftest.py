@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Asia/Kolkata",
         # Checksum files would double the number of tiny files.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # On so few rows, the JVM's optimising compiler takes more time than it saves.
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }

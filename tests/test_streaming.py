@@ -167,6 +167,15 @@ def test_departures_that_cannot_recur_are_forgotten(spark, tmp_path):
     assert_same_rows(state.select("key.dep_ts"), [(arrivals[-1] - DAY,), (arrivals[-1] + DAY,)])
 
 
+def test_unset_partitions_follow_the_cores_for_the_query_only(spark, folders, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    streams.stream_departure_board(session, folders["awkward"], out=str(tmp_path))
+    state = tmp_path.glob("departure_board/checkpoint/state/0/[0-9]*")
+    assert len(list(state)) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(setting, None) is None
+
+
 def test_heavy_pairs_keep_a_fixed_number_of_counters(spark, tmp_path):
     job = HeavyPairs(spark, str(tmp_path))
     station = "CASE WHEN id % 100 = 0 THEN NULL WHEN id < 400 THEN 'early' ELSE string(id) END"
