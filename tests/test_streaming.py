@@ -85,6 +85,14 @@ def test_failures_and_restarts_change_nothing(job, run):
     assert_matches_sql(run.result, sql_of(STREAMS[job]))
 
 
+@of_jobs("heavy_pairs")
+def test_heavy_pairs_count_no_row_twice_after_a_failure(run):
+    counts = """SELECT station_uri, route_uri, count(*) AS n, sum(count(*)) OVER () AS total
+        FROM departures GROUP BY 1, 2 QUALIFY n > total * 0.005"""
+    assert run.crashes > 0
+    assert_same_rows(run.result.rows, fetch(run.result.data_dir, counts))
+
+
 @of_jobs("stream_flatten", "stream_raw_archive")
 def test_each_micro_batch_has_its_processing_time(spark, run):
     stamps = spark.read.parquet(f"{run.path}/table").select("ingest_ts").dropna().distinct()
