@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from railbeat.sources.folders import materialize
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For each of the nodes 0 to `count` - 1, the lowest one that the edges (a, b) lead to."""
     root = np.arange(count)
     while not np.array_equal(root[a], root[b]):
@@ -34,7 +34,7 @@ def _leaders_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         ranked = pd.concat([edges.set_index(end)[f"rank_{end}"] for end in ("a", "b")])
         ranks = ranked[~ranked.index.duplicated()].sort_values(kind="stable")
         nodes = ranks.index
-        root = _lowest_connected(nodes.get_indexer(edges.a), nodes.get_indexer(edges.b), len(nodes))
+        root = lowest_connected(nodes.get_indexer(edges.a), nodes.get_indexer(edges.b), len(nodes))
         yield pd.DataFrame({"node": nodes, "leader": nodes[root], "rank": ranks.to_numpy()[root]})
 
 
