@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbeat.llm.decontamination import mark_contamination
+from railbeat.llm.embedding_duplicates import similar_vector_groups
 from railbeat.llm.frames import staged
 from railbeat.llm.inputs import documents, in_fold, table
 from railbeat.llm.language_model import InterpolatedModel
+from railbeat.llm.near_duplicates import near_duplicate_groups
+from railbeat.llm.packing import cut_into_pieces, pack_pieces
 from railbeat.llm.pretokens import tokenizer_path
+from railbeat.llm.pseudonyms import pseudonymise, session_key
+from railbeat.llm.quality import QualityClassifier
 from railbeat.llm.sharding import SlotMap
 from railbeat.llm.token_counts import count_tokens
+from railbeat.llm.toxicity import ToxicityScorer
 from railbeat.sources.folders import workspace
 
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that has not seen the `held_out` tenth."""
@@ -63,6 +72,48 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's byte-level BPE tokens, and flag those with more than 512."""
-    tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
+    tokenizer = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
     counted = count_tokens(documents(spark, data_dir), tokenizer)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, without having seen the labels of the `held_out` quarter."""
+    docs, held_out = documents(spark, data_dir), in_fold(2, 4)
+    classifier = QualityClassifier.fit(docs, table(spark, data_dir, "labels").where(~held_out))
+    return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80 percent of their four-word shingles, and keep the first."""
+    return near_duplicate_groups(documents(spark, data_dir), shingle_words=4)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and what was replaced."""
+    return pseudonymise(documents(spark, data_dir), session_key(spark)).select(
+        "doc_id",
+        "text",
+        F.size("pii_spans").cast("long").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("pii_spans.kind")), ",").alias("kinds"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, without having seen the labels of the `held_out` third."""
+    docs, held_out = documents(spark, data_dir), in_fold(1, 3)
+    scorer = ToxicityScorer().fit(docs, table(spark, data_dir, "labels").where(~held_out))
+    return scorer.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is at least 0.98, and keep the first."""
+    return similar_vector_groups(table(spark, data_dir, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and list each piece with its place."""
+    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = cut_into_pieces(documents(spark, data_dir), tokenizer)
+    placed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
