@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -22,15 +23,42 @@ _JSON_TYPES = {
     type(None): "null",
 }
 
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*"?|[][{}])')
+
 _TALLY = "json_path STRING, json_type STRING, occurrences BIGINT, records BIGINT, first_seen BIGINT"
 
 
+def _loads_at_any_depth(text: str) -> object:
+    """Parse from the inside out, with NaN standing in for the lists and objects already parsed."""
+
+    def parsed(pieces: list[str], children: list) -> object:
+        waiting = iter(children)
+        return json.loads("".join(pieces), parse_int=float, parse_constant=lambda _: next(waiting))
+
+    opened = [([], [])]
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            opened.append(([], []))
+        elif piece[:1] != '"' and ("NaN" in piece or "Infinity" in piece):
+            raise ValueError("not a JSON number")
+        opened[-1][0].append(piece)
+        if piece in ("]", "}") and len(opened) > 1:
+            child = parsed(*opened.pop())
+            opened[-1][0].append(" NaN ")
+            opened[-1][1].append(child)
+    return parsed(*opened.pop())
+
+
 def _members(value: bytes | None) -> dict:
     """The members of a JSON object; none for any other text."""
     try:
-        # `int` rejects NaN and Infinity, which Python would otherwise take for JSON.
-        root = json.loads(bytes(value or b"").decode(), parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
+        text = bytes(value or b"").decode()
+        try:
+            # `int` rejects NaN and Infinity, which Python would otherwise take for JSON.
+            root = json.loads(text, parse_int=float, parse_constant=int)
+        except RecursionError:
+            root = _loads_at_any_depth(text)
+    except ValueError:
         return {}
     return root if isinstance(root, dict) else {}
 

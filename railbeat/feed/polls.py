@@ -46,7 +46,7 @@ def wrap_snapshots(polls: DataFrame) -> DataFrame:
     good = with_outcome(answered).where(F.col("outcome") == "published")
     time_json = F.coalesce(
         F.col("feed_time").cast("string"),
-        member_text(F.col("body"), "time"),
+        member_text("body", "time"),
         F.unix_seconds("polled_at").cast("string"),
     )
     envelope = F.concat(

@@ -1,25 +1,51 @@
 """Strict parsing of text that should hold exactly one JSON object.
 
 On its own, `from_json` ignores whatever follows the first value, and reports broken syntax and a
-member of the wrong type in the same way. Here the text is parsed as the only element of a list,
-followed by a seal: the seal is reached only if the text was one complete value.
+member of the wrong type in the same way. Here the text is parsed as an element of a list, between
+two seals that no text can guess: the list has just those three only if the text was one value.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-# Standard JSON only, but with strings and numbers of any length.
-_OPTIONS = f"""map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}',
-    'columnNameOfCorruptRecord', 'error')"""
+# Standard JSON only, but with strings, numbers and nesting of any size.
+_SETTINGS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+    "columnNameOfCorruptRecord": "error",
+}
+_OPTIONS = f"map({', '.join(repr(part) for pair in _SETTINGS.items() for part in pair)})"
+
+_SEAL = secrets.token_hex(16)
 
 # Every object fits this schema, since any value can be read as text.
 _ANY_OBJECT = "_any STRING"
 
+# These two patterns match every JSON string, so as never to start inside one. Putting their groups
+# together leaves most strings as they are, and empties very long member names or list elements that
+# begin like an object.
+_CONTENT = r'(?:[^"\\]|\\.)*+'
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_NAMES = rf'(")(?:{_VALID_CHARACTER}{{10000,}}+(")(?=\s*:)|({_CONTENT}"?))'
+_QUOTED_OBJECTS = (
+    rf'((?::\s*+"|"(?!\{{|\\u007[bB])){_CONTENT}"|"{_CONTENT}"(?=\s*:))|("){_CONTENT}(")'
+)
+
+
+def _emptied(text: str, pattern: str) -> str:
+    return f"regexp_replace({text}, r'{pattern}', '$1$2$3')"
+
+
+def _within_limits(text: str) -> str:
+    """SQL for the text without the names that are too long for the parser, and for any schema."""
+    return f"if(octet_length({text}) < 50000, {text}, {_emptied(text, _LONG_NAMES)})"
+
 
 def _let(name: str, value: str, body: str) -> str:
     """SQL for `body`, in which `name` stands for `value`, computed a single time."""
@@ -28,12 +54,14 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _faultless(text: str, schema: str) -> str:
     """SQL for the object; null unless the text is one complete object that fits `schema`."""
-    seal = f"string(xxhash64({text}))"
-    sealed = f"""concat('{{"items":[', {text}, '],"seal":"', {seal}, '"}}')"""
-    layout = f"items ARRAY<STRUCT<{schema}>>, seal STRING, error STRING"
-    intact = f"doc.error IS NULL AND doc.seal = {seal} AND size(doc.items) = 1"
+    seal = f'{{"_seal":"{_SEAL}"}}'
+    sealed = f"""concat('{{"items":[{seal},', {text}, ',{seal}]}}')"""
+    layout = f"items ARRAY<STRUCT<{schema}, _seal STRING>>, error STRING"
+    intact = f"""doc.error IS NULL AND size(doc.items) = 3 AND get(doc.items, 1) IS NOT NULL
+        AND get(doc.items, 0)._seal = '{_SEAL}' AND get(doc.items, 2)._seal = '{_SEAL}'"""
+    members = (f"'{name}', doc.items[1].{name}" for name in DataType.fromDDL(schema).names)
     parsed = f"from_json({sealed}, '{layout}', {_OPTIONS})"
-    return _let("doc", parsed, f"if({intact}, doc.items[0], NULL)")
+    return _let("doc", parsed, f"if({intact}, named_struct({', '.join(members)}), NULL)")
 
 
 def _down_to_lists(kind: DataType) -> str:
@@ -67,20 +95,30 @@ def with_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFrame
     null while its siblings survive, and sets `mistyped`. Faultless text is parsed only once.
     """
     kind = DataType.fromDDL(schema)
-    outer = f"from_json({text}, '{_down_to_lists(kind)}', {_OPTIONS})"
+    # Once read as text, a quoted object in a list could no longer be told from a real one.
+    outer = f"from_json({_emptied('json', _QUOTED_OBJECTS)}, '{_down_to_lists(kind)}', {_OPTIONS})"
     salvaged = _let("top", outer, _with_lists_parsed("top", kind))
     best = f"""CASE
         WHEN clean IS NOT NULL THEN named_struct('{into}', clean, 'mistyped', false)
-        WHEN {_faultless(text, _ANY_OBJECT)} IS NOT NULL
+        WHEN {_faultless("json", _ANY_OBJECT)} IS NOT NULL
         THEN named_struct('{into}', {salvaged}, 'mistyped', true) END"""
+    reading = _let("json", _within_limits(text), _let("clean", _faultless("json", schema), best))
     # As the output of a generator the result is computed once, however many filters refer to it.
-    reading = F.expr(_let("clean", _faultless(text, schema), best))
-    return rows.select("*", F.inline_outer(F.array(reading)))
+    return rows.select("*", F.inline_outer(F.array(F.expr(reading))))
+
+
+def member_text(text: str, name: str) -> Column:
+    """The JSON text of a member of the object in the column `text`; null if it is absent."""
 
+    def read_as(kind: str) -> Column:
+        return F.from_json(F.expr(_within_limits(text)), f"`{name}` {kind}", _SETTINGS)[name]
 
-def member_text(text: Column, name: str) -> Column:
-    """The JSON text of an object's member: "null" for a JSON null, null if it is absent."""
-    as_json = F.to_json(F.from_json(text, f"`{name}` VARIANT")[name])
-    # Reading as a string keeps 10.0 apart from 10, but drops the quotes of real strings.
-    as_written = F.from_json(text, f"`{name}` STRING")[name]
-    return F.when(as_json.startswith('"'), as_json).otherwise(F.coalesce(as_written, as_json))
+    # Reading as a string keeps 10.0 apart from 10, but drops the quotes of real strings. A variant
+    # keeps those, but is built by recursion, so it must not see lists or objects.
+    as_written, as_json = read_as("STRING"), F.to_json(read_as("VARIANT"))
+    nested = read_as("ARRAY<STRING>").isNotNull() | read_as(f"STRUCT<{_ANY_OBJECT}>").isNotNull()
+    return (
+        F.when(nested, as_written)
+        .when(as_json.startswith('"'), as_json)
+        .otherwise(F.coalesce(as_written, as_json))
+    )

@@ -17,14 +17,19 @@ from tests.compare import assert_same_rows
 
 INSTANT = datetime.fromtimestamp(99.9, timezone.utc)
 GOOD = message(payload("s", 1, "a_subway", [10, 20]))
+QUOTED_STOP = json.dumps(json.dumps(payload("s", 1, "a_subway", [30])["stops"][0]))
+DEEP = "[" * 1200 + "]" * 1200
+LONG_NAME = "n" * 60_000
 
 # Each case's text, the departure times that it yields, and its fault.
 CASES = {
     "good": (GOOD, [10, 20], None),
     "padded": (f" \n{GOOD}\t", [10, 20], None),
     "unknown member": (GOOD.replace('"stops"', '"x": [{"stops": 1}], "stops"'), [10, 20], None),
-    "member named like a helper": (GOOD[:-1] + ', "error": "x", "seal": 1}', [10, 20], None),
+    "member named like a helper": (GOOD[:-1] + ', "error": "x", "_seal": 1}', [10, 20], None),
     "very long number": (GOOD[:-1] + f', "x": {"9" * 5000}}}', [10, 20], None),
+    "very deep member": (GOOD[:-1] + f', "x": {DEEP}}}', [10, 20], None),
+    "very long name": (GOOD.replace('"stops"', f'"{LONG_NAME}" : 1, "stops"'), [10, 20], None),
     "null": (None, [], None),
     "blank": (" \t\n", [], None),
     "empty object": ("{}", [], None),
@@ -32,6 +37,10 @@ CASES = {
     "trailing text": (GOOD + " x", [], "unreadable"),
     "two objects": (f"{GOOD},{GOOD}", [], "unreadable"),
     "extra brackets": (GOOD + "]}", [], "unreadable"),
+    "closed and reopened": (GOOD + '],"x":[1', [], "unreadable"),
+    "closed after a second": (GOOD + ',{}],"x":[1', [], "unreadable"),
+    "reopened before": ('1],"items":[{},' + GOOD, [], "unreadable"),
+    "bad escape in a long name": (GOOD[:-1] + f', "{LONG_NAME}\\q": 1}}', [], "unreadable"),
     "list of objects": (f"[{GOOD}]", [], "unreadable"),
     "JSON null": ("null", [], "unreadable"),
     "JSON string": ('""', [], "unreadable"),
@@ -45,6 +54,7 @@ CASES = {
     "text for the payload": ('{"snapshot_ts": 1, "payload": ""}', [], "degraded"),
     "object for a list": ('{"payload": {"stops": {}}}', [], "degraded"),
     "number for a stop": (GOOD.replace('"stops": [', '"stops": [5, '), [10, 20], "degraded"),
+    "quoted stop": (GOOD.replace('"stops": [', f'"stops": [{QUOTED_STOP}, '), [10, 20], "degraded"),
     "list for a route": (GOOD.replace('"routes": [', '"routes": [[], '), [10, 20], "degraded"),
     "text for an entry": (GOOD.replace('times": [', 'times": ["x", '), [None, 10, 20], "degraded"),
 }
@@ -84,6 +94,33 @@ def test_the_snapshot_time_is_the_bodys_own_of_any_type(spark):
         assert snapshot_ts == (time if type(time) is int and time < 2**63 else None)
 
 
+def test_salvaging_leaves_long_and_braced_texts_as_they_are(spark):
+    shapes = ['{"a": ["{b"]}', LONG_NAME]
+    texts = [GOOD.replace('"north"', json.dumps(shape)).replace("10", '"10"') for shape in shapes]
+    departures = flatten(spark.createDataFrame([(text,) for text in texts], ["raw_json"]))
+    assert_same_rows(departures.where("dep_ts = 20").select("shape"), zip(shapes))
+
+
+def test_whatever_is_published_is_json(spark):
+    bodies = ['{"time":5}],"x":[1', f'{{"x": {DEEP}, "time": "5"}}', f'{{"{LONG_NAME}":1,"time":"5"}}']
+    polls = [(n, "s", INSTANT, 200, body) for n, body in enumerate(bodies)]
+    messages = wrap_snapshots(spark.createDataFrame(polls, SCHEMAS["feed_polls"])).collect()
+    sent = [(row.poll_id, json.loads(row.msg_value)["snapshot_ts"]) for row in messages]
+    assert_same_rows(sent, [(1, "5"), (2, "5")])
+
+
+def test_the_census_counts_messages_too_deep_for_recursion(spark):
+    depth = 10_500
+    text = '{"b": "]", "a": ' + "[" * depth + "1, {}" + "]" * depth + "}"
+    with pytest.raises(RecursionError):
+        json.loads(text)
+    texts = [text, text[:-1], text + "]", text.replace("1", "NaN"), text.replace("]}", "}}")]
+    records = [(text.encode(), INSTANT) for text in texts]
+    census = field_census(spark.createDataFrame(records, ["msg_value", "broker_ts"]))
+    expected = [("array", depth), ("number", 1), ("object", 1), ("string", 1)]
+    assert_same_rows(census.groupBy("json_type").sum("occurrences"), expected)
+
+
 def test_the_census_counts_the_last_of_a_repeated_name(spark):
     texts = [rb'{"a": 1, "a": [[null], 2, 3]}', b'{"a": NaN}', b'{"a": "\xff"}']
     records = spark.createDataFrame([(text, INSTANT) for text in texts], ["msg_value", "broker_ts"])
