@@ -49,36 +49,36 @@ def _with_entry(blocks: DataFrame, summary: Column, chain: Callable[[Column], Co
     return blocks.join(entries, [BLOCK, SERIES])
 
 
-def _smooth(lengths: Sequence[int], value: float | None, weight: float) -> list[float]:
-    values = []
-    for gap in lengths:
-        value = float(gap) if value is None else value + weight * (gap - value)
-        values.append(value)
-    return values
-
-
-def _chain_smoothing(summaries: Sequence[tuple], weight: float) -> list[float | None]:
-    """A block shrinks the distance between its entry value and its first gap by a fixed factor."""
-    entries = [None]
-    for first_gap, count, exit_alone in summaries[:-1]:
-        lead = 0 if entries[-1] is None else entries[-1] - first_gap
-        entries.append(exit_alone + lead * (1 - weight) ** count)
-    return entries
+def _states(inputs: Column, entry: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The array of `entry` and of the state after each of the `inputs`."""
+
+    def extended(states: Column, value: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), value))
+
+    return F.aggregate(inputs, F.array(entry).cast("array<double>"), extended)
 
 
 def smoothed_headways(gaps: DataFrame, span: int = HISTORY) -> DataFrame:
     """Each gap with the exponentially weighted mean before and after it, sized like `span` gaps."""
-    weight = F.lit(2 / (span + 1))
-    first_gap = F.col("lengths")[0].cast("double")
-    exit_alone = F.aggregate("lengths", first_gap, lambda old, gap: old + weight * (gap - old))
-    blocks = _with_entry(
-        _blocks(gaps),
-        summary=F.struct(first_gap, F.size("lengths"), exit_alone),
-        chain=lambda summaries: _udf(_chain_smoothing, "ARRAY<DOUBLE>")(summaries, weight),
+    weight, unknown = 2 / (span + 1), F.lit(None).cast("double")
+
+    def after_gap(mean: Column, gap: Column) -> Column:
+        return F.coalesce(mean + weight * (gap - mean), gap)
+
+    def after_block(mean: Column, block: Column) -> Column:
+        """A block shrinks the distance from its entry value to its first gap by a fixed factor."""
+        return block.exit + F.zeroifnull(mean - block.first_gap) * F.pow(1 - weight, block.gaps)
+
+    summary = F.struct(
+        F.col("lengths")[0].alias("first_gap"),
+        F.size("lengths").alias("gaps"),
+        F.aggregate("lengths", unknown, after_gap).alias("exit"),
     )
     return (
-        blocks.withColumn("after", _udf(_smooth, "ARRAY<DOUBLE>")("lengths", "entry", weight))
-        .withColumn("before", F.slice(F.array_prepend("after", F.col("entry")), 1, F.size("after")))
+        _with_entry(_blocks(gaps), summary, lambda blocks: _states(blocks, unknown, after_block))
+        .withColumn("means", _states(F.col("lengths"), F.col("entry"), after_gap))
+        .withColumn("after", F.slice("means", 2, F.size("lengths")))
+        .withColumn("before", F.slice("means", 1, F.size("lengths")))
         .select(f"{SERIES}.*", F.inline_outer(F.arrays_zip("times", "lengths", "before", "after")))
         .toDF(*PAIR, "dep_ts", "gap_sec", "expected_sec", "smoothed_sec")
         .withColumn("gap_ratio", F.col("gap_sec") / F.col("expected_sec"))
