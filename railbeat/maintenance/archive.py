@@ -78,7 +78,8 @@ def backfill(table: AppendTable, archive: DataFrame) -> DataFrame:
     """Append the missing listings to a departures table under new ids, and return them."""
     stored = table.read()
     missing = materialize(missing_listings(archive, stored))
-    table.append(table.with_ids(with_date(stamped(missing)), "row_id").select(stored.columns))
+    unnumbered = with_date(stamped(missing)).withColumn("row_id", F.lit(None))
+    table.append_with_ids(unnumbered.select(stored.columns), "row_id")
     return missing.select(*LISTING, "archive_rows", "first_archive_id")
 
 

@@ -19,7 +19,7 @@ from railbeat.headways.baselines import hourly_baseline
 from railbeat.headways.gaps import gaps
 from railbeat.parameters import DEFAULT_CHECK, GapCheck
 from railbeat.plans.common import REPORT_CLOCK, departures, output_dir, records
-from railbeat.sources.dated import DATE
+from railbeat.sources.dated import DATE, EPOCH_HOUR
 from railbeat.sources.tables import VersionedTable
 from railbeat.streaming.backlog import DEPARTURES, TOPIC, replay
 from railbeat.streaming.busiest import HeavyPairs, SlidingTopPairs
@@ -191,7 +191,7 @@ def stream_sliding_top_pairs(
     """Track the five busiest pairs over two-hour windows that slide every five minutes."""
     job = SlidingTopPairs(spark, f"{output_dir(spark, out)}/sliding_top_pairs")
     DEPARTURES.in_any_order(job, data_dir, batches)
-    return job.rankings.read().drop(DATE)
+    return job.rankings.read().drop(EPOCH_HOUR)
 
 
 def heavy_pairs(

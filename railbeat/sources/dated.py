@@ -1,4 +1,4 @@
-"""Tables partitioned by the UTC date of a time, so that a job reads and rewrites few days."""
+"""Tables partitioned by the UTC date or hour of a time, so that a job touches little of them."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import utc_date
+from railbeat.functions.clock import HOUR, floor_div, utc_date
 from railbeat.operators.filters import is_one_of
 
 DATE = "utc_date"
+EPOCH_HOUR = "epoch_hour"
 
 
 def with_date(rows: DataFrame, seconds: str = "dep_ts") -> DataFrame:
@@ -24,6 +25,16 @@ def dates_in(rows: DataFrame) -> set[date | None]:
     return {row[DATE] for row in rows.select(DATE).distinct().collect()}
 
 
+def with_hour(rows: DataFrame, seconds: str = "dep_ts") -> DataFrame:
+    """Add the partition column of state that changes with every micro-batch."""
+    return rows.withColumn(EPOCH_HOUR, floor_div(F.col(seconds), HOUR))
+
+
+def hours_in(rows: DataFrame) -> set[int]:
+    """The hourly partitions that `rows` fall in."""
+    return {row[EPOCH_HOUR] for row in rows.select(EPOCH_HOUR).distinct().collect()}
+
+
 def on_dates(dates: Collection[date | None]) -> Column:
     """A filter that prunes a scan to the given partitions."""
     return is_one_of(F.col(DATE).cast("string"), [day and day.isoformat() for day in dates])

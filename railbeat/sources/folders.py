@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# This process keeps its workspaces apart from those of all others.
+_OWN_SPACE = f"railbeat/{uuid.uuid4().hex}"
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -55,8 +60,9 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for one that it made itself."""
-        self._files.deleteOnExit(self._location)
+        """Have the folder removed when the application ends, if it is in one of its workspaces."""
+        if f"/{_OWN_SPACE}/" in self.path:
+            self._files.deleteOnExit(self._location)
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file in the folder."""
@@ -92,7 +98,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder in the shared root."""
-    return f"{shared_root(spark).rstrip('/')}/railbeat/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark).rstrip('/')}/{_OWN_SPACE}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -106,3 +112,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(stage.path)
     stage.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(stage.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows, such as those of a micro-batch, while they are used more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

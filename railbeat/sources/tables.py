@@ -10,16 +10,20 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railbeat.sources.folders import Folder
+from railbeat.sources.folders import Folder, cached
 
 _COMMIT = "commit"
 _MANIFEST = "_manifest.json"
 
+# `monotonically_increasing_id` has a row's place in its partition in so many low bits.
+_PLACE_BITS = 33
+
 
 class _Table:
     def __init__(
@@ -39,7 +43,7 @@ class _Table:
 
     def last_commit(self, before: int | None = None) -> int | None:
         """The newest commit, or the newest one numbered below `before`; None if there is none."""
-        if before is not None and self._folder_of(before - 1).exists():
+        if before is not None and self.has(before - 1):
             return before - 1
         return max((n for n in self.commits() if before is None or n < before), default=None)
 
@@ -47,6 +51,10 @@ class _Table:
         """Whether the table has a commit, or had one before commit number `before`."""
         return self.last_commit(before) is not None
 
+    def has(self, commit: int) -> bool:
+        """Whether this very commit is complete."""
+        return self._folder_of(commit).exists()
+
     def next_commit(self) -> int:
         """The number that the next commit gets unless it is given one."""
         return max(self.commits(), default=-1) + 1
@@ -54,7 +62,9 @@ class _Table:
     def _folder_of(self, commit: int) -> Folder:
         return self.folder / f"{_COMMIT}={commit}"
 
-    def _write(self, rows: DataFrame, commit: int | None, inherited: Mapping[str, int]) -> int:
+    def _write(
+        self, rows: DataFrame, commit: int | None, inherited: Mapping[str, int], **notes: int
+    ) -> int:
         commit = self.next_commit() if commit is None else commit
         target = self._folder_of(commit)
         if not target.exists():
@@ -62,7 +72,7 @@ class _Table:
             rows.write.save(draft.path, self.file_format, partitionBy=self.partition_by)
             written = draft.values(self.partition_by) if self.partition_by else []
             partitions = {**inherited, **dict.fromkeys(written, commit)}
-            manifest = {"schema": rows.schema.jsonValue(), "partitions": partitions}
+            manifest = {"schema": rows.schema.jsonValue(), "partitions": partitions, **notes}
             draft.write_text(_MANIFEST, json.dumps(manifest))
             draft.publish_as(target)
         return commit
@@ -93,16 +103,25 @@ class AppendTable(_Table):
         """The rows that one commit added."""
         return self._load(self._manifest(commit), [self._folder_of(commit).path])
 
-    def with_ids(self, rows: DataFrame, name: str) -> DataFrame:
-        """Give `rows` unique ids above all that the table has in the column `name`.
-
-        Ids rise from commit to commit, so only the newest commit with rows has to be read.
-        """
-        highest, commit = None, self.last_commit()
-        while highest is None and commit is not None:
-            highest = self.read_commit(commit).agg(F.max(name)).first()[0]
-            commit = self.last_commit(before=commit)
-        return rows.withColumn(name, F.monotonically_increasing_id() + (highest or 0) + 1)
+    def append_with_ids(self, rows: DataFrame, name: str, commit: int | None = None) -> DataFrame:
+        """Like `append`, with ids in the column `name` that go on from the table's without gaps."""
+        commit = self.next_commit() if commit is None else commit
+        if self.has(commit):
+            return self.read_commit(commit)
+        partition, place = F.shiftright(name, _PLACE_BITS), F.col(name) % (1 << _PLACE_BITS)
+        with cached(rows.withColumn(name, F.monotonically_increasing_id())) as marked:
+            sizes = dict(marked.groupBy(partition).count().collect())
+            in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+            *firsts, next_id = accumulate(in_order, initial=self._next_id(name, commit))
+            first = F.expr(f"array({', '.join(f'{n}L' for n in firsts)})")[partition]
+            self._write(marked.withColumn(name, first + place), commit, {}, next_id=next_id)
+        return self.read_commit(commit)
+
+    def _next_id(self, name: str, commit: int) -> int:
+        """The previous commit has noted it, unless its rows brought their own ids."""
+        previous = self.last_commit(before=commit)
+        noted = 1 if previous is None else self._manifest(previous).get("next_id")
+        return noted or (self.read().agg(F.max(name)).first()[0] or 0) + 1
 
 
 class VersionedTable(_Table):
@@ -113,25 +132,33 @@ class VersionedTable(_Table):
         commit = self.last_commit(before) if self.partition_by else None
         return {} if commit is None else self._manifest(commit)["partitions"]
 
-    def replace(
-        self, rows: DataFrame, commit: int | None = None, clear: Collection[str] = ()
-    ) -> DataFrame:
-        """Write a new version, unless `commit` exists, and return the table as of that version.
+    def write(self, rows: DataFrame, commit: int | None = None, clear: Collection[str] = ()) -> int:
+        """Write a new version, unless `commit` exists, and return its number.
 
         `clear` names partitions that lose their old rows even if `rows` has none for them.
         """
         kept = {value: n for value, n in self.partitions(commit).items() if value not in clear}
-        return self.read(before=self._write(rows, commit, kept) + 1)
+        return self._write(rows, commit, kept)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before commit number `before`."""
-        commit = self.last_commit(before)
-        manifest = self._manifest(commit)
+    def replace(
+        self, rows: DataFrame, commit: int | None = None, clear: Collection[str] = ()
+    ) -> DataFrame:
+        """Like `write`, but return the table as of that version."""
+        return self.read(before=self.write(rows, commit, clear) + 1)
+
+    def read(self, before: int | None = None, only: Collection | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before commit number `before`.
+
+        With `only`, the partitions of other values are not even listed.
+        """
+        manifest = self._manifest(commit := self.last_commit(before))
+        wanted = manifest["partitions"] if only is None else set(map(str, only))
         paths = [
             f"{self.folder.path}/{_COMMIT}={holder}/{self.partition_by}={value}"
             for value, holder in manifest["partitions"].items()
+            if value in wanted
         ]
-        return self._load(manifest, paths or [self._folder_of(commit).path])
+        return self._load(manifest, paths if self.partition_by else [self._folder_of(commit).path])
 
     def superseded(self) -> list[str]:
         """Folders that the last two versions do not use, for a retention policy to collect."""
@@ -140,11 +167,14 @@ class VersionedTable(_Table):
         return [self._folder_of(commit).path for commit in commits if commit not in used]
 
 
-def with_stored(rows: DataFrame, table: VersionedTable, before: int) -> DataFrame:
-    """`rows` together with whatever `table` held before commit number `before`, if anything.
+def with_stored(
+    rows: DataFrame, table: VersionedTable, before: int, only: Collection | None = None
+) -> DataFrame:
+    """`rows` together with whatever `table`, or `only` some partitions, held before a commit.
 
     The result has the columns of `rows`, null where the table lacks them.
     """
     if not table.exists(before):
         return rows
-    return rows.unionByName(table.read(before), allowMissingColumns=True).select(rows.columns)
+    stored = table.read(before, only)
+    return rows.unionByName(stored, allowMissingColumns=True).select(rows.columns)

@@ -33,11 +33,20 @@ class Store:
         Each table is made from the commit just written to the one before, so the messages are read
         once and parsed once. Repeating a commit completes only the writes that it lacks.
         """
-        texts = self.archive.append(self.archive.with_ids(messages, "archive_id"), commit)
+        self._derive(self.archive.append_with_ids(messages, "archive_id", commit), commit)
+
+    def _derive(self, texts: DataFrame, commit: int) -> None:
         listed = with_date(flatten(texts, self.suffixes, keep=["ingest_ts"]))
-        departures = self.departures.append(self.departures.with_ids(listed, "row_id"), commit)
+        departures = self.departures.append_with_ids(listed, "row_id", commit)
         self.metrics.append(with_date(numbered_metrics(departures)), commit)
 
+    def settle(self) -> int:
+        """Complete a commit that an earlier writer left unfinished, and return the next number."""
+        commit = self.archive.next_commit()
+        if commit and not self.metrics.has(commit - 1):
+            self._derive(self.archive.read_commit(commit - 1), commit - 1)
+        return commit
+
     def contents(self) -> DataFrame:
         """For each table and station, the number of rows and the range of their departure times."""
         archive = self.archive.read().withColumn("sink", F.lit("archive"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import floor_div
 from railbeat.model import PAIR, RECORD
 from railbeat.sources.folders import Folder
 from railbeat.sources.inputs import (
@@ -22,13 +22,24 @@ from railbeat.sources.inputs import (
 from railbeat.streaming.jobs import StreamJob
 
 
-def _equal_periods(rows: DataFrame, arrival: str, count: int) -> Column:
-    """Number `count` periods of equal length that together cover the timestamp column."""
-    second = F.unix_seconds(arrival)
-    first, last = rows.agg(F.min(second), F.max(second)).first()
-    if first is None:
-        return F.lit(0)
-    return floor_div(second - first, (last - first) // count + 1)
+def batches_needed(spark: SparkSession, data_dir: str, table: str) -> int:
+    """As many micro-batches as the table's size calls for, and at least two."""
+    return max(ceil(table_bytes(spark, data_dir, table) / batch_bytes(spark)), 2)
+
+
+def even_cuts(rows: DataFrame, arrival: str, count: int) -> list[int]:
+    """Epoch seconds at which to cut a timestamp column into `count` periods of about equal rows."""
+    seconds = rows.select(F.unix_seconds(arrival).alias("second"))
+    shares = [number / count for number in range(1, count)]
+    lasts = seconds.approxQuantile("second", shares, 0.05 / count) if shares else []
+    return sorted({int(last) + 1 for last in lasts})
+
+
+def _with_period(rows: DataFrame, arrival: str, cuts: Sequence[int]) -> DataFrame:
+    if not cuts:
+        return rows.withColumn("period", F.lit(0))
+    periods = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_second", outputCol="period")
+    return periods.transform(rows.withColumn("_second", F.unix_seconds(arrival))).drop("_second")
 
 
 def _lay_out(rows: DataFrame, period: Column, waiting: Folder) -> None:
@@ -36,7 +47,7 @@ def _lay_out(rows: DataFrame, period: Column, waiting: Folder) -> None:
     draft = waiting.draft()
     rows.withColumn("period", period).write.partitionBy("period").parquet(draft.path)
     if not draft.values("period"):
-        rows.write.parquet((draft / "period=0").path)
+        rows.drop("period").write.parquet((draft / "period=0").path)
     draft.publish_as(waiting)
 
 
@@ -44,14 +55,17 @@ def replay(rows: DataFrame, period: Column, job: StreamJob, restart_midway: bool
     """Feed `rows` to a job, one micro-batch for each value of the integer `period`, lowest first.
 
     The periods are kept in the job's folder, so a replay that was interrupted goes on when it is
-    called again. `restart_midway` rehearses that, by stopping the job once and resuming it.
+    called again. `restart_midway` rehearses that, by stopping the job once and resuming it. In a
+    workspace, which no later application can resume, these copies end with the application.
     """
     root = Folder(job.spark, f"{job.path}/replay")
     waiting, arrived = root / "waiting", root / "arrived"
     if not waiting.exists():
         _lay_out(rows, period, waiting)
     arrived.make()
-    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    root.remove_at_exit()
+    schema = rows.drop("period").schema
+    reader = job.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
 
     def run_through(periods: Sequence[str]) -> None:
         query = job.start(reader.parquet(arrived.path), every="0 seconds")
@@ -94,11 +108,12 @@ class Backlog:
         batches: int | None = None,
         restart_midway: bool = False,
     ) -> None:
-        """Replay the table: in as many `batches` as its size calls for, and at least two."""
+        """Replay the table, in as many `batches` as it needs unless their number is given."""
         rows = read_table(job.spark, data_dir, self.table)
-        needed = ceil(table_bytes(job.spark, data_dir, self.table) / batch_bytes(job.spark))
-        period = _equal_periods(rows, self.arrival, batches or max(needed, 2))
-        replay(self._shaped(rows, data_dir), period, job, restart_midway)
+        count = batches or batches_needed(job.spark, data_dir, self.table)
+        cuts = even_cuts(rows, self.arrival, count)
+        rows = _with_period(self._shaped(rows, data_dir), self.arrival, cuts)
+        replay(rows, F.col("period").cast("int"), job, restart_midway)
 
     def _shaped(self, rows: DataFrame, data_dir: str) -> DataFrame:
         rows = rows.select(*self.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from railbeat.functions.clock import DAY, HOUR, MINUTE, floor_to
 from railbeat.model import PAIR
 from railbeat.parameters import TOP_N
 from railbeat.reports.gap_alerts import busiest
-from railbeat.sources.dated import DATE, dates_in, on_dates, with_date
+from railbeat.sources.dated import EPOCH_HOUR, hours_in, with_hour
 from railbeat.sources.tables import VersionedTable, with_stored
 from railbeat.streaming.jobs import MicroBatchJob
 
@@ -43,7 +43,8 @@ def window_counts(panes: DataFrame, width: int, slide: int) -> DataFrame:
 class SlidingTopPairs(MicroBatchJob):
     """Keep a table of the `top_n` busiest pairs of every sliding window, however late rows come.
 
-    The state is a count per pair and pane. A batch ranks again only the days that it adds to.
+    The state is a count per pair and pane. Both tables are partitioned by hour: a batch rewrites
+    only the panes of the hours that it adds to, and the rankings of the hours that those feed.
     """
 
     def __init__(
@@ -58,29 +59,30 @@ class SlidingTopPairs(MicroBatchJob):
         if width_sec % slide_sec or width_sec > DAY:
             raise ValueError("width_sec must be a multiple of slide_sec and at most a day")
         self.width, self.slide, self.top_n = width_sec, slide_sec, top_n
-        self.panes = VersionedTable(spark, f"{path}/panes", partition_by=DATE)
-        self.rankings = VersionedTable(spark, f"{path}/rankings", partition_by=DATE)
+        self.panes = VersionedTable(spark, f"{path}/panes", partition_by=EPOCH_HOUR)
+        self.rankings = VersionedTable(spark, f"{path}/rankings", partition_by=EPOCH_HOUR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pane = floor_to(F.col("dep_ts"), self.slide).alias("pane_start")
         rows = stream.select(*PAIR, pane, F.lit(1).alias("row_count"))
-        return with_date(rows.where(F.col("pane_start").isNotNull()), "pane_start")
+        return with_hour(rows.where(F.col("pane_start").isNotNull()), "pane_start")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        first_window = F.col("pane_start") - (self.width - self.slide)
-        reach = batch.select(F.explode(F.array(first_window, "pane_start")).alias("window_start"))
-        dates = dates_in(with_date(reach, "window_start"))
+    def process(self, batch: DataFrame, commit: int) -> None:
+        changed, reach = hours_in(batch), range(ceil((self.width - self.slide) / HOUR) + 1)
+        ranked_again = {hour - step for hour in changed for step in reach}
+        feeding = {hour + step for hour in ranked_again for step in reach}
 
-        if self.panes.exists(before=batch_id):
-            batch = batch.unionByName(self.panes.read(before=batch_id).where(on_dates(dates)))
-        summed = batch.groupBy(*PAIR, "pane_start", DATE).agg(F.sum("row_count").alias("row_count"))
-        panes = self.panes.replace(summed, batch_id)
+        rows = with_stored(batch, self.panes, commit, only=changed)
+        panes = rows.groupBy(*PAIR, "pane_start", EPOCH_HOUR)
+        summed = panes.agg(F.sum("row_count").alias("row_count"))
+        self.panes.write(summed.hint("rebalance", EPOCH_HOUR), commit)
 
-        nearby = panes.where(on_dates(dates | {day + timedelta(days=1) for day in dates}))
-        counts = with_date(window_counts(nearby, self.width, self.slide), "window_start")
-        ranked = busiest(counts.where(on_dates(dates)), self.top_n, by=["window_start"])
-        columns = ["window_start", "pair_rank", *PAIR, "row_count", DATE]
-        self.rankings.replace(ranked.select(columns), batch_id)
+        nearby = self.panes.read(before=commit + 1, only=feeding)
+        counts = with_hour(window_counts(nearby, self.width, self.slide), "window_start")
+        counts = counts.where(F.col(EPOCH_HOUR).isin(ranked_again))
+        ranked = busiest(counts, self.top_n, by=["window_start"]).repartition(EPOCH_HOUR)
+        columns = ["window_start", "pair_rank", *PAIR, "row_count", EPOCH_HOUR]
+        self.rankings.write(ranked.select(columns), commit)
 
 
 class HeavyPairs(MicroBatchJob):
@@ -100,13 +102,13 @@ class HeavyPairs(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*PAIR, F.lit(1).alias("row_estimate"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        total = self._rows_before(batch_id) + batch.count()
+    def process(self, batch: DataFrame, commit: int) -> None:
+        total = self._rows_before(commit) + batch.count()
         # If all counters are taken, each gives up as much as the smallest holds, which frees one.
         count, kept = F.col("row_estimate"), Window.partitionBy()
         overflow = F.when(F.count("*").over(kept) == self.capacity, F.min(count).over(kept))
         summary = (
-            with_stored(batch, self.counters, batch_id)
+            with_stored(batch, self.counters, commit)
             .groupBy(*PAIR)
             .agg(F.sum(count).alias("row_estimate"))
             .orderBy(count.desc(), *PAIR)
@@ -114,12 +116,12 @@ class HeavyPairs(MicroBatchJob):
             .withColumn("row_estimate", count - F.zeroifnull(overflow))
             .withColumn("total_rows", F.lit(total).cast("long"))
         )
-        self.counters.replace(summary, batch_id)
+        self.counters.replace(summary, commit)
 
-    def _rows_before(self, batch_id: int) -> int:
-        if not self.counters.exists(before=batch_id):
+    def _rows_before(self, commit: int) -> int:
+        if not self.counters.exists(before=commit):
             return 0
-        counter = self.counters.read(before=batch_id).first()
+        counter = self.counters.read(before=commit).first()
         return counter.total_rows if counter else 0
 
     def heavy(self) -> DataFrame:

@@ -11,12 +11,14 @@ from railbeat.headways.arrivals import ROW, arrivals, first_listings, late_rows,
 from railbeat.headways.metrics import headway_metrics, last_rows, scorable_metrics
 from railbeat.headways.rolling import MEASURES
 from railbeat.model import PAIR
+from railbeat.operators.joins import join_null_safe
 from railbeat.operators.skew import HotKeys
 from railbeat.parameters import DEFAULT_CHECK, GapCheck
 from railbeat.reports.gap_alerts import ALERT_COLUMNS, is_alert
-from railbeat.sources.dated import DATE, dates_in, on_dates, with_date
+from railbeat.sources.dated import EPOCH_HOUR, hours_in, with_hour
+from railbeat.sources.folders import cached
 from railbeat.sources.tables import AppendTable, VersionedTable, with_stored
-from railbeat.streaming.jobs import MicroBatchJob, cached
+from railbeat.streaming.jobs import MicroBatchJob
 
 
 class SeriesFollower(MicroBatchJob):
@@ -33,14 +35,14 @@ class SeriesFollower(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return arrivals(stream)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, commit: int) -> None:
         hot = HotKeys.find(batch, PAIR)
-        with cached(with_lateness(with_stored(batch, self.tails, batch_id), hot)) as marked:
-            self.emit(marked, hot, batch_id)
-            self.tails.replace(last_rows(marked.where("NOT is_late").select(*ROW)), batch_id)
+        with cached(with_lateness(with_stored(batch, self.tails, commit), hot)) as marked:
+            self.emit(marked, hot, commit)
+            self.tails.replace(last_rows(marked.where("NOT is_late").select(*ROW)), commit)
 
     @abstractmethod
-    def emit(self, marked: DataFrame, hot: HotKeys, batch_id: int) -> None:
+    def emit(self, marked: DataFrame, hot: HotKeys, commit: int) -> None:
         """Write a batch's output. `marked` includes the tails, as rows with a null `written`."""
 
 
@@ -52,11 +54,11 @@ class CarriedMetrics(SeriesFollower):
         self.metrics = AppendTable(spark, f"{path}/metrics")
         self.late = AppendTable(spark, f"{path}/late")
 
-    def emit(self, marked: DataFrame, hot: HotKeys, batch_id: int) -> None:
-        self.late.append(marked.where("is_late").select(*ROW, "behind_sec"), batch_id)
+    def emit(self, marked: DataFrame, hot: HotKeys, commit: int) -> None:
+        self.late.append(marked.where("is_late").select(*ROW, "behind_sec"), commit)
         measured = headway_metrics(marked.where("NOT is_late"), hot=hot)
         new = measured.where(F.col("written").isNotNull())
-        self.metrics.append(new.select(*ROW, *MEASURES), batch_id)
+        self.metrics.append(new.select(*ROW, *MEASURES), commit)
 
 
 class GapAlerts(SeriesFollower):
@@ -67,26 +69,32 @@ class GapAlerts(SeriesFollower):
         self.check = check
         self.alerts = AppendTable(spark, f"{path}/alerts")
 
-    def emit(self, marked: DataFrame, hot: HotKeys, batch_id: int) -> None:
+    def emit(self, marked: DataFrame, hot: HotKeys, commit: int) -> None:
         measured = scorable_metrics(marked.where("NOT is_late").select(*ROW, "written"), hot=hot)
         new = measured.where(F.col("written").isNotNull())
-        self.alerts.append(new.where(is_alert(self.check)).select(*ALERT_COLUMNS), batch_id)
+        self.alerts.append(new.where(is_alert(self.check)).select(*ALERT_COLUMNS), commit)
 
 
 class LateDepartures(SeriesFollower):
     """Append the `late` rows, telling harmless repeats from trains that had been missed.
 
-    A row can be late by any amount, so the times `seen` are kept for good, but by date: a batch
-    reads only the days that it has rows on.
+    A row can be late by any amount, so the times `seen` are kept for good, but by hour and each
+    once. A batch reads only the hours that it has rows in, and rewrites only those that it adds to.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.seen = AppendTable(spark, f"{path}/seen", partition_by=DATE)
+        self.seen = VersionedTable(spark, f"{path}/seen", partition_by=EPOCH_HOUR)
         self.late = AppendTable(spark, f"{path}/late")
 
-    def emit(self, marked: DataFrame, hot: HotKeys, batch_id: int) -> None:
+    def emit(self, marked: DataFrame, hot: HotKeys, commit: int) -> None:
+        time = ["dep_ts", *PAIR]
         new = marked.where(F.col("written").isNotNull())
-        added = self.seen.append(with_date(first_listings(new)), batch_id)
-        listed = self.seen.read().where(on_dates(dates_in(added)))
-        self.late.append(late_rows(marked, listed, hot), batch_id)
+        with cached(with_hour(first_listings(new))) as listed:
+            stored = with_stored(listed.limit(0), self.seen, commit, only=hours_in(listed))
+            repeated = join_null_safe(stored, listed, time, "left_semi")
+            self.late.append(late_rows(marked, listed.unionByName(repeated), hot), commit)
+
+            unseen = join_null_safe(listed, stored, time, "left_anti")
+            grown = with_stored(unseen, self.seen, commit, only=hours_in(unseen))
+            self.seen.write(grown.hint("rebalance", EPOCH_HOUR), commit)

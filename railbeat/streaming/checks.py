@@ -47,29 +47,29 @@ class PeriodicChecks(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.departures.append(batch, batch_id)
-        store = self._store_totals(added, batch_id)
-        if not store.grown and self.log.exists(before=batch_id):
+    def process(self, batch: DataFrame, commit: int) -> None:
+        added = self.departures.append(batch, commit)
+        store = self._store_totals(added, commit)
+        if not store.grown and self.log.exists(before=commit):
             return
         now = store.check_ts or 0
 
-        known = with_stored(added, self.recent, batch_id)
-        recent = self.recent.replace(recent_with_history(known, self.check.since(now)), batch_id)
+        known = with_stored(added, self.recent, commit)
+        recent = self.recent.replace(recent_with_history(known, self.check.since(now)), commit)
         found = alert_count(Watchlist.of(recent, now, self.check).alerts(recent))
         totals = [F.lit(store[name]).cast("long").alias(name) for name in _TOTALS]
         checked = with_verdict(found.select(*totals, "alerts"), self.threshold_min)
 
         # A first batch without rows has nothing to log, but still creates the tables.
-        logged = self.log.append(checked.where(F.lit(store.grown)), batch_id)
+        logged = self.log.append(checked.where(F.lit(store.grown)), commit)
         stale = notifications(logged, "freshness", F.col("message"))
         abnormal = notifications(logged, "gap", headline(self.check))
-        self.alerts.append(stale.unionByName(abnormal).coalesce(1), batch_id)
+        self.alerts.append(stale.unionByName(abnormal).coalesce(1), commit)
 
-    def _store_totals(self, added: DataFrame, batch_id: int) -> Row:
+    def _store_totals(self, added: DataFrame, commit: int) -> Row:
         """The totals of the whole store, from the last check's, and whether it has `grown`."""
         parts = added.agg(F.unix_seconds(F.max("ingest_ts")), F.count("*"), F.max("dep_ts"))
-        previous = self.log.last_commit(before=batch_id)
+        previous = self.log.last_commit(before=commit)
         if previous is not None:
             parts = parts.union(self.log.read_commit(previous).select(*_TOTALS))
         merged = [merge(name).alias(name) for name, merge in _TOTALS.items()]
@@ -103,10 +103,10 @@ class StoreMonitor(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(F.unix_seconds("timestamp").alias("now"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, commit: int) -> None:
         now = batch.agg(F.max("now")).first()[0]
         if now is not None:
-            self.alerts.append(self.findings(now), batch_id)
+            self.alerts.append(self.findings(now), commit)
 
     def findings(self, now: int) -> DataFrame:
         """The notifications that the store calls for at `now`."""

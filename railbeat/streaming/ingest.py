@@ -10,16 +10,18 @@ from railbeat.feed.messages import flatten, raw_archive
 from railbeat.headways.metrics import numbered_metrics
 from railbeat.headways.rolling import Rolling
 from railbeat.model import PAIR, SUBWAY
+from railbeat.sources.folders import cached
 from railbeat.sources.tables import AppendTable
 from railbeat.store import Store
-from railbeat.streaming.jobs import MicroBatchJob, cached
+from railbeat.streaming.jobs import MicroBatchJob
 
 
 class Ingest(MicroBatchJob):
     """Add every micro-batch of topic records to the store at `path`.
 
     One query and one checkpoint serve all three tables, so they cannot drift apart, and a failure
-    of any write ends the query with that error.
+    of any write ends the query with that error. A new checkpoint appends to the store whatever it
+    reads, and from then on the old one is refused.
     """
 
     def __init__(
@@ -35,8 +37,11 @@ class Ingest(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return raw_archive(stream)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.add(batch, batch_id)
+    def process(self, batch: DataFrame, commit: int) -> None:
+        self.store.add(batch, commit)
+
+    def take_over(self) -> int:
+        return self.store.settle()
 
 
 class PerBatchMetrics(MicroBatchJob):
@@ -54,6 +59,6 @@ class PerBatchMetrics(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return flatten(stream, keep=self.labels).select(*self.rolling.by, "dep_ts", "snapshot_ts")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, commit: int) -> None:
         with cached(batch):
-            self.metrics.append(numbered_metrics(batch, self.rolling), batch_id)
+            self.metrics.append(numbered_metrics(batch, self.rolling), commit)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from railbeat.sources.folders import Folder
+from railbeat.sources.folders import Folder, cached
 
 # On a local disk the default way to write checkpoints starts several processes for every file, and
 # keeps checksums on top of those that the file system already has.
@@ -22,6 +24,8 @@ _ON_LOCAL_DISK = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_WRITER = "writer.json"
+
 # Queries start one at a time, so that none copies the defaults of another.
 _STARTING = Lock()
 
@@ -100,24 +104,57 @@ class Forward(StreamJob):
 class MicroBatchJob(StreamJob):
     """A job that handles each micro-batch with DataFrame code.
 
-    A batch writes commit number `batch_id` of each table and reads state only from earlier commits.
-    When a batch is replayed after a failure it therefore sees the same state, and completes just
-    the writes that were missing. Rows bound for state in a table can be aggregated before they are
+    A batch writes one commit number to each table and reads state only from earlier commits. When a
+    batch is replayed after a failure it therefore sees the same state, and completes just the
+    writes that were missing. Rows bound for state in a table can be aggregated before they are
     shuffled, whereas a per-key state function would get all rows of the busiest station at once.
+
+    Every checkpoint numbers its batches from 0, so the job notes which one its tables belong to.
     """
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, commit: int) -> None:
         """Handle one micro-batch of the prepared stream."""
 
+    def take_over(self) -> int:
+        """The commit with which a new checkpoint goes on from another's, if the job allows that."""
+        raise RuntimeError(f"the tables in {self.path} belong to another checkpoint")
+
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.process)
+        first_commit = cache(self._first_commit)
+        return writer.foreachBatch(lambda rows, number: self._handle(rows, first_commit() + number))
+
+    def _handle(self, batch: DataFrame, commit: int) -> None:
+        self.process(batch, commit)
+
+    def _first_commit(self) -> int:
+        """The commit that stands for batch 0 of the running query's checkpoint."""
+        query = json.loads(Folder(self.spark, self.checkpoint).read_text("metadata"))["id"]
+        writers = Folder(self.spark, f"{self.path}/writers")
+        turns = [writers / f"turn={turn}" for turn in range(len(writers.values("turn")) + 1)]
+        earlier = [json.loads(turn.read_text(_WRITER)) for turn in turns[:-1]]
+        if earlier and earlier[-1]["query"] == query:
+            return earlier[-1]["first_commit"]
+        if any(writer["query"] == query for writer in earlier):
+            raise RuntimeError(f"a newer checkpoint has taken over the tables in {self.path}")
+
+        first_commit = self.take_over() if earlier else 0
+        draft = turns[-1].draft()
+        draft.write_text(_WRITER, json.dumps({"query": query, "first_commit": first_commit}))
+        draft.publish_as(turns[-1])
+        return first_commit
+
+
+class AggregatingJob(MicroBatchJob):
+    """A job whose micro-batches are the changed groups of a streaming aggregation.
+
+    Spark saves that state only as a batch is computed, so every batch is computed in full, even a
+    replayed one whose writes are all done.
+    """
 
+    output_mode = "update"
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows of a micro-batch while they are used more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    def _handle(self, batch: DataFrame, commit: int) -> None:
+        with cached(batch):
+            batch.count()
+            self.process(batch, commit)

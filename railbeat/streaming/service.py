@@ -9,9 +9,10 @@ from railbeat.functions.clock import FIRST_SECOND, HOUR, floor_div, utc_date
 from railbeat.headways.gaps import service_times
 from railbeat.headways.service import hourly_gaps, listings_per_second
 from railbeat.model import PAIR
-from railbeat.sources.dated import DATE, with_date
+from railbeat.sources.dated import DATE, dates_in, with_date
+from railbeat.sources.folders import cached
 from railbeat.sources.tables import AppendTable, VersionedTable, with_stored
-from railbeat.streaming.jobs import MicroBatchJob, cached
+from railbeat.streaming.jobs import MicroBatchJob
 
 
 class HourlyHeadways(MicroBatchJob):
@@ -34,17 +35,17 @@ class HourlyHeadways(MicroBatchJob):
         rows = stream.select(*PAIR, "dep_ts", F.unix_seconds("ingest_ts").alias("written")).dropna()
         return rows.where(F.col("dep_ts") >= F.col("written") - self.lateness_sec)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, commit: int) -> None:
         clock = batch.agg(F.max("written")).first()[0]
         rows = batch.select(*PAIR, "dep_ts", F.lit(1).alias("listings"))
-        seconds = listings_per_second(with_stored(rows, self.open_seconds, batch_id))
+        seconds = listings_per_second(with_stored(rows, self.open_seconds, commit))
         final = F.lit(False)
         if clock is not None:
             final = F.col("hour_start") <= clock - self.lateness_sec - HOUR
         with cached(seconds):
-            still_open = self.open_seconds.replace(seconds.where(~final), batch_id)
-            self.closed.append(hourly_gaps(seconds.where(final)), batch_id)
-        self.provisional.replace(hourly_gaps(still_open), batch_id)
+            still_open = self.open_seconds.replace(seconds.where(~final), commit)
+            self.closed.append(hourly_gaps(seconds.where(final)), commit)
+        self.provisional.replace(hourly_gaps(still_open), commit)
 
     def hours(self) -> DataFrame:
         """All hours: the final ones, and those still open as they stand."""
@@ -55,7 +56,8 @@ class ServiceSpells(MicroBatchJob):
     """Keep a table of each pair's spells of departures at most `pause_sec` apart.
 
     Rows may come in any order and join stored spells together. The table is partitioned by the date
-    on which a spell ends, so a batch neither reads nor rewrites spells that ended before its reach.
+    on which a spell ends. A batch merges only the spells that its own pairs' rows come near, and
+    rewrites only the dates on which such a spell ended or now ends.
     """
 
     def __init__(self, spark: SparkSession, path: str, pause_sec: int = 900) -> None:
@@ -66,7 +68,7 @@ class ServiceSpells(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return service_times(stream)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, commit: int) -> None:
         # All departures within one period as long as the pause belong to the same spell. That
         # leaves even the busiest pair with under a hundred pieces a day.
         pieces = (
@@ -78,20 +80,26 @@ class ServiceSpells(MicroBatchJob):
             )
             .drop("period")
         )
-        dates = self._dates_in_reach(batch, batch_id)
-        if dates:
-            stored = self.spells.read(before=batch_id).where(F.col(DATE) >= min(dates))
-            pieces = pieces.unionByName(stored.drop(DATE))
-        self.spells.replace(with_date(self._join_up(pieces), "last_dep_ts"), batch_id, clear=dates)
-
-    def _dates_in_reach(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """The stored partitions with spells that a row of the batch could extend."""
-        stored = self.spells.partitions(before=batch_id)
-        if not stored:
-            return []
-        earliest = F.greatest(F.min("dep_ts"), F.lit(FIRST_SECOND)) - self.pause_sec
-        reach = batch.agg(utc_date(earliest)).first()[0]
-        return [day for day in stored if day >= reach.isoformat()]
+        with cached(pieces), cached(self._within_reach(pieces, commit)) as old:
+            spells = with_date(self._join_up(pieces.unionByName(old.drop(DATE))), "last_dep_ts")
+            dates = dates_in(spells.unionByName(old))
+            if self.spells.exists(before=commit):
+                others = self.spells.read(before=commit, only=dates)
+                spells = spells.unionByName(others.join(old, [*PAIR, "first_dep_ts"], "left_anti"))
+            self.spells.write(spells, commit, clear=set(map(str, dates)))
+
+    def _within_reach(self, pieces: DataFrame, commit: int) -> DataFrame:
+        """The stored spells that lie at most a pause from the span of their pair's new pieces."""
+        earliest = F.greatest(F.min("first_dep_ts"), F.lit(FIRST_SECOND)) - self.pause_sec
+        if not (stored := self.spells.partitions(before=commit)):
+            return with_date(pieces.limit(0), "last_dep_ts")
+        first_date = pieces.agg(utc_date(earliest)).first()[0].isoformat()
+        spans = pieces.groupBy(*PAIR).agg(
+            F.min("first_dep_ts").alias("from_ts"), F.max("last_dep_ts").alias("to_ts")
+        )
+        apart = F.try_subtract(F.greatest("first_dep_ts", "from_ts"), F.least("last_dep_ts", "to_ts"))
+        spells = self.spells.read(commit, only=[day for day in stored if day >= first_date])
+        return spells.join(spans, list(PAIR)).where(apart <= self.pause_sec).select(spells.columns)
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*PAIR).orderBy("first_dep_ts")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from railbeat.feed.messages import with_text
 from railbeat.functions.clock import HOUR, floor_div
 from railbeat.functions.json_objects import with_object
+from railbeat.sources.folders import cached
 from railbeat.sources.tables import AppendTable, VersionedTable, with_stored
-from railbeat.streaming.jobs import MicroBatchJob, cached
+from railbeat.streaming.jobs import MicroBatchJob
 
 
 class FeedSilences(MicroBatchJob):
@@ -31,7 +32,7 @@ class FeedSilences(MicroBatchJob):
         arrival = F.unix_seconds("broker_ts").alias("at")
         return parsed.select("envelope.station_uri", arrival).dropna()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, commit: int) -> None:
         # No silence fits inside a period as long as the threshold, so its two ends say it all. That
         # leaves even the busiest station with a dozen rows a day.
         periods = (
@@ -40,11 +41,11 @@ class FeedSilences(MicroBatchJob):
             .select("station_uri", "resumed_at", "last_ts")
         )
         in_order = Window.partitionBy("station_uri").orderBy("resumed_at")
-        heard = with_stored(periods, self.last_heard, batch_id)
+        heard = with_stored(periods, self.last_heard, commit)
         with cached(heard.withColumn("silent_from", F.lag("last_ts").over(in_order))) as pauses:
-            self.ended.append(self._too_long(pauses, until=None), batch_id)
+            self.ended.append(self._too_long(pauses, until=None), commit)
             latest = pauses.groupBy("station_uri").agg(F.max("last_ts").alias("last_ts"))
-            stored = self.last_heard.replace(latest, batch_id)
+            stored = self.last_heard.replace(latest, commit)
         self.sweep(stored.agg(F.max("last_ts")).first()[0] or 0)
 
     def sweep(self, now: int) -> DataFrame:

@@ -10,10 +10,10 @@ from railbeat.functions.clock import DAY
 from railbeat.headways.baselines import score_gaps
 from railbeat.model import DEPARTURE, LISTING, PAIR, RECORD
 from railbeat.sources.tables import AppendTable, VersionedTable
-from railbeat.streaming.jobs import MicroBatchJob, cached
+from railbeat.streaming.jobs import AggregatingJob, MicroBatchJob
 
 
-class FirstSightings(MicroBatchJob):
+class FirstSightings(AggregatingJob):
     """Append each departure once, when a stream in `broker_ts` order first lists it.
 
     Only listings within `range_sec` of their record's arrival count. A departure twice that far
@@ -21,8 +21,6 @@ class FirstSightings(MicroBatchJob):
     An aggregation stands in for `dropDuplicates`, because it merges repeats before the shuffle.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, range_sec: int = DAY) -> None:
         super().__init__(spark, path)
         self.range_sec = range_sec
@@ -41,15 +39,13 @@ class FirstSightings(MicroBatchJob):
             .agg(only_in_this_batch.alias("is_new"))
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.departures.append(batch.where("is_new").select(*DEPARTURE), batch_id)
+    def process(self, batch: DataFrame, commit: int) -> None:
+        self.departures.append(batch.where("is_new").select(*DEPARTURE), commit)
 
 
-class DepartureBoard(MicroBatchJob):
+class DepartureBoard(AggregatingJob):
     """Keep a table of the subway departures in each station's newest snapshot."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.board = VersionedTable(spark, f"{path}/board")
@@ -63,13 +59,12 @@ class DepartureBoard(MicroBatchJob):
             .agg(F.max_by("message", F.struct(snapshot, *RECORD)).alias("message"))
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rows = flatten(batch).select(*LISTING)
-            if self.board.exists(before=batch_id):
-                others = self.board.read(before=batch_id).join(batch, "station_uri", "left_anti")
-                rows = rows.unionByName(others)
-            self.board.replace(rows, batch_id)
+    def process(self, batch: DataFrame, commit: int) -> None:
+        rows = flatten(batch).select(*LISTING)
+        if self.board.exists(before=commit):
+            others = self.board.read(before=commit).join(batch, "station_uri", "left_anti")
+            rows = rows.unionByName(others)
+        self.board.write(rows, commit)
 
 
 def announced_gaps(records: DataFrame) -> DataFrame:
@@ -107,6 +102,6 @@ class BaselineScores(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return announced_gaps(stream)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, commit: int) -> None:
         scored = score_gaps(batch, self.baseline)
-        self.scores.append(scored.drop("local_hour", "base_count"), batch_id)
+        self.scores.append(scored.drop("local_hour", "base_count"), commit)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
+from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -44,22 +45,23 @@ def of_jobs(*names):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, folders, tmp_path_factory):
-    """Runs in four micro-batches, in which every write of the second one fails once."""
+    """Runs in four micro-batches. Every write of the second fails before and after its rename."""
     root = tmp_path_factory.mktemp("crashing")
-    failed = set()
+    tries = Counter()
     publish = Folder.publish_as
 
-    def publish_on_second_try(draft, target):
+    def publish_between_crashes(draft, target):
         fragile = target.path.startswith(str(root)) and target.path.endswith(("=1", "arrived/1"))
-        if fragile and target.path not in failed:
-            failed.add(target.path)
+        tries[target.path] += 1
+        if not fragile or tries[target.path] > 1:
+            publish(draft, target)
+        if fragile:
             raise OSError(CRASH)
-        publish(draft, target)
 
     def run(job):
         data_dir, out = folders["awkward"], root / job
         sizes = {"batches": 4} if "batches" in inspect.signature(STREAMS[job]).parameters else {}
-        for crashes in range(10):
+        for crashes in range(20):
             try:
                 frame = STREAMS[job](spark, data_dir, out=str(out), **sizes)
             except (OSError, StreamingQueryException) as error:
@@ -69,7 +71,7 @@ def runs(request, spark, folders, tmp_path_factory):
         pytest.fail("the job never got past its failures")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "publish_as", publish_on_second_try)
+        patch.setattr(Folder, "publish_as", publish_between_crashes)
         with started_early(request, run, "job") as started:
             yield started
 
@@ -116,9 +118,10 @@ def test_a_lookback_skips_the_stores_earlier_dates(spark, run, capsys):
 
 
 @of_jobs("ingest_snapshots")
-def test_the_store_gives_unique_ids(run):
+def test_the_store_numbers_its_rows_without_gaps(run):
     for table, key in (("departures", "row_id"), ("raw_snapshots", "archive_id")):
-        assert fetch(run.path, f"SELECT count(*) = count(DISTINCT {key}) FROM {table}") == [(True,)]
+        ids = fetch(run.path, f"SELECT {key} FROM {table} ORDER BY 1")
+        assert ids == list(zip(range(1, len(ids) + 1)))
 
 
 @of_jobs("ingest_snapshots")

@@ -50,11 +50,12 @@ def test_a_version_replaces_only_its_own_and_cleared_partitions(spark, tmp_path)
     assert table.superseded() == [f"{tmp_path}/commit=1"]
 
 
-def test_ids_keep_rising_past_an_empty_commit(spark, tmp_path):
+def test_ids_have_no_gaps_across_tasks_and_empty_commits(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
-    for size in (20, 0, 20):
-        table.append(table.with_ids(spark.range(size), "row_id"))
-    assert table.read().select("row_id").distinct().count() == 40
+    table.append(spark.range(1, 6).withColumn("row_id", F.col("id")))
+    for size in (20, 0, 5):
+        table.append_with_ids(spark.range(0, size, 1, 8), "row_id")
+    assert_same_rows(table.read().select("row_id"), zip(range(1, 31)))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
