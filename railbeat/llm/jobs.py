@@ -111,7 +111,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vector_groups(table(spark, data_dir, "embeddings"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece with its place."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = cut_into_pieces(documents(spark, data_dir), tokenizer)

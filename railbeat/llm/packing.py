@@ -33,8 +33,8 @@ def _cut(
         counts = (ids.lengths + limit - 1) // limit
         owners, numbers = np.repeat(np.arange(len(rows)), counts), ranges(0, counts)
         lengths = np.minimum(ids.lengths[owners] - numbers * limit, limit)
-        buffers = (4 * offsets_of(lengths)).astype(np.int32), ids.values.astype("<u4", copy=False)
-        packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, *map(pa.py_buffer, buffers)])
+        parts = (4 * offsets_of(lengths)).astype(np.int32), ids.values.astype("<u4", copy=False)
+        packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, *map(pa.py_buffer, parts)])
         yield pa.record_batch(
             {
                 "id": rows["id"].take(owners),

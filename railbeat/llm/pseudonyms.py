@@ -24,6 +24,7 @@ from railbeat.llm.identifiers import KINDS
 KEY_SETTING = "spark.railbeat.pseudonyms.secret"
 
 _TRIAL_KEY = "public key for trial runs"
+_LOG = logging.getLogger(__name__)
 
 _BY_NAME = {kind.name: kind for kind in KINDS}
 _ALTERNATIVES = "|".join(f"{kind.lead}(?P<{kind.name}>{kind.value})" for kind in KINDS)
@@ -78,7 +79,7 @@ def session_key(spark: SparkSession) -> bytes:
     """The key in the session's `KEY_SETTING`, or with a warning a public one for trial runs."""
     key = spark.conf.get(KEY_SETTING, None)
     if not key:
-        logging.getLogger(__name__).warning("%s is unset: anyone can undo the pseudonyms", KEY_SETTING)
+        _LOG.warning("%s is unset: anyone can undo the pseudonyms", KEY_SETTING)
     return (key or _TRIAL_KEY).encode()
 
 

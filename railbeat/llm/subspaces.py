@@ -84,7 +84,7 @@ class Subspaces:
     def links(
         self, left: np.ndarray, right: np.ndarray, block: int, allowed: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Of the `allowed` pairs of rows, the close ones for which `block` is the first in range."""
+        """Of the `allowed` pairs of rows, the close ones whose first block in range is `block`."""
         blocks = list(zip(self.blocks(left), self.blocks(right)))
 
         def in_range(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:

@@ -64,8 +64,9 @@ def _witnesses(examples: DataFrame, seed: Lexicon) -> DataFrame:
     """
     profile = map_texts("text", partial(_profile, seed), _PROFILE)
     rows = staged(with_fields(examples, profile).drop("text").where("label = 0 OR NOT explained"))
-    firsts = [rows.groupBy(end).agg(F.min("example").alias("example")) for end in ("lowest", "highest")]
-    chosen = firsts[0].join(firsts[1], "example").select("example")
+    first = F.min("example").alias("example")
+    by_lowest, by_highest = (rows.groupBy(end).agg(first) for end in ("lowest", "highest"))
+    chosen = by_lowest.join(by_highest, "example").select("example")
     return rows.join(F.broadcast(staged(chosen)), "example")
 
 

@@ -67,7 +67,8 @@ def test_documents_are_marked_like_brute_force(spark, limit):
     texts += [" ".join(passages[6].split()[part]) for part in (slice(7), slice(7, 14))]
     for _ in range(80):
         quote = random.choice(passages).split()[random.randrange(3) :][: random.randint(11, 40)]
-        texts.append(f"{prose(random, random.randrange(300))}\n{', '.join(quote).capitalize()}." * 2)
+        filler = prose(random, random.randrange(300))
+        texts.append(f"{filler}\n{', '.join(quote).capitalize()}." * 2)
     rows = [*enumerate(texts), *odd_rows()]
 
     expected = []

@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import least_reachable
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT, node STRING, vector STRING"
-UNUSABLE = [None, [], [0.0] * 3, [1.0, None, 0.0], [1.0, float("nan"), 0], [1.0, float("inf"), 0]]
+UNUSABLE = [None, [], [0.0] * 3, *([1.0, odd, 0.0] for odd in (None, np.nan, np.inf))]
 
 
 def _cloud(random, count, spread, dimensions=20):
@@ -32,7 +32,7 @@ def rows():
     labelled = [(vector, int(random.random() < 0.2)) for vector in vectors]
     labelled += [(vectors[0], None)] * 2 + [([4 * value for value in vectors[0]], 0)]
     labelled += [([7.0, 1.0, 0.0], 0), ([7.0, 0.0, 1.0], 0), ([7.0, -0.0, 1.0], 0), ([7.0, 1.0], 0)]
-    labelled += [(vector and [x if x is None else float(x) for x in vector], 0) for vector in UNUSABLE]
+    labelled += [(vector, 0) for vector in UNUSABLE]
     ids = random.permutation(len(labelled)).tolist()
     rows = [(key, *own, "node", "vector") for key, own in zip(ids, labelled)]
     return [*rows, *rows[-8:], (None, *rows[0][1:])]

@@ -21,7 +21,7 @@ class PlainTrigrams:
     """Counts of all n-grams up to three, in texts padded with marks that no word can equal."""
 
     def __init__(self, texts):
-        self.counts = Counter(gram for text in texts for grams in self.grams(text) for gram in grams)
+        self.counts = Counter(gram for text in texts for own in self.grams(text) for gram in own)
         self.contexts = Counter()
         for gram, count in self.counts.items():
             self.contexts[gram[:-1]] += count
@@ -110,4 +110,5 @@ def test_unseen_documents_are_likelier_than_under_the_unigram_model(model):
 @pytest.mark.parametrize("rows", [[], [(1, "never trained on"), (2, None)]])
 def test_without_training_documents_all_scores_are_zero(spark, rows):
     scores = InterpolatedModel(frame(spark, rows), F.lit(False), order=2).scores()
-    assert_same_rows(scores.select("doc_id", "score", "base_score"), [(k, 0.0, 0.0) for k, _ in rows])
+    expected = [(key, 0.0, 0.0) for key, _ in rows]
+    assert_same_rows(scores.select("doc_id", "score", "base_score"), expected)

@@ -62,7 +62,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     texts += [f"{template} {prose(random, random.randint(10, 40))}" for _ in range(80)]
     texts += [_numbered("chain", start, start + 100) for start in range(0, 200, 8)]
     texts += [_numbered("at", 0, 83), _numbered("at", 0, 103), _numbered("AT", 0, 103)]
-    texts += [_numbered("below", 0, 82), _numbered("below", 0, 103), "a b c", "A  b\nc", "a b", "b a"]
+    texts += [_numbered("below", 0, 82), _numbered("below", 0, 103)]
+    texts += ["a b c", "A  b\nc", "a b", "b a"]
     random.shuffle(texts)
     rows = [*enumerate(texts, -5), *odd_rows(), (None, original), (3, "an id that is used twice")]
 

@@ -59,7 +59,8 @@ def test_odd_rows_get_scores_that_depend_on_their_text_alone(spark, classifier):
 
 def test_junk_at_the_end_of_a_long_text_counts(classifier):
     good = prose(Random(7), 20_000)
-    clean, spoiled = classifier.probabilities(pa.array([good, good + SPOILERS[0](good.split() * 4)]))
+    junk = SPOILERS[0](good.split() * 4)
+    clean, spoiled = classifier.probabilities(pa.array([good, good + junk]))
     assert spoiled < 0.7 < clean
 
 
