@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 _ROUNDING_NOISE = 1e-15
 
 
+def least_reaching(limit: Column | float) -> Column | float:
+    """The lowest score that counts as reaching the positive `limit`."""
+    return limit * (1 - _ROUNDING_NOISE)
+
+
 def reaches(score: Column, limit: Column | float) -> Column:
     """Whether `score` is at least the positive `limit`, an exact tie included."""
-    return score >= limit * (1 - _ROUNDING_NOISE)
+    return score >= least_reaching(limit)
 
 
 def exceeds(score: Column, limit: Column | float) -> Column:

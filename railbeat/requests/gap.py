@@ -1,8 +1,9 @@
 """Answers to gap requests.
 
 A request is split into one question per scope that it covers, and equal questions are answered
-once. On the other side, metrics rows are counted by the asked look-backs and limits that they
-satisfy. Requests and rows never meet one by one, however many of both concern the same station.
+once. A scope's questions and the rows that could alert there are sorted together in tiles of
+bounded size. Requests and rows never meet one by one, however many of both concern the same station
+and whether or not their look-backs and limits repeat.
 """
 
 from __future__ import annotations
@@ -10,13 +11,16 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import MINUTE, ceil_div
-from railbeat.functions.exact import reaches
+from railbeat.functions.exact import least_reaching
 from railbeat.headways.metrics import recent_with_history, scorable_metrics
 from railbeat.model import PAIR
+from railbeat.operators.dominance import dominated_weight
 from railbeat.operators.skew import HotKeys
 from railbeat.parameters import GAP_FACTOR, GAP_LOOKBACK, TOP_N, Z_LIMIT, GapCheck
 from railbeat.reports.gap_alerts import busiest, is_alert, times_mean
@@ -25,11 +29,10 @@ from railbeat.requests.validation import accepted
 from railbeat.sources.dated import departing_since
 from railbeat.sources.folders import materialize
 
-_LIMITS = ["z_limit", "gap_factor"]
-_QUESTION = ["scope", *_LIMITS, "lookback_min"]
+TILE_ROWS = 1 << 16
 
-# With more distinct limits than this, grouping rows by them no longer saves anything.
-_MOST_LEVELS = 256
+_SETTINGS = ["lookback_min", "z_limit", "gap_factor"]
+_QUESTION = ["scope", *_SETTINGS]
 
 
 def _name_set(argument: str) -> Column:
@@ -44,14 +47,6 @@ def _shortest_lookback(lookbacks: Sequence[int], now: int) -> Column:
     return F.get(F.expr(f"array({', '.join(map(str, by_age))})"), age).alias("lookback_min")
 
 
-def _level(score: Column, asked: DataFrame, limit: str) -> Column:
-    """The highest asked limit that `score` reaches, or `score` itself if limits are many."""
-    levels = [row[0] for row in asked.select(limit).distinct().take(_MOST_LEVELS + 1)]
-    if not 0 < len(levels) <= _MOST_LEVELS:
-        return score
-    return F.array_max(F.filter(F.lit(levels), lambda level: reaches(score, level)))
-
-
 def _top_pairs(departures: DataFrame, lookbacks: Sequence[int], now: int) -> DataFrame:
     """For each look-back, an array of as many of the busiest pairs as a request may ask for."""
     by_lookback = Window.partitionBy(*PAIR).orderBy("lookback_min")
@@ -72,10 +67,8 @@ def _top_pairs(departures: DataFrame, lookbacks: Sequence[int], now: int) -> Dat
     return ranked.groupBy("lookback_min").agg(F.sort_array(F.collect_list(entry)).alias("top"))
 
 
-def _alert_counts(
-    departures: DataFrame, asked: DataFrame, lookbacks: Sequence[int], now: int
-) -> DataFrame:
-    """Per pair, the rows that some request could flag, counted by the settings that flag them."""
+def _possible_alerts(departures: DataFrame, lookbacks: Sequence[int], now: int) -> DataFrame:
+    """The rows that some request could flag, each with the strictest settings that do."""
     loosest = GapCheck(lookbacks[-1], Z_LIMIT.bounds[0], GAP_FACTOR.bounds[0])
     since = loosest.since(now)
     hot = HotKeys.find(departing_since(departures, since), PAIR)
@@ -86,15 +79,13 @@ def _alert_counts(
             *PAIR,
             "dep_ts",
             _shortest_lookback(lookbacks, now),
-            _level(F.abs("z"), asked, "z_limit").alias("z_level"),
-            _level(times_mean(), asked, "gap_factor").alias("factor_level"),
+            F.zeroifnull(F.abs("z")).alias("z_limit"),
+            times_mean().alias("gap_factor"),
         )
-        .groupBy(*PAIR, "lookback_min", "z_level", "factor_level")
-        .agg(F.count("*").alias("alerts"), F.max("dep_ts").alias("last_alert_ts"))
     )
 
 
-def _questions(asked: DataFrame, top_pairs: DataFrame, counts: DataFrame) -> DataFrame:
+def _questions(asked: DataFrame, top_pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Split each request into disjoint scopes."""
     unfiltered = (F.size("stations") == 0) & (F.size("routes") == 0)
     top = F.slice("top", 1, "top_n")
@@ -113,7 +104,7 @@ def _questions(asked: DataFrame, top_pairs: DataFrame, counts: DataFrame) -> Dat
     wide = listed.where(has_stations != has_routes).withColumn("scope", F.explode(one_list))
 
     # Of all combinations of two lists, only the pairs that have something to report are asked.
-    known = counts.select([named(F.col(name)) for name in PAIR]).toDF("station", "route").distinct()
+    known = rows.select([named(F.col(name)) for name in PAIR]).toDF("station", "route").distinct()
     narrow = (
         listed.where(has_stations & has_routes)
         .withColumn("station", F.explode("stations"))
@@ -124,29 +115,57 @@ def _questions(asked: DataFrame, top_pairs: DataFrame, counts: DataFrame) -> Dat
     return wide.select("request_id", *_QUESTION).union(narrow.select("request_id", *_QUESTION))
 
 
-def _answers(questions: DataFrame, counts: DataFrame) -> DataFrame:
-    """Answer the distinct questions by accumulating the counts over ever longer look-backs."""
-    by_z = reaches(F.col("z_level"), F.col("z_limit"))
-    by_factor = reaches(F.col("factor_level"), F.col("gap_factor"))
-    hits = (
-        in_every_scope(counts)
-        .groupBy("scope", "lookback_min", "z_level", "factor_level")
-        .agg(F.sum("alerts").alias("alerts"), F.max("last_alert_ts").alias("last_alert_ts"))
-        .join(questions.select("scope", *_LIMITS).distinct(), "scope")
-        .where(by_z | by_factor)
+def _answer_tile(rows: pa.Table, questions: pa.Table) -> pa.Table:
+    """A row alerts if it is in the look-back, unless it stays below both limits."""
+    points = np.column_stack([rows[name].to_numpy() for name in _SETTINGS])
+    lookback, *limits = (questions[name].to_numpy() for name in _SETTINGS)
+    corners = np.column_stack([lookback + 1, *map(least_reaching, limits)])
+    ones = np.ones(len(rows), np.int64)
+    alerts = dominated_weight(points[:, :1], ones, corners[:, :1])
+    alerts -= dominated_weight(points, ones, corners)
+
+    # If any row alerts, the latest one that reaches a limit is within the look-back too.
+    latest_first = np.argsort(rows["dep_ts"].to_numpy())[::-1]
+    highest = np.maximum.accumulate(points[latest_first])
+    first = np.minimum(*(np.searchsorted(highest[:, axis], corners[:, axis]) for axis in (1, 2)))
+    answers = questions.select(_QUESTION).append_column("alerts", [alerts]).filter(alerts > 0)
+    return answers.append_column("dep_ts", rows["dep_ts"].take(latest_first[first[alerts > 0]]))
+
+
+def _answers(questions: DataFrame, rows: DataFrame, tile_rows: int) -> DataFrame:
+    """Answer the distinct questions. A large scope is salted, on either side as its size needs."""
+    sides = {
+        "row_salt": in_every_scope(rows).select("scope", *_SETTINGS, "dep_ts"),
+        "question_salt": questions.select(_QUESTION).distinct(),
+    }
+    row_salts, question_salts = (
+        side.groupBy("scope").agg(F.ceil(F.count("*") / tile_rows).alias(salt))
+        for salt, side in sides.items()
     )
-    so_far = Window.partitionBy("scope", *_LIMITS).orderBy("lookback_min")
+    salts = materialize(row_salts.join(question_salts, "scope"))
+
+    def tiled(own: str, other: str) -> GroupedData:
+        return (
+            sides[own]
+            .join(salts, "scope")
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .groupBy("scope", *sides)
+        )
+
+    schema = f"{sides['question_salt'].schema.toDDL()}, alerts BIGINT, dep_ts BIGINT"
     return (
-        hits.unionByName(questions.select(_QUESTION), allowMissingColumns=True)
+        tiled("row_salt", "question_salt")
+        .cogroup(tiled("question_salt", "row_salt"))
+        .applyInArrow(_answer_tile, schema)
         .groupBy(_QUESTION)
-        .agg(
-            F.sum(F.sum("alerts")).over(so_far).alias("alerts"),
-            F.max(F.max("last_alert_ts")).over(so_far).alias("last_alert_ts"),
-        )
+        .agg(F.sum("alerts").alias("alerts"), F.max("dep_ts").alias("last_alert_ts"))
     )
 
 
-def answer_gap(requests: DataFrame, departures: DataFrame, now: int) -> DataFrame:
+def answer_gap(
+    requests: DataFrame, departures: DataFrame, now: int, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Answer each valid request at `now`, for its own lists, look-back and limits."""
     asked = accepted(requests, "gap").withColumns(
         {"stations": _name_set("station_arg"), "routes": _name_set("route_arg")}
@@ -154,11 +173,11 @@ def answer_gap(requests: DataFrame, departures: DataFrame, now: int) -> DataFram
     # Validation leaves at most 1,436 different look-backs.
     asked_lookbacks = asked.agg(F.collect_set("lookback_min")).first()[0]
     lookbacks = sorted(asked_lookbacks) or [GAP_LOOKBACK.default]
-    counts = materialize(_alert_counts(departures, asked, lookbacks, now))
-    questions = materialize(_questions(asked, _top_pairs(departures, lookbacks, now), counts))
+    rows = materialize(_possible_alerts(departures, lookbacks, now))
+    questions = materialize(_questions(asked, _top_pairs(departures, lookbacks, now), rows))
     alerts = F.zeroifnull(F.sum("alerts"))
     return (
-        questions.join(_answers(questions, counts), _QUESTION)
+        questions.join(_answers(questions, rows, tile_rows), _QUESTION)
         .unionByName(asked.select("request_id"), allowMissingColumns=True)
         .groupBy("request_id")
         .agg(

@@ -1,8 +1,11 @@
 """Answers to headway summary requests.
 
 The look-backs asked of one scope are nested, so they cut time into bands. Each headway is counted
-in a single band, and a look-back's histogram is the sum of the bands it covers. The work thus grows
-with the headways plus the distinct questions, not with their product.
+in a single band, and a look-back's histogram is the sum of the bands it covers.
+
+No look-back gets its full histogram, which would multiply the look-backs by the distinct headways.
+It gets a coarse one, whose buckets are about as many as the square root of those. Only the two
+buckets that hold its 95th percentile and its limit for gaps are then looked at in detail.
 """
 
 from __future__ import annotations
@@ -18,65 +21,88 @@ from railbeat.requests.scopes import in_every_scope, named, scope
 from railbeat.requests.validation import accepted
 from railbeat.sources.folders import materialize
 
+_BAND = ["scope", "band"]
+
 
-def _age_class(minutes: Column) -> Column:
-    """A coarse, rising function of age, which turns the search for a band into an equi-join."""
-    return F.floor(4 * F.log2(F.greatest(minutes, F.lit(1))))
+def _bucket(hundredths: Column) -> Column:
+    return F.floor(F.sqrt(F.rint(hundredths)))
 
 
-def _bands(questions: DataFrame) -> DataFrame:
-    """Number each scope's look-backs from the shortest, and give each the `shorter` one before."""
-    return scan_series(
-        questions.select("scope", "lookback", F.lit(1).alias("one")),
-        by=["scope"],
-        axis="lookback",
-        look_back=1,
-        compute=lambda rows, series: rows.withColumn("shorter", F.lag("lookback").over(series)),
-        sums={"band": "one"},
-    ).drop("one")
+def _bands(questions: DataFrame, headways: DataFrame) -> DataFrame:
+    """The `band` of each scope's look-backs and headway ages: how many look-backs are shorter."""
+    moments = (
+        questions.select("scope", "age", F.lit(1).alias("asked"))
+        .unionByName(headways.select("scope", "age", F.lit(0).alias("asked")))
+        .groupBy("scope", "age")
+        .agg(F.max("asked").alias("asked"))
+    )
+    return scan_series(moments, by=["scope"], axis="age", sums={"band": "asked"})
 
 
-def _band_histograms(headways: DataFrame, bands: DataFrame) -> DataFrame:
-    """Count each headway, per scope, in the shortest look-back that holds it."""
-    age = F.col("age")
-    classes = F.sequence(_age_class(F.col("shorter")), _age_class(F.col("lookback")))
+def _coarse_histograms(counts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per look-back and bucket, two neighbouring lengths with the bucket's exact count and sum."""
+    longest = bands.where("asked = 1").groupBy("scope").agg(F.max("band").alias("last_band"))
+    by_band = Window.partitionBy("bucket", "scope").orderBy("band")
+    count, total = F.col("count"), F.col("total")
+    spare = total % count
+    shorter, longer = F.rint((total - spare) / count), spare.cast("long")
+    lengths = F.stack(F.lit(2), shorter, count - longer, shorter + 1, longer)
     return (
-        in_every_scope(headways)
-        .withColumn("age_class", _age_class(age))
-        .join(bands.withColumn("age_class", F.explode(classes)), ["age_class", "scope"])
-        .where((age <= F.col("lookback")) & (F.col("shorter").isNull() | (age > F.col("shorter"))))
-        .groupBy("scope", "band", "hundredths")
-        .agg(F.sum("weight").alias("weight"))
+        counts.groupBy("bucket", *_BAND)
+        .agg(
+            F.sum(F.sum("weight")).over(by_band).alias("count"),
+            F.sum(F.sum(F.col("weight") * F.col("hundredths"))).over(by_band).alias("total"),
+            (F.lead("band").over(by_band) - 1).alias("unchanged_until"),
+        )
+        .join(longest, "scope")
+        .where("band <= last_band")
+        .withColumn("band", F.explode(F.sequence("band", F.least("unchanged_until", "last_band"))))
+        .select("bucket", *_BAND, lengths.alias("hundredths", "weight"))
+        .where("weight > 0")
     )
 
 
-def _accumulate(histograms: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add each band's counts to all longer look-backs of its scope."""
-    longest = bands.groupBy("scope").agg(F.max("band").alias("last_band"))
-    by_band = Window.partitionBy("hundredths", "scope").orderBy("band")
-    unchanged_until = F.coalesce(F.lead("band").over(by_band) - 1, "last_band")
+def _in_detail(counts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The exact histograms of the given buckets of look-backs."""
+    length = ["hundredths", "bucket", "scope"]
+    wanted = buckets.join(counts.select(length).distinct(), ["bucket", "scope"])
     return (
-        histograms.join(longest, "scope")
-        .withColumns({"weight": F.sum("weight").over(by_band), "last_band": unchanged_until})
-        .withColumn("band", F.explode(F.sequence("band", "last_band")))
+        counts.unionByName(wanted.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
+        .withColumn("weight", F.sum("weight").over(Window.partitionBy(length).orderBy("band")))
+        .where("wanted AND weight > 0")
+        .drop("wanted")
     )
 
 
+def _summaries(counts: DataFrame, bands: DataFrame) -> DataFrame:
+    coarse = materialize(_coarse_histograms(counts, bands))
+    decisive = F.array(_bucket(100 * F.col("p95_mins")), _bucket(200 * F.col("avg_mins")))
+    bucket = F.explode(F.array_distinct(decisive)).alias("bucket")
+    buckets = materialize(summarise(coarse, _BAND).select(bucket, *_BAND))
+    others = coarse.join(buckets, buckets.columns, "left_anti")
+    return summarise(others.unionByName(_in_detail(counts, buckets)), _BAND)
+
+
 def answer_summary(requests: DataFrame, departures: DataFrame, now: int) -> DataFrame:
     """Answer each request at `now`, for its own station, route and look-back."""
     station, route = (
         F.when(F.col(name) != "", named(F.col(name))) for name in ("station_arg", "route_arg")
     )
     questions = accepted(requests, "summary").select(
-        "request_id", scope(station, route), F.col("lookback_min").cast("long").alias("lookback")
+        "request_id", scope(station, route), F.col("lookback_min").cast("long").alias("age")
     )
-    bands = materialize(_bands(questions))
-    longest = bands.agg(F.max("lookback")).first()[0] or 0
+    longest = questions.agg(F.max("age")).first()[0] or 0
     age = -floor_div(F.col("dep_ts") - now, MINUTE)
-    headways = counted_headways(departures, since=now - longest * MINUTE, age=age)
-    summaries = summarise(_accumulate(_band_histograms(headways, bands), bands), ["scope", "band"])
-    answers = summaries.join(bands, ["scope", "band"])
-    return questions.join(answers, ["scope", "lookback"], "left").select(
+    counted = counted_headways(departures, since=now - longest * MINUTE, age=age)
+    headways = in_every_scope(materialize(counted))
+    bands = materialize(_bands(questions, headways))
+    counts = materialize(
+        headways.join(bands, ["age", "scope"])
+        .groupBy("hundredths", _bucket(F.col("hundredths")).alias("bucket"), *_BAND)
+        .agg(F.sum("weight").alias("weight"))
+    )
+    answers = _summaries(counts, bands).join(bands.where("asked = 1"), _BAND)
+    return questions.join(answers, ["scope", "age"], "left").select(
         "request_id",
         F.zeroifnull("headway_count").alias("headway_count"),
         "avg_mins",
