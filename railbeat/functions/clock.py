@@ -24,7 +24,7 @@ def floor_to(value: Column, step: int) -> Column:
     return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
-def floor_div(value: Column, step: int) -> Column:
+def floor_div(value: Column, step: Column | int) -> Column:
     """Integer division that rounds down, also below zero."""
     return F.call_function("div", value, F.lit(step)) - (value % step < 0).cast("long")
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import clamp, is_weekend, local_hour
-from railbeat.headways.gaps import service_times
-from railbeat.headways.service import daily_gaps
+from railbeat.functions.clock import DAY, HOUR, floor_to, is_weekend, local_date, local_hour
+from railbeat.headways.gaps import gaps, service_times
 from railbeat.model import PAIR
 from railbeat.operators.series import scan_series
 from railbeat.sources.folders import materialize
@@ -22,6 +21,9 @@ _MAD_TO_STD = 1.4826
 # Waits are taken to vary by 5% at least, so that a clockwork line is not flagged for trifles.
 _LEAST_NOISE = 0.05
 
+# A silence of more than a year, as one stray time can make, is shown by its first and last days.
+_LONGEST_LISTED_SEC = 366 * DAY
+
 
 def service_profiles(departures: DataFrame) -> DataFrame:
     """Each pair's `profile`: the shares of its distinct times by local hour."""
@@ -61,25 +63,60 @@ def cluster_profiles(departures: DataFrame, clusters: int = 4, min_times: int =
     )
 
 
+def _hourly_waits(departures: DataFrame) -> DataFrame:
+    """The mean wait of a rider who comes in each hour between a pair's first and last departure.
+
+    A wait counts for an hour at most. All closed hours are then alike, whenever service resumes.
+    The first and last hours, seen only in part, cannot be compared and have no wait.
+    """
+    start, end, hour = F.col("start_ts"), F.col("dep_ts"), F.col("hour_start")
+    first, last = floor_to(start, HOUR), floor_to(end - 1, HOUR)
+
+    def hours(earliest: Column, latest: Column) -> Column:
+        return F.sequence(earliest, latest, F.lit(HOUR))
+
+    def waited_after(moment: Column) -> Column:
+        """The waits of one rider per second, from `moment` until the gap ends."""
+        left = (end - moment).cast("double")
+        return F.when(left < HOUR, left * left / 2).otherwise(HOUR * (left - HOUR / 2))
+
+    ends = F.concat(hours(first, first + 2 * DAY), hours(last - 2 * DAY, last))
+    covered = F.when(F.col("gap_sec") > _LONGEST_LISTED_SEC, ends).otherwise(hours(first, last))
+    opens, closes = F.greatest(start, hour), F.least(end, hour + HOUR)
+    seen = F.sum(closes - opens)
+    wait = F.when(seen >= HOUR, F.sum(waited_after(opens) - waited_after(closes)) / seen)
+    return (
+        gaps(departures.where(local_date(end).isNotNull()))
+        .withColumn("hour_start", F.explode(covered))
+        .groupBy(*PAIR, local_date(hour).alias("local_date"), local_hour(hour).alias("hour"))
+        .agg(wait.alias("wait_sec"))
+    )
+
+
 def _hourly_surprises(departures: DataFrame) -> DataFrame:
     """Per pair, day and hour, the riders' mean wait and the log of its ratio to the normal one.
 
     Normal is the pair's median for that hour, adjusted by how the route as a whole differs at that
-    hour on that kind of day.
+    hour on that kind of day. An hour that is closed, and normally so, has no `surprise`.
     """
-    gap = F.col("gap_sec")
-    log_wait = F.log("wait_sec")
+    usual = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY wait_sec)")
     hours = materialize(
-        daily_gaps(departures)
-        .groupBy(*PAIR, "local_date", local_hour(F.col("dep_ts")).alias("hour"))
-        .agg((F.sum(gap * gap) / (2 * F.sum(gap))).alias("wait_sec"))
-        .withColumn("offset", log_wait - F.median(log_wait).over(Window.partitionBy(*PAIR, "hour")))
+        _hourly_waits(departures)
+        .withColumn("usual_sec", usual.over(Window.partitionBy(*PAIR, "hour")))
+        .withColumn("offset", F.round(F.log(F.col("wait_sec") / F.col("usual_sec")), 2))
         .withColumn("weekend", is_weekend(F.col("local_date")))
     )
+    # Of two middle values the smaller effect is taken, so that one odd day of two sets no norm.
+    lower, upper = (
+        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY offset {direction})")
+        for direction in ("ASC", "DESC")
+    )
     timetable = ["route_uri", "weekend", "hour"]
-    effects = hours.groupBy(timetable).agg(F.avg(clamp(F.col("offset"), -1.0, 1.0)).alias("effect"))
+    effect = F.greatest(lower, F.least(upper, F.lit(0.0))).alias("effect")
     surprise = F.col("offset") - F.col("effect")
-    return hours.join(materialize(effects), timetable).withColumn("surprise", surprise)
+    telling = (F.col("wait_sec") < HOUR) | (surprise > _LEAST_NOISE)
+    joined = hours.join(materialize(hours.groupBy(timetable).agg(effect)), timetable)
+    return joined.withColumn("surprise", F.when(telling, surprise))
 
 
 def _with_rank(days: DataFrame) -> DataFrame:
@@ -94,7 +131,8 @@ def unusual_days(departures: DataFrame) -> DataFrame:
     """Score and rank every day of every pair by how far its hourly waits are from normal.
 
     The score is the root mean square of the hours' robust z-scores, so a day seen only in part is
-    not penalised. The worst hour is given as the explanation.
+    not penalised. Hours and whole days without service count, unless the pair is normally closed
+    then. The worst hour is given as the explanation.
     """
     size = F.abs("surprise")
     worst = F.struct(
@@ -107,8 +145,8 @@ def unusual_days(departures: DataFrame) -> DataFrame:
         _hourly_surprises(departures)
         .groupBy(*PAIR, "local_date")
         .agg(
-            F.count("*").alias("hours"),
-            F.sqrt(F.avg(size * size)).alias("overall_size"),
+            F.count("surprise").alias("hours"),
+            F.zeroifnull(F.sqrt(F.avg(size * size))).alias("overall_size"),
             F.median(size).alias("typical_size"),
             F.max_by(worst, F.struct(size, "hour")).alias("worst"),
         )

@@ -24,24 +24,32 @@ def stop_owners(departures: DataFrame) -> DataFrame:
     )
 
 
-def label_corrections(departures: DataFrame) -> DataFrame:
-    """The rows whose label is not their station, with the `correct_uri` and the kind of `fault`.
-
-    A row's station is the one that its payload names or, failing that, the owner of its stop.
-    """
-    label, correct = F.col("station_uri"), F.col("correct_uri")
+def _with_correct_uri(departures: DataFrame) -> DataFrame:
+    """A row's station is the one that its payload names or, failing that, the owner of its stop."""
     unnamed = F.col("payload_uri").isNull()
     # With the owners stored, adaptive execution is free to split a busy stop in the join.
-    by_stop = departures.where(unnamed).join(materialize(stop_owners(departures)), "stop_uri")
+    owners = materialize(stop_owners(departures))
+    return (
+        departures.where(~unnamed)
+        .withColumn("owner", F.col("payload_uri"))
+        .unionByName(departures.where(unnamed).join(owners, "stop_uri", "left"))
+        .withColumnRenamed("owner", "correct_uri")
+    )
+
+
+def relabelled(departures: DataFrame) -> DataFrame:
+    """The departures under their true stations. A label stays where nothing better is known."""
+    station = F.coalesce("correct_uri", "station_uri")
+    return _with_correct_uri(departures).withColumn("station_uri", station).drop("correct_uri")
+
+
+def label_corrections(departures: DataFrame) -> DataFrame:
+    """The rows whose label is not their station, with the `correct_uri` and the kind of `fault`."""
+    label, correct = F.col("station_uri"), F.col("correct_uri")
     fault = (
         F.when(label.isNull(), "missing")
         .when(F.lower(F.trim(label)) == F.lower(correct), "misspelled")
         .otherwise("other_station")
     )
-    return (
-        departures.where(~unnamed)
-        .unionByName(by_stop, allowMissingColumns=True)
-        .withColumn("correct_uri", F.coalesce("payload_uri", "owner"))
-        .where(~label.eqNullSafe(correct))
-        .select("row_id", label, correct, fault.alias("fault"))
-    )
+    wrong = _with_correct_uri(departures).where(correct.isNotNull() & ~label.eqNullSafe(correct))
+    return wrong.select("row_id", label, correct, fault.alias("fault"))

@@ -102,6 +102,14 @@ LATENESS = f"""marked AS (
     FROM departures WHERE dep_ts IS NOT NULL),
 on_time AS {measured("(FROM marked WHERE reached IS NULL OR dep_ts > reached)")}"""
 
+# Stands in for the table of the same name.
+RELABELLED = """departures AS (
+    SELECT listed.* REPLACE (coalesce(payload_uri, owner, station_uri) AS station_uri)
+    FROM main.departures listed LEFT JOIN (
+        SELECT stop_uri, first(payload_uri ORDER BY n DESC, payload_uri) AS owner
+        FROM (SELECT stop_uri, payload_uri, count(*) AS n FROM main.departures GROUP BY ALL)
+        WHERE payload_uri IS NOT NULL GROUP BY ALL) USING (stop_uri))"""
+
 TIMES = """times AS (
     SELECT DISTINCT station_uri, route_uri, dep_ts FROM departures
     WHERE station_uri IS NOT NULL AND dep_ts IS NOT NULL)"""

@@ -17,6 +17,7 @@ from railbeat.learning.features import gap_features
 from railbeat.learning.forecast import Forecaster, forecast_errors
 from railbeat.learning.incidents import IncidentModel, ranking_quality, with_labels
 from railbeat.learning.limits import GapLimits, limit_quality
+from railbeat.maintenance.labels import relabelled
 from railbeat.model import PAIR
 from railbeat.plans.common import REPORT_CLOCK, departures, output_dir
 from railbeat.sources.folders import materialize
@@ -81,7 +82,7 @@ def cluster_service_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each pair's days by how much their waits differ from its normal day."""
-    return profiles.unusual_days(departures(spark, data_dir))
+    return profiles.unusual_days(relabelled(departures(spark, data_dir)))
 
 
 def resolve_revised_departures(spark: SparkSession, data_dir: str) -> DataFrame:

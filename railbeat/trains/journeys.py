@@ -1,9 +1,7 @@
 """Chaining departures at successive stations into train runs, without a timetable or a map.
 
-A line is a route in one direction. Every platform of it sees the same pattern of trains, delayed by
-the travel time, so correlating the patterns gives each platform's offset along the line. Once the
-offsets are subtracted, the departures of one run pile up at one moment. Those peaks are the runs,
-and a run stays in one piece even where a station missed it.
+Once each platform's offset along its line is subtracted, the departures of one run pile up at one
+moment. Those peaks are the runs, and a run stays in one piece even where a station missed it.
 """
 
 from __future__ import annotations
@@ -11,25 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import HOUR, floor_div
+from railbeat.functions.clock import floor_div
 from railbeat.functions.samples import array_median
+from railbeat.maintenance.labels import relabelled
 from railbeat.model import CLOSURE_SEC, HISTORY, PLATFORM
 from railbeat.operators.series import scan_series
 from railbeat.sources.folders import materialize
-from railbeat.trains.revisions import resolve_trains
+from railbeat.trains.offsets import LINE, SLOTS_PER_HEADWAY, platform_offsets
+from railbeat.trains.revisions import merge_revisions
 
-LINE = ("route_uri", "direction")
-
-# Time is counted in slots. Two runs are more than `_MIN_SPACING` slots apart, and a departure is
-# at most `_MAX_DRIFT` slots from its run.
-_SLOT_SEC = 30
-_MIN_SPACING = 3
-_MAX_DRIFT = 20
+# In slots, which follow the line's headway: two runs are more than a third of a headway apart, and
+# a departure is at most two headways from its run.
+_MIN_SPACING = SLOTS_PER_HEADWAY // 3
+_MAX_DRIFT = 2 * SLOTS_PER_HEADWAY
 
 # A peak lower than this share of a nearby one is a stray train, not a run.
 _MIN_SUPPORT = 1 / 3
 
-# The most trains that are taken to queue up behind one hold.
+# The most trains that are taken to queue up behind one hold. Counted in trains, it too follows the
+# line's headway. A longer queue loses no departure, but its late trains join the following runs.
 _MAX_QUEUE = 8
 
 
@@ -45,8 +43,7 @@ def _density(series: WindowSpec) -> Column:
 
 def _directed_trains(departures: DataFrame) -> DataFrame:
     """The trains of each platform, with the direction that the platform announces most often."""
-    # The feed's own name for the station is right even where the message's label is not.
-    rows = departures.withColumn("station_uri", F.coalesce("payload_uri", "station_uri"))
+    rows = relabelled(departures)
     directions = (
         rows.where(F.col("shape") != "")
         .groupBy(*PLATFORM, "shape")
@@ -54,49 +51,12 @@ def _directed_trains(departures: DataFrame) -> DataFrame:
         .groupBy(*PLATFORM)
         .agg(F.max(F.struct("count", "shape"))["shape"].alias("direction"))
     )
-    trains = resolve_trains(rows).select(*PLATFORM, "dep_ts")
+    trains = merge_revisions(rows).select(*PLATFORM, "dep_ts")
     return trains.join(materialize(directions), list(PLATFORM), "left").fillna({"direction": ""})
 
 
-def platform_offsets(trains: DataFrame, max_trip_sec: int = HOUR) -> DataFrame:
-    """Each platform's `offset_sec`: its delay against the best-covered platform of its line.
-
-    A departure votes for its distance to each slot within `max_trip_sec` in which a train left that
-    platform, which is a fixed number of votes at most. The best-supported distance wins.
-    """
-    reach = max_trip_sec // _SLOT_SEC
-    slots = trains.withColumn("own_slot", floor_div(F.col("dep_ts"), _SLOT_SEC))
-    period = floor_div(F.col("own_slot"), reach)
-    anchors = (
-        trains.groupBy(*PLATFORM, "direction")
-        .count()
-        .groupBy(*LINE)
-        .agg(F.max(F.struct("count", *PLATFORM)).alias("anchor"))
-        .select("anchor.*")
-    )
-    anchor_slots = (
-        slots.join(anchors, list(PLATFORM), "left_semi")
-        .withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
-        .groupBy("period", *LINE)
-        .agg(F.collect_set("own_slot").alias("anchor_slots"))
-    )
-    distance = F.col("own_slot") - F.col("anchor_slot")
-    best = F.max_by("slot", F.struct("density", -F.abs("slot"), "slot"))
-    return (
-        slots.withColumn("period", period)
-        .join(anchor_slots, ["period", *LINE])
-        .select(*PLATFORM, "own_slot", F.explode("anchor_slots").alias("anchor_slot"))
-        .where(F.abs(distance) <= reach)
-        .groupBy(*PLATFORM, distance.alias("slot"))
-        .count()
-        .withColumn("density", _density(Window.partitionBy(*PLATFORM).orderBy("slot")))
-        .groupBy(*PLATFORM)
-        .agg((best * _SLOT_SEC).alias("offset_sec"))
-    )
-
-
 def _run_of_slot(aligned: DataFrame) -> DataFrame:
-    """Number each line's peaks in `run`, and list the slots that are nearest to each."""
+    """Number each section's peaks in `run`, and list the slots that are nearest to each."""
 
     def find_peaks(slots: DataFrame, series: WindowSpec) -> DataFrame:
         by_slot = series.orderBy("slot")
@@ -112,16 +72,14 @@ def _run_of_slot(aligned: DataFrame) -> DataFrame:
         last = F.least(F.shiftright(F.lead(slot).over(series) + slot, 1), slot + _MAX_DRIFT)
         return peaks.withColumn("slots", F.sequence(first, last))
 
-    reach = _MAX_DRIFT + 2
-    counts = aligned.where(F.col("slot").isNotNull()).groupBy(*LINE, "slot").count()
-    marked = scan_series(
-        counts, LINE, "slot", look_back=reach, look_ahead=reach, compute=find_peaks
-    )
-    peaks = marked.where("is_peak").select(*LINE, "slot", F.lit(1).alias("one"))
+    by, reach = ["section"], _MAX_DRIFT + 2
+    counts = aligned.where(F.col("slot").isNotNull()).groupBy(*by, "slot").count()
+    marked = scan_series(counts, by, "slot", look_back=reach, look_ahead=reach, compute=find_peaks)
+    peaks = marked.where("is_peak").select(*by, "slot", F.lit(1).alias("one"))
     runs = scan_series(
-        peaks, LINE, "slot", look_back=1, look_ahead=1, compute=claim_slots, sums={"run": "one"}
+        peaks, by, "slot", look_back=1, look_ahead=1, compute=claim_slots, sums={"run": "one"}
     )
-    return runs.select(*LINE, F.explode("slots").alias("slot"), "run")
+    return runs.select(*by, F.explode("slots").alias("slot"), "run")
 
 
 def _follow_platform(trains: DataFrame, series: WindowSpec) -> DataFrame:
@@ -175,21 +133,21 @@ def _trace(stops: DataFrame) -> DataFrame:
     )
 
 
-def train_runs(departures: DataFrame, max_trip_sec: int = HOUR) -> DataFrame:
+def train_runs(departures: DataFrame) -> DataFrame:
     """One row per train and platform, with the run that it is part of.
 
     `gap_growth_sec` is how much the headway grew since the run's previous stop. Where the headway
     is at least twice the platform's recent median, `gap_origin_uri` is the station at which it
     became so. A departure that fits no run forms one of its own, and a train that follows another
-    by less than a minute and a half may come out as two runs.
+    by less than a third of the headway may come out as two runs.
     """
     trains = materialize(_directed_trains(departures))
-    aligned = trains.join(
-        materialize(platform_offsets(trains, max_trip_sec)), list(PLATFORM), "left"
-    ).withColumn("slot", floor_div(F.try_subtract("dep_ts", "offset_sec"), _SLOT_SEC))
+    slot = floor_div(F.try_subtract("dep_ts", "offset_sec"), F.col("slot_sec"))
+    placed = trains.join(materialize(platform_offsets(trains)), list(PLATFORM))
+    aligned = placed.withColumn("slot", slot).drop("slot_sec")
     stops = scan_series(
-        aligned.join(materialize(_run_of_slot(aligned)), ["slot", *LINE], "left").drop("slot"),
-        by=[*PLATFORM, "direction", "offset_sec"],
+        aligned.join(materialize(_run_of_slot(aligned)), ["slot", "section"], "left").drop("slot"),
+        by=[*PLATFORM, "direction", "section", "offset_sec"],
         axis="dep_ts",
         look_back=max(HISTORY + 1, _MAX_QUEUE),
         look_ahead=_MAX_QUEUE,
@@ -198,4 +156,4 @@ def train_runs(departures: DataFrame, max_trip_sec: int = HOUR) -> DataFrame:
     # Trains that still share a run at one platform become parallel runs.
     run = ["run", F.when(F.col("run").isNull(), F.struct(*PLATFORM, "dep_ts"))]
     spare = F.row_number().over(Window.partitionBy(*run, *PLATFORM).orderBy("dep_ts"))
-    return _trace(stops.withColumn("service", F.xxhash64(*LINE, *run, spare)))
+    return _trace(stops.withColumn("service", F.xxhash64("section", *run, spare)))

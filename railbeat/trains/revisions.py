@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from railbeat.model import PLATFORM
+from railbeat.functions.samples import array_median
+from railbeat.maintenance.labels import relabelled
+from railbeat.model import HISTORY, PLATFORM
 from railbeat.operators.runs import merge_runs
 from railbeat.operators.series import block_of, scan_series, with_previous
 
-# The furthest that one revision is believed to move a departure.
-MAX_SHIFT_SEC = 180
-
 
 def _replaces(new: Column, old: Column) -> Column:
     """Whether `new` first appeared in a snapshot that had dropped `old` before it was due."""
@@ -22,28 +21,34 @@ def _coexist(one: Column, other: Column) -> Column:
     return (one["first_seen"] <= other["last_seen"]) & (other["first_seen"] <= one["last_seen"])
 
 
-def _linked_times(departures: DataFrame, max_shift_sec: int) -> DataFrame:
+def _linked_times(departures: DataFrame) -> DataFrame:
     """Each platform's distinct times, with `revises`: whether it and the one before are one train.
 
-    A time cannot be the same train as two others that were listed side by side. It then goes with
-    the nearer of them.
+    A time that moves by more than half the headway around it is nearer to the place of another
+    train than to its own, and counts as that other train. Nor can a time be the same train as two
+    others that were listed side by side. It then goes with the nearer of them.
     """
 
-    def shift(earlier: Column, later: Column) -> Column:
-        distance = F.try_subtract(later["dep_ts"], earlier["dep_ts"])
-        related = _replaces(later, earlier) | _replaces(earlier, later)
-        return F.when(related & (distance <= max_shift_sec), distance)
-
     def link(times: DataFrame, series: WindowSpec) -> DataFrame:
         own = F.struct("dep_ts", "first_seen", "last_seen")
         near = F.array(*[F.lag(own, rows).over(series) for rows in (2, 1, -1)])
         second_last, last, following = (F.col("near")[index] for index in range(3))
-        distance = shift(last, own)
-        outbid = (_coexist(second_last, own) & (shift(second_last, last) <= distance)) | (
-            _coexist(last, following) & (shift(own, following) < distance)
+        distance = F.try_subtract("dep_ts", last["dep_ts"])
+        related = F.coalesce(_replaces(own, last) | _replaces(last, own), F.lit(False))
+        around = series.rowsBetween(-HISTORY, HISTORY)
+        headways = F.sort_array(F.collect_list(F.when(~related, distance)).over(around))
+        too_far = F.coalesce(distance > array_median(F.col("headways")) / 2, F.lit(False))
+        shift = F.col("shift")
+        outbid = (_coexist(second_last, own) & (F.lag(shift).over(series) <= shift)) | (
+            _coexist(last, following) & (F.lead(shift).over(series) < shift)
+        )
+        return (
+            times.withColumn("near", near)
+            .withColumn("headways", headways)
+            .withColumn("shift", F.when(related & ~too_far, distance))
+            .withColumn("revises", shift.isNotNull() & ~F.coalesce(outbid, F.lit(False)))
+            .drop("near", "headways", "shift")
         )
-        revises = distance.isNotNull() & ~F.coalesce(outbid, F.lit(False))
-        return times.withColumn("near", near).withColumn("revises", revises).drop("near")
 
     times = (
         departures.dropna(subset=[*PLATFORM, "dep_ts"])
@@ -54,16 +59,22 @@ def _linked_times(departures: DataFrame, max_shift_sec: int) -> DataFrame:
             F.count("*").alias("listings"),
         )
     )
-    return scan_series(times, PLATFORM, "dep_ts", look_back=2, look_ahead=1, compute=link)
+    reach = HISTORY + 2
+    return scan_series(times, PLATFORM, "dep_ts", look_back=reach, look_ahead=reach, compute=link)
 
 
-def resolve_trains(departures: DataFrame, max_shift_sec: int = MAX_SHIFT_SEC) -> DataFrame:
-    """One row per train and platform, at the time last announced for it.
+def resolve_trains(departures: DataFrame) -> DataFrame:
+    """One row per train and platform, at its true station and the time last announced for it.
 
     Two neighbouring times are one train if they are close, and one appeared just when the other was
     withdrawn. Trains that really run close together are listed side by side, and so stay apart.
     """
-    versions = _linked_times(departures, max_shift_sec).withColumns(
+    return merge_revisions(relabelled(departures))
+
+
+def merge_revisions(departures: DataFrame) -> DataFrame:
+    """Like `resolve_trains`, for departures whose station labels are already right."""
+    versions = _linked_times(departures).withColumns(
         {
             "first": F.struct("first_seen", "dep_ts"),
             "last": F.struct("last_seen", "dep_ts"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import timedelta
 from math import ceil, floor, isfinite
 from statistics import fmean
 
 import pytest
 
 from railbeat.plans.catalog import jobs, sql_of
-from railbeat.plans.common_sql import DAY_AGO, GAPS, TIMES, local
+from railbeat.plans.common_sql import DAY_AGO, GAPS, RELABELLED, TIMES, local
 from tests import brute_force
 from tests.background import started_early
 from tests.compare import Result, assert_matches_sql, assert_same_rows, fetch
@@ -135,10 +136,19 @@ def test_pairs_with_enough_times_get_a_cluster(result):
 
 
 @of_jobs("score_unusual_days")
-def test_every_day_of_service_is_ranked(result):
-    days = "SELECT DISTINCT station_uri, route_uri, local_date FROM gaps WHERE gap_sec <= 10800"
-    expected = fetch(result.data_dir, f"WITH {GAPS} {days}")
-    assert_same_rows([row[:3] for row in result.rows], expected)
+def test_every_day_from_the_first_to_the_last_service_is_ranked(result):
+    spans = fetch(
+        result.data_dir,
+        f"""WITH {RELABELLED}, {GAPS} SELECT DISTINCT station_uri, route_uri,
+            {local("start_ts")}::DATE, {local("dep_ts - 1")}::DATE FROM gaps""",
+    )
+    days = {
+        (*pair, first + timedelta(days=number))
+        for *pair, first, last in spans
+        for number in range((last - first).days + 1)
+        if (last - first).days <= 366 or not 2 < number < (last - first).days - 2
+    }
+    assert_same_rows([row[:3] for row in result.rows], days)
     scores = [round(row.score, 6) for row in result.rows]
     for row, score in zip(result.rows, scores):
         assert row.day_rank == 1 + sum(other > score for other in scores)
@@ -148,7 +158,8 @@ def test_every_day_of_service_is_ranked(result):
 def test_every_listing_belongs_to_one_train(result):
     listings, times = fetch(
         result.data_dir,
-        """SELECT count(*), count(DISTINCT (station_uri, route_uri, stop_uri, dep_ts))
+        f"""WITH {RELABELLED}
+        SELECT count(*), count(DISTINCT (station_uri, route_uri, stop_uri, dep_ts))
         FROM departures WHERE (station_uri || stop_uri || dep_ts) IS NOT NULL""",
     )[0]
     assert sum(row.listings for row in result.rows) == listings

@@ -123,3 +123,19 @@ def test_a_day_with_half_the_trains_ranks_first(spark):
     ]
     worst = unusual_days(spark.createDataFrame(rows, TIMES_SCHEMA)).where("day_rank = 1").collect()
     assert [(row.station_uri, row.local_date.day - 1) for row in worst] == [slow]
+
+
+@pytest.mark.parametrize("stations", [["s"], ["s", "t", "u"]], ids=len)
+def test_shutdowns_outrank_a_missed_train_while_nights_stay_normal(spark, stations):
+    missing = {4: range(24 * HOUR), 6: range(14 * HOUR, 20 * HOUR), 8: [15 * HOUR]}
+    rows = [
+        (station, "r", day * DAY + second)
+        for station in stations
+        for day in range(12)
+        for second in range(11 * HOUR, 24 * HOUR, 300)
+        if station != "s" or second not in missing.get(day, ())
+    ]
+    days = unusual_days(spark.createDataFrame(rows, TIMES_SCHEMA)).orderBy("day_rank").collect()
+    assert len(days) == 12 * len(stations)
+    assert [row.local_date.day - 1 for row in days[:3]] == list(missing)
+    assert days[1].score > 10 * days[2].score > 0 == days[4].score

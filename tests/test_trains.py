@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
@@ -40,6 +40,48 @@ def test_a_moved_time_is_one_train_but_close_trains_stay_two(spark):
     )
 
 
+def test_how_far_a_train_can_move_depends_on_the_headway(spark):
+    snapshots = {
+        ("rare", 100): [1000, 2000, 3000, 4000],
+        ("rare", 200): [1000, 2240, 3000, 4000],
+        ("busy", 100): [1000, 1120, 1240],
+        ("busy", 200): [1000, 1120, 1360],
+    }
+    rows = [(*snapshot, time) for snapshot, times in snapshots.items() for time in times]
+    moved = resolve_trains(_listings(spark, rows)).where("revisions > 0")
+    assert_same_rows(moved.select("station_uri", "dep_ts", "shift_sec"), [("rare", 2240, 240)])
+
+
+def test_wrong_labels_add_no_trains(spark):
+    labels = [("s", "s"), ("s", "S "), ("s", None), (None, "hub")]
+    rows = [(*label, "r", "p", "out", 100, 1000) for label in labels]
+    trains = resolve_trains(spark.createDataFrame(rows, SCHEMA))
+    assert_same_rows(trains.select("station_uri", "listings"), [("s", 4)])
+
+
+def test_every_train_is_one_run_on_lines_of_any_length_and_headway(spark):
+    # Each line's stations, seconds from one to the next, and shortest and longest headway.
+    lines = {
+        "77 minutes": (30, 160, 240, 420),
+        "three hours": (30, 372, 240, 420),
+        "far apart": (4, 5000, 1500, 2400),
+        "dense": (12, 100, 60, 100),
+        "clockwork": (30, 160, 300, 300),
+    }
+    random, truth = Random(6), {}
+    for route, (stations, travel, *headways) in lines.items():
+        for run, start in enumerate(accumulate(random.randint(*headways) for _ in range(120))):
+            legs = (travel + random.randint(-3, 3) for _ in range(stations - 1))
+            for station, time in enumerate(accumulate(legs, initial=start + 10**9)):
+                truth[route, f"s{station}", time] = run
+    rows = [(name, name, route, name, "out", time - 60, time) for route, name, time in truth]
+    stops = train_runs(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = {(s.route_uri, truth[s.route_uri, s.station_uri, s.dep_ts], s.run_id) for s in stops}
+    assert len(stops) == len(truth)
+    assert Counter(route for route, *_ in found) == dict.fromkeys(lines, 120)
+    assert len({run_id for *_, run_id in found}) == len(found)
+
+
 @pytest.fixture(scope="module")
 def line(spark):
     """The reconstructed stops of each true run.
