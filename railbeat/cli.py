@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 from railbeat.model import SUBWAY
 from railbeat.parameters import GapCheck
 from railbeat.plans.catalog import jobs
+from railbeat.reports.schedule import Cadence
 from railbeat.session import cluster_session, local_session
+from railbeat.sources.inputs import batch_bytes
 from railbeat.sources.topic import folder_stream, kafka_stream, producer_options, to_kafka
 from railbeat.store import Store
 from railbeat.streaming.checks import StoreMonitor, clock_ticks
@@ -30,6 +32,10 @@ _SETTINGS = {
     "top_n": (int, "number of busiest pairs to watch"),
     "stations": (str, "comma-separated stations to look at"),
     "routes": (str, "comma-separated routes to look at"),
+    "summary_min": (int, "minutes that an overview's summary looks back"),
+    "retention_min": (int, "minutes for which departures stay live"),
+    "freshness_sec": (int, "seconds between freshness checks"),
+    "gap_sec": (int, "seconds between gap checks"),
 }
 
 
@@ -37,11 +43,14 @@ def _keywords(options: argparse.Namespace, accepted: Collection[str]) -> dict[st
     """The options that were given, as arguments for a callable with the `accepted` parameters."""
     values = {name: getattr(options, name, None) for name in (*_SETTINGS, "out", "now", "batches")}
     given = {name: value for name, value in values.items() if value is not None}
-    if "check" in accepted:
-        names = [field.name for field in fields(GapCheck) if field.name in given]
-        given["check"] = GapCheck(**{name: given.pop(name) for name in names})
+    for parameter, group in (("check", GapCheck), ("cadence", Cadence)):
+        if parameter in accepted:
+            names = [field.name for field in fields(group) if field.name in given]
+            given[parameter] = group(**{name: given.pop(name) for name in names})
     if "now" in accepted:
         given.setdefault("now", int(time.time()))
+    if "clocks" in accepted:
+        given["clocks"] = [given.pop("now", int(time.time()))]
     if unused := sorted(set(given) - set(accepted)):
         raise ValueError(f"this job does not take {', '.join(unused)}")
     return given
@@ -75,15 +84,17 @@ def _relay(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     spark = _session(options)
     if options.kafka:
-        stream = kafka_stream(spark, *options.kafka)
+        limit = {"maxOffsetsPerTrigger": options.batch_records}
+        stream = kafka_stream(spark, *options.kafka, limit)
     else:
-        stream = folder_stream(spark, options.folder)
+        limit = {"maxBytesPerTrigger": options.batch_bytes or batch_bytes(spark)}
+        stream = folder_stream(spark, options.folder, limit)
     job = Ingest(spark, options.store, options.checkpoint, options.suffixes)
     job.start(stream, options.every).awaitTermination()
 
 
 def _monitor(options: argparse.Namespace) -> None:
-    keywords = _keywords(options, ["check", "threshold_min"])
+    keywords = _keywords(options, ["check", "threshold_min", "cadence"])
     spark = _session(options)
     job = StoreMonitor(spark, options.path, Store(spark, options.store), **keywords)
     job.start(clock_ticks(spark), options.every).awaitTermination()
@@ -127,13 +138,15 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--folder", help="a folder in which Parquet files of messages appear")
     ingest.add_argument("--checkpoint", help="checkpoint folder (default: inside the store)")
     ingest.add_argument("--suffixes", nargs="+", default=SUBWAY, help="endings of routes to keep")
+    ingest.add_argument("--batch-bytes", type=int, help="most bytes of files in one micro-batch")
+    ingest.add_argument("--batch-records", type=int, default=10**6, help="likewise, for Kafka")
     ingest.add_argument("--every", help=every)
     ingest.set_defaults(command=_ingest)
 
     monitor = commands.add_parser("monitor", help="watch over a store", parents=[where, settings])
     monitor.add_argument("store", help="folder of the store")
     monitor.add_argument("path", help="folder for the alerts table and the checkpoint")
-    monitor.add_argument("--every", default="3 minutes", help="interval between checks")
+    monitor.add_argument("--every", default="10 seconds", help="how often to look at the clock")
     monitor.set_defaults(command=_monitor)
     return parser
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railbeat.functions.clock import MINUTE, floor_div
 from railbeat.functions.json_objects import member_text, with_object
 from railbeat.operators.histograms import histogram, percentile
 from railbeat.operators.runs import merge_runs, same_as_previous
 from railbeat.operators.series import with_earlier
+from railbeat.sources.folders import cached
 from railbeat.sources.tables import AppendTable
 
 # What can become of a poll, and the report column that counts it.
@@ -63,6 +65,7 @@ def wrap_snapshots(polls: DataFrame) -> DataFrame:
         F.col("station_uri").alias("msg_key"),
         F.col("time_json").try_cast("long").alias("snapshot_ts"),
         envelope.alias("msg_value"),
+        F.col("polled_at").alias("broker_ts"),
     )
 
 
@@ -72,13 +75,32 @@ def _not_in(polls: DataFrame, table: AppendTable) -> DataFrame:
     return polls.join(table.read().select("poll_id"), "poll_id", "left_anti")
 
 
-def publish(polls: DataFrame, topic: AppendTable, skipped: AppendTable) -> None:
-    """Write each poll once: as a message to `topic`, or with the reason why not to `skipped`.
-
-    Polls that either table already has are passed over, so the job can be retried or given an
-    overlapping log.
+def _with_offsets(messages: DataFrame, topic: AppendTable) -> DataFrame:
+    """Number each partition's messages on from the topic's. Every minute is numbered on its own."""
+    stretch = ["partition_id", "minute"]
+    timed = messages.withColumn("minute", floor_div(F.unix_seconds("broker_ts"), MINUTE))
+    counted = timed.select(stretch)
+    if topic.exists():
+        counted = counted.union(topic.read().select("partition_id", F.lit(None)))
+    earlier = F.sum("count").over(Window.partitionBy("partition_id").orderBy("minute"))
+    firsts = counted.groupBy(stretch).count().withColumn("first", earlier - F.col("count"))
+    place = F.row_number().over(Window.partitionBy(stretch).orderBy("broker_ts", "poll_id")) - 1
+    offset = (F.col("first") + place).alias("msg_offset")
+    return timed.join(firsts, stretch).select(*messages.columns, offset)
+
+
+def publish(
+    polls: DataFrame, topic: AppendTable, skipped: AppendTable, partitions: int = 12
+) -> None:
+    """Write each poll once: as a record to `topic`, or with the reason why not to `skipped`.
+
+    A station's records share one of the `partitions`, whose offsets rise by one in the order of
+    polling. Polls that either table already has are passed over, so the job can be retried or given
+    an overlapping log.
     """
-    topic.append(wrap_snapshots(_not_in(polls, topic)))
+    partition = F.pmod(F.xxhash64("msg_key"), F.lit(partitions))
+    with cached(wrap_snapshots(_not_in(polls, topic)).withColumn("partition_id", partition)) as new:
+        topic.append(_with_offsets(new, topic))
     log = polls.select("poll_id", "station_uri", "polled_at", _failure_reason().alias("reason"))
     skipped.append(_not_in(_not_in(log.distinct(), topic), skipped))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railbeat.functions.clock import local_time
 from railbeat.headways import hot_series
-from railbeat.headways.rolling import MEASURES, PER_PAIR, Rolling
+from railbeat.headways.rolling import MEASURES, PER_PAIR, PER_WRITE, Rolling
 from railbeat.model import PAIR
 from railbeat.operators.ranking import first_per_group
 from railbeat.operators.skew import HotKeys
@@ -87,6 +87,15 @@ def numbered_metrics(
     )
 
 
+def recent_write_metrics(departures: DataFrame, since: int) -> DataFrame:
+    """Measure, each on its own, just the writes that hold a departure at or after `since`."""
+    writes = departing_since(departures, since).select("ingest_ts").distinct()
+    first = writes.agg(F.min(F.unix_micros("ingest_ts"))).first()[0]
+    later = departures.where(F.col("ingest_ts") >= F.timestamp_micros(F.lit(first).cast("long")))
+    rows = later.select("row_id", *PER_WRITE.by, "dep_ts").join(writes, "ingest_ts", "left_semi")
+    return headway_metrics(rows, PER_WRITE, HotKeys.find(later, PER_WRITE.by))
+
+
 def distinct_metrics(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
     """Measures of each series' distinct times, ignoring rows that lack a time or a key."""
     return rolling.measure_times(departures.select(*rolling.by, "dep_ts").dropna())

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railbeat.functions.clock import DAY
+from railbeat.headways.metrics import recent_write_metrics
 from railbeat.sources.folders import workspace
 from railbeat.sources.inputs import read_table, spread_if_small
+from railbeat.store import Store
 
 # Jobs report as of this epoch second, 2025-11-03 14:00 UTC, unless they are given another `now`.
 REPORT_CLOCK = 1762178400
@@ -23,6 +25,14 @@ def departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "departures")
 
 
+def stored_metrics(spark: SparkSession, data_dir: str, since: int) -> DataFrame:
+    """A store's metrics table. Without one, what it would hold from `since` on is derived."""
+    table = Store(spark, data_dir).metrics
+    if table.exists():
+        return table.read()
+    return recent_write_metrics(departures(spark, data_dir), since)
+
+
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the topic."""
     return _text_table(spark, data_dir, "snapshot_messages")

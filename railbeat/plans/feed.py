@@ -27,7 +27,8 @@ def _publish(spark: SparkSession, data_dir: str, out: str) -> AppendTable:
 
 def publish_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish every successful poll once as a keyed message, and record why others were skipped."""
-    return _publish(spark, data_dir, output_dir(spark, out)).read()
+    topic = _publish(spark, data_dir, output_dir(spark, out))
+    return topic.read().select("poll_id", "msg_key", "snapshot_ts", "msg_value")
 
 
 def snapshot_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from railbeat.headways import arrivals
 from railbeat.headways.rolling import MEASURES
 from railbeat.maintenance import archive, audits, labels, refresh
 from railbeat.maintenance.departures import newest_listings, upsert, upsert_outcomes
+from railbeat.maintenance.retention import RetainedDepartures
 from railbeat.model import DEPARTURE, PAIR
 from railbeat.operators.filters import is_named
 from railbeat.parameters import Names
@@ -36,6 +37,19 @@ def lookback_departures(
     return recent.select("row_id", *DEPARTURE, "snapshot_ts")
 
 
+def expire_departures(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    now: int = REPORT_CLOCK,
+    retention_min: int = 1440,
+) -> DataFrame:
+    """Move old departures to a history table, keeping live all that recent metrics depend on."""
+    tables = RetainedDepartures(spark, output_dir(spark, out))
+    tables.expire(departures(spark, data_dir), now - retention_min * MINUTE)
+    return tables.kept().select("row_id", *PAIR, "dep_ts", "kept_as")
+
+
 def dedup_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each departure once, as its newest listing."""
     return newest_listings(departures(spark, data_dir))

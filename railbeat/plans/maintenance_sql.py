@@ -152,3 +152,10 @@ SELECT route_uri, min(snapshot_ts) AS valid_from,
     lead(valid_from) OVER (PARTITION BY route_uri ORDER BY valid_from) AS valid_to,
     route_name, count(*) AS snapshot_times
 FROM runs GROUP BY route_uri, route_name, run"""
+
+EXPIRE_DEPARTURES = f"""
+SELECT row_id, station_uri, route_uri, dep_ts,
+    if(coalesce(dep_ts, {seconds("ingest_ts")}) >= {DAY_AGO}, 'recent', 'context') AS kept_as
+FROM departures
+QUALIFY kept_as = 'recent' OR dep_ts IS NOT NULL AND row_number() OVER (
+    PARTITION BY station_uri, route_uri, kept_as ORDER BY dep_ts DESC, row_id DESC) <= 11"""

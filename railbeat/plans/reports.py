@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import DAY
-from railbeat.headways.metrics import headway_metrics
+from railbeat.functions.clock import DAY, MINUTE
+from railbeat.headways.metrics import weighted_metrics
 from railbeat.headways.rolling import MEASURES, PER_WRITE
 from railbeat.model import PAIR
 from railbeat.parameters import (
@@ -18,19 +19,21 @@ from railbeat.parameters import (
     GapCheck,
     Names,
 )
-from railbeat.plans.common import REPORT_CLOCK, WEEK, departures, output_dir
+from railbeat.plans.common import REPORT_CLOCK, WEEK, departures, output_dir, stored_metrics
 from railbeat.reports import digest, estimates, freshness, schedule, summary, tuning
 from railbeat.reports import gap_alerts as gap_check
-from railbeat.reports.notifications import notifications
+from railbeat.reports.notifications import notifications, notify_once
+from railbeat.reports.overview import overview
+from railbeat.reports.schedule import Cadence
 from railbeat.sources.folders import materialize
 from railbeat.sources.tables import AppendTable, VersionedTable
 
 _METRIC_ROW = ("row_id", *PAIR, "dep_ts", *MEASURES)
 
 
-def _notify(spark: SparkSession, out: str | None, job: str, now: int, rows: DataFrame) -> None:
-    """Append to the job's alerts table. The clock numbers the commit, so a rerun adds nothing."""
-    AppendTable(spark, f"{output_dir(spark, out)}/alerts/{job}").append(rows, commit=now)
+def _notify(out: str | None, job: str, rows: DataFrame, **settings: object) -> None:
+    spark = rows.sparkSession
+    notify_once(AppendTable(spark, f"{output_dir(spark, out)}/alerts/{job}"), rows, repr(settings))
 
 
 def latest_departure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +55,14 @@ def freshness_alert(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
-    now: int = REPORT_CLOCK,
+    clocks: Sequence[int] = (REPORT_CLOCK, REPORT_CLOCK + DAY),
     threshold_min: int = FRESHNESS_THRESHOLD.default,
 ) -> DataFrame:
-    """Check the store now and as it would look a day later; notify if it is stale or empty."""
-    newest = freshness.newest_at(departures(spark, data_dir), [now, now + DAY])
+    """Check the store as it would look at each of the `clocks`; notify if it is stale or empty."""
+    newest = freshness.newest_at(departures(spark, data_dir), clocks)
     checks = materialize(freshness.with_verdict(newest, threshold_min))
-    _notify(spark, out, "freshness", now, notifications(checks, "freshness", F.col("message")))
+    failed = notifications(checks, "freshness", F.col("message"))
+    _notify(out, "freshness", failed, threshold_min=threshold_min)
     return checks.select("check_ts", "verdict", "newest_iso", "lag_min", "message")
 
 
@@ -80,11 +84,11 @@ def scheduled_freshness_checks(
     threshold_min: int = FRESHNESS_THRESHOLD.default,
 ) -> DataFrame:
     """Replay the three-minute freshness check over the last week, with its notifications."""
-    times = range(now - WEEK, now + 1, schedule.FRESHNESS_EVERY_SEC)
+    times = range(now - WEEK, now + 1, Cadence.freshness_sec)
     rows = departures(spark, data_dir)
     checks = materialize(schedule.freshness_checks(rows, times, threshold_min))
     failed = notifications(checks, "freshness", F.col("message"))
-    _notify(spark, out, "scheduled_freshness", now, failed)
+    _notify(out, "scheduled_freshness", failed, threshold_min=threshold_min)
     return checks.select("check_ts", "newest_dep_ts", "lag_min", "verdict")
 
 
@@ -95,7 +99,7 @@ def store_outages(
     threshold_min: int = FRESHNESS_THRESHOLD.default,
 ) -> DataFrame:
     """The last week's failed freshness checks, merged into one row for each outage."""
-    times = range(now - WEEK, now + 1, schedule.FRESHNESS_EVERY_SEC)
+    times = range(now - WEEK, now + 1, Cadence.freshness_sec)
     rows = departures(spark, data_dir)
     return schedule.outages(schedule.freshness_checks(rows, times, threshold_min))
 
@@ -108,10 +112,11 @@ def scheduled_gap_checks(
     check: GapCheck = DEFAULT_CHECK,
 ) -> DataFrame:
     """Replay the five-minute gap check over the last week, with its notifications."""
-    times = range(now - WEEK, now + 1, schedule.GAP_EVERY_SEC)
-    checks = materialize(schedule.gap_checks(departures(spark, data_dir), times, check))
+    times = range(now - WEEK, now + 1, Cadence.gap_sec)
+    metrics = weighted_metrics(departures(spark, data_dir), PER_WRITE)
+    checks = materialize(schedule.gap_checks(metrics, times, check))
     failed = notifications(checks, "gap", digest.headline(check))
-    _notify(spark, out, "scheduled_gap", now, failed)
+    _notify(out, "scheduled_gap", failed, check=check)
     return checks
 
 
@@ -135,11 +140,32 @@ def stored_headway_summary(
     stations: Names = None,
     routes: Names = None,
 ) -> DataFrame:
-    """The headway summary from metrics as the ingest job stores them, measured write by write."""
-    metrics = headway_metrics(departures(spark, data_dir), PER_WRITE)
+    """The headway summary from the metrics that ingest stored, measured write by write."""
+    metrics = stored_metrics(spark, data_dir, now - lookback_min * MINUTE)
     return summary.stored_summary(metrics, now, lookback_min, stations, routes)
 
 
+def stored_gap_alerts(
+    spark: SparkSession, data_dir: str, now: int = REPORT_CLOCK, check: GapCheck = DEFAULT_CHECK
+) -> DataFrame:
+    """The gap check on the metrics that ingest stored, measured write by write."""
+    metrics = stored_metrics(spark, data_dir, check.since(now))
+    alerts = gap_check.stored_gap_alerts(departures(spark, data_dir), metrics, now, check)
+    return alerts.select(*PAIR, "dep_ts", "headway_mins", "roll_mean", "z")
+
+
+def stored_overview(
+    spark: SparkSession,
+    data_dir: str,
+    now: int = REPORT_CLOCK,
+    summary_min: int = 1440,
+    check: GapCheck = DEFAULT_CHECK,
+) -> DataFrame:
+    """The summary and gap check of the network and every station and route, from stored metrics."""
+    metrics = stored_metrics(spark, data_dir, min(now - summary_min * MINUTE, check.since(now)))
+    return overview(departures(spark, data_dir), metrics, now, summary_min, check)
+
+
 def _busiest_stations(rows: DataFrame, count: int) -> list[str]:
     named = rows.where(F.col("station_uri") != "").groupBy("station_uri").count()
     return [row.station_uri for row in named.orderBy(F.desc("count"), "station_uri").take(count)]
@@ -222,7 +248,7 @@ def gap_alert_digest(
 ) -> DataFrame:
     """Condense the gap check into one notification: the number of alerts and the last ten."""
     lines = digest.digest(materialize(gap_alerts(spark, data_dir, now, check)), check)
-    _notify(spark, out, "gap", now, digest.digest_notification(lines, now))
+    _notify(out, "gap", digest.digest_notification(lines, now), check=check)
     return lines
 
 

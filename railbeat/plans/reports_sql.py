@@ -16,6 +16,7 @@ from railbeat.plans.common_sql import (
     local,
     rank_value,
     rounded,
+    same,
     seconds,
     summary,
     watched,
@@ -49,6 +50,25 @@ def _one_summary(condition: str, source: str = "metrics") -> str:
     return f"WITH {METRICS}, {PER_WRITE} SELECT * EXCLUDE (one) FROM ({summary(chosen, 'one')})"
 
 
+def overview(source: str) -> str:
+    """The end of a query for the overview of a measured source, from its last tables on."""
+    scopes = f"""
+        SELECT 'network' AS scope, NULL::VARCHAR AS uri, * FROM {source}
+        UNION ALL SELECT 'station', station_uri, * FROM {source} WHERE station_uri <> ''
+        UNION ALL SELECT 'route', route_uri, * FROM {source} WHERE route_uri <> ''
+        UNION ALL BY NAME SELECT 'network' AS scope"""
+    last_day = f"(SELECT scope, uri, CASE WHEN dep_ts >= {DAY_AGO} THEN c END AS c FROM scoped)"
+    return f"""{watched(source)}, scoped AS ({scopes}), alerting AS (
+        SELECT scope, uri, count(*) AS hits, max(dep_ts) AS last_alert_ts
+        FROM (
+            SELECT 'network' AS scope, NULL::VARCHAR AS uri, * EXCLUDE (in_top_pair) FROM watched
+            UNION ALL FROM scoped WHERE scope <> 'network' AND dep_ts >= {NOW} - 7200)
+        WHERE {ALERTING} GROUP BY ALL)
+    SELECT summed.*, coalesce(hits, 0) AS alerts, last_alert_ts
+    FROM ({summary(last_day, "scope, uri")}) summed
+    LEFT JOIN alerting ON {same("summed", "alerting", "scope uri")}"""
+
+
 LATEST_DEPARTURE = """
 SELECT max(dep_ts) AS dep_ts, max(station_uri) AS station_uri, max(route_uri) AS route_uri
 FROM (
@@ -107,6 +127,12 @@ HEADWAY_SUMMARY = _one_summary(f"dep_ts >= {DAY_AGO}")
 
 STORED_HEADWAY_SUMMARY = _one_summary(f"dep_ts >= {DAY_AGO}", "per_write")
 
+STORED_GAP_ALERTS = f"""
+WITH {PER_WRITE}, {watched("per_write")}
+SELECT station_uri, route_uri, dep_ts, headway_mins, roll_mean, z FROM watched WHERE {ALERTING}"""
+
+STORED_OVERVIEW = f"WITH {PER_WRITE}, {overview('per_write')}"
+
 HUB_HEADWAY_SUMMARY = _one_summary(f"dep_ts >= {NOW} - 10800 AND {_at_busiest_stations(1)}")
 
 HEADWAY_SUMMARY_ROLLUP = f"""

@@ -9,24 +9,30 @@ micro-batches; it never affects a result. To follow a live source, start the job
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbeat.feed.messages import flatten, raw_archive, stamped
+from railbeat.feed.polls import publish
 from railbeat.functions.clock import DAY, HOUR, floor_to
 from railbeat.headways.baselines import hourly_baseline
 from railbeat.headways.gaps import gaps
-from railbeat.parameters import DEFAULT_CHECK, GapCheck
-from railbeat.plans.common import REPORT_CLOCK, departures, output_dir, records
+from railbeat.parameters import DEFAULT_CHECK, FRESHNESS_THRESHOLD, GapCheck
+from railbeat.plans.common import REPORT_CLOCK, WEEK, departures, output_dir, polls, records
+from railbeat.plans.reports import stored_overview
+from railbeat.reports.schedule import Cadence
 from railbeat.sources.dated import DATE, EPOCH_HOUR
-from railbeat.sources.tables import VersionedTable
-from railbeat.streaming.backlog import DEPARTURES, TOPIC, replay
+from railbeat.sources.tables import AppendTable, VersionedTable
+from railbeat.sources.topic import folder_stream
+from railbeat.streaming.backlog import DEPARTURES, TOPIC, batches_needed, even_cuts, replay
 from railbeat.streaming.busiest import HeavyPairs, SlidingTopPairs
 from railbeat.streaming.carryover import CarriedMetrics, GapAlerts, LateDepartures
 from railbeat.streaming.checks import PeriodicChecks
 from railbeat.streaming.ingest import Ingest, PerBatchMetrics
 from railbeat.streaming.jobs import Forward
+from railbeat.streaming.monitor import MonitoredStore
 from railbeat.streaming.service import HourlyHeadways, ServiceSpells
 from railbeat.streaming.silences import FeedSilences
 from railbeat.streaming.snapshots import BaselineScores, DepartureBoard, FirstSightings
@@ -58,6 +64,63 @@ def ingest_snapshots(
     return job.store.contents()
 
 
+def reports_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    now: int = REPORT_CLOCK,
+    summary_min: int = 1440,
+    check: GapCheck = DEFAULT_CHECK,
+) -> DataFrame:
+    """Ingest the topic in micro-batches of six hours, then give the `stored_overview` of that."""
+    job = Ingest(spark, f"{output_dir(spark, out)}/reported_store")
+    replay(records(spark, data_dir), floor_to(F.unix_seconds("broker_ts"), 6 * HOUR), job)
+    return stored_overview(spark, job.path, now, summary_min, check)
+
+
+def feed_to_consumers(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batches: int | None = None,
+    now: int = REPORT_CLOCK,
+) -> DataFrame:
+    """Publish the polls in instalments, with the live views following that very topic.
+
+    The result has each station's records and offsets, and its number of rows in each view.
+    """
+    path = f"{output_dir(spark, out)}/live_feed"
+    topic, skipped = (AppendTable(spark, f"{path}/{name}") for name in ("topic", "skipped_polls"))
+    sightings = FirstSightings(spark, f"{path}/first_sightings")
+    board = DepartureBoard(spark, f"{path}/departure_board")
+    silences = FeedSilences(spark, f"{path}/silences")
+
+    log = polls(spark, data_dir)
+    cuts = even_cuts(log, "polled_at", batches or batches_needed(spark, data_dir, "feed_polls"))
+    so_far = [log.where(F.col("polled_at") < F.timestamp_seconds(F.lit(cut))) for cut in cuts]
+    for logged in [*so_far, log]:
+        publish(logged, topic, skipped)
+        for consumer in (sightings, board, silences):
+            consumer.start(folder_stream(spark, topic.folder.path)).awaitTermination()
+
+    result = topic.read().withColumnRenamed("msg_key", "station_uri").groupBy("station_uri")
+    result = result.agg(
+        F.count("*").alias("records"),
+        F.max("partition_id").alias("partition_id"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    views = {
+        "departure_count": sightings.departures.read(),
+        "board_rows": board.board.read(),
+        "silences": silences.ended.read().unionByName(silences.sweep(now)),
+    }
+    for name, rows in views.items():
+        counts = rows.groupBy("station_uri").agg(F.count("*").alias(name))
+        result = result.join(counts, "station_uri", "left")
+    return result.fillna(0, list(views))
+
+
 def stream_raw_archive(
     spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
 ) -> DataFrame:
@@ -136,6 +199,24 @@ def stream_periodic_checks(
     return job.log.read().select("check_ts", "rows_stored", "newest_dep_ts", "verdict", "alerts")
 
 
+def monitor_live_store(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batches: int | None = None,
+    now: int = REPORT_CLOCK,
+    cadence: Cadence = Cadence(),
+    check: GapCheck = DEFAULT_CHECK,
+    threshold_min: int = FRESHNESS_THRESHOLD.default,
+) -> DataFrame:
+    """Store the departures as they arrived, and log the last week's checks as they fell due."""
+    path = f"{output_dir(spark, out)}/monitored_store"
+    job = MonitoredStore(spark, path, now - WEEK, now, cadence, check, threshold_min)
+    replace(DEPARTURES, columns=["*"]).in_arrival_order(job, data_dir, batches)
+    job.advance(now)
+    return job.log()
+
+
 def stream_metrics_carryover(
     spark: SparkSession, data_dir: str, out: str | None = None, batches: int | None = None
 ) -> DataFrame:

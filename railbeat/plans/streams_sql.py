@@ -20,7 +20,13 @@ from railbeat.plans.common_sql import (
 )
 from railbeat.plans.feed_sql import FLATTEN_DEPARTURES, RAW_ARCHIVE
 from railbeat.plans.maintenance_sql import LATE_DEPARTURES
-from railbeat.plans.reports_sql import CHECK_TOTALS, VERDICT
+from railbeat.plans.reports_sql import (
+    CHECK_TOTALS,
+    SCHEDULED_FRESHNESS_CHECKS,
+    SCHEDULED_GAP_CHECKS,
+    VERDICT,
+    overview,
+)
 
 INGEST_SNAPSHOTS = f"""
 WITH {TOPIC}
@@ -33,10 +39,21 @@ STREAM_RAW_ARCHIVE = RAW_ARCHIVE
 
 STREAM_FLATTEN = FLATTEN_DEPARTURES
 
+_PER_BATCH = f"""{TOPIC},
+batched AS (SELECT *, {floor_to(seconds("broker_ts"), 21600)} AS batch_start FROM subway),
+per_batch AS {numbered("batched", f"{BY_PAIR}, batch_start")}"""
+
 STREAM_METRICS_PER_BATCH = f"""
-WITH {TOPIC}, batched AS (SELECT *, {floor_to(seconds("broker_ts"), 21600)} batch_start FROM subway)
+WITH {_PER_BATCH}
 SELECT batch_start, station_uri, route_uri, seq, dep_ts, {MEASURES}, snapshot_ts, snapshot_dt
-FROM {numbered("batched", f"{BY_PAIR}, batch_start")}"""
+FROM per_batch"""
+
+REPORTS_FROM_STORE = f"WITH {_PER_BATCH}, {overview('per_batch')}"
+
+MONITOR_LIVE_STORE = f"""
+SELECT 'freshness' AS check_name, check_ts, verdict = 'ok' AS ok, newest_dep_ts
+FROM ({SCHEDULED_FRESHNESS_CHECKS})
+UNION ALL BY NAME SELECT 'gap' AS check_name, check_ts, ok, alerts FROM ({SCHEDULED_GAP_CHECKS})"""
 
 STREAM_DEDUP_DEPARTURES = f"""
 WITH {TOPIC}

@@ -15,6 +15,7 @@ from railbeat.functions.exact import one_decimal, round_exact
 from railbeat.model import PAIR
 from railbeat.operators.series import scan_series
 from railbeat.parameters import FRESHNESS_THRESHOLD, HEALTH_THRESHOLD
+from railbeat.sources.dated import latest_dates
 
 # The lag reported when there is no departure to measure it by.
 UNKNOWN_LAG_MIN = 9999.0
@@ -43,7 +44,7 @@ def health(
 ) -> DataFrame:
     """One row that tells whether the store is fresh, with the lag and the newest departure."""
     lag = lag_or_unknown(F.lit(now), F.col("dep_ts"))
-    return latest_departure(departures).select(
+    return latest_departure(latest_dates(departures, now)).select(
         (lag <= threshold_min).alias("healthy"), round_exact(lag, 1).alias("lag_min"), "*"
     )
 
@@ -71,7 +72,8 @@ def with_verdict(checks: DataFrame, threshold_min: int = FRESHNESS_THRESHOLD.def
 def newest_at(departures: DataFrame, clocks: Sequence[int]) -> DataFrame:
     """The whole table's `newest_dep_ts`, once for each of a few values of `check_ts`."""
     check_ts = F.explode(F.lit(list(clocks)).cast("array<bigint>"))
-    return departures.agg(F.max("dep_ts").alias("newest_dep_ts")).withColumn("check_ts", check_ts)
+    newest = latest_dates(departures, min(clocks)).agg(F.max("dep_ts").alias("newest_dep_ts"))
+    return newest.withColumn("check_ts", check_ts)
 
 
 def newest_as_of(departures: DataFrame, checks: DataFrame) -> DataFrame:

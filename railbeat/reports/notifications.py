@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railbeat.sources.tables import AppendTable
+
 
 def notifications(checks: DataFrame, kind: str, message: Column) -> DataFrame:
     """A row of the alerts table for each check that has a `message`."""
     rows = checks.select("check_ts", F.lit(kind).alias("kind"), message.alias("message"))
     return rows.where(F.col("message").isNotNull())
+
+
+def notify_once(alerts: AppendTable, rows: DataFrame, settings: str) -> None:
+    """Append the notifications that no check with the same clock and `settings` has sent before."""
+    rows = rows.withColumn("settings", F.lit(settings))
+    if alerts.exists():
+        sent = alerts.read().where(F.col("settings") == settings)
+        rows = rows.join(sent, "check_ts", "left_anti")
+    alerts.append(rows)

@@ -5,12 +5,12 @@ All checks of a schedule are answered in one pass over the departures.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import MINUTE, ceil_div, clamp, first_visible, floor_div
-from railbeat.headways.metrics import weighted_metrics
-from railbeat.headways.rolling import PER_WRITE
 from railbeat.model import PAIR
 from railbeat.operators.runs import merge_runs, same_as_previous
 from railbeat.operators.series import block_of
@@ -19,8 +19,17 @@ from railbeat.reports.freshness import newest_as_of, with_verdict
 from railbeat.reports.gap_alerts import busiest, is_alert
 from railbeat.sources.folders import materialize
 
-FRESHNESS_EVERY_SEC = 3 * MINUTE
-GAP_EVERY_SEC = 5 * MINUTE
+
+@dataclass(frozen=True)
+class Cadence:
+    """The seconds from one freshness check to the next, and from one gap check to the next."""
+
+    freshness_sec: int = 3 * MINUTE
+    gap_sec: int = 5 * MINUTE
+
+    def __post_init__(self) -> None:
+        if min(self.freshness_sec, self.gap_sec) < 1:
+            raise ValueError("the intervals between checks must be positive")
 
 
 def _checks(spark: SparkSession, schedule: range) -> DataFrame:
@@ -61,7 +70,7 @@ def outages(checks: DataFrame) -> DataFrame:
     return runs.where(F.col("verdict") != "ok").drop("store")
 
 
-def _visible_counts(departures: DataFrame, schedule: range, check: GapCheck) -> DataFrame:
+def _visible_counts(metrics: DataFrame, schedule: range, check: GapCheck) -> DataFrame:
     """Per pair, the rows and alerts in view during each stretch of checks `first` to `last`.
 
     A row comes into view when it is written and leaves when it falls out of the look-back. Counting
@@ -75,8 +84,7 @@ def _visible_counts(departures: DataFrame, schedule: range, check: GapCheck) ->
     moments = F.stack(F.lit(2), enters, "weight", leaves, -F.col("weight"))
     so_far = Window.partitionBy(*PAIR).orderBy("first")
     return (
-        weighted_metrics(departures, PER_WRITE)
-        .where(enters < leaves)
+        metrics.where(enters < leaves)
         .select(*PAIR, is_alert(check).cast("int").alias("alert"), moments.alias("first", "rows"))
         .groupBy(*PAIR, "first")
         .agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("alert")).alias("alerts"))
@@ -91,12 +99,10 @@ def _visible_counts(departures: DataFrame, schedule: range, check: GapCheck) ->
     )
 
 
-def gap_checks(
-    departures: DataFrame, schedule: range, check: GapCheck = DEFAULT_CHECK
-) -> DataFrame:
-    """The gap check at every epoch second of `schedule`, on metrics measured write by write."""
+def gap_checks(metrics: DataFrame, schedule: range, check: GapCheck = DEFAULT_CHECK) -> DataFrame:
+    """The gap check at each epoch second of `schedule`, on metrics with a `weight` per write."""
     seen = (
-        materialize(_visible_counts(departures, schedule, check))
+        materialize(_visible_counts(metrics, schedule, check))
         .withColumn("number", F.explode(F.sequence("first", "last")))
         .withColumn("check_ts", F.col("number") * schedule.step + schedule.start)
     )
@@ -109,7 +115,7 @@ def gap_checks(
     counted = F.when(in_top[0] & in_top[1], F.col("alerts")).alias("alerts")
     hits = seen.where(F.col("alerts") > 0).join(top, "check_ts").select("check_ts", counted)
     return (
-        _checks(departures.sparkSession, schedule)
+        _checks(metrics.sparkSession, schedule)
         .unionByName(seen.select("check_ts", "row_count"), allowMissingColumns=True)
         .unionByName(hits, allowMissingColumns=True)
         .groupBy("check_ts")

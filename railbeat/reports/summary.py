@@ -45,6 +45,12 @@ def headway_summary(
     return summarise(counted_headways(departures.where(is_named(stations, routes)), since))
 
 
+def stored_headways(metrics: DataFrame, since: int) -> DataFrame:
+    """The metrics rows with a headway that ends at or after `since`, and that in `hundredths`."""
+    recent = departing_since(metrics, since).where(F.col("headway_mins").isNotNull())
+    return recent.withColumn("hundredths", F.rint(F.col("headway_mins") * 100))
+
+
 def stored_summary(
     metrics: DataFrame,
     now: int,
@@ -53,9 +59,8 @@ def stored_summary(
     routes: Names = None,
 ) -> DataFrame:
     """Like `headway_summary`, but from the headways that a metrics table already holds."""
-    recent = departing_since(metrics, now - lookback_min * MINUTE).where(is_named(stations, routes))
-    headways = recent.select(F.rint(F.col("headway_mins") * 100).alias("hundredths"))
-    return summarise(headways.dropna())
+    named = metrics.where(is_named(stations, routes))
+    return summarise(stored_headways(named, now - lookback_min * MINUTE))
 
 
 def daily_rollup(departures: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import HOUR, floor_div, utc_date
+from railbeat.functions.clock import DAY, HOUR, floor_div, utc_date
 from railbeat.operators.filters import is_one_of
 
 DATE = "utc_date"
@@ -46,3 +46,11 @@ def departing_since(rows: DataFrame, since: int) -> DataFrame:
     if DATE not in rows.columns:
         return recent
     return recent.where(F.col(DATE) >= utc_date(F.lit(since).cast("long")))
+
+
+def latest_dates(rows: DataFrame, now: int) -> DataFrame:
+    """Rows that include the newest. A dated table is searched backwards from `now` for any."""
+    for days in (1, 8, 64) if DATE in rows.columns else ():
+        if not (recent := departing_since(rows, now - days * DAY)).isEmpty():
+            return recent
+    return rows

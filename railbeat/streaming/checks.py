@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import MINUTE
 from railbeat.headways.metrics import recent_with_history
 from railbeat.parameters import DEFAULT_CHECK, FRESHNESS_THRESHOLD, GapCheck
 from railbeat.reports.digest import alert_count, digest, digest_notification, headline
 from railbeat.reports.freshness import newest_at, with_verdict
 from railbeat.reports.gap_alerts import Watchlist, stored_gap_alerts
 from railbeat.reports.notifications import notifications
-from railbeat.sources.dated import departing_since
+from railbeat.reports.schedule import Cadence
 from railbeat.sources.tables import AppendTable, VersionedTable, with_stored
 from railbeat.store import Store
 from railbeat.streaming.jobs import MicroBatchJob
@@ -84,7 +85,8 @@ def clock_ticks(spark: SparkSession) -> DataFrame:
 class StoreMonitor(MicroBatchJob):
     """Check a store that another job fills, at the time that a stream of `timestamp`s has reached.
 
-    Since the clock drives it, it still notifies when the feed or the ingest job has stopped.
+    Each check falls due at the multiples of its own interval, and after a pause it runs once. Since
+    the clock drives it, it still notifies when the feed or the ingest job has stopped.
     """
 
     def __init__(
@@ -94,32 +96,37 @@ class StoreMonitor(MicroBatchJob):
         store: Store,
         check: GapCheck = DEFAULT_CHECK,
         threshold_min: int = FRESHNESS_THRESHOLD.default,
+        cadence: Cadence = Cadence(),
     ) -> None:
         super().__init__(spark, path)
         FRESHNESS_THRESHOLD.check(threshold_min)
         self.store, self.check, self.threshold_min = store, check, threshold_min
+        self.cadence = cadence
         self.alerts = AppendTable(spark, f"{path}/alerts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(F.unix_seconds("timestamp").alias("now"))
 
     def process(self, batch: DataFrame, commit: int) -> None:
-        now = batch.agg(F.max("now")).first()[0]
-        if now is not None:
-            self.alerts.append(self.findings(now), commit)
+        first, now = batch.agg(F.min("now"), F.max("now")).first()
+        if now is None:
+            return
+        intervals = {self.staleness: self.cadence.freshness_sec, self.gaps: self.cadence.gap_sec}
+        if found := [check(now) for check, step in intervals.items() if now - now % step >= first]:
+            self.alerts.append(reduce(DataFrame.unionByName, found), commit)
 
-    def findings(self, now: int) -> DataFrame:
-        """The notifications that the store calls for at `now`."""
+    def gaps(self, now: int) -> DataFrame:
+        """The notification, if any, that the gap check calls for at `now`."""
         if not self.store.metrics.exists():
-            return self._staleness(self.spark.range(0).toDF("dep_ts"), now)
+            return self.staleness(now).limit(0)
         departures = self.store.departures.read()
         alerts = stored_gap_alerts(departures, self.store.metrics.read(), now, self.check)
         lines = digest(alerts.withColumnRenamed("seq", "row_id"), self.check)
-        return self._staleness(departures, now).unionByName(digest_notification(lines, now))
+        return digest_notification(lines, now)
 
-    def _staleness(self, departures: DataFrame, now: int) -> DataFrame:
-        # Only a stale store has to be searched further back than the threshold.
-        fresh = departing_since(departures, now - self.threshold_min * MINUTE)
-        newest = newest_at(departures if fresh.isEmpty() else fresh, [now])
-        checked = with_verdict(newest, self.threshold_min)
+    def staleness(self, now: int) -> DataFrame:
+        """The notification, if any, that the freshness check calls for at `now`."""
+        table = self.store.departures
+        departures = table.read() if table.exists() else self.spark.range(0).toDF("dep_ts")
+        checked = with_verdict(newest_at(departures, [now]), self.threshold_min)
         return notifications(checked, "freshness", F.col("message"))

@@ -97,7 +97,8 @@ class ServiceSpells(MicroBatchJob):
         spans = pieces.groupBy(*PAIR).agg(
             F.min("first_dep_ts").alias("from_ts"), F.max("last_dep_ts").alias("to_ts")
         )
-        apart = F.try_subtract(F.greatest("first_dep_ts", "from_ts"), F.least("last_dep_ts", "to_ts"))
+        later_start = F.greatest("first_dep_ts", "from_ts")
+        apart = F.try_subtract(later_start, F.least("last_dep_ts", "to_ts"))
         spells = self.spells.read(commit, only=[day for day in stored if day >= first_date])
         return spells.join(spans, list(PAIR)).where(apart <= self.pause_sec).select(spells.columns)
 

@@ -51,3 +51,9 @@ def test_published_polls_are_ingested_once(spark, folders, tmp_path):
         Store(spark, store).contents().groupBy("sink").sum("row_count"),
         [("archive", messages), ("departures", listed), ("metrics", listed)],
     )
+
+
+def test_a_fresh_store_sends_nothing(spark, folders, tmp_path):
+    settings = ["--now", str(REPORT_CLOCK), "--out", str(tmp_path)]
+    cli.main(["run", "freshness_alert", folders["awkward"], *settings])
+    assert spark.read.parquet(f"{tmp_path}/alerts/freshness").isEmpty()

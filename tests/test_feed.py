@@ -85,7 +85,7 @@ def test_the_snapshot_time_is_the_bodys_own_of_any_type(spark):
     polls = [(n, 'a "b"', INSTANT, 200, json.dumps(body)) for n, body in enumerate(bodies)]
     messages = wrap_snapshots(spark.createDataFrame(polls * 2, SCHEMAS["feed_polls"])).collect()
     assert len(messages) == len(bodies)
-    for poll_id, key, snapshot_ts, text in messages:
+    for poll_id, key, snapshot_ts, text, _ in messages:
         body = bodies[poll_id]
         time = body.get("time", 99)
         sent = json.loads(text)
@@ -102,7 +102,8 @@ def test_salvaging_leaves_long_and_braced_texts_as_they_are(spark):
 
 
 def test_whatever_is_published_is_json(spark):
-    bodies = ['{"time":5}],"x":[1', f'{{"x": {DEEP}, "time": "5"}}', f'{{"{LONG_NAME}":1,"time":"5"}}']
+    members = [f'"x": {DEEP}', f'"{LONG_NAME}": 1']
+    bodies = ['{"time":5}],"x":[1', *(f'{{{member}, "time": "5"}}' for member in members)]
     polls = [(n, "s", INSTANT, 200, body) for n, body in enumerate(bodies)]
     messages = wrap_snapshots(spark.createDataFrame(polls, SCHEMAS["feed_polls"])).collect()
     sent = [(row.poll_id, json.loads(row.msg_value)["snapshot_ts"]) for row in messages]

@@ -68,3 +68,9 @@ def test_top_pairs_need_no_full_sort(spark, data_dir, plan_of):
 def test_a_lookback_skips_earlier_dates(spark, data_dir, plan_of):
     plan = plan_of(maintenance.lookback_departures(spark, data_dir))
     assert re.search(r"PartitionFilters: .*utc_date#\d+ >= 2025-11-02", plan)
+
+
+def test_only_the_writes_of_the_lookback_are_measured(spark, data_dir, plan_of):
+    plan = plan_of(reports.stored_headway_summary(spark, data_dir))
+    assert all("GreaterThanOrEqual" in line for line in re.findall(r"PushedFilters: .*", plan))
+    assert plan.index("Join type: LeftSemi") < plan.index("lag(dep_ts")

@@ -85,3 +85,9 @@ def test_a_lookback_can_be_filtered(spark, folders):
     recent = maintenance.lookback_departures(spark, data_dir, stations="hub", routes="red_subway")
     condition = "station_uri = 'hub' AND route_uri = 'red_subway'"
     assert_same_rows(recent, fetch(data_dir, f"{LOOKBACK_DEPARTURES} AND {condition}"))
+
+
+def test_different_checks_at_one_clock_each_notify_once(spark, folders, tmp_path):
+    for check in [GapCheck(stations="nowhere"), GapCheck(), GapCheck(1440), GapCheck()]:
+        reports.gap_alert_digest(spark, folders["awkward"], out=str(tmp_path), check=check)
+    assert AppendTable(spark, f"{tmp_path}/alerts/gap").read().count() == 2

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railbeat.functions.clock import DAY, HOUR
 from railbeat.model import PAIR
-from railbeat.plans import streams
+from railbeat.plans import feed_sql, streams
 from railbeat.plans.catalog import jobs, sql_of
 from railbeat.plans.common import REPORT_CLOCK
 from railbeat.plans.maintenance_sql import LATE_DEPARTURES
@@ -23,6 +23,7 @@ from railbeat.store import Store
 from railbeat.streaming.busiest import HeavyPairs
 from railbeat.streaming.carryover import CarriedMetrics
 from railbeat.streaming.checks import PeriodicChecks, StoreMonitor
+from railbeat.streaming.monitor import MonitoredStore
 from railbeat.streaming.service import HourlyHeadways
 from tests import awkward
 from tests.background import started_early
@@ -139,7 +140,63 @@ def test_the_monitor_notifies_although_no_data_arrives(spark, run, tmp_path):
 
 def test_the_monitor_reports_a_store_that_was_never_filled(spark, tmp_path):
     monitor = StoreMonitor(spark, str(tmp_path), Store(spark, str(tmp_path / "store")))
-    assert_same_rows(monitor.findings(5), [(5, "freshness", "There are no departures.")])
+    assert_same_rows(monitor.staleness(5), [(5, "freshness", "There are no departures.")])
+    assert monitor.gaps(5).isEmpty()
+
+
+@of_jobs("ingest_snapshots")
+def test_each_of_the_monitors_checks_has_its_own_cadence(spark, run, tmp_path):
+    monitor = StoreMonitor(spark, str(tmp_path), Store(spark, run.path))
+    minutes = [at + 60 * n for at in (REPORT_CLOCK, REPORT_CLOCK + 4 * DAY) for n in (1, 3, 5)]
+    for commit, now in enumerate(minutes):
+        monitor.process(spark.range(now - 59, now + 1).toDF("now"), commit)
+    sent = monitor.alerts.read().select("check_ts", "kind")
+    assert_same_rows(sent, [(minutes[2], "gap"), (minutes[4], "freshness")])
+
+
+@of_jobs("reports_from_store")
+@pytest.mark.parametrize("report", ["stored_headway_summary", "stored_gap_alerts"])
+def test_reports_on_a_store_read_only_its_recent_metrics(spark, run, report, capsys):
+    jobs()[report](spark, run.path).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "headway_mins:double" in plan and "lag(" not in plan
+    assert re.search(r"PartitionFilters: .*utc_date#\d+ >= 2025-11-0[23]", plan)
+
+
+@of_jobs("monitor_live_store")
+def test_due_checks_are_logged_as_the_stream_advances_and_notified_once(spark, run):
+    job = MonitoredStore(spark, run.path, 0, 0)
+    for log in (job.freshness, job.gap):
+        failed = [row[1:2] for row in run.result.rows if row.check_name == log.name and not row.ok]
+        assert failed and len(log.results.commits()) > 2
+        assert_same_rows(log.alerts.read().select("check_ts"), failed)
+
+
+@of_jobs("feed_to_consumers")
+def test_the_live_views_follow_the_published_topic(run):
+    def on_topic(sql):
+        topic = f"""WITH snapshot_messages AS (
+            SELECT * REPLACE (encode(msg_value) AS msg_value)
+            FROM read_parquet('{run.path}/topic/commit=*/*.parquet'))"""
+        return fetch(run.path, f"{topic} {sql}")
+
+    published = fetch(run.result.data_dir, f"SELECT poll_id FROM ({feed_sql.PUBLISH_SNAPSHOTS})")
+    place = "row_number() OVER (PARTITION BY partition_id ORDER BY broker_ts, poll_id) - 1"
+    numbered = on_topic(f"SELECT poll_id FROM snapshot_messages QUALIFY msg_offset = {place}")
+    assert run.crashes > 0
+    assert_same_rows(numbered, published)
+
+    views = [
+        dict(on_topic(f"SELECT station_uri, count(*) FROM ({sql_of(STREAMS[name])}) GROUP BY 1"))
+        for name in ("stream_dedup_departures", "stream_departure_board", "stream_feed_silences")
+    ]
+    stations = on_topic(
+        """SELECT msg_key, count(*), partition_id, min(msg_offset), max(msg_offset)
+        FROM snapshot_messages GROUP BY ALL"""
+    )
+    assert all(views)
+    expected = [(*row, *(view.get(row[0], 0) for view in views)) for row in stations]
+    assert_same_rows(run.result.rows, expected)
 
 
 @of_jobs("stream_metrics_carryover")

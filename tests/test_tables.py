@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from railbeat.functions.clock import DAY
+from railbeat.functions.clock import DAY, HOUR
 from railbeat.headways.metrics import headway_metrics
 from railbeat.maintenance.refresh import refresh_metrics
+from railbeat.maintenance.retention import RetainedDepartures
 from railbeat.plans.catalog import jobs, sql_of
+from railbeat.plans.common import REPORT_CLOCK, departures
 from railbeat.sources.dated import DATE, with_date
 from railbeat.sources.folders import materialize
 from railbeat.sources.tables import AppendTable, VersionedTable
@@ -77,6 +79,24 @@ def test_a_refresh_rewrites_only_the_days_that_a_late_row_affects(spark, tmp_pat
     assert rewritten == {date(1970, 1, day).isoformat() for day in (3, 4, 5)}
 
 
+def test_an_interrupted_expiry_is_finished_and_changes_no_recent_metric(
+    spark, folders, tmp_path, monkeypatch
+):
+    rows, cutoff = departures(spark, folders["awkward"]), REPORT_CLOCK - HOUR
+    tables = RetainedDepartures(spark, str(tmp_path))
+    tables.expire(rows.where("row_id % 2 = 0"), cutoff - 2 * DAY)
+    with monkeypatch.context() as patch:
+        patch.setattr(tables.live, "write", lambda *_: None)
+        tables.expire(rows, cutoff - DAY)
+    tables.expire(rows, cutoff)
+
+    live = tables.live.read()
+    assert_same_rows(live.unionByName(tables.history.read().drop(DATE)), rows.collect())
+    assert live.count() < rows.count() / 3
+    kept, whole = (headway_metrics(own).where(F.col("dep_ts") >= cutoff) for own in (live, rows))
+    assert_same_rows(kept, whole.collect())
+
+
 def of_jobs(*names):
     return pytest.mark.parametrize("job", names)
 
@@ -112,6 +132,7 @@ def out(reruns, job):
     "quarantine_messages",
     "rebuild_metrics_from_archive",
     "lookback_departures",
+    "expire_departures",
     "refresh_metrics",
 )
 def test_a_second_run_gives_the_same_result(job, second):
