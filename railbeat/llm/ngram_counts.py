@@ -16,7 +16,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from railbeat.llm.arrays import Ragged, chain, offsets_of, pack, runs, unpack
@@ -28,10 +28,11 @@ UNCOUNTED, KEPT, DELETED = range(3)
 
 BLOCK_TOKENS = 1_500_000
 
+_MOST_TASKS = 1 << 17
 _START, _END = 1, 2
 _BLOCK = "role INT, lengths ARRAY<BIGINT>, size BIGINT, vocabulary BINARY, tokens BINARY"
 _REQUEST = "shard BIGINT, block BIGINT, role BIGINT, steps BINARY, counts BINARY"
-_ANSWER = "shard BIGINT, block BIGINT, counted BINARY, kept BINARY, types BIGINT"
+_ANSWER = "shard INT, block BIGINT, counted BINARY, kept BINARY, types BIGINT"
 
 
 def _pack_sorted(keys: np.ndarray) -> bytes:
@@ -138,6 +139,19 @@ def _counts_at_tokens(tokens: Ragged, answers: pa.Table, order: int, column: str
     return counts[np.unique(_ngrams(tokens, order), return_inverse=True)[1]]
 
 
+def _closely_numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Close the gaps that `monotonically_increasing_id` leaves between tasks; count the blocks."""
+    task, place = F.shiftright("block", 33), F.col("block") % (1 << 33)
+    stride, count = blocks.agg(F.max(place) + 1, F.count("*")).first()
+    return blocks.withColumn("block", task * (stride or 0) + place), count
+
+
+def _task_for_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by `number`. Each group fills a task, so they are dealt out in turn and not hashed."""
+    rows = rows.withColumn(number, F.col(number).cast("int"))
+    return rows.repartitionById(min(max(count, 1), _MOST_TASKS), F.col(number)).groupBy(number)
+
+
 @dataclass(frozen=True)
 class Size:
     """How much text was counted."""
@@ -168,12 +182,13 @@ class NgramCounts:
         self.id_type = rows.schema["id"].dataType.simpleString()
         schema = f"ids ARRAY<{self.id_type}>, {_BLOCK}"
         blocks = rows.mapInArrow(partial(_blocks, block_tokens), schema)
-        self._blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+        blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+        self._blocks, self._block_count = _closely_numbered(blocks)
 
-        per_role = self._blocks.groupBy("role").agg(F.sum(F.size("lengths")), F.sum("size"))
+        per_role = blocks.groupBy("role").agg(F.sum(F.size("lengths")), F.sum("size"))
         self._sizes = {role: Size(*size) for role, *size in per_role.collect()}
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        shards = max(4 * cores, self.size(UNCOUNTED, KEPT, DELETED).tokens // block_tokens)
+        shards = max(cores, self.size(UNCOUNTED, KEPT, DELETED).tokens // block_tokens)
 
         answers = [self._exchange(n, shards) for n in range(1, order + 1)]
         self._answers = reduce(DataFrame.union, answers)
@@ -181,7 +196,7 @@ class NgramCounts:
 
     def _exchange(self, order: int, shards: int) -> DataFrame:
         requests = self._blocks.drop("ids").mapInArrow(partial(_requests, order, shards), _REQUEST)
-        answers = requests.groupBy("shard").applyInArrow(_answers, _ANSWER)
+        answers = _task_for_each(requests, "shard", shards).applyInArrow(_answers, _ANSWER)
         return staged(answers.withColumn("order", F.lit(order)))
 
     def size(self, *roles: int) -> Size:
@@ -214,5 +229,5 @@ class NgramCounts:
             return compute(CountedBlock(block["ids"][0].values, tokens, counts, corpus))
 
         answers = self._answers.select("block", "order", "shard", column).dropna()
-        paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return paired.applyInArrow(with_counts, schema)
+        own, told = (_task_for_each(rows, "block", self._block_count) for rows in (blocks, answers))
+        return own.cogroup(told).applyInArrow(with_counts, schema)
