@@ -27,14 +27,14 @@ def labelled_examples(
         .orderBy(F.xxhash64("id"), "id")
         .limit(most)
     )
+    ayes, noes = (
+        F.size(F.collect_set(F.when(F.round("label") == vote, F.col("id")))) for vote in (1, 0)
+    )
     return staged(
         docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
         .join(F.broadcast(chosen), "id")
         .withColumn("text", valid_text("text"))
-        .withColumn("example", F.xxhash64("text"))
-        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "example")
-        .dropDuplicates(["example", "id"])
-        .groupBy("example")
-        .agg(F.first("text").alias("text"), F.round(F.avg("label")).cast("int").alias("label"))
+        .groupBy(F.xxhash64("text").alias("example"))
+        .agg(F.first("text").alias("text"), (ayes >= noes).cast("int").alias("label"))
         .where(F.col("text").rlike(r"\S"))
     )
