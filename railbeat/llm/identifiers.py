@@ -147,6 +147,7 @@ def _phone_form(value: str) -> str:
 # A number starts and ends where no word, and no longer dotted or dashed number, goes on.
 _START = r"(?<!\d[.\-/])"
 _END = r"(?!\w|[.\-/]\d)"
+_MAILBOX = r"[\w.%+\-À-ɏ]"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)"
 
@@ -154,8 +155,8 @@ _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)"
 KINDS = (
     Kind(
         "email",
-        r"(?<![\w.%+-])",
-        r"[\w.%+-]+@[A-Za-z\d-]+(?:\.[A-Za-z\d-]+)*\.[A-Za-z]{2,}",
+        rf"(?<!{_MAILBOX})",
+        rf"{_MAILBOX}+@[A-Za-z\d-]+(?:\.[A-Za-z\d-]+)*\.[A-Za-z]{{2,}}",
         bool,
         _address,
     ),
@@ -163,7 +164,7 @@ KINDS = (
     Kind(
         "secret",
         rf"""{_SECRET_NAME}["']? ?(?:= ?["']?|: ?(?:["']|(?=[A-Za-z]*\d)))""",
-        r"[\w+/-]{8,}(?![\w.%+/-]*@)",
+        r"""[^\s"'&;,]{7,}\w""",
         bool,
         partial(_characters, classes=_HEXADECIMAL_CLASSES),
     ),
