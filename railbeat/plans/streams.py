@@ -3,13 +3,16 @@
 A job keeps its tables and checkpoint in a folder of its own under `out`, and resumes when it is
 called with the same `out` again. Jobs that take rows in any order stream the table's files as they
 lie, and the others get a replay in order of arrival. `batches` asks for a replay of that many
-micro-batches; it never affects a result. To follow a live source, start the job's class directly.
+micro-batches. That never affects what a job returns, though ingest measures its stored metrics
+batch by batch. To follow a live source, start the job's class directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from itertools import pairwise
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,9 +100,8 @@ def feed_to_consumers(
 
     log = polls(spark, data_dir)
     cuts = even_cuts(log, "polled_at", batches or batches_needed(spark, data_dir, "feed_polls"))
-    so_far = [log.where(F.col("polled_at") < F.timestamp_seconds(F.lit(cut))) for cut in cuts]
-    for logged in [*so_far, log]:
-        publish(logged, topic, skipped)
+    for start, end in pairwise([-inf, *cuts, inf]):
+        publish(log.where(F.unix_seconds("polled_at").between(start, end - 1)), topic, skipped)
         for consumer in (sightings, board, silences):
             consumer.start(folder_stream(spark, topic.folder.path)).awaitTermination()
 

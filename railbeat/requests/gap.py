@@ -21,6 +21,7 @@ from railbeat.functions.exact import least_reaching
 from railbeat.headways.metrics import recent_with_history, scorable_metrics
 from railbeat.model import PAIR
 from railbeat.operators.dominance import dominated_weight
+from railbeat.operators.joins import join_salted
 from railbeat.operators.skew import HotKeys
 from railbeat.parameters import GAP_FACTOR, GAP_LOOKBACK, TOP_N, Z_LIMIT, GapCheck
 from railbeat.reports.gap_alerts import busiest, is_alert, times_mean
@@ -108,7 +109,7 @@ def _questions(asked: DataFrame, top_pairs: DataFrame, rows: DataFrame) -> DataF
     narrow = (
         listed.where(has_stations & has_routes)
         .withColumn("station", F.explode("stations"))
-        .join(known, "station")
+        .transform(join_salted, known, ["station"], "request_id")
         .where(F.array_contains("routes", F.col("route")))
         .withColumn("scope", scope(F.col("station"), F.col("route")))
     )

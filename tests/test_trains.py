@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from railbeat.plans.common import departures
 from railbeat.trains.journeys import train_runs
 from railbeat.trains.revisions import resolve_trains
 from tests.compare import assert_same_rows
@@ -120,3 +121,9 @@ def test_a_gap_is_traced_to_where_the_train_was_held(line):
     origins = {stop.station_uri: stop.gap_origin_uri for stop in line[HELD_RUN]}
     assert origins == {"west": None, "mill": None, "park": "park", "dock": "park", "east": "park"}
     assert line[HELD_RUN][2].gap_growth_sec == pytest.approx(HOLD_SEC, abs=40)
+
+
+def test_few_of_the_given_departures_are_left_in_runs_of_their_own(spark, folders):
+    runs = train_runs(departures(spark, folders["sf0.01"]))
+    stops = Counter(row.run_id for row in runs.collect())
+    assert Counter(stops.values())[1] < 0.03 * stops.total()
