@@ -7,6 +7,8 @@ through all of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from railbeat.llm.frames import staged
 from railbeat.llm.inputs import documents, table
 from railbeat.llm.jobs import PACKING_TOKENIZER
 from railbeat.llm.near_duplicates import near_duplicate_groups
-from railbeat.llm.packing import cut_into_pieces, pack_pieces
+from railbeat.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from railbeat.llm.pretokens import tokenizer_path
 from railbeat.llm.pseudonyms import pseudonymise, session_key
 from railbeat.llm.quality import QualityClassifier
+from railbeat.session import cluster_session
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -87,3 +90,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline under `spark-submit`, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of the input tables")
+    parser.add_argument("out", help="new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(cluster_session(), options.data)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
