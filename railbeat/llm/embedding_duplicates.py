@@ -1,9 +1,10 @@
 """Groups of near-duplicate embeddings, by an exact subspace pigeonhole join.
 
-Equal vectors become one node. For each block of rotated coordinates, nodes are shuffled to the
-cells of a grid and range-joined there, and the pairs in range are verified on the full vectors. A
-pair belongs to the first block that finds it, so the union of all blocks needs no deduplication and
-only counts and spanning edges leave a task. A cell too large for a task is cut into tiles.
+Equal vectors become one node. For each block of rotated coordinates, those few coordinates are
+shuffled to the cells of a grid and range-joined there; a cell too large for a task is cut into
+tiles. Only the nodes that have a candidate in a tile send it their full vector, to be verified.
+A pair belongs to the first block that finds it, so the union of all blocks needs no deduplication,
+and only counts and spanning edges ever leave a task.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.llm.frames import Shared, staged
-from railbeat.llm.groups import named_by_first, with_verdict
+from railbeat.llm.groups import named_by_first, with_kept
 from railbeat.llm.subspaces import MAX_AXES, Cliques, Subspaces, by_dimensions
 from railbeat.operators.components import connected_components, lowest_connected
 
 _SPACE = ("label", "dimensions")
 _CELL = (*_SPACE, "block", "cell")
+_TILE = (*_CELL, "low", "high")
+_ENTRY = "block BIGINT, point BINARY, cell BIGINT, guest BIGINT"
 _PROBED_NODES = 2048
 _CROWD_IN_PROBE = 8
 
@@ -55,10 +58,18 @@ def _enter_cells(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for places, matrix in by_dimensions(batch["vector"]):
-            for block, (rows, cells, guest) in enumerate(subspaces.value.cells(matrix, axes)):
-                entries = batch.drop_columns("vector").take(places[rows])
-                added = {"block": np.full(len(rows), block), "cell": cells, "guest": guest}
-                yield pa.record_batch({**dict(zip(entries.schema.names, entries.columns)), **added})
+            for block, entered in enumerate(subspaces.value.cells(matrix, axes)):
+                rows, points, cells, guest = entered
+                nodes = batch.drop_columns("vector").take(places[rows])
+                yield pa.record_batch(
+                    {
+                        **dict(zip(nodes.schema.names, nodes.columns)),
+                        "block": np.full(len(rows), block),
+                        "point": list(map(bytes, points)),
+                        "cell": cells,
+                        "guest": guest,
+                    }
+                )
 
 
 def _entries(nodes: DataFrame, subspaces: Shared[Subspaces], tile_rows: int) -> DataFrame:
@@ -66,7 +77,7 @@ def _entries(nodes: DataFrame, subspaces: Shared[Subspaces], tile_rows: int) ->
     largest = nodes.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0
     axes = min((largest // tile_rows).bit_length(), MAX_AXES)
     described = nodes.select("node", *_SPACE, "clique", "vector")
-    schema = f"{described.drop('vector').schema.toDDL()}, block BIGINT, cell BIGINT, guest BIGINT"
+    schema = f"{described.drop('vector').schema.toDDL()}, {_ENTRY}"
     return staged(described.mapInArrow(partial(_enter_cells, subspaces, axes), schema))
 
 
@@ -89,7 +100,7 @@ def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     return (
         entries.join(layouts, list(_CELL))
         .withColumn("part", F.pmod(F.xxhash64("node"), choices))
-        .select("node", "guest", *_CELL, own, F.explode("parts").alias("other"))
+        .select("node", "point", "guest", *_CELL, own, F.explode("parts").alias("other"))
         .where("own.clique = 0 OR own.clique != other.clique")
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
         .withColumn("upper", F.col("own") == F.col("high"))
@@ -98,23 +109,49 @@ def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _link_tile(subspaces: Shared[Subspaces], tile: pa.Table) -> pa.Table:
-    """For each linked node of a tile, how many vectors it links with and one that it leads to."""
-    nodes, copies, guest = (tile[name].to_numpy() for name in ("node", "copies", "guest"))
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two parts, and which of their pairs are this tile's to compare."""
     lower, upper = (np.flatnonzero(tile[side].to_numpy()) for side in ("lower", "upper"))
-    ((_, matrix),) = by_dimensions(tile["vector"].combine_chunks())
+    guest = tile["guest"].to_numpy().astype(np.uint8)
+    own = guest[lower, None] & guest[upper] == 0
+    return lower, upper, np.triu(own, 1) if np.array_equal(lower, upper) else own
+
+
+def _range_join_tile(subspaces: Shared[Subspaces], tile: pa.Table) -> pa.Table:
+    """The entries of a tile that have another in range."""
+    points = np.frombuffer(b"".join(tile["point"].to_numpy()), np.float32).reshape(len(tile), -1)
+    lower, upper, own = _sides(tile)
+    own &= subspaces.value.candidates(points[lower], points[upper], tile["dimensions"][0].as_py())
+    return tile.take(np.union1d(lower[own.any(axis=1)], upper[own.any(axis=0)]))
 
-    allowed = guest[lower, None].astype(np.uint8) & guest[upper].astype(np.uint8) == 0
-    if np.array_equal(lower, upper):
-        allowed = np.triu(allowed, 1)
-    a, b = subspaces.value.links(matrix[lower], matrix[upper], tile["block"][0].as_py(), allowed)
-    a, b = lower[a], upper[b]
+
+def _verify_tile(subspaces: Shared[Subspaces], tile: pa.Table) -> pa.Table:
+    """For each linked node of a tile, how many vectors it links with and one that it leads to."""
+    nodes, copies = (tile[name].to_numpy() for name in ("node", "copies"))
+    ((_, matrix),) = by_dimensions(tile["vector"].combine_chunks())
+    lower, upper, own = _sides(tile)
+    own &= subspaces.value.links(matrix[lower], matrix[upper], tile["block"][0].as_py())
+    a, b = (side[places] for side, places in zip((lower, upper), np.nonzero(own)))
 
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
     roots, linked = nodes[lowest_connected(a, b, len(tile))], links > 0
     return pa.table({"a": nodes[linked], "b": roots[linked], "links": links[linked].astype(int)})
 
 
+def _join(nodes: DataFrame, subspaces: Shared[Subspaces], tile_rows: int) -> DataFrame:
+    """Rows that say that node `a` has so many `links` in one tile, which lead to node `b`."""
+    tiles = _tiles(_entries(nodes, subspaces, tile_rows), tile_rows)
+    # Left to itself, Spark would keep all tiles of a cell in the task that made them.
+    apart = tiles.repartition(*_TILE).groupBy(*_TILE)
+    candidates = apart.applyInArrow(lambda tile: _range_join_tile(subspaces, tile), tiles.schema)
+    return staged(
+        staged(candidates.drop("point"))
+        .join(nodes.select("node", "copies", "vector"), "node")
+        .groupBy(*_TILE)
+        .applyInArrow(lambda tile: _verify_tile(subspaces, tile), "a LONG, b LONG, links LONG")
+    )
+
+
 def similar_vector_groups(
     vectors: DataFrame,
     min_cosine: float = 0.98,
@@ -139,12 +176,7 @@ def similar_vector_groups(
     rows = vectors.select(key, vector, label or F.lit(0)).toDF("id", "vector", "label")
     nodes = _nodes(rows, min_cosine)
     subspaces = Shared(vectors.sparkSession, Subspaces(min_cosine, block_width))
-    found = staged(
-        _tiles(_entries(nodes, subspaces, tile_rows), tile_rows)
-        .join(nodes.select("node", "copies", "vector"), "node")
-        .groupBy(*_CELL, "low", "high")
-        .applyInArrow(lambda tile: _link_tile(subspaces, tile), "a BIGINT, b BIGINT, links BIGINT")
-    )
+    found = _join(nodes, subspaces, tile_rows)
 
     ball = [*_SPACE, "clique"]
     totals = [F.sum("copies").alias("in_clique"), F.min("node").alias("hub")]
@@ -160,5 +192,5 @@ def similar_vector_groups(
         .join(members, "node", "left")
         .select("label", "vector", "component_id", n_links.alias("n_links"))
     )
-    grouped = with_verdict(rows.join(per_vector, ["label", "vector"], "left")).fillna(0, "n_links")
+    grouped = with_kept(rows.join(per_vector, ["label", "vector"], "left")).fillna(0, "n_links")
     return grouped.select(F.col("id").alias(key), "n_links", "component_id", "kept")

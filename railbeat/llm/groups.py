@@ -17,7 +17,7 @@ def named_by_first(components: DataFrame, nodes: DataFrame) -> DataFrame:
     return named.withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
-def with_verdict(rows: DataFrame) -> DataFrame:
+def with_kept(rows: DataFrame) -> DataFrame:
     """Make rows without a `component_id` their own group; `kept` marks the `id` that names it."""
     rows = rows.withColumn("component_id", F.coalesce("component_id", "id"))
     return rows.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))

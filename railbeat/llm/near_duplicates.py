@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.llm.frames import Fields, Shared, map_texts, staged, with_fields
-from railbeat.llm.groups import named_by_first, with_verdict
+from railbeat.llm.groups import named_by_first, with_kept
 from railbeat.llm.minhash import CirculantMinHash, shingle_sets
 from railbeat.llm.prefix_filter import possible_pairs, similar_enough
 from railbeat.operators.components import connected_components
@@ -142,6 +142,6 @@ def near_duplicate_groups(
     nodes = _distinct_sets(sketches)
     named = named_by_first(_components(rows, nodes, shingle_words, min_percent), nodes)
     grouped = sketches.join(staged(named.select("digest", "component_id")), "digest", "left")
-    return with_verdict(grouped).select(
+    return with_kept(grouped).select(
         F.col("id").alias(key), "n_shingles", "component_id", "kept"
     )

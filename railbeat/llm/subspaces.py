@@ -19,6 +19,7 @@ MAX_AXES = 8
 _CELL_WIDTH_IN_RADII = 4
 _NARROWEST_CELL = 1 / 64
 _ROUNDING = 1e-12
+_SINGLE_ROUNDING = 1e-6
 
 
 def by_dimensions(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -62,7 +63,7 @@ class Subspaces:
         return (2 - 2 * self.min_cosine) * block.shape[1] / dimensions + _ROUNDING
 
     def cells(self, matrix: np.ndarray, axes: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each block, entries (row, cell, guest) in a grid over its first `axes` coordinates.
+        """For each block, entries (row, point, cell, guest) in a grid over its first `axes` axes.
 
         A row is entered in its own cell, and as a guest in the lower ones within its reach. `guest`
         has a bit for each axis on which it stepped down. A pair in range meets in exactly one cell
@@ -79,26 +80,25 @@ class Subspaces:
                 cells = cells * 256 + home
                 rows, cells = np.append(rows, rows[near]), np.append(cells, cells[near] - 1)
                 guest = np.append(guest, guest[near] | 1 << axis)
-            yield rows, cells, guest
-
-    def links(
-        self, left: np.ndarray, right: np.ndarray, block: int, allowed: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Of the `allowed` pairs of rows, the close ones whose first block in range is `block`."""
-        blocks = list(zip(self.blocks(left), self.blocks(right)))
-
-        def in_range(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-            closeness = 2 * ours @ theirs.T
-            closeness -= (theirs**2).sum(axis=1)
-            return closeness >= (ours**2).sum(axis=1)[:, None] - self._budget(ours, left.shape[1])
-
-        found = allowed & in_range(*blocks[block])
-        rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-        found = found[np.ix_(rows, columns)]
-        for ours, theirs in blocks[:block]:
-            found &= ~in_range(ours[rows], theirs[columns])
-        a, b = np.nonzero(found & (cosines(left[rows], right[columns]) >= self.min_cosine))
-        return rows[a], columns[b]
+            yield rows, block[rows].astype(np.float32), cells, guest
+
+    def _in_range(
+        self, ours: np.ndarray, theirs: np.ndarray, dimensions: int, slack: float = 0.0
+    ) -> np.ndarray:
+        closeness = 2 * ours @ theirs.T
+        closeness -= (theirs**2).sum(axis=1)
+        return closeness >= (ours**2).sum(axis=1)[:, None] - self._budget(ours, dimensions) - slack
+
+    def candidates(self, left: np.ndarray, right: np.ndarray, dimensions: int) -> np.ndarray:
+        """Which pairs of a block's points may be in range, given that they were rounded."""
+        return self._in_range(left.astype(float), right.astype(float), dimensions, _SINGLE_ROUNDING)
+
+    def links(self, left: np.ndarray, right: np.ndarray, block: int) -> np.ndarray:
+        """Which pairs of full vectors are close, and have `block` as their first one in range."""
+        found = cosines(left, right) >= self.min_cosine
+        for number, pair in enumerate(zip(self.blocks(left)[: block + 1], self.blocks(right))):
+            found &= self._in_range(*pair, left.shape[1]) == (number == block)
+        return found
 
 
 class Cliques:

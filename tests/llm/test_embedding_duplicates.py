@@ -68,11 +68,12 @@ def test_every_close_pair_is_found_in_exactly_one_cell_of_one_block(axes):
     random = np.random.default_rng(15)
     matrix = np.vstack([_cloud(random, 4, 0.14, 64) for _ in range(100)]).astype(float)
     subspaces, found = Subspaces(0.98, 8), []
-    for block, (rows, cells, guest) in enumerate(subspaces.cells(matrix, axes)):
+    for block, (rows, points, cells, guest) in enumerate(subspaces.cells(matrix, axes)):
         for cell in np.unique(cells):
-            own, guests = rows[cells == cell], guest[cells == cell]
-            allowed = (guests[:, None] & guests == 0) & (own[:, None] < own)
-            a, b = subspaces.links(matrix[own], matrix[own], block, allowed)
+            own, near, guests = (column[cells == cell] for column in (rows, points, guest))
+            pairs = (guests[:, None] & guests == 0) & (own[:, None] < own)
+            pairs &= subspaces.candidates(near, near, 64)
+            a, b = np.nonzero(pairs & subspaces.links(matrix[own], matrix[own], block))
             found += zip(own[a], own[b])
     wanted = list(zip(*np.nonzero(np.triu(cosines(matrix, matrix) >= 0.98, 1))))
     assert 100 < len(wanted) < 500 and sorted(found) == wanted
