@@ -14,7 +14,7 @@ from railbeat.llm.frames import staged
 
 def similar_enough(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether sets of these sizes and this overlap have a Jaccard similarity of `percent`."""
-    return 100 * overlap.cast("long") >= percent * (size.cast("long") + other_size - overlap)
+    return (100 + percent) * overlap.cast("long") >= percent * (size.cast("long") + other_size)
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
