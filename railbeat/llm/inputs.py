@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 from railbeat.sources.inputs import spread_if_small, table_path
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all the columns that it has."""
+    """A table with all the columns that it has.
+
+    Unless the session sizes them, its batches for Python workers become 4 MB from here on. Both
+    sides hold several copies of a batch outside the heap, and larger ones are no faster.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
     return spark.read.parquet(table_path(data_dir, name))
 
 
