@@ -73,6 +73,16 @@ def test_held_out_labels_are_predicted(spark, given, job, label, fold, folds, ac
     assert np.mean([row.predicted == row[label] for row in judged]) > accuracy
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.benchmark_contamination, jobs.token_counts, jobs.pseudonymised_documents]
+)
+def test_a_map_side_job_reads_two_columns_and_calls_python_once(spark, given, job, capsys):
+    job(spark, given).explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+    assert plan.count("ArrowEvalPython") == 1 and "hashpartitioning" not in plan
+
+
 def test_the_language_model_beats_the_unigram_one_on_held_out_documents(spark, given):
     held_out = jobs.language_model_scores(spark, given).where("held_out")
     score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
