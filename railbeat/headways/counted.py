@@ -15,7 +15,7 @@ from railbeat.headways.rolling import hundredths
 from railbeat.model import PAIR
 from railbeat.operators.columns import computed_once
 from railbeat.operators.series import ITEMS, SERIES, block_of, pack
-from railbeat.sources.dated import departing_since
+from railbeat.sources.dated import departing_since, history_before
 
 
 def _headway(seconds: Column, weight: Column | int = 1) -> Column:
@@ -57,7 +57,7 @@ def counted_headways(
     first, last = F.element_at("times", 1).alias("first"), F.element_at("times", -1).alias("last")
     ends = blocks.select(*keys, first, last)
     if since is not None:
-        before = departures.where(F.col("dep_ts") < since).groupBy(*PAIR)
+        before = history_before(departures, since, depth=1).groupBy(*PAIR)
         ends = ends.unionByName(before.agg(F.max("dep_ts").alias("last")), allowMissingColumns=True)
     return (
         _within_blocks(blocks, keys)

@@ -17,7 +17,7 @@ from railbeat.headways.rolling import MEASURES, PER_PAIR, PER_WRITE, Rolling
 from railbeat.model import PAIR
 from railbeat.operators.ranking import first_per_group
 from railbeat.operators.skew import HotKeys
-from railbeat.sources.dated import departing_since
+from railbeat.sources.dated import departing_since, history_before
 
 # The columns of the departures that a metrics table keeps.
 METRIC_KEYS = ("row_id", *PAIR, "dep_ts", "snapshot_ts")
@@ -115,5 +115,5 @@ def last_rows(departures: DataFrame, rolling: Rolling = PER_PAIR) -> DataFrame:
 def recent_with_history(departures: DataFrame, since: int) -> DataFrame:
     """The id, pair and time of the rows from `since` on, and of the few needed to measure them."""
     columns = ["row_id", *PAIR, "dep_ts"]
-    history = last_rows(departures.where(F.col("dep_ts") < since).select(columns))
+    history = last_rows(history_before(departures, since, PER_PAIR.depth).select(columns))
     return departing_since(departures, since).select(columns).unionByName(history)

@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import DAY, HOUR, floor_div, utc_date
+from railbeat.model import PAIR
 from railbeat.operators.filters import is_one_of
 
 DATE = "utc_date"
 EPOCH_HOUR = "epoch_hour"
 
+# A search backwards through a dated table tries so many days before it reads all of them.
+_DAYS_BACK = (2, 16)
+
 
 def with_date(rows: DataFrame, seconds: str = "dep_ts") -> DataFrame:
     """Add the partition column; it is null where the time is."""
@@ -50,7 +54,21 @@ def departing_since(rows: DataFrame, since: int) -> DataFrame:
 
 def latest_dates(rows: DataFrame, now: int) -> DataFrame:
     """Rows that include the newest. A dated table is searched backwards from `now` for any."""
-    for days in (1, 8, 64) if DATE in rows.columns else ():
+    for days in _DAYS_BACK if DATE in rows.columns else ():
         if not (recent := departing_since(rows, now - days * DAY)).isEmpty():
             return recent
     return rows
+
+
+def history_before(rows: DataFrame, since: int, depth: int) -> DataFrame:
+    """Rows before `since` that include the last `depth` of every pair that departs from then on.
+
+    A table that is not dated gives all its earlier rows.
+    """
+    is_old = F.col("dep_ts") < since
+    lacking = (F.count_if(is_old) < depth) & (F.count_if(~is_old) > 0)
+    for days in _DAYS_BACK if DATE in rows.columns else ():
+        near = departing_since(rows, since - days * DAY)
+        if near.groupBy(*PAIR).agg(lacking.alias("lacking")).where("lacking").isEmpty():
+            return near.where(is_old)
+    return rows.where(is_old)

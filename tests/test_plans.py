@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from railbeat.feed.messages import flatten
-from railbeat.headways.metrics import METRIC_KEYS, headway_metrics
+from railbeat.functions.clock import DAY, HOUR
+from railbeat.headways.metrics import METRIC_KEYS, headway_metrics, recent_with_history
 from railbeat.operators.skew import HotKeys
 from railbeat.plans import headways, maintenance, reports
 from railbeat.plans.common import departures
+from railbeat.sources.dated import DATE, with_date
 from railbeat.sources.inputs import read_table
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -74,3 +78,21 @@ def test_only_the_writes_of_the_lookback_are_measured(spark, data_dir, plan_of):
     plan = plan_of(reports.stored_headway_summary(spark, data_dir))
     assert all("GreaterThanOrEqual" in line for line in re.findall(r"PushedFilters: .*", plan))
     assert plan.index("Join type: LeftSemi") < plan.index("lag(dep_ts")
+
+
+@pytest.mark.parametrize(("pause_days", "dates_read"), [(0, 3), (5, 17), (30, None)])
+def test_a_dated_table_is_read_back_only_as_far_as_needed(
+    spark, tmp_path, plan_of, pause_days, dates_read
+):
+    since = 40 * DAY
+    times = spark.range(0, since + DAY, HOUR).toDF("dep_ts")
+    paused = f"dep_ts BETWEEN {since - pause_days * DAY} AND {since - 1}"
+    names = ["dep_ts AS row_id", "'s' AS station_uri", "'r' AS route_uri"]
+    rows = times.where(f"NOT {paused}").selectExpr(*names, "dep_ts")
+    with_date(rows).coalesce(1).write.parquet(f"{tmp_path}/dated", partitionBy=DATE)
+
+    needed = recent_with_history(spark.read.parquet(f"{tmp_path}/dated"), since)
+    assert_same_rows(needed, recent_with_history(rows, since).collect())
+    limits = re.findall(r"PartitionFilters: .*>= (\d+-\d+-\d+)", plan_of(needed))
+    spans = sorted((date(1970, 2, 11) - date.fromisoformat(limit)).days for limit in limits)
+    assert spans == ([1, dates_read] if dates_read else [1])
