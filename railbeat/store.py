@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbeat.feed.messages import flatten
 from railbeat.headways.metrics import numbered_metrics
 from railbeat.model import SUBWAY
+from railbeat.operators.skew import NEVER_HOT_ROWS, HotKeys
 from railbeat.sources.dated import DATE, with_date
+from railbeat.sources.folders import cached
 from railbeat.sources.inputs import table_path
 from railbeat.sources.tables import AppendTable
 
 
+@contextmanager
+def _meanwhile(spark: SparkSession, write: Callable) -> Iterator[Callable]:
+    """Run a write beside the block, which gets a function to wait for it. Its failure is raised."""
+    with ThreadPoolExecutor(1) as thread:
+        written = thread.submit(inheritable_thread_target(spark)(write))
+        yield written.result
+        written.result()
+
+
 class Store:
     """Three tables that grow together. Their folder serves as the `data_dir` of the other jobs.
 
@@ -30,22 +45,27 @@ class Store:
     def add(self, messages: DataFrame, commit: int) -> None:
         """Archive stamped messages, flatten them, and measure their departures among themselves.
 
-        Each table is made from the commit just written to the one before, so the messages are read
-        once and parsed once. Repeating a commit completes only the writes that it lacks.
+        The messages are read once and parsed once, and the writes overlap. The archive is done
+        first, so the others can always be made from it. A repeated commit adds only what it lacks.
         """
-        self._derive(self.archive.append_with_ids(messages, "archive_id", commit), commit)
+        archive = partial(self.archive.append_with_ids, messages, "archive_id", commit)
+        with cached(messages), _meanwhile(messages.sparkSession, archive) as wait:
+            self._derive(messages, commit, wait)
 
-    def _derive(self, texts: DataFrame, commit: int) -> None:
-        listed = with_date(flatten(texts, self.suffixes, keep=["ingest_ts"]))
-        departures = self.departures.append_with_ids(listed, "row_id", commit)
-        self.metrics.append(with_date(numbered_metrics(departures)), commit)
+    def _derive(self, messages: DataFrame, commit: int, wait_for_archive: Callable) -> None:
+        with cached(with_date(flatten(messages, self.suffixes, keep=["ingest_ts"]))) as listed:
+            hot = HotKeys() if listed.count() <= NEVER_HOT_ROWS else None
+            wait_for_archive()
+            store = partial(self.departures.append_with_ids, listed, "row_id", commit)
+            with _meanwhile(messages.sparkSession, store):
+                self.metrics.append(with_date(numbered_metrics(listed, hot=hot)), commit)
 
     def settle(self) -> int:
         """Complete a commit that an earlier writer left unfinished, and return the next number."""
-        commit = self.archive.next_commit()
-        if commit and not self.metrics.has(commit - 1):
-            self._derive(self.archive.read_commit(commit - 1), commit - 1)
-        return commit
+        last = self.archive.next_commit() - 1
+        if last >= 0 and not (self.departures.has(last) and self.metrics.has(last)):
+            self._derive(self.archive.read_commit(last), last, wait_for_archive=lambda: None)
+        return last + 1
 
     def contents(self) -> DataFrame:
         """For each table and station, the number of rows and the range of their departure times."""

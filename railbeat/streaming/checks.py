@@ -117,7 +117,7 @@ class StoreMonitor(MicroBatchJob):
 
     def gaps(self, now: int) -> DataFrame:
         """The notification, if any, that the gap check calls for at `now`."""
-        if not self.store.metrics.exists():
+        if not (self.store.departures.exists() and self.store.metrics.exists()):
             return self.staleness(now).limit(0)
         departures = self.store.departures.read()
         alerts = stored_gap_alerts(departures, self.store.metrics.read(), now, self.check)
