@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ _OUTCOMES = {
     "published": "published",
 }
 
+_STRETCH = ["partition_id", "minute"]
+
 
 def _failure_reason() -> Column:
     status = F.col("status_code")
@@ -38,14 +42,17 @@ def with_outcome(polls: DataFrame) -> DataFrame:
     )
 
 
-def wrap_snapshots(polls: DataFrame) -> DataFrame:
+def wrap_snapshots(polls: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One keyed message per successful poll, with the body as its payload, byte for byte.
 
     The snapshot time is whatever the body gives as its time; the poller's clock steps in only when
-    the body has no such member.
+    the body has no such member. The columns `within`, in which the copies of a poll agree, are kept
+    and partition the result.
     """
-    answered = polls.where(F.col("status_code") == 200).dropDuplicates(["poll_id"])
-    good = with_outcome(answered).where(F.col("outcome") == "published")
+    answered = polls.where(F.col("status_code") == 200)
+    gathered = answered.repartition(*within) if within else answered
+    distinct = gathered.dropDuplicates([*within, "poll_id"])
+    good = with_outcome(distinct).where(F.col("outcome") == "published")
     time_json = F.coalesce(
         F.col("feed_time").cast("string"),
         member_text("body", "time"),
@@ -66,6 +73,7 @@ def wrap_snapshots(polls: DataFrame) -> DataFrame:
         F.col("time_json").try_cast("long").alias("snapshot_ts"),
         envelope.alias("msg_value"),
         F.col("polled_at").alias("broker_ts"),
+        *within,
     )
 
 
@@ -77,16 +85,14 @@ def _not_in(polls: DataFrame, table: AppendTable) -> DataFrame:
 
 def _with_offsets(messages: DataFrame, topic: AppendTable) -> DataFrame:
     """Number each partition's messages on from the topic's. Every minute is numbered on its own."""
-    stretch = ["partition_id", "minute"]
-    timed = messages.withColumn("minute", floor_div(F.unix_seconds("broker_ts"), MINUTE))
-    counted = timed.select(stretch)
+    counted = messages.select(_STRETCH)
     if topic.exists():
         counted = counted.union(topic.read().select("partition_id", F.lit(None)))
     earlier = F.sum("count").over(Window.partitionBy("partition_id").orderBy("minute"))
-    firsts = counted.groupBy(stretch).count().withColumn("first", earlier - F.col("count"))
-    place = F.row_number().over(Window.partitionBy(stretch).orderBy("broker_ts", "poll_id")) - 1
+    firsts = counted.groupBy(_STRETCH).count().withColumn("first", earlier - F.col("count"))
+    place = F.row_number().over(Window.partitionBy(_STRETCH).orderBy("broker_ts", "poll_id")) - 1
     offset = (F.col("first") + place).alias("msg_offset")
-    return timed.join(firsts, stretch).select(*messages.columns, offset)
+    return messages.join(firsts, _STRETCH).select(*messages.columns, offset).drop("minute")
 
 
 def publish(
@@ -98,8 +104,11 @@ def publish(
     polling. Polls that either table already has are passed over, so the job can be retried or given
     an overlapping log.
     """
-    partition = F.pmod(F.xxhash64("msg_key"), F.lit(partitions))
-    with cached(wrap_snapshots(_not_in(polls, topic)).withColumn("partition_id", partition)) as new:
+    stretch = {
+        "partition_id": F.pmod(F.xxhash64("station_uri"), F.lit(partitions)),
+        "minute": floor_div(F.unix_seconds("polled_at"), MINUTE),
+    }
+    with cached(wrap_snapshots(_not_in(polls, topic).withColumns(stretch), _STRETCH)) as new:
         topic.append(_with_offsets(new, topic))
     log = polls.select("poll_id", "station_uri", "polled_at", _failure_reason().alias("reason"))
     skipped.append(_not_in(_not_in(log.distinct(), topic), skipped))
