@@ -26,6 +26,7 @@ _SPACE = ("label", "dimensions")
 _CELL = (*_SPACE, "block", "cell")
 _TILE = (*_CELL, "low", "high")
 _ENTRY = "block BIGINT, point BINARY, cell BIGINT, guest BIGINT"
+_FOUND = "a BIGINT, b BIGINT, links BIGINT"
 _PROBED_NODES = 2048
 _CROWD_IN_PROBE = 8
 
@@ -109,46 +110,54 @@ def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two parts, and which of their pairs are this tile's to compare."""
+def _candidates(subspaces: Subspaces, tile: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """The pairs in range that are this tile's own, a few rows by a few columns at a time."""
+    points = np.frombuffer(b"".join(tile["point"].to_numpy()), np.float32).reshape(len(tile), -1)
     lower, upper = (np.flatnonzero(tile[side].to_numpy()) for side in ("lower", "upper"))
-    guest = tile["guest"].to_numpy().astype(np.uint8)
-    own = guest[lower, None] & guest[upper] == 0
-    return lower, upper, np.triu(own, 1) if np.array_equal(lower, upper) else own
+    guest, two_parts = tile["guest"].to_numpy().astype(np.uint8), not np.array_equal(lower, upper)
+    dimensions = tile["dimensions"][0].as_py()
+    for a, b, pairs in subspaces.candidates(points, lower, upper, dimensions):
+        pairs &= (guest[a, None] & guest[b] == 0) & (two_parts or a[:, None] < b)
+        rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+        if rows.any():
+            yield a[rows], b[columns], pairs[np.ix_(rows, columns)]
 
 
-def _range_join_tile(subspaces: Shared[Subspaces], tile: pa.Table) -> pa.Table:
+def _range_join_tile(subspaces: Subspaces, tile: pa.Table) -> pa.Table:
     """The entries of a tile that have another in range."""
-    points = np.frombuffer(b"".join(tile["point"].to_numpy()), np.float32).reshape(len(tile), -1)
-    lower, upper, own = _sides(tile)
-    own &= subspaces.value.candidates(points[lower], points[upper], tile["dimensions"][0].as_py())
-    return tile.take(np.union1d(lower[own.any(axis=1)], upper[own.any(axis=0)]))
+    paired = np.zeros(len(tile), bool)
+    for a, b, _ in _candidates(subspaces, tile):
+        paired[a] = paired[b] = True
+    return tile.filter(paired)
 
 
-def _verify_tile(subspaces: Shared[Subspaces], tile: pa.Table) -> pa.Table:
+def _verify_tile(subspaces: Subspaces, tile: pa.Table) -> pa.Table:
     """For each linked node of a tile, how many vectors it links with and one that it leads to."""
     nodes, copies = (tile[name].to_numpy() for name in ("node", "copies"))
     ((_, matrix),) = by_dimensions(tile["vector"].combine_chunks())
-    lower, upper, own = _sides(tile)
-    own &= subspaces.value.links(matrix[lower], matrix[upper], tile["block"][0].as_py())
-    a, b = (side[places] for side, places in zip((lower, upper), np.nonzero(own)))
-
-    links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-    roots, linked = nodes[lowest_connected(a, b, len(tile))], links > 0
-    return pa.table({"a": nodes[linked], "b": roots[linked], "links": links[linked].astype(int)})
+    links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for a, b, pairs in _candidates(subspaces, tile):
+        pairs &= subspaces.links(matrix[a], matrix[b], tile["block"][0].as_py())
+        links[a] += pairs @ copies[b]
+        links[b] += copies[a] @ pairs
+        rows, columns = np.nonzero(pairs & (root[a, None] != root[b]))
+        root = lowest_connected(root[a[rows]], root[b[columns]], len(tile))[root]
+    return pa.table({"a": nodes, "b": nodes[root], "links": links}).filter(links > 0)
 
 
 def _join(nodes: DataFrame, subspaces: Shared[Subspaces], tile_rows: int) -> DataFrame:
     """Rows that say that node `a` has so many `links` in one tile, which lead to node `b`."""
     tiles = _tiles(_entries(nodes, subspaces, tile_rows), tile_rows)
     # Left to itself, Spark would keep all tiles of a cell in the task that made them.
-    apart = tiles.repartition(*_TILE).groupBy(*_TILE)
-    candidates = apart.applyInArrow(lambda tile: _range_join_tile(subspaces, tile), tiles.schema)
+    candidates = staged(
+        tiles.repartition(*_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(lambda tile: _range_join_tile(subspaces.value, tile), tiles.schema)
+    )
     return staged(
-        staged(candidates.drop("point"))
-        .join(nodes.select("node", "copies", "vector"), "node")
+        candidates.join(nodes.select("node", "copies", "vector"), "node")
         .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _verify_tile(subspaces, tile), "a LONG, b LONG, links LONG")
+        .applyInArrow(lambda tile: _verify_tile(subspaces.value, tile), _FOUND)
     )
 
 
@@ -156,7 +165,7 @@ def similar_vector_groups(
     vectors: DataFrame,
     min_cosine: float = 0.98,
     block_width: int = 8,
-    tile_rows: int = 1024,
+    tile_rows: int = 16_384,
     key: str = "vec_id",
     vector: str = "embedding",
     label: str | None = "label",

@@ -18,6 +18,7 @@ MAX_AXES = 8
 
 _CELL_WIDTH_IN_RADII = 4
 _NARROWEST_CELL = 1 / 64
+_PAIRS_AT_ONCE = 1 << 17
 _ROUNDING = 1e-12
 _SINGLE_ROUNDING = 1e-6
 
@@ -43,6 +44,27 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _in_range(ours: np.ndarray, theirs: np.ndarray, budget: float) -> np.ndarray:
+    closeness = 2 * ours @ theirs.T
+    closeness -= (theirs**2).sum(axis=1)
+    return closeness >= (ours**2).sum(axis=1)[:, None] - budget
+
+
+def _range_join(
+    points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Halve the `left` rows as a k-d tree does; each half meets only the `right` ones near it."""
+    if not len(left):
+        return
+    low, high = points[left].min(axis=0), points[left].max(axis=0)
+    right = right[((points[right] - points[right].clip(low, high)) ** 2).sum(axis=1) <= budget]
+    if (len(left) - 1) * len(right) <= _PAIRS_AT_ONCE:
+        yield left, right, _in_range(points[left], points[right], budget)
+        return
+    for half in np.array_split(left[np.argsort(points[left, (high - low).argmax()])], 2):
+        yield from _range_join(points, half, right, budget)
+
+
 class Subspaces:
     """Blocks of `width` rotated coordinates, for finding pairs of at least `min_cosine`."""
 
@@ -82,22 +104,21 @@ class Subspaces:
                 guest = np.append(guest, guest[near] | 1 << axis)
             yield rows, block[rows].astype(np.float32), cells, guest
 
-    def _in_range(
-        self, ours: np.ndarray, theirs: np.ndarray, dimensions: int, slack: float = 0.0
-    ) -> np.ndarray:
-        closeness = 2 * ours @ theirs.T
-        closeness -= (theirs**2).sum(axis=1)
-        return closeness >= (ours**2).sum(axis=1)[:, None] - self._budget(ours, dimensions) - slack
+    def candidates(
+        self, points: np.ndarray, left: np.ndarray, right: np.ndarray, dimensions: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Range-join two lists of rows of a block's `points`, allowing for their rounding.
 
-    def candidates(self, left: np.ndarray, right: np.ndarray, dimensions: int) -> np.ndarray:
-        """Which pairs of a block's points may be in range, given that they were rounded."""
-        return self._in_range(left.astype(float), right.astype(float), dimensions, _SINGLE_ROUNDING)
+        Yields some left rows, some right rows, and a mask of the pairs of them that are in range.
+        """
+        budget = self._budget(points, dimensions) + _SINGLE_ROUNDING
+        return _range_join(points.astype(float), left, right, budget)
 
     def links(self, left: np.ndarray, right: np.ndarray, block: int) -> np.ndarray:
         """Which pairs of full vectors are close, and have `block` as their first one in range."""
         found = cosines(left, right) >= self.min_cosine
         for number, pair in enumerate(zip(self.blocks(left)[: block + 1], self.blocks(right))):
-            found &= self._in_range(*pair, left.shape[1]) == (number == block)
+            found &= _in_range(*pair, self._budget(pair[0], left.shape[1])) == (number == block)
         return found
 
 

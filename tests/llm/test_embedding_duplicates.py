@@ -66,17 +66,24 @@ def test_links_and_groups_are_those_of_all_pairs(spark, rows, settings):
 @pytest.mark.parametrize("axes", [0, 3, 8])
 def test_every_close_pair_is_found_in_exactly_one_cell_of_one_block(axes):
     random = np.random.default_rng(15)
-    matrix = np.vstack([_cloud(random, 4, 0.14, 64) for _ in range(100)]).astype(float)
+    matrix = np.vstack([_cloud(random, 4, 0.14, 64) for _ in range(400)]).astype(float)
     subspaces, found = Subspaces(0.98, 8), []
     for block, (rows, points, cells, guest) in enumerate(subspaces.cells(matrix, axes)):
         for cell in np.unique(cells):
-            own, near, guests = (column[cells == cell] for column in (rows, points, guest))
-            pairs = (guests[:, None] & guests == 0) & (own[:, None] < own)
-            pairs &= subspaces.candidates(near, near, 64)
-            a, b = np.nonzero(pairs & subspaces.links(matrix[own], matrix[own], block))
-            found += zip(own[a], own[b])
+            own = np.flatnonzero(cells == cell)
+            for a, b, pairs in subspaces.candidates(points, own, own, 64):
+                pairs &= (guest[a, None] & guest[b] == 0) & (rows[a, None] < rows[b])
+                pairs &= pairs.any() and subspaces.links(matrix[rows[a]], matrix[rows[b]], block)
+                found += [(rows[a[i]], rows[b[j]]) for i, j in np.argwhere(pairs)]
     wanted = list(zip(*np.nonzero(np.triu(cosines(matrix, matrix) >= 0.98, 1))))
-    assert 100 < len(wanted) < 500 and sorted(found) == wanted
+    assert 400 < len(wanted) < 2000 and sorted(found) == wanted
+
+
+def test_the_range_join_looks_at_few_of_all_pairs():
+    subspaces, everyone = Subspaces(0.98, 8), np.arange(16_384)
+    points = subspaces.blocks(np.random.default_rng(0).normal(size=(len(everyone), 64)))[0]
+    tested = sum(pairs.size for *_, pairs in subspaces.candidates(points, everyone, everyone, 64))
+    assert tested < 0.1 * len(everyone) ** 2
 
 
 def test_a_crowd_is_covered_by_a_ball_in_which_all_are_linked():
