@@ -46,9 +46,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and blank texts are in no group and stay. Rows with the same id, also the null one, count
     as one document.
     """
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    found = _boxed(docs).join(kept, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "semi")
-    return found.select("row.*").dropDuplicates(["doc_id"])
+    key = F.struct("doc_id").alias("key")
+    kept = near_duplicate_groups(docs).where("kept").select(key)
+    found = docs.select(key, F.struct("*").alias("row")).join(kept, "key", "semi")
+    return found.dropDuplicates(["key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
