@@ -139,7 +139,8 @@ def mark_contamination(
 
     A null or empty text has no words, on either side, so it neither hits nor is hit. Repeated
     documents each get their result, and an id is listed once however many items have it. An item
-    without an id hits words but is not listed. An empty benchmark leaves all documents clean.
+    without an id hits words but is not listed. An empty benchmark leaves all documents clean. Very
+    long texts are searched whole, and results replace columns of the same names.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -178,7 +178,8 @@ def similar_vector_groups(
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths are not compared. Repeated rows are
-    linked with each other, and an empty table gives no rows.
+    linked with each other, and an empty table gives no rows. A null key is kept only if its group
+    has no other, and no other column is read.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")

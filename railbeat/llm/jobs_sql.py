@@ -45,7 +45,7 @@ WITH RECURSIVE docs AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
             FOR i IN range(greatest(len(words) - 3, least(len(words), 1)))]) AS shingles
         FROM docs),
     uses AS (SELECT id, len(shingles) AS size, unnest(shingles) AS shingle FROM nodes),
-    links AS (
+    links AS MATERIALIZED (
         SELECT x.id AS a, y.id AS b
         FROM uses x JOIN uses y USING (shingle)
         GROUP BY x.id, y.id, x.size, y.size
@@ -59,7 +59,7 @@ WITH RECURSIVE nodes AS (SELECT vec_id AS id, label, embedding::DOUBLE[] AS v FR
     usable AS MATERIALIZED (
         SELECT * FROM nodes
         WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND len([x FOR x IN v IF x != 0]) > 0),
-    links AS (
+    links AS MATERIALIZED (
         SELECT x.id AS a, y.id AS b
         FROM usable x JOIN usable y ON x.label = y.label AND len(x.v) = len(y.v)
         WHERE x.id != y.id AND list_cosine_similarity(x.v, y.v) >= 0.98),

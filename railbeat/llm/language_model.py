@@ -133,7 +133,8 @@ class InterpolatedModel:
 
     A null or empty text is the end mark alone, and a null `training` is false. Every row is counted
     and scored, also if it is repeated or has a null key. Without training documents the only
-    outcome is the unknown token, so all scores are 0.
+    outcome is the unknown token, so all scores are 0. An empty table gives no rows, a very long
+    text is scored whole, and no other column is read.
     """
 
     def __init__(

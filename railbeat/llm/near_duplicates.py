@@ -130,7 +130,8 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and is linked with nothing. Repeated rows each get the same
     result. A row with a null key is linked like any other, and kept only if its group has no key at
-    all. An empty table gives no rows.
+    all. An empty table gives no rows. Very long texts are compared whole, and no other column is
+    read.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingles need a word, and min_percent must be between 1 and 100")

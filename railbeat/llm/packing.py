@@ -58,7 +58,8 @@ def cut_into_pieces(
 
     A row has its document's key, `piece` from 0, `start` and `length` in tokens, and the `ids` as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece, the end id alone.
-    Repeated rows and rows with a null key all get their own pieces.
+    Repeated rows and rows with a null key all get their own pieces. A very long text loses no
+    token, an empty table gives no pieces, and no other column is read.
     """
     rows = docs.select(key, valid_text(text)).toDF("id", "text")
     tokenizer = Shared(docs.sparkSession, CachedTokenizer(tokenizer_file))
@@ -74,7 +75,7 @@ def pack_pieces(
 
     Pieces of equal length are told apart by the hash of their key and `piece`, so the result does
     not depend on the layout of the input. No pieces give no rows. A `length` that is null or does
-    not fit a sequence is an error.
+    not fit a sequence is an error. Results replace columns of the same names.
     """
     pieces = staged(pieces)
     fitting = F.when(F.col("length").between(1, sequence_length), F.col("length")).otherwise(0)

@@ -91,7 +91,8 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     are known by their shape. Everything else, names and postal addresses included, stays as it is.
 
     There is no shuffle. A null text stays null and an empty one empty, both without spans. Repeated
-    rows get the same result.
+    rows get the same result. Very long texts are searched whole, an empty table stays empty, and a
+    column named `pii_spans` is replaced.
     """
     return _replace(docs, Feistel(key), text)
 

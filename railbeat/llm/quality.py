@@ -87,7 +87,8 @@ class QualityClassifier:
         """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` up and else 0.
 
         There is no shuffle. A null, empty or blank text has the score of the zero vector, and
-        repeated rows are each scored.
+        repeated rows are each scored. Very long texts are pooled whole, an empty table stays empty,
+        and results replace columns of the same names.
         """
         shared = Shared(docs.sparkSession, self)
         score = map_texts(text, lambda texts: [shared.value.probabilities(texts)], "score DOUBLE")

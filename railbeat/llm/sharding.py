@@ -55,7 +55,9 @@ class SlotMap:
     hashed over all slots by `key`. The first version fixes the number of slots.
 
     Null hashes like any other value, and a null `size` weighs nothing. Repeated rows are all placed
-    and all counted. Without records, the slots are dealt out in turn.
+    and all counted. Without records, the slots are dealt out in turn. Ties go to the lowest slot or
+    shard, and a record larger than a shard's share stays whole. Results replace columns of the same
+    names.
     """
 
     def __init__(

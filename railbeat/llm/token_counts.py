@@ -88,7 +88,8 @@ def count_tokens(
     first tier, and change only the speed.
 
     A null or empty text has no bytes and no tokens. Repeated rows are each counted, and an empty
-    table stays empty.
+    table stays empty. Very long texts are not truncated, and results replace columns of the same
+    names.
     """
     spark = docs.sparkSession
     tokenizer = Shared(spark, CachedTokenizer(tokenizer_file))

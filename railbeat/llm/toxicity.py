@@ -159,7 +159,8 @@ class ToxicityScorer:
 
         The reasons come with them: the `terms` found and their counts, their summed `weight`, and
         `n_words`. There is no shuffle. A null or empty text has no words and the lowest score, and
-        repeated rows are each scored.
+        repeated rows are each scored. Very long texts are searched whole, an empty table stays
+        empty, and results replace columns of the same names.
         """
         intercept, slope = self.curve
         return (
