@@ -2,7 +2,9 @@
 
 Every stage takes a session, the documents that the one before it kept, and the folder of the input
 tables. All but the last return the columns that they were given. A table without rows passes
-through all of them.
+through all of them. Texts of any length are read whole, and a null text counts as empty but stays
+null. Further columns come through untouched, whatever their names or values. Repeated rows are
+treated alike, until the second stage keeps one.
 """
 
 from __future__ import annotations
