@@ -7,7 +7,8 @@ never listed:
 2. A bucket's members are verified against its most central one. That settles buckets of two, and
    joins a family of copies with about one comparison each.
 3. Where a bucket's other members are still in different groups, their sets go through an exact
-   prefix filter, and the few pairs that it leaves are verified too.
+   prefix filter, and the pairs that it leaves are verified too. Where those would be many, small
+   lots go first: the groups that they merge need not be compared in the larger lots that follow.
 """
 
 from __future__ import annotations
@@ -22,12 +23,16 @@ from pyspark.sql import functions as F
 from railbeat.llm.frames import Fields, Shared, map_texts, staged, with_fields
 from railbeat.llm.groups import named_by_first, with_kept
 from railbeat.llm.minhash import CirculantMinHash, shingle_sets
-from railbeat.llm.prefix_filter import possible_pairs, similar_enough
+from railbeat.llm.prefix_filter import contested, possible_pairs, prefixes_of, similar_enough
 from railbeat.operators.components import connected_components
 from railbeat.operators.joins import join_salted
 
 _SKETCH = "n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
 
+# For fewer sets than this at one shingle, further passes cost more than the pairs that they save.
+_FIRST_CROWD = 2048
+_CROWD_GROWTH = 8
+
 
 def _sketch(minhash: Shared[CirculantMinHash], words: int, texts: pa.Array) -> Fields:
     sets = shingle_sets(texts, words)
@@ -85,15 +90,35 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return staged(both.where(similar).select("a", "b"))
 
 
+def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components, "node", "left")
+    return joined.withColumn("group", F.coalesce("component", "node")).drop("component")
+
+
 def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
     """`node` and `group` of the followers who share a bucket with one of another group."""
-    group = F.coalesce("component", "node").alias("group")
-    grouped = followers.join(components, "node", "left").select("bucket", "node", group)
+    grouped = _with_group(followers.select("bucket", "node"), components)
     mixed = (F.min("group") != F.max("group")).alias("mixed")
     buckets = staged(grouped.groupBy("bucket").agg(mixed).where("mixed"))
     return staged(grouped.join(buckets, "bucket").select("node", "group").distinct())
 
 
+def _settled(
+    components: DataFrame, unsettled: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
+    """The components once every link among the `unsettled` nodes has been looked for."""
+    prefixes, crowd = prefixes_of(sets.join(unsettled, "node"), percent), _FIRST_CROWD
+    while True:
+        lots = contested(prefixes, crowd)
+        links = _verified(staged(possible_pairs(lots, percent)), sets, percent)
+        if not links.isEmpty():
+            components = staged(connected_components(links.union(components)))
+        unfinished = lots.where("salts > 1").drop("largest", "salts")
+        if unfinished.isEmpty():
+            return components
+        prefixes, crowd = _with_group(unfinished, components), crowd * _CROWD_GROWTH
+
+
 def _components(rows: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     followers = _memberships(nodes)
     involved = followers.select(F.explode(F.array("node", "leader.node")).alias("node")).distinct()
@@ -105,10 +130,7 @@ def _components(rows: DataFrame, nodes: DataFrame, words: int, percent: int) ->
     components = staged(connected_components(_verified(to_leaders, sets, percent)))
 
     unsettled = _unsettled(followers, components)
-    if unsettled.isEmpty():
-        return components
-    links = _verified(staged(possible_pairs(sets.join(unsettled, "node"), percent)), sets, percent)
-    return components if links.isEmpty() else connected_components(links.union(components))
+    return components if unsettled.isEmpty() else _settled(components, unsettled, sets, percent)
 
 
 def near_duplicate_groups(

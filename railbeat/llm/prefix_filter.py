@@ -17,10 +17,11 @@ def similar_enough(overlap: Column, size: Column, other_size: Column, percent: i
     return (100 + percent) * overlap.cast("long") >= percent * (size.cast("long") + other_size)
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def prefixes_of(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles at which a set could first meet a similar one of another group.
 
-    `remaining` counts the set's shingles from there on, which bounds the overlap.
+    `sets` has `node`, `group`, `size` and `shingles`. `remaining` counts the set's shingles from
+    there on, which bounds the overlap, also after groups have merged.
     """
     uses = sets.select("node", "group", "size", F.explode("shingles").alias("shingle"))
     bridging = staged(
@@ -37,18 +38,31 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs `(a, b)` of nodes that include all similar ones from different groups.
+def contested(prefixes: DataFrame, crowd: int) -> DataFrame:
+    """The prefixes at shingles where groups meet, with the `largest` group there.
 
-    `sets` has `node`, `group`, `size` and `shingles`. Members of the largest group at a shingle are
-    joined only with the others there, so a large family of copies is not paired with itself.
+    `salts` is the number of lots in which the others would be at most about a `crowd` each.
     """
-    prefixes = _prefixes(sets, percent)
-    per_group = prefixes.groupBy("shingle", "group").count()
-    largest = F.max_by("group", F.struct("count", "group")).alias("largest")
-    contested = per_group.groupBy("shingle").agg(largest, F.count("*").alias("groups"))
-    prefixes = staged(prefixes.join(staged(contested.where("groups > 1")), "shingle"))
+    others = F.sum("count") - F.max("count")
+    shingles = (
+        prefixes.groupBy("shingle", "group")
+        .count()
+        .groupBy("shingle")
+        .agg(
+            F.max_by("group", F.struct("count", "group")).alias("largest"),
+            F.ceil(others / crowd).alias("salts"),
+        )
+    )
+    return staged(prefixes.join(staged(shingles.where("salts > 0")), "shingle"))
+
 
+def possible_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs `(a, b)` of different groups that could be similar, within each lot of `contested`.
+
+    Where a shingle has one lot, none is left out. Members of its largest group are joined only with
+    the others, so a large family of copies is not paired with itself.
+    """
+    prefixes = prefixes.withColumn("salt", F.pmod(F.xxhash64("node", "shingle"), F.col("salts")))
     size, outside = F.col("size"), F.col("group") != F.col("largest")
     # The smaller set of a pair needs at least the overlap that it would need with its equal.
     smaller = prefixes.where(similar_enough(F.col("remaining"), size, size, percent))
@@ -57,7 +71,7 @@ def possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
         overlap = F.least("a.remaining", "b.remaining")
         return (
             first.alias("a")
-            .join(second.alias("b"), "shingle")
+            .join(second.alias("b"), ["shingle", "salt"])
             .where("a.group != b.group AND (a.size, a.node) < (b.size, b.node)")
             .where(similar_enough(overlap, F.col("a.size"), F.col("b.size"), percent))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from railbeat.llm import near_duplicates
 from railbeat.llm.minhash import CirculantMinHash, shingle_sets
 from railbeat.llm.near_duplicates import near_duplicate_groups
-from railbeat.llm.prefix_filter import possible_pairs
+from railbeat.llm.prefix_filter import contested, possible_pairs, prefixes_of
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, least_reachable, odd_rows, prose, words_of
 
@@ -98,12 +99,54 @@ def test_the_prefix_filter_keeps_every_similar_pair_and_spares_boilerplate_and_f
     groups += [*range(80, 280), *[280] * 200]
     rows = [(node, groups[node], len(own), list(own)) for node, own in enumerate(sets)]
 
-    pairs = possible_pairs(spark.createDataFrame(rows, SETS), 80).collect()
+    prefixes = prefixes_of(spark.createDataFrame(rows, SETS), 80)
+    pairs = possible_pairs(contested(prefixes, crowd=len(rows)), 80).collect()
     across = [(a, b) for a, b in combinations(range(len(sets)), 2) if groups[a] != groups[b]]
     wanted = {(a, b) for a, b in across if _similar(sets[a], sets[b])}
     assert wanted and wanted <= {tuple(sorted(pair)) for pair in pairs}
     assert max(map(max, pairs)) < 80
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The possible pairs of each pass over the unsettled sets, in lots that suit a small test."""
+    seen = []
+
+    def noted(lots, percent):
+        seen.append(possible_pairs(lots, percent))
+        return seen[-1]
+
+    monkeypatch.setattr(near_duplicates, "possible_pairs", noted)
+    monkeypatch.setattr(near_duplicates, "_FIRST_CROWD", 32)
+    return seen
+
+
+def test_a_loosely_linked_family_loses_no_link_between_its_lots(spark, passes):
+    random, size = Random(22), 400
+
+    def variant(number):
+        edited = random.sample(range(150), 3)
+        return " ".join(f"own{number}" if n in edited else f"w{n}" for n in range(150))
+
+    rows = [(number, variant(number)) for number in range(size)]
+    groups = near_duplicate_groups(frame(spark, rows), shingle_words=4)
+    sets = [_shingles(text, 4) for _, text in rows]
+    links = [(a, b) for a, b in combinations(range(size), 2) if _similar(sets[a], sets[b])]
+    firsts = least_reachable(list(range(size)), links)
+    assert len(passes) > 1
+    assert_same_rows(groups.select("doc_id", "component_id"), enumerate(firsts))
+
+
+def test_groups_that_small_lots_merge_are_not_compared_again(spark, passes):
+    rows = [(node, node, 21, [*range(20), -1 - node]) for node in range(2000)]
+    sets = spark.createDataFrame(rows, SETS)
+    unsettled, nothing = sets.select("node", "group"), sets.select("node", "group").limit(0)
+    components = near_duplicates._settled(
+        nothing.toDF("node", "component"), unsettled, sets.drop("group"), 80
+    )
+    assert [row["count"] for row in components.groupBy("component").count().collect()] == [2000]
+    assert sum(pairs.count() for pairs in passes) < 100 * len(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
