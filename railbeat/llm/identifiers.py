@@ -151,6 +151,21 @@ _MAILBOX = r"[\w.%+\-À-ɏ]"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)"
 
+# Countries whose account numbers are so many full groups of four characters. No shorter last group
+# shows where these end, so the next word could be taken for a part of them.
+_COUNTRIES_BY_GROUPS = {
+    4: "BE",
+    5: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    6: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    7: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    8: "LC",
+}
+_ACCOUNT_IN_FULL_GROUPS = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]{{4}}){{{groups - 1}}}"
+    for groups, countries in _COUNTRIES_BY_GROUPS.items()
+)
+_ANY_ACCOUNT = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
+
 # Where two kinds match at one place, the earlier one wins.
 KINDS = (
     Kind(
@@ -170,8 +185,8 @@ KINDS = (
     ),
     Kind(
         "iban",
-        "",
-        rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{2,7}}(?: ?[A-Z\d]{{1,3}})?{_END}",
+        r"(?=[A-Z]{2}\d)",
+        rf"(?:{_ACCOUNT_IN_FULL_GROUPS}|{_ANY_ACCOUNT}){_END}",
         passes_mod97,
         partial(_characters, keep=2),
     ),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -37,20 +38,28 @@ _SPAN = ("kind", "start", "end")
 _RESULT = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 
 
-def replace_identifiers(text: str, cipher: Feistel) -> tuple[str, list[dict]]:
-    """The text with its valid identifiers permuted, and the spans of their replacements."""
-    pieces, spans = [], []
-    copied = growth = line_end = 0
+def _replacements(text: str, cipher: Feistel) -> Iterator[tuple[str, int, int, str]]:
+    """The kind, start, end and pseudonym of each valid identifier, from left to right."""
+    line_end = 0
     while hint := _HINT.search(text, line_end):
-        line_start = text.rfind("\n", 0, hint.start()) + 1
+        place = text.rfind("\n", 0, hint.start()) + 1
         line_end = text.find("\n", hint.start()) % (len(text) + 1)
-        for match in _IDENTIFIER.finditer(text, line_start, line_end):
+        while match := _IDENTIFIER.search(text, place, line_end):
             name = match.lastgroup
             if image := _BY_NAME[name].pseudonym(cipher, match[name]):
-                start, end = match.span(name)
-                pieces += text[copied:start], image
-                spans.append(dict(zip(_SPAN, (name, start + growth, start + growth + len(image)))))
-                copied, growth = end, growth + len(image) - (end - start)
+                yield name, *match.span(name), image
+            # What is not valid may overlap something that is, such as a card after a year.
+            place = match.end() if image else match.start() + 1
+
+
+def replace_identifiers(text: str, cipher: Feistel) -> tuple[str, list[dict]]:
+    """The text with its valid identifiers permuted, and the spans of their replacements."""
+    pieces, spans = [], []
+    copied = growth = 0
+    for name, start, end, image in _replacements(text, cipher):
+        pieces += text[copied:start], image
+        spans.append(dict(zip(_SPAN, (name, start + growth, start + growth + len(image)))))
+        copied, growth = end, growth + len(image) - (end - start)
     return "".join([*pieces, text[copied:]]), spans
 
 
@@ -98,5 +107,8 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
-    """Undo `pseudonymise`, given the same key."""
+    """Undo `pseudonymise`, given the same key.
+
+    This can fail where a pseudonym and the digits next to it happen to form another valid number.
+    """
     return _replace(docs, Feistel(key, backwards=True), text)
