@@ -19,6 +19,7 @@ MAX_SLOTS = 1 << 16
 
 _HEAVY_SHARE_OF_SHARD = 0.25
 _TOLERANCE = 0.001
+_OVERFULL = 1.005
 
 
 def balance(owners: np.ndarray, sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -47,12 +48,29 @@ def balance(owners: np.ndarray, sizes: np.ndarray, shards: int) -> np.ndarray:
     return owners
 
 
+def slots_to_scatter(
+    owners: np.ndarray, sizes: np.ndarray, scattered: np.ndarray, shards: int
+) -> np.ndarray:
+    """Those already `scattered`, and the heavy slots of shards that would otherwise be overfull."""
+    level = sizes.sum() / shards
+    heavy = sizes > _HEAVY_SHARE_OF_SHARD * level
+    while (heavy & ~scattered).any():
+        expected = np.where(scattered, 0, sizes) + sizes[scattered].sum() // len(sizes)
+        planned = balance(owners, expected, shards)
+        overfull = np.bincount(planned, expected, shards) > _OVERFULL * level
+        culprits = heavy & ~scattered & overfull[planned]
+        if not culprits.any():
+            break
+        scattered = scattered | culprits
+    return scattered
+
+
 class SlotMap:
     """The versions of a slot-to-shard map, stored at `path`.
 
     Records that are equal in the column `group` share a slot, and so a shard. The exception is a
-    slot that would fill over a quarter of a shard: it is marked as scattered, and its records are
-    hashed over all slots by `key`. The first version fixes the number of slots.
+    slot so heavy that the shards cannot be levelled around it: it is marked as scattered, and its
+    records are hashed over all slots by `key`. The first version fixes the number of slots.
 
     Null hashes like any other value, and a null `size` weighs nothing. Repeated rows are all placed
     and all counted. Without records, the slots are dealt out in turn. Ties go to the lowest slot or
@@ -95,12 +113,11 @@ class SlotMap:
         if not 1 <= shards <= self.slots:
             raise ValueError(f"shards must be between 1 and {self.slots}")
         sizes = self._bytes_per_slot(records, [])
-        scattered = sizes > _HEAVY_SHARE_OF_SHARD * sizes.sum() / shards
-        owners = np.full(self.slots, -1)
+        owners, scattered = np.full(self.slots, -1), np.zeros(self.slots, bool)
         if self._table.exists():
             stored = self.read().toArrow().sort_by("virtual_slot")
-            owners = stored["shard"].to_numpy()
-            scattered |= stored["scattered"].to_numpy()
+            owners, scattered = (stored[name].to_numpy() for name in ("shard", "scattered"))
+        scattered = slots_to_scatter(owners, sizes, scattered, shards)
         if scattered.any():
             sizes = self._bytes_per_slot(records, np.flatnonzero(scattered).tolist())
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from railbeat.llm.sharding import SlotMap, balance
+from railbeat.llm.sharding import SlotMap, balance, slots_to_scatter
 from tests.llm.corpus import frame, odd_rows, prose
 
 COPIED = "one text of which a third of the rows are copies " * 20
@@ -49,7 +49,7 @@ def test_shards_are_level_and_positions_have_no_gaps(spark, records, tmp_path):
 
     scattered = {row.virtual_slot for row in slots.read().where("scattered").collect()}
     hashed = dict(records.select("text", F.pmod(F.xxhash64("text"), F.lit(4096))).collect())
-    assert len(scattered) == 2, "the slots of the copies and of the very long text"
+    assert len(scattered) == 1, "only the copies are too many for a shard"
     assert {len(homes[text]) for text, slot in hashed.items() if slot not in scattered} == {1}
 
 
@@ -82,6 +82,18 @@ def test_fewer_shards_move_only_the_slots_of_those_that_go():
     assert np.array_equal(balance(owners, sizes, 12) != owners, owners >= 12)
 
 
+@pytest.mark.parametrize(
+    ("heavy", "whole"),
+    [([100_000] * 3, 3), ([100_000, 1_000_000], 1), ([300_000] * 17, 15)],
+    ids=["all fit", "one exceeds a shard", "two would share a shard"],
+)
+def test_heavy_slots_stay_whole_where_the_shards_can_be_level(heavy, whole):
+    sizes, owners = np.random.default_rng(1).integers(1, 1000, 4096), np.full(4096, -1)
+    sizes[: len(heavy)] = heavy
+    scattered = slots_to_scatter(owners, sizes, np.zeros(4096, bool), 16)
+    assert scattered.sum() == scattered[: len(heavy)].sum() == len(heavy) - whole
+
+
 def test_a_map_made_without_records_deals_the_slots_out_evenly(spark, tmp_path):
     slots, nothing = SlotMap(spark, f"{tmp_path}/map"), _sized(spark, [])
     slots.rebalance(nothing, 16)
