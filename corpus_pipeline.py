@@ -45,11 +45,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80 percent of its five-word shingles: the first id's.
 
-    Null and blank texts are in no group and stay. Rows with the same id, also the null one, count
-    as one document.
+    Null and blank texts are in no group and stay. Rows count as one document only if both id and
+    text are equal. A null id comes after all others, and the text's hash decides between equal ids.
     """
-    key = F.struct("doc_id").alias("key")
-    kept = near_duplicate_groups(docs).where("kept").select(key)
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).alias("key")
+    kept = near_duplicate_groups(docs.select(key, "text"), key="key").where("kept").select("key")
     found = docs.select(key, F.struct("*").alias("row")).join(kept, "key", "semi")
     return found.dropDuplicates(["key"]).select("row.*")
 

@@ -134,3 +134,15 @@ def test_empty_tables_pass_through_the_pipeline(spark, given, tmp_path):
     for name in TABLES:
         pq.write_table(pq.read_table(f"{given}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_near_dedup_tells_apart_texts_that_share_an_id_or_have_none(spark, given):
+    random = Random(23)
+    a, b, c, d, e = (prose(random, 150) for _ in range(5))
+    rows = [(1, a), (1, a), (1, b), (None, f"{a} more"), (None, c), (None, d), (None, d)]
+    rows += [(2, e), (2, f"{e} more"), (3, None), (4, None), (5, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), given)
+    assert_same_rows(
+        kept.select("doc_id", F.regexp_replace("text", " more$", "")),
+        [(1, a), (1, b), (None, c), (None, d), (2, e), (3, None), (4, None), (5, "")],
+    )
