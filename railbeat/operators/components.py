@@ -3,13 +3,16 @@
 Every pass merges each node into the lowest-ranked node that it is seen to be connected to, under a
 fresh hash order (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Even
 if only direct neighbours were seen, the graph would lose a constant share of its nodes per pass.
-Here a pass sees whole batches of sorted edges, so a graph whose edges join nodes that sort close
-together, as moments in time do, is done in two or three.
+Here a pass sees tens of thousands of sorted edges at a time, so a graph whose edges join nodes that
+sort close together, as moments in time do, is done in two or three. Tasks become fewer as the graph
+shrinks, since one with a handful of edges would merge next to nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 
 from railbeat.sources.folders import materialize
 
+_EDGES_PER_TASK = 1 << 16
+_BATCHES_AT_ONCE = 8
+
 
 def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For each of the nodes 0 to `count` - 1, the lowest one that the edges (a, b) lead to."""
@@ -29,8 +35,9 @@ def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     return root
 
 
-def _leaders_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for edges in batches:
+def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pd.concat(some)
         ranked = pd.concat([edges.set_index(end)[f"rank_{end}"] for end in ("a", "b")])
         ranks = ranked[~ranked.index.duplicated()].sort_values(kind="stable")
         nodes = ranks.index
@@ -42,7 +49,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     kind = edges.schema["a"].dataType.simpleString()
     return (
         edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInPandas(_leaders_per_batch, f"node {kind}, leader {kind}, rank BIGINT")
+        .mapInPandas(_local_leaders, f"node {kind}, leader {kind}, rank BIGINT")
         .groupBy("node")
         .agg(F.min_by("leader", "rank").alias("component"))
     )
@@ -68,7 +75,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     edges = materialize(_sorted_edges(edges))
-    while not edges.isEmpty():
+    while remaining := edges.count():
+        edges = edges.coalesce(ceil(remaining / _EDGES_PER_TASK))
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = materialize(_sorted_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
@@ -77,3 +85,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(passes):
         labels = _relabel(leaders, "component", labels)
     return labels.select("node", "component")
+
+
+def extend_components(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """The result of `connected_components` once further edges `(a, b)` are added.
+
+    Each known component counts as one node, so only a graph as large as the new edges is searched.
+    """
+    between = _relabel(_relabel(edges, "a", components), "b", components)
+    merged = materialize(connected_components(between))
+    newcomers = merged.join(components, "node", "anti")
+    return newcomers.unionByName(_relabel(components, "component", merged))

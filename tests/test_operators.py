@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from railbeat.operators import skew
-from railbeat.operators.components import connected_components
+from railbeat.operators.components import connected_components, extend_components
 from railbeat.operators.histograms import histogram, percentile
 from railbeat.operators.intervals import chain_starts, with_overlap_flag
 from railbeat.operators.joins import join_salted
@@ -122,6 +122,21 @@ def test_long_chains_end_up_in_one_component(spark, edges_per_batch):
     assert_same_rows(extents, [(0, 99, 100), (100, 199, 100), (200, 299, 100)])
 
 
+def test_further_edges_merge_known_components_and_bring_new_ones(spark, edges_per_batch):
+    random = Random(5)
+    links = [tuple(random.sample(range(400), 2)) for _ in range(260)]
+    reached = {node: {node} for link in links for node in link}
+    for a, b in links:
+        both = reached[a] | reached[b]
+        reached.update(dict.fromkeys(both, both))
+
+    known, further = (spark.createDataFrame(own, ["a", "b"]) for own in (links[:130], links[130:]))
+    components = extend_components(connected_components(known), further)
+    members = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    expected = {tuple(sorted(own)) for own in reached.values()}
+    assert sorted(tuple(own) for _, own in members) == sorted(expected)
+
+
 def test_a_salted_join_spreads_one_key_and_loses_nothing(spark):
     left = spark.range(200_000).selectExpr("id", "CASE WHEN id < 10 THEN id END AS key")
     right = spark.createDataFrame([(None, "hot"), (3, "cold")], "key BIGINT, value STRING")
