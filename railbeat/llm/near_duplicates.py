@@ -24,7 +24,7 @@ from railbeat.llm.frames import Fields, Shared, map_texts, staged, with_fields
 from railbeat.llm.groups import named_by_first, with_kept
 from railbeat.llm.minhash import CirculantMinHash, shingle_sets
 from railbeat.llm.prefix_filter import contested, possible_pairs, prefixes_of, similar_enough
-from railbeat.operators.components import connected_components
+from railbeat.operators.components import connected_components, extend_components
 from railbeat.operators.joins import join_salted
 
 _SKETCH = "n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
@@ -112,7 +112,7 @@ def _settled(
         lots = contested(prefixes, crowd)
         links = _verified(staged(possible_pairs(lots, percent)), sets, percent)
         if not links.isEmpty():
-            components = staged(connected_components(links.union(components)))
+            components = staged(extend_components(components, links))
         unfinished = lots.where("salts > 1").drop("largest", "salts")
         if unfinished.isEmpty():
             return components
