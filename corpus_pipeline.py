@@ -50,6 +50,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).alias("key")
     kept = near_duplicate_groups(docs.select(key, "text"), key="key").where("kept").select("key")
+    # With one type on both sides, the join's shuffle also serves to drop repeated rows.
+    key = key.cast(kept.schema["key"].dataType).alias("key")
     found = docs.select(key, F.struct("*").alias("row")).join(kept, "key", "semi")
     return found.dropDuplicates(["key"]).select("row.*")
 

@@ -146,3 +146,11 @@ def test_near_dedup_tells_apart_texts_that_share_an_id_or_have_none(spark, given
         kept.select("doc_id", F.regexp_replace("text", " more$", "")),
         [(1, a), (1, b), (None, c), (None, d), (2, e), (3, None), (4, None), (5, "")],
     )
+
+
+def test_near_dedup_drops_repeated_rows_in_the_shuffle_of_its_join(spark, given, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    corpus_pipeline.drop_near_duplicates(session, frame(session, [(1, "a")]), given).explain()
+    above, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "Exchange" not in above
