@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railbeat.operators.columns import computed_once
+from railbeat.operators.joins import never_broadcast
 
 SERIES = "_series"
 BLOCK = "_block"
@@ -89,7 +90,7 @@ def _surrounded(
         *[F.sum(name).over(earlier).alias(name) for name in sums],
         *[F.max(name).over(earlier).alias(name) for name in maxima],
     ).withColumn("_before", _last(F.col("_before"), look_back))
-    joined = blocks.join(surroundings, _KEY, "left")
+    joined = blocks.join(never_broadcast(surroundings), _KEY, "left")
     # Both sides of the join share one shuffle only as long as no filter is pushed into just one.
     return computed_once(joined, **{SERIES: F.col(SERIES)})
 

@@ -6,6 +6,9 @@ in a single band, and a look-back's histogram is the sum of the bands it covers.
 No look-back gets its full histogram, which would multiply the look-backs by the distinct headways.
 It gets a coarse one, whose buckets are about as many as the square root of those. Only the two
 buckets that hold its 95th percentile and its limit for gaps are then looked at in detail.
+
+No table here is broadcast. Each grows with the network or the requests, and repeats its scopes so
+often that its files are a tiny fraction of its size in memory.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from railbeat.functions.clock import MINUTE, floor_div
 from railbeat.headways.counted import counted_headways
+from railbeat.operators.joins import never_broadcast
 from railbeat.operators.series import scan_series
 from railbeat.reports.summary import summarise
 from railbeat.requests.scopes import in_every_scope, named, scope
@@ -54,7 +58,7 @@ def _coarse_histograms(counts: DataFrame, bands: DataFrame) -> DataFrame:
             F.sum(F.sum(F.col("weight") * F.col("hundredths"))).over(by_band).alias("total"),
             (F.lead("band").over(by_band) - 1).alias("unchanged_until"),
         )
-        .join(longest, "scope")
+        .join(never_broadcast(longest), "scope")
         .where("band <= last_band")
         .withColumn("band", F.explode(F.sequence("band", F.least("unchanged_until", "last_band"))))
         .select("bucket", *_BAND, lengths.alias("hundredths", "weight"))
@@ -65,7 +69,7 @@ def _coarse_histograms(counts: DataFrame, bands: DataFrame) -> DataFrame:
 def _in_detail(counts: DataFrame, buckets: DataFrame) -> DataFrame:
     """The exact histograms of the given buckets of look-backs."""
     length = ["hundredths", "bucket", "scope"]
-    wanted = buckets.join(counts.select(length).distinct(), ["bucket", "scope"])
+    wanted = buckets.join(never_broadcast(counts.select(length).distinct()), ["bucket", "scope"])
     return (
         counts.unionByName(wanted.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
         .withColumn("weight", F.sum("weight").over(Window.partitionBy(length).orderBy("band")))
@@ -79,7 +83,7 @@ def _summaries(counts: DataFrame, bands: DataFrame) -> DataFrame:
     decisive = F.array(_bucket(100 * F.col("p95_mins")), _bucket(200 * F.col("avg_mins")))
     bucket = F.explode(F.array_distinct(decisive)).alias("bucket")
     buckets = materialize(summarise(coarse, _BAND).select(bucket, *_BAND))
-    others = coarse.join(buckets, buckets.columns, "left_anti")
+    others = coarse.join(never_broadcast(buckets), buckets.columns, "left_anti")
     return summarise(others.unionByName(_in_detail(counts, buckets)), _BAND)
 
 
@@ -97,12 +101,12 @@ def answer_summary(requests: DataFrame, departures: DataFrame, now: int) -> Data
     headways = in_every_scope(materialize(counted))
     bands = materialize(_bands(questions, headways))
     counts = materialize(
-        headways.join(bands, ["age", "scope"])
+        headways.join(never_broadcast(bands), ["age", "scope"])
         .groupBy("hundredths", _bucket(F.col("hundredths")).alias("bucket"), *_BAND)
         .agg(F.sum("weight").alias("weight"))
     )
-    answers = _summaries(counts, bands).join(bands.where("asked = 1"), _BAND)
-    return questions.join(answers, ["scope", "age"], "left").select(
+    answers = _summaries(counts, bands).join(never_broadcast(bands.where("asked = 1")), _BAND)
+    return questions.join(never_broadcast(answers), ["scope", "age"], "left").select(
         "request_id",
         F.zeroifnull("headway_count").alias("headway_count"),
         "avg_mins",

@@ -10,8 +10,10 @@ import pytest
 from railbeat.operators.dominance import dominated_weight
 from railbeat.plans import requests_sql
 from railbeat.plans.common import REPORT_CLOCK, departures
+from railbeat.requests import summary
 from railbeat.requests.gap import TILE_ROWS, answer_gap
 from railbeat.requests.summary import answer_summary
+from railbeat.sources.folders import materialize
 from railbeat.sources.inputs import read_table
 from tests import awkward
 from tests.compare import assert_same_rows, fetch
@@ -52,6 +54,17 @@ def test_summary_answers_are_exact(data_dir, inputs):
     assert_same_rows(answer_summary(*inputs), fetch(data_dir, requests_sql.ANSWER_SUMMARY_REQUESTS))
 
 
+def test_summary_answers_broadcast_none_of_their_tables(inputs, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(summary, "materialize", explained)
+    answer_summary(*inputs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_dominated_weights_match_comparing_every_pair_despite_ties():
     random = np.random.default_rng(0)
     points, corners = random.integers(0, 12, (2, 3000, 3))
