@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import HOUR, MINUTE, floor_to
 from railbeat.headways.metrics import headway_metrics
 from railbeat.headways.rolling import PER_WRITE
 from railbeat.model import DEPARTURE, PAIR
+from railbeat.operators.columns import computed_once
 from railbeat.operators.histograms import histogram, percentile
 from railbeat.operators.runs import merge_runs, same_as_previous
-from railbeat.operators.series import block_of, with_earlier, with_next
+from railbeat.operators.series import BLOCK, block_of, with_next
+from railbeat.operators.sizing import spread, tasks_for
 from railbeat.parameters import FRESHNESS_THRESHOLD
 
+_CHANGES = "STRUCT<previous_ts: LONG, kept: LONG, added: LONG, departed: LONG, withdrawn: LONG>"
+
 
 def departure_quality(departures: DataFrame) -> DataFrame:
     """Per pair, the rows with missing values or a wrong label, and how often rows repeat."""
@@ -88,35 +92,62 @@ def write_boundary_effects(departures: DataFrame) -> DataFrame:
     )
 
 
+def _entry() -> Column:
+    """A listing's time, route and stop as a text that no other has, with the time in front.
+
+    Spark compares sets of texts by hashing, but sets of structs element by element.
+    """
+    names = [
+        F.coalesce(F.concat(F.octet_length(name).cast("string"), F.lit(":"), name), F.lit("-"))
+        for name in ("route_uri", "stop_uri")
+    ]
+    return F.concat_ws(":", F.col("dep_ts").cast("string"), *names)
+
+
+def _compared(snapshots: DataFrame, series: WindowSpec) -> DataFrame:
+    """Fill in the `changes` of the snapshots that lack them and have a predecessor in `series`."""
+
+    def is_due(entry: Column) -> Column:
+        return F.substring_index(entry, ":", 1).cast("long") <= F.col("snapshot_ts")
+
+    kept = F.size("previous.entries") - F.size("gone")
+    departed = F.size(F.filter("gone", is_due))
+    changes = F.struct(
+        "previous.snapshot_ts", kept, F.size("entries") - kept, departed, F.size("gone") - departed
+    )
+    found = F.when(F.col("previous").isNotNull(), changes.cast(_CHANGES))
+    return (
+        snapshots.withColumn("previous", F.lag(F.struct("snapshot_ts", "entries")).over(series))
+        .withColumn("gone", F.array_except("previous.entries", "entries"))
+        .withColumn("changes", F.coalesce("changes", found))
+        .drop("previous", "gone")
+    )
+
+
 def snapshot_changes(departures: DataFrame) -> DataFrame:
     """Compare each snapshot of a station with the one before: entries kept, added and gone.
 
-    An entry that is gone has departed if its time has come, and was withdrawn otherwise.
+    An entry that is gone has departed if its time has come, and was withdrawn otherwise. Snapshots
+    are compared within blocks of time first. Only a block's first and last one then keep their
+    entries, to meet those of the neighbouring blocks in the lane of their station.
     """
-    station, entry = "station_uri", ["route_uri", "stop_uri", "dep_ts"]
-    comparison = [station, "snapshot_ts", "previous_ts"]
-    listed = departures.dropna(subset=[station, "snapshot_ts", "dep_ts"])
-    both_sides = F.stack(F.lit(2), "previous_ts", F.lit(False), "snapshot_ts", F.lit(True))
-    sides = (
-        with_earlier(listed, [station], "snapshot_ts", 1)
-        .select(station, "snapshot_ts", F.get("earlier", 0).alias("previous_ts"))
-        .where(F.col("previous_ts").isNotNull())
-        .select("*", both_sides.alias("listed_ts", "is_later"))
-    )
-    earlier, later = F.col("in_earlier"), F.col("in_later")
-    due = F.col("dep_ts") <= F.col("snapshot_ts")
+    station, time = "station_uri", "snapshot_ts"
+    in_block = Window.partitionBy(BLOCK, station).orderBy(time)
+    in_lane = Window.partitionBy("lane", station).orderBy(time)
+    inside = F.lag(time).over(in_block).isNotNull() & F.lead(time).over(in_block).isNotNull()
     return (
-        listed.select(station, F.col("snapshot_ts").alias("listed_ts"), *entry)
-        .join(sides, ["listed_ts", station])
-        .groupBy(*comparison, *entry)
-        .agg(F.max(~F.col("is_later")).alias("in_earlier"), F.max("is_later").alias("in_later"))
-        .groupBy(comparison)
-        .agg(
-            F.count_if(earlier & later).alias("kept"),
-            F.count_if(~earlier).alias("added"),
-            F.count_if(~later & due).alias("departed"),
-            F.count_if(~later & ~due).alias("withdrawn"),
-        )
+        departures.dropna(subset=[station, time, "dep_ts"])
+        .select(block_of(time).alias(BLOCK), station, time, _entry().alias("entry"))
+        .transform(spread, tasks_for(departures.count()), BLOCK, station)
+        .groupBy(time, BLOCK, station)
+        .agg(F.collect_set("entry").alias("entries"), F.lit(None).cast(_CHANGES).alias("changes"))
+        .withColumn("lane", F.when(inside, F.col(BLOCK)))
+        .transform(_compared, in_block)
+        .withColumn("entries", F.when(F.col("lane").isNull(), F.col("entries")))
+        .transform(_compared, in_lane)
+        .transform(computed_once, changes=F.col("changes"))
+        .where(F.col("changes").isNotNull())
+        .select(station, time, "changes.*")
     )
 
 
