@@ -9,8 +9,10 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1 << 19
+MESSAGE_BYTES_PER_TASK = 32 << 20
 
 
 def tasks_for(row_count: float) -> int:
@@ -18,6 +20,13 @@ def tasks_for(row_count: float) -> int:
     return max(ceil(row_count / ROWS_PER_TASK), 1)
 
 
+def tasks_needed(rows: DataFrame) -> int:
+    """The number of tasks that the rows fill, or the messages in their binary columns if more."""
+    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "binary"]
+    row_count, *sizes = rows.agg(F.count("*"), *map(F.zeroifnull, lengths)).first()
+    return max(tasks_for(row_count), ceil(sum(sizes) / MESSAGE_BYTES_PER_TASK))
+
+
 def spread(rows: DataFrame, tasks: int, *by: Column | str) -> DataFrame:
     """Deal rows that fill several `tasks` out by a key, so that every core gets some.
 

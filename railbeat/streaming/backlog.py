@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbeat.model import PAIR, RECORD
+from railbeat.operators.sizing import tasks_needed
 from railbeat.sources.folders import Folder
 from railbeat.sources.inputs import (
     batch_bytes,
@@ -21,6 +22,9 @@ from railbeat.sources.inputs import (
 )
 from railbeat.streaming.jobs import StreamJob
 
+# A job caches and sorts its micro-batch, so a replay gives a core only so many tasks' worth of it.
+_BATCH_TASKS_PER_CORE = 4
+
 
 def batches_needed(spark: SparkSession, data_dir: str, table: str) -> int:
     """As many micro-batches as the table's size calls for, and at least two."""
@@ -42,26 +46,42 @@ def _with_period(rows: DataFrame, arrival: str, cuts: Sequence[int]) -> DataFram
     return periods.transform(rows.withColumn("_second", F.unix_seconds(arrival))).drop("_second")
 
 
-def _lay_out(rows: DataFrame, period: Column, waiting: Folder) -> None:
-    """Write a folder of files for each period; an empty table gets one empty period."""
+def _lay_out(rows: DataFrame, period: Column, waiting: Folder, tasks: int) -> None:
+    """Write a folder of files for each period; an empty table gets one empty period.
+
+    A writing task sorts its rows by period, and a later one reads its file whole. Rows that fill
+    several `tasks` are therefore cut into equal ranges, which also split a crowded period.
+    """
     draft = waiting.draft()
-    rows.withColumn("period", period).write.partitionBy("period").parquet(draft.path)
+    laid = rows.withColumn("period", period)
+    if tasks > 1:
+        ranges = max(tasks, _BATCH_TASKS_PER_CORE * waiting.spark.sparkContext.defaultParallelism)
+        laid = laid.withColumn("_place", F.xxhash64(*rows.columns))
+        laid = laid.repartitionByRange(ranges, "period", "_place").drop("_place")
+    laid.write.partitionBy("period").parquet(draft.path)
     if not draft.values("period"):
         rows.drop("period").write.parquet((draft / "period=0").path)
     draft.publish_as(waiting)
 
 
-def replay(rows: DataFrame, period: Column, job: StreamJob, restart_midway: bool = False) -> None:
+def replay(
+    rows: DataFrame,
+    period: Column,
+    job: StreamJob,
+    restart_midway: bool = False,
+    tasks: int | None = None,
+) -> None:
     """Feed `rows` to a job, one micro-batch for each value of the integer `period`, lowest first.
 
     The periods are kept in the job's folder, so a replay that was interrupted goes on when it is
     called again. `restart_midway` rehearses that, by stopping the job once and resuming it. In a
     workspace, which no later application can resume, these copies end with the application.
+    The rows are measured unless the number of `tasks` that they fill is given.
     """
     root = Folder(job.spark, f"{job.path}/replay")
     waiting, arrived = root / "waiting", root / "arrived"
     if not waiting.exists():
-        _lay_out(rows, period, waiting)
+        _lay_out(rows, period, waiting, tasks or tasks_needed(rows))
     arrived.make()
     root.remove_at_exit()
     schema = rows.drop("period").schema
@@ -109,11 +129,13 @@ class Backlog:
         restart_midway: bool = False,
     ) -> None:
         """Replay the table, in as many `batches` as it needs unless their number is given."""
-        rows = read_table(job.spark, data_dir, self.table)
-        count = batches or batches_needed(job.spark, data_dir, self.table)
-        cuts = even_cuts(rows, self.arrival, count)
-        rows = _with_period(self._shaped(rows, data_dir), self.arrival, cuts)
-        replay(rows, F.col("period").cast("int"), job, restart_midway)
+        rows = read_table(job.spark, data_dir, self.table).select(*self.columns)
+        tasks = tasks_needed(rows)
+        at_once = _BATCH_TASKS_PER_CORE * job.spark.sparkContext.defaultParallelism
+        needed = max(batches_needed(job.spark, data_dir, self.table), ceil(tasks / at_once))
+        cuts = even_cuts(rows, self.arrival, batches or needed)
+        rows = _with_period(rows if tasks > 1 else self._shaped(rows, data_dir), self.arrival, cuts)
+        replay(rows, F.col("period").cast("int"), job, restart_midway, tasks)
 
     def _shaped(self, rows: DataFrame, data_dir: str) -> DataFrame:
         rows = rows.select(*self.columns)

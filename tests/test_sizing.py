@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from railbeat.operators import sizing
-from railbeat.plans import maintenance, maintenance_sql
+from railbeat.plans import maintenance, maintenance_sql, streams, streams_sql
 from railbeat.plans.common import REPORT_CLOCK
 from tests import awkward
-from tests.compare import Result, assert_matches_sql
+from tests.compare import Result, assert_matches_sql, fetch
 
 ROWS, ROWS_PER_TASK = 12_000, 500
 
@@ -49,3 +50,20 @@ def test_snapshots_are_compared_without_a_join_of_their_listings(spark, data_dir
     assert "Join" not in plan and plan.count("Exchange") == 2
     assert _most_tasks(plan, "_block") == ROWS / ROWS_PER_TASK
     assert_matches_sql(Result.of(changes, data_dir), maintenance_sql.SNAPSHOT_CHANGES)
+
+
+def _replayed(folder):
+    """For each micro-batch of a replay, the number of rows in each of its files."""
+    batches = folder.glob("*/replay/arrived/*")
+    return [[pq.read_metadata(file).num_rows for file in one.glob("*.parquet")] for one in batches]
+
+
+def test_ingest_sizes_its_batches_by_uncompressed_messages(spark, folders, tmp_path, monkeypatch):
+    given = folders["sf0.001"]
+    totals = "SELECT count(*), sum(octet_length(msg_value)) FROM snapshot_messages"
+    [(messages, size)] = fetch(given, totals)
+    monkeypatch.setattr(sizing, "MESSAGE_BYTES_PER_TASK", size // 70)
+    stored = streams.ingest_snapshots(spark, given, out=str(tmp_path))
+    batches = _replayed(tmp_path)
+    assert len(batches) == 3 and max(map(max, batches)) <= 2 * messages / 70
+    assert_matches_sql(Result.of(stored, given), streams_sql.INGEST_SNAPSHOTS)
