@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from railbeat.headways.rolling import MEASURES, Rolling
 from railbeat.operators.joins import join_null_safe
 from railbeat.operators.ranking import first_per_group
+from railbeat.operators.sizing import spread
 
 _ZERO_FOR_REPEATS = ("headway_sec", "headway_mins", "roll_mean", "roll_std")
 _ROWS_PER_EXPANSION = 100_000
@@ -27,13 +28,14 @@ def leading_rows(departures: DataFrame, rolling: Rolling) -> DataFrame:
     return rolling.measure_in_blocks(leading.select("row_id", *others))
 
 
-def all_rows(departures: DataFrame, rolling: Rolling) -> DataFrame:
+def all_rows(departures: DataFrame, rolling: Rolling, tasks: int = 1) -> DataFrame:
     """Measure the leading rows, and give all others the measures of a repeat."""
     leading = leading_rows(departures.select("row_id", *rolling.by, "dep_ts"), rolling)
     measured = leading.select("row_id", F.lit(True).alias("_leading"), "headway_sec", *MEASURES)
     repeat = F.col("_leading").isNull() & F.col("dep_ts").isNotNull()
     zeros = {name: F.when(repeat, 0).otherwise(F.col(name)) for name in _ZERO_FOR_REPEATS}
-    return departures.join(measured, "row_id", "left").withColumns(zeros).drop("_leading")
+    rows = spread(departures, tasks, "row_id")
+    return rows.join(measured, "row_id", "left").withColumns(zeros).drop("_leading")
 
 
 def _stand_ins(departures: DataFrame, rolling: Rolling) -> DataFrame:

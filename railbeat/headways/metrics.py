@@ -16,13 +16,17 @@ from railbeat.headways import hot_series
 from railbeat.headways.rolling import MEASURES, PER_PAIR, PER_WRITE, Rolling
 from railbeat.model import PAIR
 from railbeat.operators.ranking import first_per_group
-from railbeat.operators.skew import HotKeys
+from railbeat.operators.skew import HotKeys, Plan
 from railbeat.sources.dated import departing_since, history_before
 
 # The columns of the departures that a metrics table keeps.
 METRIC_KEYS = ("row_id", *PAIR, "dep_ts", "snapshot_ts")
 
 
+def _whole_series(rolling: Rolling, hot: HotKeys) -> Plan:
+    return hot.by_key(partial(rolling.add_measures, series=rolling.series("row_id")), rolling.by)
+
+
 def headway_metrics(
     departures: DataFrame, rolling: Rolling = PER_PAIR, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -30,8 +34,8 @@ def headway_metrics(
     hot = hot or HotKeys.find(departures, rolling.by)
     return hot.apply(
         departures,
-        ordinary=partial(rolling.add_measures, series=rolling.series("row_id")),
-        hot=partial(hot_series.all_rows, rolling=rolling),
+        ordinary=_whole_series(rolling, hot),
+        hot=partial(hot_series.all_rows, rolling=rolling, tasks=hot.tasks),
     ).drop("headway_sec")
 
 
@@ -45,7 +49,7 @@ def scorable_metrics(
     hot = hot or HotKeys.find(departures, rolling.by)
     return hot.apply(
         departures,
-        ordinary=partial(rolling.add_measures, series=rolling.series("row_id")),
+        ordinary=_whole_series(rolling, hot),
         hot=partial(hot_series.leading_rows, rolling=rolling),
     ).where(F.col("roll_mean") > 0)
 
@@ -61,7 +65,8 @@ def weighted_metrics(
 
     hot = hot or HotKeys.find(departures, rolling.by)
     times = departures.select(*rolling.by, "dep_ts")
-    return hot.apply(times, one_by_one, partial(hot_series.weighted_rows, rolling=rolling))
+    ordinary = hot.by_key(one_by_one, rolling.by)
+    return hot.apply(times, ordinary, partial(hot_series.weighted_rows, rolling=rolling))
 
 
 def numbered_metrics(
@@ -76,7 +81,8 @@ def numbered_metrics(
 
     hot = hot or HotKeys.find(departures, rolling.by)
     listings = departures.select(*rolling.by, "dep_ts", "snapshot_ts")
-    measured = hot.apply(listings, one_by_one, partial(hot_series.numbered_rows, rolling=rolling))
+    ordinary = hot.by_key(one_by_one, rolling.by)
+    measured = hot.apply(listings, ordinary, partial(hot_series.numbered_rows, rolling=rolling))
     return measured.select(
         *rolling.by,
         F.col("seq").cast("long"),

@@ -9,6 +9,7 @@ from railbeat.headways.metrics import METRIC_KEYS, headway_metrics
 from railbeat.headways.rolling import PER_PAIR
 from railbeat.model import PAIR
 from railbeat.operators.joins import join_null_safe, never_broadcast
+from railbeat.operators.sizing import spread, tasks_for
 from railbeat.operators.skew import HotKeys
 from railbeat.sources.dated import DATE, dates_in, on_dates, with_date
 from railbeat.sources.folders import materialize
@@ -58,6 +59,8 @@ def refresh_metrics(table: VersionedTable, departures: DataFrame) -> DataFrame:
 
     stored = table.read()
     known = stored.where(on_dates(dates_in(offered)))
+    tasks = tasks_for(known.count() + offered.count())
+    offered, known = (spread(rows, tasks, "row_id") for rows in (offered, known))
     arrivals = materialize(offered.join(never_broadcast(known), "row_id", "left_anti"))
     days = materialize(_days_to_measure(stored, arrivals))
     is_stale = dict(days.groupBy(DATE).agg(F.max("stale")).collect())
@@ -73,6 +76,8 @@ def refresh_metrics(table: VersionedTable, departures: DataFrame) -> DataFrame:
     rewritten = stored.where(on_dates([day for day, stale in is_stale.items() if stale]))
     corrected = join_null_safe(measured, stale_days, _PAIR_DAY, "left_semi")
     unaffected = join_null_safe(rewritten, stale_days, _PAIR_DAY, "left_anti")
+    # The write sorts each task's rows by date, those that are merely copied too.
+    unaffected = spread(unaffected, tasks_for(rewritten.count()), "row_id")
     return table.replace(corrected.unionByName(unaffected))
 
 

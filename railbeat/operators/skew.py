@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railbeat.operators.sizing import spread, tasks_for
+
 Plan = Callable[[DataFrame], DataFrame]
 
 # A key is hot if it holds more than a quarter of one core's share of the rows. That limit is kept
@@ -25,9 +27,13 @@ _MOST_LISTED_KEYS = 1000
 
 @dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The keys that must be split. `test` tells their rows; without one, no key is hot."""
+    """The keys that must be split. `test` tells their rows; without one, no key is hot.
+
+    `tasks` is the number of tasks that the rows of all keys fill.
+    """
 
     test: Column | None = None
+    tasks: int = 1
 
     @classmethod
     def everything(cls) -> HotKeys:
@@ -44,12 +50,17 @@ class HotKeys:
         probe = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0)
         sizes = probe.rollup("key").agg((F.count("*") / _PROBED_SHARE).alias("size"))
         largest = dict(sizes.orderBy(F.desc("size")).take(_MOST_LISTED_KEYS + 2))
-        per_core = largest.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
+        total = largest.pop(None, 0)
+        per_core = total / rows.sparkSession.sparkContext.defaultParallelism
         limit = min(max(per_core / 4, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
         hot = [hashed for hashed, size in largest.items() if size > limit]
         if len(hot) > _MOST_LISTED_KEYS:
-            return cls.everything()
-        return cls(key.isin(hot) if hot else None)
+            return cls(F.lit(True), tasks_for(total))
+        return cls(key.isin(hot) if hot else None, tasks_for(total))
+
+    def by_key(self, plan: Plan, by: Sequence[str]) -> Plan:
+        """A plan that sorts or groups rows by a key, run in as many tasks as the rows fill."""
+        return lambda rows: plan(spread(rows, self.tasks, *by))
 
     def apply(self, rows: DataFrame, ordinary: Plan, hot: Plan) -> DataFrame:
         """Run each plan on its keys' rows, and unite the results."""

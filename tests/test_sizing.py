@@ -11,6 +11,7 @@ import pytest
 from railbeat.operators import sizing
 from railbeat.plans import maintenance, maintenance_sql, streams, streams_sql
 from railbeat.plans.common import REPORT_CLOCK
+from railbeat.sources.tables import VersionedTable
 from tests import awkward
 from tests.compare import Result, assert_matches_sql, fetch
 
@@ -67,3 +68,28 @@ def test_ingest_sizes_its_batches_by_uncompressed_messages(spark, folders, tmp_p
     batches = _replayed(tmp_path)
     assert len(batches) == 3 and max(map(max, batches)) <= 2 * messages / 70
     assert_matches_sql(Result.of(stored, given), streams_sql.INGEST_SNAPSHOTS)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    plans, write = [], VersionedTable.write
+
+    def explained(table, rows, *arguments):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return write(table, rows, *arguments)
+
+    monkeypatch.setattr(VersionedTable, "write", explained)
+    return plans
+
+
+def test_a_refresh_measures_and_copies_in_tasks_of_bounded_size(
+    spark, data_dir, written_plans, monkeypatch
+):
+    # Only a fifth of the rows are on the dates that are copied, and they must outgrow the cores.
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    refreshed = maintenance.refresh_metrics(spark, data_dir)
+    load, refresh = written_plans
+    for plan, key in [(load, "station_uri"), (refresh, "station_uri"), (refresh, "row_id")]:
+        assert _most_tasks(plan, key) > spark.sparkContext.defaultParallelism
+    assert_matches_sql(Result.of(refreshed, data_dir), maintenance_sql.REFRESH_METRICS)
