@@ -45,7 +45,7 @@ def with_lateness(rows: DataFrame, hot: HotKeys) -> DataFrame:
     Rows without a write time are history: they precede all others and are never late themselves.
     """
     is_late = F.col("written").isNotNull() & (F.col("dep_ts") <= F.col("reached"))
-    return hot.apply(rows, _reached_by_row, _reached_by_write).select(
+    return hot.apply(rows, hot.by_key(_reached_by_row, PAIR), _reached_by_write).select(
         *rows.columns,
         F.coalesce(is_late, F.lit(False)).alias("is_late"),
         F.try_subtract("reached", "dep_ts").alias("behind_sec"),

@@ -93,3 +93,9 @@ def test_a_refresh_measures_and_copies_in_tasks_of_bounded_size(
     for plan, key in [(load, "station_uri"), (refresh, "station_uri"), (refresh, "row_id")]:
         assert _most_tasks(plan, key) > spark.sparkContext.defaultParallelism
     assert_matches_sql(Result.of(refreshed, data_dir), maintenance_sql.REFRESH_METRICS)
+
+
+def test_gap_alerts_get_their_backlog_in_files_of_bounded_size(spark, data_dir, tmp_path):
+    alerts = streams.stream_gap_alerts(spark, data_dir, out=str(tmp_path))
+    assert max(map(max, _replayed(tmp_path))) <= 1.5 * ROWS_PER_TASK
+    assert_matches_sql(Result.of(alerts, data_dir), streams_sql.STREAM_GAP_ALERTS)
