@@ -99,3 +99,10 @@ def test_gap_alerts_get_their_backlog_in_files_of_bounded_size(spark, data_dir,
     alerts = streams.stream_gap_alerts(spark, data_dir, out=str(tmp_path))
     assert max(map(max, _replayed(tmp_path))) <= 1.5 * ROWS_PER_TASK
     assert_matches_sql(Result.of(alerts, data_dir), streams_sql.STREAM_GAP_ALERTS)
+
+
+def test_carried_metrics_take_more_batches_for_more_rows(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS // 70)
+    metrics = streams.stream_metrics_carryover(spark, data_dir, out=str(tmp_path))
+    assert len(_replayed(tmp_path)) == 3
+    assert_matches_sql(Result.of(metrics, data_dir), streams_sql.STREAM_METRICS_CARRYOVER)
