@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.model import DEPARTURE
+from railbeat.operators.skew import HotKeys
 from railbeat.sources.dated import DATE, dates_in, on_dates, with_date
 from railbeat.sources.folders import materialize
 from railbeat.sources.tables import VersionedTable
@@ -14,12 +17,25 @@ from railbeat.sources.tables import VersionedTable
 _TIME_FIRST = sorted(DEPARTURE, key=lambda name: name != "dep_ts")
 
 
+def _per_departure(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group listings for aggregates of structs, which Spark computes by sorting.
+
+    The rows are dealt out before that, or each scanning task would sort all that its files hold.
+    Only a departure that is listed too often for one task is reduced where it is scanned.
+    """
+
+    def reduced(some: DataFrame) -> DataFrame:
+        return some.groupBy(*by).agg(*aggregates)
+
+    hot = HotKeys.find(rows, by)
+    return hot.apply(rows, hot.by_key(reduced, by), reduced)
+
+
 def newest_listings(departures: DataFrame) -> DataFrame:
     """Each departure's row from its latest snapshot, and its number of `listings`."""
     survivor = F.max(F.struct("snapshot_ts", "row_id", "route_name")).alias("survivor")
     return (
-        departures.groupBy(_TIME_FIRST)
-        .agg(survivor, F.count("*").alias("listings"))
+        _per_departure(departures, _TIME_FIRST, survivor, F.count("*").alias("listings"))
         .select("survivor.*", *DEPARTURE, "listings")
         .select("row_id", *DEPARTURE, "route_name", "snapshot_ts", "listings")
     )

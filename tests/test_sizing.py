@@ -7,8 +7,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from railbeat.operators import sizing
+from railbeat.operators.skew import HotKeys
 from railbeat.plans import maintenance, maintenance_sql, streams, streams_sql
 from railbeat.plans.common import REPORT_CLOCK
 from railbeat.sources.tables import VersionedTable
@@ -106,3 +108,18 @@ def test_carried_metrics_take_more_batches_for_more_rows(spark, data_dir, tmp_pa
     metrics = streams.stream_metrics_carryover(spark, data_dir, out=str(tmp_path))
     assert len(_replayed(tmp_path)) == 3
     assert_matches_sql(Result.of(metrics, data_dir), streams_sql.STREAM_METRICS_CARRYOVER)
+
+
+def test_listings_are_dealt_out_before_they_are_sorted(spark, data_dir, capsys):
+    newest = maintenance.dedup_departures(spark, data_dir)
+    newest.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan[plan.index("Exchange") :]
+    assert _most_tasks(plan, "dep_ts") > spark.sparkContext.defaultParallelism
+    assert_matches_sql(Result.of(newest, data_dir), maintenance_sql.DEDUP_DEPARTURES)
+
+
+def test_hot_departures_are_reduced_to_the_same_rows(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(HotKeys, "find", lambda rows, by: HotKeys(F.isnull("station_uri"), 8))
+    newest = maintenance.dedup_departures(spark, data_dir)
+    assert_matches_sql(Result.of(newest, data_dir), maintenance_sql.DEDUP_DEPARTURES)
