@@ -55,7 +55,9 @@ def upsert(table: VersionedTable, listings: DataFrame) -> int:
         rows = materialize(rows)
         rows = rows.unionByName(table.read().where(on_dates(dates_in(rows))))
     seniority = (-F.col("written_in")).alias("seniority")
-    merged = rows.groupBy(*_TIME_FIRST, DATE).agg(
+    merged = _per_departure(
+        rows,
+        [*_TIME_FIRST, DATE],
         F.max(F.struct("snapshot_ts", seniority, "route_name")).alias("newest"),
         F.min("inserted_in").alias("inserted_in"),
     )

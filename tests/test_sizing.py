@@ -123,3 +123,12 @@ def test_hot_departures_are_reduced_to_the_same_rows(spark, data_dir, monkeypatc
     monkeypatch.setattr(HotKeys, "find", lambda rows, by: HotKeys(F.isnull("station_uri"), 8))
     newest = maintenance.dedup_departures(spark, data_dir)
     assert_matches_sql(Result.of(newest, data_dir), maintenance_sql.DEDUP_DEPARTURES)
+
+
+def test_a_merge_sorts_nothing_where_it_scans(spark, folders, written_plans):
+    data_dir = folders["sf0.001"]
+    merged = maintenance.upsert_departures(spark, data_dir)
+    assert len(written_plans) == 2
+    for plan in written_plans:
+        assert _most_tasks(plan, "dep_ts") and "Sort" not in plan[plan.index("Exchange") :]
+    assert_matches_sql(Result.of(merged, data_dir), maintenance_sql.UPSERT_DEPARTURES)
