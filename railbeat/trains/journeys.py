@@ -16,7 +16,7 @@ from railbeat.model import CLOSURE_SEC, HISTORY, PLATFORM
 from railbeat.operators.series import scan_series
 from railbeat.sources.folders import materialize
 from railbeat.trains.offsets import LINE, SLOTS_PER_HEADWAY, platform_offsets
-from railbeat.trains.revisions import merge_revisions
+from railbeat.trains.revisions import TRAIN_BLOCK_BITS, merge_revisions
 
 # In slots, which follow the line's headway: two runs are more than a third of a headway apart, and
 # a departure is at most two headways from its run.
@@ -41,18 +41,16 @@ def _density(series: WindowSpec) -> Column:
     return density
 
 
-def _directed_trains(departures: DataFrame) -> DataFrame:
-    """The trains of each platform, with the direction that the platform announces most often."""
-    rows = relabelled(departures)
-    directions = (
-        rows.where(F.col("shape") != "")
-        .groupBy(*PLATFORM, "shape")
+def _platforms(listings: DataFrame) -> DataFrame:
+    """Each platform's names, the direction that it announces most often, and its line's number."""
+    announced = F.when(F.col("shape") != "", F.struct("count", "shape"))
+    return (
+        listings.groupBy("platform", *PLATFORM, "shape")
         .count()
-        .groupBy(*PLATFORM)
-        .agg(F.max(F.struct("count", "shape"))["shape"].alias("direction"))
+        .groupBy("platform", *PLATFORM)
+        .agg(F.coalesce(F.max(announced)["shape"], F.lit("")).alias("direction"))
+        .withColumn("line", F.xxhash64(*LINE))
     )
-    trains = merge_revisions(rows).select(*PLATFORM, "dep_ts")
-    return trains.join(materialize(directions), list(PLATFORM), "left").fillna({"direction": ""})
 
 
 def _run_of_slot(aligned: DataFrame) -> DataFrame:
@@ -109,8 +107,8 @@ def _trace(stops: DataFrame) -> DataFrame:
     is not passed on, a new run starts. Times therefore always rise along a run.
     """
     order = ["offset_sec", "station_uri", "stop_uri"]
-    service = Window.partitionBy("service", *LINE).orderBy(order)
-    along = Window.partitionBy("service", *LINE, "leg").orderBy(order)
+    service = Window.partitionBy("peak", "service").orderBy(order)
+    along = Window.partitionBy("peak", "service", "leg").orderBy(order)
     is_long = F.coalesce("is_long", F.lit(False))
     begins = is_long & ~F.lag(is_long, default=False).over(along)
     origin = F.last("begins_at", ignorenulls=True).over(along)
@@ -140,20 +138,37 @@ def train_runs(departures: DataFrame) -> DataFrame:
     is at least twice the platform's recent median, `gap_origin_uri` is the station at which it
     became so. A departure that fits no run forms one of its own, and a train that follows another
     by less than a third of the headway may come out as two runs.
+
+    Trains are sorted many times over, so they carry a number for their platform, and get its names
+    back only at the end.
     """
-    trains = materialize(_directed_trains(departures))
+    named = relabelled(departures).dropna(subset=list(PLATFORM))
+    listings = named.withColumn("platform", F.xxhash64(*PLATFORM))
+    platforms = materialize(_platforms(listings))
+    times = merge_revisions(listings, ["platform"]).select("platform", "dep_ts")
+    trains = materialize(times.join(platforms.select("platform", "line"), "platform", "left"))
     slot = floor_div(F.try_subtract("dep_ts", "offset_sec"), F.col("slot_sec"))
-    placed = trains.join(materialize(platform_offsets(trains)), list(PLATFORM))
-    aligned = placed.withColumn("slot", slot).drop("slot_sec")
+    placed = trains.join(materialize(platform_offsets(trains)), "platform")
+    aligned = placed.withColumn("slot", slot).drop("slot_sec", "line")
     stops = scan_series(
         aligned.join(materialize(_run_of_slot(aligned)), ["slot", "section"], "left").drop("slot"),
-        by=[*PLATFORM, "direction", "section", "offset_sec"],
+        by=["platform", "section", "offset_sec"],
         axis="dep_ts",
         look_back=max(HISTORY + 1, _MAX_QUEUE),
         look_ahead=_MAX_QUEUE,
         compute=_follow_platform,
+        block_bits=TRAIN_BLOCK_BITS,
     )
+
+    def run(*platform: str) -> list[Column | str]:
+        return ["section", "run", F.when(F.col("run").isNull(), F.struct(*platform, "dep_ts"))]
+
     # Trains that still share a run at one platform become parallel runs.
-    run = ["run", F.when(F.col("run").isNull(), F.struct(*PLATFORM, "dep_ts"))]
-    spare = F.row_number().over(Window.partitionBy(*run, *PLATFORM).orderBy("dep_ts"))
-    return _trace(stops.withColumn("service", F.xxhash64("section", *run, spare)))
+    spare = F.row_number().over(Window.partitionBy("peak", "platform").orderBy("dep_ts"))
+    return _trace(
+        stops.withColumn("peak", F.xxhash64(*run("platform")))
+        .repartition("peak")
+        .withColumn("spare", spare)
+        .join(platforms, "platform", "left")
+        .withColumn("service", F.xxhash64(*run(*PLATFORM), "spare"))
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbeat.functions.clock import DAY, MINUTE, floor_div
-from railbeat.model import CLOSURE_SEC, PLATFORM
+from railbeat.model import CLOSURE_SEC
 from railbeat.operators.histograms import histogram, percentile
 from railbeat.sources.folders import materialize
 from railbeat.trains.revisions import with_headway
@@ -85,7 +85,7 @@ def _matches(trains: pd.DataFrame) -> Iterator[tuple]:
 
 def _strongest_matches(key: tuple, trains: pd.DataFrame) -> pd.DataFrame:
     matches = _Chains().join_strongest(_matches(trains))
-    return pd.DataFrame([(*key[: len(LINE)], *match) for match in matches])
+    return pd.DataFrame([(key[0], *match) for match in matches])
 
 
 def _chained(matches: pd.DataFrame) -> pd.DataFrame:
@@ -95,35 +95,35 @@ def _chained(matches: pd.DataFrame) -> pd.DataFrame:
 
 
 def _slot_lengths(trains: DataFrame) -> DataFrame:
-    headways = with_headway(trains).where(F.col("headway_sec") <= CLOSURE_SEC)
+    headways = with_headway(trains, ["platform", "line"]).where(F.col("headway_sec") <= CLOSURE_SEC)
     share = F.ceil(percentile("headway_sec", 50) / SLOTS_PER_HEADWAY)
     slot_sec = F.greatest(share, F.lit(_SHORTEST_SLOT_SEC)).alias("slot_sec")
-    return histogram(headways, LINE, "headway_sec").groupBy(*LINE).agg(slot_sec)
+    return histogram(headways, ["line"], "headway_sec").groupBy("line").agg(slot_sec)
 
 
 def platform_offsets(trains: DataFrame) -> DataFrame:
     """Each platform's `section`, its `offset_sec` there, and the `slot_sec` of its line.
 
+    A train has its `dep_ts`, and the numbers that stand for its `platform` and its `line`.
     Platforms that no supported match connects are in different sections, and never share a run.
     """
     slotted = (
-        trains.join(materialize(_slot_lengths(trains)), list(LINE), "left")
+        trains.join(materialize(_slot_lengths(trains)), "line", "left")
         .fillna({"slot_sec": MINUTE})
-        .withColumn("platform", F.xxhash64(*PLATFORM))
         .withColumn("slot", floor_div(F.col("dep_ts"), F.col("slot_sec")))
     )
-    match = "route_uri STRING, direction STRING, a LONG, b LONG, delay_sec DOUBLE, strength DOUBLE"
+    match = "line LONG, a LONG, b LONG, delay_sec DOUBLE, strength DOUBLE"
     offsets = (
         slotted.withColumn("block", floor_div(F.col("slot"), _BLOCK_SLOTS))
-        .select(*LINE, "block", "platform", "slot", "slot_sec")
-        .groupBy(*LINE, "block")
+        .select("line", "block", "platform", "slot", "slot_sec")
+        .groupBy("line", "block")
         .applyInPandas(_strongest_matches, match)
-        .groupBy(*LINE)
+        .groupBy("line")
         .applyInPandas(_chained, "platform BIGINT, section BIGINT, offset_sec BIGINT")
     )
-    platforms = slotted.select(*PLATFORM, "platform", "slot_sec").distinct()
+    platforms = slotted.select("platform", "slot_sec").distinct()
     return platforms.join(offsets, "platform", "left").select(
-        *PLATFORM,
+        "platform",
         "slot_sec",
         F.coalesce("section", "platform").alias("section"),
         F.zeroifnull("offset_sec").alias("offset_sec"),

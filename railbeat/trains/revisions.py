@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from railbeat.maintenance.labels import relabelled
 from railbeat.model import HISTORY, PLATFORM
 from railbeat.operators.runs import merge_runs
 from railbeat.operators.series import block_of, scan_series, with_previous
+from railbeat.sources.folders import materialize
+
+# A day and a half holds many more trains of a platform than a block borrows from its neighbours.
+TRAIN_BLOCK_BITS = 17
 
 
 def _replaces(new: Column, old: Column) -> Column:
@@ -21,12 +27,13 @@ def _coexist(one: Column, other: Column) -> Column:
     return (one["first_seen"] <= other["last_seen"]) & (other["first_seen"] <= one["last_seen"])
 
 
-def _linked_times(departures: DataFrame) -> DataFrame:
+def _linked_times(departures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each platform's distinct times, with `revises`: whether it and the one before are one train.
 
     A time that moves by more than half the headway around it is nearer to the place of another
     train than to its own, and counts as that other train. Nor can a time be the same train as two
-    others that were listed side by side. It then goes with the nearer of them.
+    others that were listed side by side. It then goes with the nearer of them. `revised` is the
+    next time's `revises`.
     """
 
     def link(times: DataFrame, series: WindowSpec) -> DataFrame:
@@ -47,12 +54,13 @@ def _linked_times(departures: DataFrame) -> DataFrame:
             .withColumn("headways", headways)
             .withColumn("shift", F.when(related & ~too_far, distance))
             .withColumn("revises", shift.isNotNull() & ~F.coalesce(outbid, F.lit(False)))
+            .withColumn("revised", F.lead("revises", default=False).over(series))
             .drop("near", "headways", "shift")
         )
 
     times = (
-        departures.dropna(subset=[*PLATFORM, "dep_ts"])
-        .groupBy(*PLATFORM, "dep_ts")
+        departures.dropna(subset=[*by, "dep_ts"])
+        .groupBy(*by, "dep_ts")
         .agg(
             F.min("snapshot_ts").alias("first_seen"),
             F.max("snapshot_ts").alias("last_seen"),
@@ -60,7 +68,15 @@ def _linked_times(departures: DataFrame) -> DataFrame:
         )
     )
     reach = HISTORY + 2
-    return scan_series(times, PLATFORM, "dep_ts", look_back=reach, look_ahead=reach, compute=link)
+    return scan_series(
+        times,
+        by,
+        "dep_ts",
+        look_back=reach,
+        look_ahead=reach,
+        compute=link,
+        block_bits=TRAIN_BLOCK_BITS,
+    )
 
 
 def resolve_trains(departures: DataFrame) -> DataFrame:
@@ -72,18 +88,22 @@ def resolve_trains(departures: DataFrame) -> DataFrame:
     return merge_revisions(relabelled(departures))
 
 
-def merge_revisions(departures: DataFrame) -> DataFrame:
-    """Like `resolve_trains`, for departures whose station labels are already right."""
-    versions = _linked_times(departures).withColumns(
+def merge_revisions(departures: DataFrame, by: Sequence[str] = PLATFORM) -> DataFrame:
+    """Like `resolve_trains`, for departures whose platform the columns `by` already name rightly.
+
+    Most trains have only one time, and pass by the merge.
+    """
+    versions = materialize(_linked_times(departures, by)).withColumns(
         {
             "first": F.struct("first_seen", "dep_ts"),
             "last": F.struct("last_seen", "dep_ts"),
-            "versions": F.lit(1),
+            "versions": F.lit(1).cast("long"),
         }
     )
-    trains = merge_runs(
-        versions,
-        by=PLATFORM,
+    moved = F.col("revises") | F.col("revised")
+    merged = merge_runs(
+        versions.where(moved),
+        by=by,
         order="dep_ts",
         continues=lambda _: F.col("revises"),
         measures={
@@ -95,8 +115,9 @@ def merge_revisions(departures: DataFrame) -> DataFrame:
         },
         block=block_of("dep_ts"),
     )
+    trains = merged.unionByName(versions.where(~moved).select(merged.columns))
     return trains.select(
-        *PLATFORM,
+        *by,
         "last.dep_ts",
         (F.col("versions") - 1).alias("revisions"),
         (F.col("last.dep_ts") - F.col("first.dep_ts")).alias("shift_sec"),
@@ -106,7 +127,7 @@ def merge_revisions(departures: DataFrame) -> DataFrame:
     )
 
 
-def with_headway(trains: DataFrame) -> DataFrame:
+def with_headway(trains: DataFrame, by: Sequence[str] = PLATFORM) -> DataFrame:
     """Add `headway_sec`, the time since the previous train left the platform."""
-    paired = with_previous(trains, PLATFORM, "dep_ts", headway_sec="dep_ts")
+    paired = with_previous(trains, by, "dep_ts", headway_sec="dep_ts")
     return paired.withColumn("headway_sec", F.try_subtract("dep_ts", "headway_sec"))

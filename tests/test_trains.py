@@ -9,6 +9,8 @@ from random import Random
 import pytest
 
 from railbeat.plans.common import departures
+from railbeat.sources.folders import materialize
+from railbeat.trains import revisions
 from railbeat.trains.journeys import train_runs
 from railbeat.trains.revisions import resolve_trains
 from tests.compare import assert_same_rows
@@ -53,6 +55,26 @@ def test_how_far_a_train_can_move_depends_on_the_headway(spark):
     assert_same_rows(moved.select("station_uri", "dep_ts", "shift_sec"), [("rare", 2240, 240)])
 
 
+def test_a_train_that_moves_across_the_edge_of_a_block_stays_one(spark):
+    edge = 1 << revisions.TRAIN_BLOCK_BITS
+    steady = [edge + 600 * step for step in range(-15, 16) if step]
+    moves = {100: edge - 5, 200: edge + 5, 300: edge + 20}
+    rows = [("s", snapshot, time) for snapshot, own in moves.items() for time in [*steady, own]]
+    trains = resolve_trains(_listings(spark, rows)).select("dep_ts", "revisions", "listings")
+    assert_same_rows(trains, [(edge + 20, 2, 3), *[(time, 0, 3) for time in steady]])
+
+
+def test_trains_are_shuffled_without_the_names_of_their_platforms(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(revisions, "materialize", explained)
+    train_runs(_listings(spark, [("s", 100, 1000), ("s", 100, 1300)])).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("station_uri" in line or "route_uri" in line for line in shuffles)
+
+
 def test_wrong_labels_add_no_trains(spark):
     labels = [("s", "s"), ("s", "S "), ("s", None), (None, "hub")]
     rows = [(*label, "r", "p", "out", 100, 1000) for label in labels]
