@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil, inf
+from uuid import uuid4
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,9 @@ from railbeat.streaming.jobs import StreamJob
 # A job caches and sorts its micro-batch, so a replay gives a core only so many tasks' worth of it.
 _BATCH_TASKS_PER_CORE = 4
 
+# An open file takes a few megabytes. A task that meets so many periods sorts the rest of its rows.
+_OPEN_PERIODS = 128
+
 
 def batches_needed(spark: SparkSession, data_dir: str, table: str) -> int:
     """As many micro-batches as the table's size calls for, and at least two."""
@@ -46,19 +50,40 @@ def _with_period(rows: DataFrame, arrival: str, cuts: Sequence[int]) -> DataFram
     return periods.transform(rows.withColumn("_second", F.unix_seconds(arrival))).drop("_second")
 
 
+def _write_unsorted(rows: DataFrame, path: str, rows_per_file: int) -> None:
+    """Pass each row straight to an open file of its `period`, instead of sorting by that first.
+
+    Only a session's setting asks for this, and changing it would upset writes in other threads.
+    The write therefore gets a session of its own, with a copy of the caller's settings.
+    """
+    spark = rows.sparkSession
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_PERIODS)
+    view = f"backlog_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        shared = own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        shared.write.option("maxRecordsPerFile", rows_per_file).partitionBy("period").parquet(path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _lay_out(rows: DataFrame, period: Column, waiting: Folder, tasks: int) -> None:
     """Write a folder of files for each period; an empty table gets one empty period.
 
-    A writing task sorts its rows by period, and a later one reads its file whole. Rows that fill
-    several `tasks` are therefore cut into equal ranges, which also split a crowded period.
+    A scanning task gets rows by their compressed size, too many to hold for a sort or a shuffle.
+    Rows that fill several `tasks` are therefore written as they are read, in files small enough
+    for a later task to read whole.
     """
     draft = waiting.draft()
     laid = rows.withColumn("period", period)
     if tasks > 1:
-        ranges = max(tasks, _BATCH_TASKS_PER_CORE * waiting.spark.sparkContext.defaultParallelism)
-        laid = laid.withColumn("_place", F.xxhash64(*rows.columns))
-        laid = laid.repartitionByRange(ranges, "period", "_place").drop("_place")
-    laid.write.partitionBy("period").parquet(draft.path)
+        files = max(tasks, _BATCH_TASKS_PER_CORE * waiting.spark.sparkContext.defaultParallelism)
+        _write_unsorted(laid, draft.path, ceil(rows.count() / files))
+    else:
+        laid.write.partitionBy("period").parquet(draft.path)
     if not draft.values("period"):
         rows.drop("period").write.parquet((draft / "period=0").path)
     draft.publish_as(waiting)

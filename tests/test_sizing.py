@@ -7,6 +7,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from railbeat.operators import sizing
@@ -14,8 +15,10 @@ from railbeat.operators.skew import HotKeys
 from railbeat.plans import maintenance, maintenance_sql, streams, streams_sql
 from railbeat.plans.common import REPORT_CLOCK
 from railbeat.sources.tables import VersionedTable
+from railbeat.streaming.backlog import replay
+from railbeat.streaming.jobs import Forward
 from tests import awkward
-from tests.compare import Result, assert_matches_sql, fetch
+from tests.compare import Result, assert_matches_sql, assert_same_rows, fetch
 
 ROWS, ROWS_PER_TASK = 12_000, 500
 
@@ -110,6 +113,36 @@ def test_carried_metrics_take_more_batches_for_more_rows(spark, data_dir, tmp_pa
     assert_matches_sql(Result.of(metrics, data_dir), streams_sql.STREAM_METRICS_CARRYOVER)
 
 
+def test_carried_metrics_get_their_backlog_without_a_shuffle(spark, data_dir, tmp_path):
+    metrics = streams.stream_metrics_carryover(spark, data_dir, out=str(tmp_path))
+    batches = list(tmp_path.glob("*/replay/arrived/*"))
+    assert len(batches) == 2 and sum(map(sum, _replayed(tmp_path))) == ROWS
+    for batch in batches:
+        files = [pq.read_table(file)["row_id"].to_pylist() for file in batch.glob("*.parquet")]
+        ids = [row_id for file in sorted(files) for row_id in file]
+        assert ids == sorted(ids) and max(map(len, files)) <= ROWS_PER_TASK
+    assert_matches_sql(Result.of(metrics, data_dir), streams_sql.STREAM_METRICS_CARRYOVER)
+
+
+def test_a_backlog_is_written_unsorted_and_leaves_the_session_alone(spark, tmp_path, monkeypatch):
+    session, write, open_files = spark.newSession(), DataFrameWriter.parquet, []
+
+    def noted(writer, path):
+        open_files.append(int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        assert session.conf.getAll == settings
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    settings = session.conf.getAll
+    job = Forward(session, f"{tmp_path}/job", lambda stream: stream)
+    replay(session.range(ROWS), F.col("id") % 3, job)
+    assert len(open_files) == 1 and open_files[0] > 3
+    assert {file.suffixes[-2] for file in tmp_path.glob("job/replay/*/*/*.parquet")} == {".gz"}
+    assert not session.catalog.listTables("global_temp")
+    assert_same_rows(session.read.parquet(job.table_path), [(number,) for number in range(ROWS)])
+
+
 def test_listings_are_dealt_out_before_they_are_sorted(spark, data_dir, capsys):
     newest = maintenance.dedup_departures(spark, data_dir)
     newest.explain()
